@@ -1,0 +1,69 @@
+"""Where jobs find their input tables and models."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from notesift.models.encoders import Encoder, WordVectorEncoder
+from notesift.models.suite import TextModels
+from notesift.operators.addresses import DOMAIN_ALIASES, Register
+from notesift.operators.feeds import Feeds
+from notesift.rules.book import RuleBook
+from notesift.schemas import INPUT_TABLES
+from notesift.sources.readers import scan_table
+
+
+class Inputs:
+    """The input tables `<folder>/<name>.parquet`, each read with its declared schema.
+
+    `locations` points single tables elsewhere, to a path or a catalog table. `encoder` and
+    `models` replace the built-in ones. Nothing is read until it is asked for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: Mapping[str, str] | None = None,
+        aliases: Mapping[str, str] = DOMAIN_ALIASES,
+        encoder: Encoder | None = None,
+        models: TextModels | None = None,
+    ):
+        self.spark = spark
+        self.models = models or TextModels()
+        self._folder = folder.rstrip("/")
+        self._locations = dict(locations or {})
+        self._aliases = aliases
+        self._encoder = encoder
+        if unknown := self._locations.keys() - INPUT_TABLES.keys():
+            raise ValueError(f"unknown input tables: {', '.join(sorted(unknown))}")
+
+    def location(self, name: str) -> str:
+        return self._locations.get(name, f"{self._folder}/{name}.parquet")
+
+    def table(self, name: str) -> DataFrame:
+        return scan_table(self.spark, self.location(name), INPUT_TABLES[name])
+
+    def register(self) -> Register:
+        return Register(self.table("people"), aliases=self._aliases)
+
+    def feeds(self) -> Feeds:
+        return Feeds(
+            self.register(),
+            self.table("emails"),
+            self.table("mentor_notes"),
+            self.table("enrollment_notes"),
+        )
+
+    def history(self) -> DataFrame:
+        return self.table("sentence_history")
+
+    @property
+    def encoder(self) -> Encoder:
+        if self._encoder is None:
+            self._encoder = WordVectorEncoder(self.table("word_vectors"))
+        return self._encoder
+
+    def active_topics(self) -> RuleBook:
+        """The active topics as they are now. Raises InvalidRule if one is invalid."""
+        return RuleBook.active(self.table("rulesets"), self.encoder)
