@@ -51,7 +51,7 @@ class DateWindow:
         return cls(parse_day(start), parse_day(end))
 
     def holds(self, time: Column) -> Column:
-        """Whether a time falls in the window. Plain comparisons can be pushed into a scan."""
+        """Whether a time falls in the window."""
         return (time >= midnight(self.first)) & (time < midnight(self.last + timedelta(days=1)))
 
     def split(self, chunks: int) -> list["DateWindow"]:

@@ -4,7 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_GATHER_BYTES = 1 << 20
+
+def row_blocks(rows: int, width: int, values: int = 1 << 17) -> list[slice]:
+    """Ranges of rows with about `values` values each, which keep temporary arrays small."""
+    step = max(1, values // max(width, 1))
+    return [slice(start, start + step) for start in range(0, rows, step)]
 
 
 def to_matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -13,7 +17,8 @@ def to_matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     Null values become NaN.
     """
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), width), False)
-    values = pc.list_flatten(vectors.filter(fits)).to_numpy(zero_copy_only=False)
+    fitting = vectors if fits.true_count == len(vectors) else vectors.filter(fits)
+    values = pc.list_flatten(fitting).to_numpy(zero_copy_only=False)
     return np.flatnonzero(fits.to_numpy(zero_copy_only=False)), values.reshape(-1, width)
 
 
@@ -33,15 +38,12 @@ def list_owners(lists: pa.Array) -> np.ndarray:
 def sum_rows(table: np.ndarray, ids: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` owners, the sum of its rows `table[ids]`. `owners` must be sorted.
 
-    Rows are gathered a slice at a time, so memory does not grow with the length of a text.
+    Rows are gathered a block at a time, so memory does not grow with the length of a text.
     """
     sums = np.zeros((count, table.shape[1]))
-    step = max(1, _GATHER_BYTES // (table.shape[1] * table.itemsize))
-    for start in range(0, len(ids), step):
-        owner = owners[start : start + step]
-        firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-        gathered = table[ids[start : start + step]]
-        sums[owner[firsts]] += np.add.reduceat(gathered, firsts, dtype=np.float64)
+    for block in row_blocks(len(ids), table.shape[1]):
+        firsts = np.flatnonzero(np.diff(owners[block], prepend=-1))
+        sums[owners[block][firsts]] += np.add.reduceat(table[ids[block]], firsts, dtype=np.float64)
     return sums
 
 

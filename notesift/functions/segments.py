@@ -53,6 +53,10 @@ FULL_BOUNDS = (
 )
 NAMED_BOUNDS = {"terminal": TERMINAL_BOUNDS, "full": FULL_BOUNDS}
 
+# Every full boundary starts the text or has one of these among its first two characters. Looking
+# for that first spares most positions the attempt at all the patterns.
+_NEAR_FULL_BOUND = r"""(?=.?[-.!?'"(\[\d]|\A)"""
+
 Bounds = str | Sequence[str]
 
 
@@ -61,7 +65,8 @@ def boundary_pattern(bounds: Bounds) -> str:
     patterns = NAMED_BOUNDS.get(bounds) if isinstance(bounds, str) else bounds
     if not patterns:
         raise ValueError(f"bounds must be one of {list(NAMED_BOUNDS)} or a list of patterns")
-    return "|".join(f"(?:{pattern})" for pattern in patterns)
+    alternatives = "|".join(f"(?:{pattern})" for pattern in patterns)
+    return f"{_NEAR_FULL_BOUND}(?:{alternatives})" if bounds == "full" else alternatives
 
 
 def fragments(text: Column, bounds: Bounds) -> Column:

@@ -10,7 +10,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACES = r" \t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_SPACES = r"\p{Z}\t-\r\x1c-\x1f\x85"
 
 
 def collapse_white_space(text: Column) -> Column:

@@ -1,15 +1,21 @@
-"""Checks and dot products for embedding columns. All arithmetic is in double precision."""
+"""Checks, norms and dot products for embedding columns. All arithmetic is in double precision.
+
+The arithmetic runs on Arrow batches. Spark's own array lambdas are interpreted value by value:
+for a single dot product over 384 values they take two to five times as long, and one matrix
+product serves any number of phrases.
+"""
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from notesift.functions.columns import any_of, array_literal, is_true
-from notesift.functions.matrices import to_lists, to_matrix
+from notesift.functions.columns import any_of, is_true
+from notesift.functions.matrices import row_blocks, to_lists, to_matrix
 
 NORM_TOLERANCE = 1e-5
 
@@ -29,45 +35,41 @@ def is_vector(vector: Column, size: int) -> Column:
     return all_finite(vector) & (F.array_size(vector) == size)
 
 
-def norm(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+def is_zero(vector: Column) -> Column:
+    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
-def is_unit_vector(vector: Column, size: int, tolerance: float = NORM_TOLERANCE) -> Column:
-    return is_vector(vector, size) & (F.abs(norm(vector) - 1) <= tolerance)
+def norm(vector: Column, size: int) -> Column:
+    """The Euclidean norm; null unless the array has exactly `size` finite values."""
 
+    def norm_batch(vectors: pa.Array) -> pa.Array:
+        places, matrix = to_matrix(vectors, size)
+        squares = np.full(len(vectors), np.nan)
+        squares[places] = np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
+        return pc.sqrt(pa.array(squares, mask=~np.isfinite(squares)))
 
-def distance(left: Column, right: Column) -> Column:
-    """The Euclidean distance between two vectors."""
-    return norm(F.zip_with(left, right, lambda a, b: a.cast("double") - b))
+    return F.arrow_udf(norm_batch, DoubleType())(vector)
 
 
-def similarity(embedding: Column, query: np.ndarray) -> Column:
-    """The dot product with `query`; null unless the embedding has as many finite values."""
-    # zip_with pads the shorter array with nulls, so an embedding of another size sums to null.
-    products = F.zip_with(embedding, array_literal(query.tolist(), "double"), lambda a, b: a * b)
-    return F.aggregate(
-        products,
-        F.lit(0.0),
-        lambda total, product: total + product,
-        lambda total: F.when(F.abs(total) < math.inf, total),
-    )
+def is_unit_vector(vector: Column, size: int, tolerance: float = NORM_TOLERANCE) -> Column:
+    """True for `size` finite values of norm 1; false or null for anything else."""
+    return F.abs(norm(vector, size) - 1) <= tolerance
 
 
 def similarities(embedding: Column, queries: np.ndarray) -> Column:
-    """An array with the `similarity` to each row of `queries`.
+    """An array with the embedding's dot product with each row of `queries`.
 
-    Moving an embedding to Arrow costs about as much as one dot product in the JVM, so a single
-    query stays in the JVM and several share one matrix product.
+    Its items are null unless the embedding has as many values as a query, all finite.
     """
-    if len(queries) <= 1:
-        return F.array(*(similarity(embedding, query) for query in queries)).cast("array<double>")
+    if len(queries) == 0:
+        return F.array().cast("array<double>")
 
     def similarities_batch(embeddings: pa.Array) -> pa.Array:
         places, matrix = to_matrix(embeddings, queries.shape[1])
         scores = np.full((len(embeddings), len(queries)), np.nan)
         with np.errstate(invalid="ignore"):
-            scores[places] = matrix @ queries.T
+            for block in row_blocks(*matrix.shape):
+                scores[places[block]] = matrix[block] @ queries.T
         return to_lists(np.where(np.isfinite(scores), scores, np.nan))
 
     return F.arrow_udf(similarities_batch, ArrayType(DoubleType()))(embedding)

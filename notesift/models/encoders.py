@@ -7,16 +7,17 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from notesift.functions.columns import array_literal, ratio_or_zero
+from notesift.functions.columns import array_literal
 from notesift.functions.matrices import list_owners, sum_rows, to_lists, to_matrix, unit_rows
 from notesift.functions.text import phrase_tokens, tokens
-from notesift.functions.vectors import NORM_TOLERANCE, is_vector, norm
+from notesift.functions.vectors import NORM_TOLERANCE, is_vector, is_zero
 from notesift.schemas import EMBEDDING_DIM
 from notesift.skew import lookup_join
 
@@ -77,7 +78,7 @@ class WordVectorEncoder:
 
     def probe_text(self) -> str:
         is_token = tokens(F.col("word")) == F.array("word")
-        known = self._table.where(is_token & (norm(F.col("embedding")) > 0)).select("word").first()
+        known = self._table.where(is_token & ~is_zero(F.col("embedding"))).select("word").first()
         return known.word if known else ""
 
     @cached_property
@@ -100,14 +101,18 @@ class WordVectorEncoder:
         sums = (
             lookup_join(words, self._table, ["word"])
             .groupBy("_text_id")
-            .agg(vector_to_array(Summarizer.sum(array_to_vector("embedding"))).alias("_sum"))
+            .agg(Summarizer.sum(array_to_vector("embedding")).alias("sum"))
         )
-        scaled = F.zip_with("_sum", F.array_repeat(norm(F.col("_sum")), self.dim), ratio_or_zero)
-        embedding = F.coalesce(scaled, F.array_repeat(F.lit(0.0), self.dim)).cast("array<float>")
+        vectors = (
+            Normalizer(inputCol="sum", outputCol="scaled")
+            .transform(sums)
+            .select("_text_id", vector_to_array("scaled", "float32").alias("_vector"))
+        )
+        zeros = F.array_repeat(F.lit(0).cast("float"), self.dim)
         return (
-            lookup_join(keyed, sums, ["_text_id"], "left")
-            .withColumn("embedding", embedding)
-            .drop("_text_id", "_sum")
+            lookup_join(keyed, vectors, ["_text_id"], "left")
+            .withColumn("embedding", F.coalesce("_vector", zeros))
+            .drop("_text_id", "_vector")
         )
 
 

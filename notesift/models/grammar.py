@@ -133,8 +133,11 @@ _VERB_ENDINGS = (
     (r"(?<=..)([bdgmnprt])\1ed$|(?<=.[^e])ed$|(?<=ss|sh|ch|x|o)es$|(?<=..[^siu])s$", "$1"),
 )
 
-# How many tokens away a head may be. A token without one in reach is its own head.
-_HEAD_REACH = 40
+# The letters from a token up to its head, looking ahead and looking back within the sentence.
+# A token without a head in reach is its own.
+_GAP = "[^.]{0,40}?"
+_HEAD_AHEAD = f"[SZmtnRkq]{_GAP}[VPB]|[dwu9]{_GAP}[NUSZIOJ]"
+_HEAD_BEHIND = f"[OIparc.,]{_GAP}[VPB]|J{_GAP}p"
 
 
 def shallow_parse(text: Column) -> Column:
@@ -142,78 +145,67 @@ def shallow_parse(text: Column) -> Column:
 
     def parse(words: Column) -> Column:
         letters = F.array_join(F.transform(words, lambda word: _letter(word)), "")
-        return let(
-            _rewrite(letters, _CLASS_RULES),
-            lambda classes: let(
-                _rewrite(classes, _RELATION_RULES),
-                lambda relations: _tokens(words, classes, relations),
-            ),
-        )
+        return let(_rewrite(letters, _CLASS_RULES), lambda classes: _tokens(words, classes))
 
     return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), parse)
 
 
 def _letter(word: Column) -> Column:
-    def classify(plain: Column) -> Column:
-        lists = {letter: words.split() for letter, words in _WORD_LISTS.items()}
-        lists["e"] = list(IRREGULAR_LEMMAS)
-        listed = [F.when(plain.isin(*words), letter) for letter, words in lists.items()]
-        spelled = [F.when(word.rlike(pattern), letter) for letter, pattern in _SPELLINGS.items()]
-        return F.coalesce(*listed, *spelled, F.lit("w"))
-
-    return let(F.replace(F.lower(word), F.lit("’"), F.lit("'")), classify)
-
+    listed = {word: letter for letter, words in _WORD_LISTS.items() for word in words.split()}
+    listed |= {word.replace("'", "’"): letter for word, letter in listed.items()}
+    listed = listed | {word: "e" for word in IRREGULAR_LEMMAS if word not in listed}
+    spelled = [F.when(word.rlike(pattern), letter) for letter, pattern in _SPELLINGS.items()]
+    return F.coalesce(_looked_up(F.lower(word), listed), *spelled, F.lit("w"))
+
+
+def _tokens(words: Column, classes: Column) -> Column:
+    def side_by_side(relations: Column) -> Column:
+        return F.arrays_zip(
+            words.alias("text"),
+            F.array_remove(F.split(classes, ""), "").alias("class"),
+            _spans(relations, _HEAD_AHEAD).alias("ahead"),
+            F.reverse(_spans(F.reverse(relations), _HEAD_BEHIND)).alias("behind"),
+        )
 
-def _tokens(words: Column, classes: Column, relations: Column) -> Column:
-    def token(word: Column, i: Column) -> Column:
-        word_class, relation = F.substring(classes, i + 1, 1), F.substring(relations, i + 1, 1)
+    def token(parts: Column, i: Column) -> Column:
         return F.struct(
             i.alias("i"),
-            word.alias("text"),
-            _lemma(word, word_class).alias("lemma"),
-            _spelled_out(word_class, _WORD_CLASSES).alias("pos"),
-            _spelled_out(relation, _RELATIONS).alias("dep"),
-            _head(i, relation, relations).alias("head"),
-            word_class.isin(*_WORD_CLASSES["PUNCT"]).alias("is_punct"),
+            parts["text"].alias("text"),
+            _lemma(parts["text"], parts["class"]).alias("lemma"),
+            _spelled_out(parts["class"], _WORD_CLASSES).alias("pos"),
+            _spelled_out(parts["ahead"], _RELATIONS).alias("dep"),
+            (i + F.octet_length(parts["ahead"]) - F.octet_length(parts["behind"])).alias("head"),
+            _is_a("PUNCT", parts["class"]).alias("is_punct"),
         )
 
-    return F.transform(words, token)
+    return F.transform(let(_rewrite(classes, _RELATION_RULES), side_by_side), token)
 
 
-def _lemma(word: Column, word_class: Column) -> Column:
-    lowered = F.lower(word)
-    stem = F.coalesce(_looked_up(lowered, IRREGULAR_LEMMAS), _rewrite(lowered, _VERB_ENDINGS))
-    return (
-        F.when(word_class.isin(*_WORD_CLASSES["VERB"]), stem)
-        .when(word_class.isin(*_WORD_CLASSES["PROPN"]), word)
-        .otherwise(lowered)
-    )
+def _spans(letters: Column, pattern: str) -> Column:
+    """For each letter, the match of the pattern that starts there, or else the letter alone."""
+    return F.regexp_extract_all(letters, F.lit(f"(?=({pattern}|.))."), 1)
 
 
-def _head(i: Column, relation: Column, relations: Column) -> Column:
-    following = F.substring(relations, i + 2, _HEAD_REACH)
-    reach_back = F.least(i, F.lit(_HEAD_REACH))
-    preceding = F.reverse(F.substring(relations, i - reach_back + 1, reach_back))
+def _lemma(word: Column, letter: Column) -> Column:
+    lowered = F.lower(word)
+    stem = F.coalesce(_looked_up(lowered, IRREGULAR_LEMMAS), _rewrite(lowered, _VERB_ENDINGS))
+    return F.when(_is_a("VERB", letter), stem).when(_is_a("PROPN", letter), word).otherwise(lowered)
 
-    def steps(letters: Column, targets: str) -> Column:
-        return F.length(F.regexp_extract(letters, f"^[^.]*?[{targets}]", 0))
 
-    return (
-        F.when(relation.isin(*"SZmtnRkq"), i + steps(following, "VPB"))
-        .when(relation.isin(*"dwu9"), i + steps(following, "NUSZIOJ"))
-        .when(relation.isin(*"OIparc.,"), i - steps(preceding, "VPB"))
-        .when(relation == "J", i - steps(preceding, "p"))
-        .otherwise(i)
-    )
+def _is_a(word_class: str, letter: Column) -> Column:
+    return F.lit(_WORD_CLASSES[word_class]).contains(letter)
 
 
-def _spelled_out(letter: Column, names: dict[str, str]) -> Column:
-    return _looked_up(letter, {one: name for name, letters in names.items() for one in letters})
+def _spelled_out(letters: Column, names: dict[str, str]) -> Column:
+    """The name that the first of the letters stands for."""
+    by_code = {ord(letter): name for name, listed in names.items() for letter in listed}
+    return array_literal(map(by_code.get, range(128)))[F.ascii(letters)]
 
 
 def _looked_up(key: Column, table: dict[str, str]) -> Column:
+    # A map is searched entry by entry, so a hashed membership test goes first.
     entries = F.map_from_arrays(array_literal(table), array_literal(table.values()))
-    return F.try_element_at(entries, key)
+    return F.when(key.isin(*table), entries[key])
 
 
 def _rewrite(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notesift.functions.columns import any_of, array_literal, let
+from notesift.functions.columns import any_of, let
 from notesift.functions.scores import labelled_scores, softmax
 from notesift.functions.text import tokens
 from notesift.schemas import INTENTS, SENTIMENTS

@@ -1,13 +1,17 @@
 """Clustering embeddings, to suggest topics that no rule covers yet."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from notesift.functions.columns import array_literal, is_true
-from notesift.functions.vectors import distance, is_unit_vector
+from notesift.functions.matrices import to_matrix
+from notesift.functions.vectors import is_unit_vector
 from notesift.rules.book import RuleBook
 from notesift.schemas import EMBEDDING_DIM, SENTENCE_KEY
 from notesift.sources.workspace import checkpoint
@@ -29,7 +33,7 @@ def cluster_sentences(
     usable = sentences.where(is_unit_vector(F.col("embedding"), dim))
     points = checkpoint(usable.select(*SENTENCE_KEY, "embedding"))
     assigned, found = _k_means(points, clusters, seed)
-    measured = _with_distance(assigned)
+    measured = _with_distance(assigned, dim)
     # Among many copies, k-means can find too few centres. The farthest points then start new ones.
     for new_id in range(found, clusters):
         farthest = measured.where(F.col("distance") > 0).orderBy(F.desc("distance")).first()
@@ -38,7 +42,7 @@ def cluster_sentences(
         moves = F.col("embedding") == array_literal(farthest.embedding, "float")
         cluster_id = F.when(moves, new_id).otherwise(F.col("cluster_id"))
         assigned = assigned.withColumn("cluster_id", cluster_id)
-        measured = _with_distance(assigned)
+        measured = _with_distance(assigned, dim)
     return measured.select(*SENTENCE_KEY, "cluster_id", "distance")
 
 
@@ -47,16 +51,27 @@ def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, in
     if clusters == 1 or points.isEmpty():
         return points.withColumn("cluster_id", F.lit(0)), 1
     vectors = points.withColumn("features", array_to_vector("embedding"))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(vectors)
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, solver="row").fit(vectors)
     filled = [place for place, size in enumerate(model.summary.clusterSizes) if size]
     cluster_id = F.array_position(array_literal(filled, "int"), F.col("prediction")) - 1
     assigned = model.transform(vectors).withColumn("cluster_id", cluster_id.cast("int"))
     return assigned.drop("features", "prediction"), len(filled)
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector("embedding")))
-    one_per_cluster = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
-    return assigned.join(F.broadcast(one_per_cluster), "cluster_id").withColumn(
-        "distance", distance(F.col("embedding"), F.col("mean"))
-    )
+def _with_distance(assigned: DataFrame, dim: int) -> DataFrame:
+    """Add the distance from the cluster's exact mean; the k-means centres lag one step behind."""
+    mean = Summarizer.mean(array_to_vector("embedding"))
+    one_per_cluster = assigned.groupBy("cluster_id").agg(mean).collect()
+    means = {cluster_id: vector.toArray() for cluster_id, vector in one_per_cluster}
+
+    def distance_batch(embeddings: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+        _, points = to_matrix(embeddings, dim)
+        distances = np.empty(len(points))
+        for cluster_id, centre in means.items():
+            members = cluster_ids.to_numpy() == cluster_id
+            distances[members] = np.linalg.norm(points[members] - centre, axis=1)
+        return pa.array(distances)
+
+    distance = F.arrow_udf(distance_batch, DoubleType())
+    return assigned.withColumn("distance", distance("embedding", "cluster_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from notesift.functions.roles import role_frames, role_words
 from notesift.functions.scores import arg_max, best_scored, label_name, log_softmax
 from notesift.functions.text import has_words
-from notesift.functions.vectors import NORM_TOLERANCE, all_finite, is_vector, norm
+from notesift.functions.vectors import NORM_TOLERANCE, is_vector, norm
 from notesift.models.encoders import Encoder
 from notesift.models.grammar import shallow_parse
 from notesift.models.lexicon import cue_word_intent, lexicon_sentiment
@@ -105,12 +105,13 @@ def audit_embeddings(
     `n_short` counts the sentences for which zeros are the expected embedding.
     """
     embedding = F.col("embedding")
+    length = norm(embedding, dim)
     status = (
         F.when(embedding.isNull(), "missing")
         .when(F.array_size(embedding) != dim, "wrong_size")
-        .when(~all_finite(embedding), "not_finite")
-        .when(F.abs(norm(embedding) - 1) <= tolerance, "unit")
-        .when(norm(embedding) == 0, "zero")
+        .when(length.isNull(), "not_finite")
+        .when(F.abs(length - 1) <= tolerance, "unit")
+        .when(length == 0, "zero")
         .otherwise("not_unit")
     )
     return df.groupBy(*by, status.alias("status")).agg(

@@ -14,6 +14,7 @@ from notesift.functions.text import parse_integer
 from notesift.operators.addresses import Register, attribute_emails
 from notesift.operators.text import clean_html, segment
 from notesift.schemas import EMAIL, ENROLLMENT, MENTOR, SENTENCE
+from notesift.sources.pruning import split_by_file
 
 EXCLUDED_NOTE_TYPES = ("Mass Email",)
 EDIT_LOOKBACK_DAYS = 90
@@ -46,8 +47,10 @@ class Feeds:
 
 
 def date_window(df: DataFrame, column: str, window: DateWindow) -> DataFrame:
-    """The rows whose time falls on one of the window's days."""
-    return df.where(window.holds(F.col(column)))
+    """The rows whose time falls on one of the window's days, from only the files with any."""
+    in_window = window.holds(F.col(column))
+    candidates, _ = split_by_file(df, lambda rows: rows.where(in_window))
+    return candidates.where(in_window)
 
 
 def enrollment_changes(

@@ -1,169 +1,216 @@
 """For each new sentence, about the most similar sentences in other documents.
 
-This is an inverted-file search done as a join. About sqrt(n) stored sentences serve as pivots.
-Every stored sentence belongs to the cell of its nearest pivot, and every new sentence is compared
-with all of the few cells nearest to it. The choice of cells is the only approximation. A large
-cell is cut into tiles on both sides, so no task's work depends on how full a cell is, and a tile
+This is a layered inverted-file search done with joins. Random stored sentences serve as pivots,
+and each stored sentence belongs to the cell of its nearest one. While cells are large, each is
+divided again by pivots of its own. A new sentence starts from its few nearest top cells, follows
+the nearest pivot down from each, and is compared with every sentence of the cells that it ends
+in. So its cost grows with the logarithm of the history, and the choice of cells is the only
+approximation. A crowded cell is cut into tiles, so that no task's work depends on it, and a tile
 gives back only the best few matches of each sentence.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
-from notesift.functions.matrices import to_lists, to_matrix
-from notesift.functions.vectors import is_unit_vector
+from notesift.functions.matrices import row_blocks, to_lists, to_matrix
+from notesift.functions.vectors import NORM_TOLERANCE
 from notesift.operators.sampling import is_drawn
 from notesift.schemas import DOCUMENT_KEY, EMBEDDING_DIM, SENTENCE_KEY
-from notesift.skew import top_per_group
+from notesift.skew import lookup_join, top_per_group
 from notesift.sources.readers import literal_frame
-from notesift.sources.workspace import checkpoint
+from notesift.sources.workspace import materialize
 
-# Bounds the two things that are broadcast: the pivots (50 MB at most) and the cell sizes.
-MAX_CELLS = 1 << 15
-
-_MIN_CELL_ROWS = 128
-_SCORES_PER_BLOCK = 1 << 21
-_SAME_PIVOT = 0.999
 _MATCH_KEY = [f"match_{name}" for name in SENTENCE_KEY]
+_KEY_FIELDS = "source string, source_id string, sentence_pos int"
+_PACKED = f"{_KEY_FIELDS}, vector binary"
 _MATCHES = (
-    "source string, source_id string, sentence_pos int, "
-    "match_source string, match_source_id string, match_sentence_pos int, score double"
+    f"{_KEY_FIELDS}, match_source string, match_source_id string, match_sentence_pos int, "
+    "score double"
 )
+_SCORES_PER_BLOCK = 1 << 20
 
 
 def similar_sentences(
     new: DataFrame,
     stored: DataFrame,
     count: int = 5,
-    probes: int = 6,
+    probes: int = 4,
     dim: int = EMBEDDING_DIM,
+    cell_rows: int = 256,
+    fanout: int = 1024,
     tile_rows: int = 20_000,
 ) -> DataFrame:
     """The `count` best matches found for each new sentence, ranked by their true score.
 
-    Both tables need unique sentence keys; only embeddings of norm 1 take part. More `probes`
-    search more cells and find better matches.
+    Both tables need unique sentence keys; only embeddings of norm 1 take part. More `probes` or
+    `cell_rows` find better matches at more cost. Each layer has up to `fanout` times the cells
+    of the one above.
     """
-    queries, corpus = _unit_vectors(new, dim), _unit_vectors(stored, dim)
-    corpus = checkpoint(_without_surplus_copies(corpus, count))
-    pivots = _choose_pivots(corpus, dim)
-    if len(pivots) == 0:
-        matches = literal_frame(new.sparkSession, [], _MATCHES)
+    corpus = materialize(_without_surplus_copies(_packed(stored, dim), count))
+    if size := corpus.count():
+        search = partial(_best_in_tile, count, _reserve(corpus, count))
+        cells = min(fanout, math.ceil(size / cell_rows))
+        nearest = _top_cell_finder(corpus, cells, size)
+        queries = materialize(_packed(new, dim).withColumn("cell", F.explode(nearest(probes))))
+        corpus = materialize(corpus.withColumn("cell", nearest(1)[0]))
+        while size > 4 * cell_rows * cells and fanout > 1:
+            cells = min(cells * fanout, size // cell_rows)
+            queries, corpus = _divide_cells(queries, corpus, cells / size, tile_rows)
+        matches = _in_tiles(queries, corpus, search, _MATCHES, tile_rows)
     else:
-        # Pivots come from different documents, so count + 1 cells hold enough candidates.
-        nearest_cells = _cell_finder(new, pivots)
-        probed = F.explode(nearest_cells(max(probes, count + 1)))
-        matches = _search_cells(
-            checkpoint(queries.withColumn("cell", probed)),
-            checkpoint(corpus.withColumn("cell", nearest_cells(1)[0])),
-            partial(_best_in_tile, count, dim),
-            tile_rows,
-        )
-    ranked = top_per_group(matches, SENTENCE_KEY, [F.desc("score"), *_MATCH_KEY], count)
-    return ranked.select(*SENTENCE_KEY, "rank", *_MATCH_KEY, "score")
+        matches = literal_frame(new.sparkSession, [], _MATCHES)
+
+    best_first = Window.partitionBy(*SENTENCE_KEY).orderBy(F.desc("score"), *_MATCH_KEY)
+    return (
+        matches.repartition(*SENTENCE_KEY)
+        .groupBy(*SENTENCE_KEY, *_MATCH_KEY)
+        .agg(F.max("score").alias("score"))
+        .select(*SENTENCE_KEY, F.row_number().over(best_first).alias("rank"), *_MATCH_KEY, "score")
+        .where(F.col("rank") <= count)
+    )
+
+
+def _packed(sentences: DataFrame, dim: int) -> DataFrame:
+    """The embeddings of norm 1 as bytes, which Spark moves far faster than arrays."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, matrix = to_matrix(batch["embedding"], dim)
+            norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
+            is_unit = np.abs(norms - 1) <= NORM_TOLERANCE
+            vectors = pa.array([row.tobytes() for row in matrix[is_unit]], pa.binary())
+            yield batch.select(SENTENCE_KEY).take(places[is_unit]).append_column("vector", vectors)
 
-def _unit_vectors(sentences: DataFrame, dim: int) -> DataFrame:
-    usable = sentences.where(is_unit_vector(F.col("embedding"), dim))
-    return usable.select(*SENTENCE_KEY, "embedding")
+    embedding = F.col("embedding").cast("array<float>")
+    return sentences.select(*SENTENCE_KEY, embedding).mapInArrow(pack, _PACKED)
+
+
+def _unpacked(rows: pa.Table | pa.Array) -> np.ndarray:
+    vectors = rows["vector"] if isinstance(rows, pa.Table) else rows
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
 
 
 def _without_surplus_copies(corpus: DataFrame, count: int) -> DataFrame:
     """Of equal embeddings keep `count` per document and twice that in all.
 
     Whichever document is ruled out, `count` copies remain if that many exist, so no score is
-    lost, while a mass mailing no longer makes the search quadratic.
+    lost. A mass mailing, which no pivots could divide, then no longer fills a cell.
     """
-    copies = corpus.withColumn("copy", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
-    per_document = top_per_group(copies, ["copy", *DOCUMENT_KEY], ["sentence_pos"], count)
-    return top_per_group(per_document, ["copy"], SENTENCE_KEY, 2 * count).drop("copy", "rank")
-
-
-def _choose_pivots(corpus: DataFrame, dim: int) -> np.ndarray:
-    """Random embeddings, at most one per document and no two nearly equal."""
-    rows = corpus.count()
-    wanted = max(1, min(math.isqrt(rows), rows // _MIN_CELL_ROWS, MAX_CELLS))
-    chance = min(1.0, (2 * wanted + 64) / max(rows, 1))
-    ticket = F.xxhash64(*SENTENCE_KEY)
-    drawn = corpus.where(is_drawn(SENTENCE_KEY, chance, "pivots"))
-    chosen = top_per_group(drawn, DOCUMENT_KEY, [ticket], 1).orderBy(ticket).limit(wanted)
-    _, pivots = to_matrix(chosen.select("embedding").toArrow()["embedding"].combine_chunks(), dim)
-    distinct = np.ones(len(pivots), bool)
-    for block in _blocks(len(pivots), len(pivots)):
-        with_earlier = np.tril(pivots[block] @ pivots.T, block.start - 1)
-        distinct[block] = with_earlier.max(axis=1) < _SAME_PIVOT
-    return pivots[distinct]
-
-
-def _cell_finder(df: DataFrame, pivots: np.ndarray) -> Callable[[int], Column]:
-    shared = df.sparkSession.sparkContext.broadcast(pivots)
-
-    def nearest_cells(count: int) -> Column:
-        def nearest_batch(embeddings: pa.Array) -> pa.Array:
-            _, vectors = to_matrix(embeddings, shared.value.shape[1])
-            cells = np.empty((len(vectors), min(count, len(shared.value))), np.int32)
-            for block in _blocks(len(vectors), len(shared.value)):
-                cells[block], _ = _highest(vectors[block] @ shared.value.T, count)
-            return to_lists(cells)
-
-        return F.arrow_udf(nearest_batch, ArrayType(IntegerType()))("embedding")
-
-    return nearest_cells
-
-
-def _search_cells(
-    queries: DataFrame,
-    corpus: DataFrame,
-    search_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    digests = {"_hash": F.xxhash64("vector"), "_checksum": F.crc32("vector")}
+    copies = corpus.withColumns(digests)
+    per_document = top_per_group(copies, [*digests, *DOCUMENT_KEY], ["sentence_pos"], count)
+    return top_per_group(per_document, [*digests], SENTENCE_KEY, 2 * count).select(*corpus.columns)
+
+
+def _reserve(corpus: DataFrame, count: int) -> pa.Table:
+    """Candidates for sentences whose cells hold too few from other documents.
+
+    A document is one stretch of the key order, so without it the first and the last `count` rows
+    still hold `count` rows, or else all that there are.
+    """
+    first = corpus.orderBy(*SENTENCE_KEY).limit(count)
+    last = corpus.orderBy(*SENTENCE_KEY, ascending=False).limit(count)
+    return first.union(last).distinct().toArrow()
+
+
+def _top_cell_finder(corpus: DataFrame, cells: int, size: int) -> Callable[[int], Column]:
+    """Broadcast at most `cells` pivots, and return a function for a vector's nearest ones."""
+    drawn = corpus.where(is_drawn(SENTENCE_KEY, min(1.0, (2 * cells + 64) / size), "pivots"))
+    pivots = _unpacked(drawn.orderBy(F.xxhash64(*SENTENCE_KEY)).limit(cells).toArrow())
+    shared = corpus.sparkSession.sparkContext.broadcast(pivots)
+
+    def nearest(wanted: int) -> Column:
+        def nearest_cells_batch(vectors: pa.Array) -> pa.Array:
+            return to_lists(_nearest(_unpacked(vectors), shared.value, wanted))
+
+        return F.arrow_udf(nearest_cells_batch, ArrayType(LongType()))("vector")
+
+    return nearest
+
+
+def _divide_cells(
+    queries: DataFrame, corpus: DataFrame, pivot_share: float, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Move both sides one layer down. A cell gets pivots in proportion to its size."""
+    drawn = corpus.where(is_drawn(SENTENCE_KEY, pivot_share, f"pivots:{pivot_share}"))
+    named = drawn.withColumn("subcell", F.xxhash64("cell", *SENTENCE_KEY))
+    pivots = materialize(top_per_group(named, ["cell"], ["subcell"], tile_rows))
+
+    def descend(rows: pa.Table, own_pivots: pa.Table) -> pa.Table:
+        cells = rows["cell"]
+        if own_pivots.num_rows:
+            own_pivots = own_pivots.sort_by("subcell")
+            nearest = _nearest(_unpacked(rows), _unpacked(own_pivots))
+            cells = own_pivots["subcell"].take(nearest[:, 0])
+        return rows.select([*SENTENCE_KEY, "vector"]).append_column("cell", cells)
+
+    schema = f"{_PACKED}, cell long"
+    return (
+        materialize(_in_tiles(queries, pivots, descend, schema, tile_rows)),
+        materialize(_in_tiles(corpus, pivots, descend, schema, tile_rows)),
+    )
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
     tile_rows: int,
 ) -> DataFrame:
-    """Bring every slice of a cell's queries together with every slice of its corpus."""
+    """Apply `work` to each slice of a cell's left rows with each slice of its right rows."""
 
     def slices(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}_slices"))
 
-    grid = slices(queries, "query_slice").join(slices(corpus, "corpus_slice"), "cell")
+    grid = materialize(slices(left, "left").join(slices(right, "right"), "cell", "left").fillna(1))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.join(F.broadcast(grid), "cell")
-            .withColumn(own, F.pmod(F.xxhash64(*SENTENCE_KEY), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("query_slices", "corpus_slices")
-            .groupBy("cell", "query_slice", "corpus_slice")
+            lookup_join(side, grid, ["cell"])
+            .withColumn(own, F.pmod(F.xxhash64(*SENTENCE_KEY), F.col(f"{own}_slices")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
+            .drop("left_slices", "right_slices")
+            .groupBy("cell", "left", "right")
         )
 
-    return (
-        tiled(queries, "query_slice", "corpus_slice")
-        .cogroup(tiled(corpus, "corpus_slice", "query_slice"))
-        .applyInArrow(lambda left, right: search_tile(left, right), _MATCHES)
-    )
+    def work_on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return work(left_rows, right_rows) if left_rows.num_rows else pa.table({})
+
+    tiles = tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
+    return tiles.applyInArrow(work_on_tile, schema)
 
 
-def _best_in_tile(count: int, dim: int, queries: pa.Table, corpus: pa.Table) -> pa.Table:
-    _, asked = to_matrix(queries["embedding"].combine_chunks(), dim)
-    _, offered = to_matrix(corpus["embedding"].combine_chunks(), dim)
-    documents = _document_numbers(queries, corpus)
-    asking, offering = documents[: len(asked)], documents[len(asked) :]
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for block in _blocks(len(asked) if len(offered) else 0, len(offered)):
-        scores = asked[block] @ offered.T
-        scores[asking[block, None] == offering] = -np.inf
-        best, best_scores = _highest(scores, count)
-        rows, ranks = np.nonzero(best_scores > -np.inf)
-        left, right = rows + block.start, best[rows, ranks]
-        found.append((left, right, np.einsum("ij,ij->i", asked[left], offered[right], dtype=float)))
-    left, right, exact = map(np.concatenate, zip(*found, strict=True))
-    keys = [*queries.select(SENTENCE_KEY).take(left), *corpus.select(SENTENCE_KEY).take(right)]
-    return pa.table([*keys, exact], [*SENTENCE_KEY, *_MATCH_KEY, "score"])
+def _best_in_tile(count: int, reserve: pa.Table, queries: pa.Table, corpus: pa.Table) -> pa.Table:
+    if corpus.num_rows == 0:
+        return _best_matches(queries, reserve, count)
+    found = _best_matches(queries, corpus, count)
+    if found.num_rows == count * queries.num_rows:
+        return found
+    return pa.concat_tables([found, _best_matches(queries, reserve, count)])
+
+
+def _best_matches(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Each query's best candidates from other documents, scored in double precision."""
+    asked, offered = _unpacked(queries), _unpacked(candidates)
+    asking, offering = np.split(_document_numbers(queries, candidates), [len(asked)])
+    best = _nearest(asked, offered, count, lambda block: asking[block, None] == offering)
+    left, ranks = np.nonzero(best >= 0)
+    right = best[left, ranks]
+    scores = np.empty(len(left))
+    for block in row_blocks(len(left), asked.shape[1]):
+        pairs = asked[left[block]], offered[right[block]]
+        scores[block] = np.einsum("ij,ij->i", *pairs, dtype=np.float64)
+    keys = [*queries.select(SENTENCE_KEY).take(left), *candidates.select(SENTENCE_KEY).take(right)]
+    return pa.table([*keys, scores], [*SENTENCE_KEY, *_MATCH_KEY, "score"])
 
 
 def _document_numbers(*tables: pa.Table) -> np.ndarray:
@@ -173,17 +220,21 @@ def _document_numbers(*tables: pa.Table) -> np.ndarray:
     return source * (keys.num_rows + 1) + source_id
 
 
-def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and the values of each row's highest scores. Overwrites `scores`."""
-    rows, columns, values = np.arange(len(scores)), [], []
-    for _ in range(min(count, scores.shape[1])):
-        columns.append(scores.argmax(axis=1))
-        values.append(scores[rows, columns[-1]])
-        scores[rows, columns[-1]] = -np.inf
-    return np.stack(columns, axis=1), np.stack(values, axis=1)
-
-
-def _blocks(rows: int, columns: int) -> list[slice]:
-    """Row ranges that keep a matrix of scores small."""
-    step = max(1, _SCORES_PER_BLOCK // max(columns, 1024))
-    return [slice(start, start + step) for start in range(0, rows, step)]
+def _nearest(
+    vectors: np.ndarray,
+    targets: np.ndarray,
+    count: int = 1,
+    ruled_out: Callable[[slice], np.ndarray] | None = None,
+) -> np.ndarray:
+    """For each vector the places of its nearest targets, or -1 where none is left."""
+    places = np.empty((len(vectors), min(count, len(targets))), np.int64)
+    for block in row_blocks(len(vectors), len(targets), _SCORES_PER_BLOCK):
+        scores = vectors[block] @ targets.T
+        if ruled_out is not None:
+            scores[ruled_out(block)] = -np.inf
+        rows = np.arange(len(scores))
+        for rank in range(places.shape[1]):
+            best = scores.argmax(axis=1)
+            places[block, rank] = np.where(scores[rows, best] > -np.inf, best, -1)
+            scores[rows, best] = -np.inf
+    return places

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from notesift.functions.columns import is_true
-from notesift.functions.vectors import norm
+from notesift.functions.vectors import is_zero
 from notesift.models.encoders import Encoder
 from notesift.operators.tagging import topic_hits
 from notesift.rules.book import RuleBook, is_java_pattern
@@ -36,7 +36,7 @@ def validate_rulesets(rulesets: DataFrame, encoder: Encoder) -> DataFrame:
     problem = F.coalesce(
         "problem",
         F.when(~is_java_pattern(pattern), F.concat(F.lit("malformed pattern: "), pattern)),
-        F.when(norm(F.col("embedding")) == 0, F.concat(F.lit("zero vector for text: "), phrase)),
+        F.when(is_zero(F.col("embedding")), F.concat(F.lit("zero vector for text: "), phrase)),
     )
     rule_ok = F.col("problem").isNull()
     return (

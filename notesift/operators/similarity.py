@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import array_literal
-from notesift.functions.vectors import similarity
+from notesift.functions.vectors import similarities
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RuleBook
 from notesift.schemas import SENTENCE_KEY
@@ -31,7 +31,7 @@ def cosine_score(
     length = np.linalg.norm(vector)
     if not 0 < length < np.inf:
         raise ValueError(f"the vector of {query!r} is zero or not finite")
-    return df.withColumn("score", similarity(F.col("embedding"), vector / length))
+    return df.withColumn("score", similarities(F.col("embedding"), vector[None] / length)[0])
 
 
 def phrase_scores(sentences: DataFrame, topics: RuleBook) -> DataFrame:

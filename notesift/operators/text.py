@@ -9,8 +9,8 @@ from notesift.functions.text import collapse_white_space
 
 
 def strip_tags(df: DataFrame, column: str) -> DataFrame:
-    """Replace each `<...>` span with a space."""
-    return df.withColumn(column, without_tags(F.col(column)))
+    """Replace each `<...>` span with a space, then collapse and trim white space."""
+    return df.withColumn(column, collapse_white_space(without_tags(F.col(column))))
 
 
 def decode_entities(df: DataFrame, column: str) -> DataFrame:
@@ -20,7 +20,7 @@ def decode_entities(df: DataFrame, column: str) -> DataFrame:
 
 def clean_html(df: DataFrame, column: str) -> DataFrame:
     """Reduce HTML to one line of text. Tags go first, so an escaped tag survives as text."""
-    return decode_entities(strip_tags(df, column), column)
+    return decode_entities(df.withColumn(column, without_tags(F.col(column))), column)
 
 
 def clean_plain_text(df: DataFrame, column: str) -> DataFrame:

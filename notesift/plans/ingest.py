@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def ingest(
     feeds: Feeds, window: DateWindow, backfill: bool = False, bounds: Bounds = "terminal"
 ) -> DataFrame:
-    """The sentences of one window, as a single lazy plan."""
+    """The sentences of one window. Only tying e-mails to students may need a shuffle."""
     return record_sentences(unified_records(feeds.within(window, backfill)), bounds)
 
 

@@ -9,7 +9,7 @@ from notesift.functions.segments import Bounds
 from notesift.plans.enrich import run_enrich
 from notesift.plans.history import run_refresh
 from notesift.plans.ingest import run_ingest
-from notesift.schemas import ENRICHED, SENTENCE, TAGGED
+from notesift.schemas import TAGGED
 from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 
@@ -24,9 +24,10 @@ class NightlyTables:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "NightlyTables":
+        """The three tables in one folder. A history that does not exist yet counts as empty."""
         return cls(
-            Table(spark, f"{folder}/sentences", SENTENCE),
-            Table(spark, f"{folder}/enriched", ENRICHED),
+            Table(spark, f"{folder}/sentences"),
+            Table(spark, f"{folder}/enriched"),
             Table(spark, f"{folder}/history", TAGGED),
         )
 

@@ -12,7 +12,12 @@ from notesift.models.classifier import Features, ModelStore, TextClassifier
 from notesift.models.trainer import Trainer
 from notesift.operators import metrics
 from notesift.operators.examples import encode_labels, labelled_examples, token_length_cap
-from notesift.operators.sampling import DEFAULT_SEED, balance_classes, random_split, stratified_split
+from notesift.operators.sampling import (
+    DEFAULT_SEED,
+    balance_classes,
+    random_split,
+    stratified_split,
+)
 from notesift.schemas import INTENTS, SENTIMENTS
 from notesift.sources.tables import Table
 from notesift.sources.workspace import checkpoint
@@ -114,7 +119,9 @@ def run_intent_training(
     return run
 
 
-def fit_intent_model(raw: DataFrame, epochs: int = EPOCHS, seed: int = DEFAULT_SEED) -> TextClassifier:
+def fit_intent_model(
+    raw: DataFrame, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
+) -> TextClassifier:
     """Fit on a balanced set of examples, holding none out and cutting no text."""
     balanced = balance_classes(labelled_examples(raw).dropna(subset="label_id"), seed)
     return Trainer(balanced.where("kept"), INTENTS, Features(), seed=seed).fit(epochs)

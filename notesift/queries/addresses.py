@@ -21,6 +21,24 @@ mail AS (
     FROM emails)"""
 
 
+def explode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address in the register, normalised, with the student who lists it."""
+    return addresses.explode_addresses(Inputs(spark, data_dir).register())
+
+
+EXPLODE_ADDRESSES_SQL = f"WITH {ADDRESS_CTES} SELECT address, pidm FROM listed"
+
+
+def email_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student-side address and the direction of every e-mail, known address or not."""
+    emails = Inputs(spark, data_dir).table("emails")
+    sided = addresses.email_counterparty(emails, addresses.DOMAIN_ALIASES)
+    return sided.select("id", "created", "address", "type")
+
+
+EMAIL_COUNTERPARTY_SQL = f"WITH {ADDRESS_CTES} SELECT id, created, address, type FROM mail"
+
+
 def address_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student behind each normalised address."""
     return addresses.address_directory(Inputs(spark, data_dir).register())

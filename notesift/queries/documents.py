@@ -66,6 +66,18 @@ SELECT source, source_id, min(createdatetime) AS createdatetime, count(*) AS n_s
 FROM sentence_history GROUP BY source, source_id"""
 
 
+def assemble_document_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents in pages of 100 positions, for documents too long for one row."""
+    return documents.assemble_documents(Inputs(spark, data_dir).history(), page_size=100)
+
+
+ASSEMBLE_DOCUMENT_PAGES_SQL = """
+SELECT source, source_id, floor(sentence_pos / 100)::INT AS page,
+       min(createdatetime) AS createdatetime, count(*) AS n_sentences,
+       list(sentence_text ORDER BY sentence_pos) AS full_text
+FROM sentence_history GROUP BY source, source_id, page"""
+
+
 def first_match_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that matches `EXAM_COMPLAINTS`, and where it first does."""
     return documents.first_match(Inputs(spark, data_dir).history(), EXAM_COMPLAINTS)

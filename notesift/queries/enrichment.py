@@ -92,7 +92,7 @@ _BY_KEY = f"WITH {ENRICHED_CTES} SELECT source, source_id, sentence_pos"
 def enrich_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table stored from sentences that come with raw model outputs."""
     inputs, target = Inputs(spark, data_dir), scratch_table(spark, "enriched")
-    run_enrich(inputs, inputs.table("parsed_sentences"), target)
+    run_enrich(inputs, inputs.table("parsed_sentences", spread=True), target)
     return target.read()
 
 
@@ -119,7 +119,7 @@ INTENT_FROM_LOGITS_SQL = f"{_BY_KEY}, class_id, intent_type, intent_score FROM e
 
 def extract_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who did what, to what and for whom, from each sentence's stored parse."""
-    parsed = Inputs(spark, data_dir).table("parsed_sentences")
+    parsed = Inputs(spark, data_dir).table("parsed_sentences", spread=True)
     return enrich.extract_roles(parsed).select(*SENTENCE_KEY, *ROLES)
 
 

@@ -50,6 +50,13 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All examples split about 80 to 20 into training and validation, in their natural mix."""
+    return sampling.random_split(
+        labelled_examples(spark, data_dir).select("sentence_text", "label")
+    )
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which examples are held out for testing: a tenth of each class."""
     return sampling.stratified_split(

@@ -79,7 +79,8 @@ epochs AS (
            count(*) FILTER (label = predicted) / count(*) AS accuracy
     FROM scored GROUP BY epoch),
 marked AS (
-    SELECT *, accuracy > (SELECT coalesce(max(accuracy), 0) FROM epochs WHERE epoch < e.epoch) AS saved
+    SELECT *,
+           accuracy > (SELECT coalesce(max(accuracy), 0) FROM epochs WHERE epoch < e.epoch) AS saved
     FROM epochs e)
 SELECT *, saved AND epoch = max(if(saved, epoch, NULL)) OVER () AS is_best FROM marked"""
 

@@ -9,7 +9,7 @@ ACTIVE_RULES = "(SELECT name, expression FROM rulesets WHERE is_active)"
 
 # An expression for the similarity of `embedding` to `vector`.
 SIMILARITY = f"""
-CASE WHEN {is_vector_sql("embedding", 384)} THEN list_dot_product(embedding::DOUBLE[], vector) END"""
+if({is_vector_sql("embedding", 384)}, list_dot_product(embedding::DOUBLE[], vector), NULL)"""
 
 
 def rule_relation(rule: dict, name: str = "rule") -> str:
@@ -41,7 +41,8 @@ nodes(topic, path, node) AS (
     FROM (SELECT *, unnest(range(json_array_length(node, '$.rules')::BIGINT)) AS i FROM nodes)),
 leaves AS MATERIALIZED (
     SELECT topic, path, node->>'id' AS kind, node->>'operator' AS operator, node->>'value' AS value,
-           if(value IS NULL, {[*SOURCE_CODES, *SENTIMENTS, *INTENTS]}, node->>'$.value[*]') AS choices,
+           if(value IS NULL, {[*SOURCE_CODES, *SENTIMENTS, *INTENTS]}, node->>'$.value[*]')
+               AS choices,
            if(kind = 'Similarity', coalesce(value::JSON, node), NULL) AS nearness,
            nearness->>'text' AS text, (nearness->>'threshold')::DOUBLE AS threshold,
            if(kind = 'Date', value::TIMESTAMP, NULL) AS midnight
@@ -56,7 +57,8 @@ leaf_truths AS MATERIALIZED (
         WHEN 'Intent' THEN list_contains(choices, intent_type)
         WHEN 'Lemma' THEN list_has_any(lemma, string_split(coalesce(value, ''), ','))
         WHEN 'Regex' THEN regexp_matches(sentence_text, coalesce(value, ''))
-        WHEN 'Date' THEN if(operator = 'before', createdatetime < midnight, createdatetime > midnight)
+        WHEN 'Date'
+            THEN if(operator = 'before', createdatetime < midnight, createdatetime > midnight)
         ELSE if(operator = 'less', scores.score < threshold, scores.score > threshold)
         END <> coalesce(operator LIKE 'not%', false))::INT, 1) AS truth
     FROM tested JOIN leaves ON true

@@ -24,7 +24,7 @@ RULE_LEAF_COUNTS_SQL = f"""
 {WITH_TAGGED_HISTORY}
 SELECT topic, array_to_string(path, '.') AS leaf_path, kind, count(*) FILTER (truth = 2) AS n_true,
        count(*) FILTER (truth = 0) AS n_false, count(*) FILTER (truth = 1) AS n_unknown
-FROM leaf_truths GROUP BY topic, path, kind"""
+FROM leaves LEFT JOIN leaf_truths USING (topic, path, kind) GROUP BY topic, path, kind"""
 
 
 def draft_rule_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

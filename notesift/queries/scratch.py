@@ -1,6 +1,7 @@
 """The tables that ready-made queries write to."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from notesift.schemas import TAGGED
 from notesift.sources.inputs import Inputs
@@ -8,9 +9,9 @@ from notesift.sources.tables import Table
 from notesift.sources.workspace import fresh_path
 
 
-def scratch_table(spark: SparkSession, purpose: str) -> Table:
+def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None = None) -> Table:
     """A new table in the shared folder."""
-    return Table(spark, fresh_path(spark, purpose))
+    return Table(spark, fresh_path(spark, purpose), schema)
 
 
 def working_history(inputs: Inputs) -> Table:

@@ -8,7 +8,7 @@ from notesift.operators.serving import constraint_report
 from notesift.plans.serving import export_serving, run_sample
 from notesift.queries.enrichment import is_vector_sql
 from notesift.queries.scratch import scratch_table
-from notesift.schemas import DOCUMENT_KEY, ROLES
+from notesift.schemas import DOCUMENT_KEY, ROLES, SERVING
 from notesift.sources.inputs import Inputs
 
 SAMPLE_FRACTION = 0.1
@@ -16,8 +16,9 @@ SAMPLE_FRACTION = 0.1
 
 def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table, loaded with the stored sentences that meet its constraints."""
-    target = scratch_table(spark, "serving")
-    export_serving(Inputs(spark, data_dir).history(), target, scratch_table(spark, "rejects"))
+    history = Inputs(spark, data_dir).history(spread=True)
+    target = scratch_table(spark, "serving", SERVING)
+    export_serving(history, target, scratch_table(spark, "rejects"))
     return target.read()
 
 
@@ -61,4 +62,6 @@ WITH checks AS (
 SELECT check_name, count(*) FILTER (failed) AS n_rows,
        count(DISTINCT (source, source_id)) FILTER (failed) AS n_documents
 FROM (UNPIVOT checks ON COLUMNS(* EXCLUDE (source, source_id)) INTO NAME check_name VALUE failed)
+RIGHT JOIN (SELECT column_name AS check_name FROM (DESCRIBE FROM checks) OFFSET 2)
+    USING (check_name)
 GROUP BY check_name"""

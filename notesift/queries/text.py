@@ -50,6 +50,16 @@ sentences AS (
         FROM filling JOIN fragments USING (row_id, place) GROUP BY ALL) USING (row_id))"""
 
 
+def strip_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each e-mail body without tags, its entities not yet decoded."""
+    return text.strip_tags(Inputs(spark, data_dir).table("emails").select("id", "html"), "html")
+
+
+STRIP_TAGS_SQL = f"""
+SELECT id, trim(regexp_replace(html, '(<[^>]*>|{_WHITE_SPACE})+', ' ', 'g'), ' ') AS html
+FROM emails"""
+
+
 def clean_email_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each e-mail body as one line of plain text."""
     bodies = Inputs(spark, data_dir).table("emails").select("id", F.col("html").alias("text"))
@@ -77,16 +87,16 @@ FROM (SELECT id, modified, list_filter(
 
 def split_fragments_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note and e-mail cut at the full set of boundaries."""
-    inputs = Inputs(spark, data_dir)
-    feeds = {
-        EMAIL: inputs.table("emails").withColumnRenamed("html", "text"),
-        MENTOR: inputs.table("mentor_notes"),
-        ENROLLMENT: inputs.table("enrollment_notes"),
+    feeds = Inputs(spark, data_dir).feeds(spread=True)
+    by_source = {
+        EMAIL: feeds.emails.withColumnRenamed("html", "text"),
+        MENTOR: feeds.mentor_notes,
+        ENROLLMENT: feeds.enrollment_notes,
     }
     bodies = union_sources(
         *(
             feed.select(F.lit(source).alias("source"), F.col("id").alias("source_id"), "text")
-            for source, feed in feeds.items()
+            for source, feed in by_source.items()
         )
     )
     cut = text.split_sentences(text.clean_html(bodies, "text"), "text", "full")
@@ -95,7 +105,7 @@ def split_fragments_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentor notes as positioned sentences of at least 11 words."""
-    notes = Inputs(spark, data_dir).table("mentor_notes").select("id", "text")
+    notes = Inputs(spark, data_dir).table("mentor_notes", spread=True).select("id", "text")
     return text.with_word_count(text.segment(text.clean_html(notes, "text"), "text"))
 
 
@@ -109,8 +119,8 @@ SELECT id, sentence_pos, sentence_text, n_words FROM sentences"""
 
 def segment_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-text documents of any length as positioned sentences of at least 11 words."""
-    documents = text.clean_plain_text(Inputs(spark, data_dir).table("documents"), "text")
-    return text.with_word_count(text.segment(documents, "text"))
+    documents = Inputs(spark, data_dir).table("documents", spread=True)
+    return text.with_word_count(text.segment(text.clean_plain_text(documents, "text"), "text"))
 
 
 SEGMENT_LONG_DOCUMENTS_SQL = f"""

@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notesift.operators import topic_reports
-from notesift.operators.tagging import tag_topics
+from notesift.operators import tagging, topic_reports
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY
-from notesift.schemas import ROLES
+from notesift.schemas import ROLES, SENTENCE_KEY
 from notesift.sources.inputs import Inputs
 
 
 def _tagged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return tag_topics(inputs.history(), inputs.active_topics())
+    return tagging.tag_topics(inputs.history(), inputs.active_topics())
+
+
+def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active topics of every stored sentence, without rewriting anything."""
+    return _tagged_history(spark, data_dir).select(*SENTENCE_KEY, "topics")
+
+
+TAG_TOPICS_SQL = f"{WITH_TAGGED_HISTORY} SELECT source, source_id, sentence_pos, topics FROM tagged"
 
 
 def topic_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +32,8 @@ months AS (
     SELECT line, date_trunc('month', createdatetime)::DATE AS month_start,
            count(*) OVER (PARTITION BY month_start, source) AS n_all
     FROM tested)
-SELECT topic, month_start, source, count(*) AS n_sentences, count(DISTINCT source_id) AS n_documents,
+SELECT topic, month_start, source, count(*) AS n_sentences,
+       count(DISTINCT source_id) AS n_documents,
        count(DISTINCT pidm) AS n_students, count(*) / max(n_all) AS share
 FROM hits JOIN months USING (line) GROUP BY ALL"""
 

@@ -117,6 +117,8 @@ class RuleBook:
     @cached_property
     def tags(self) -> Column:
         """The names of the matching topics in code point order; never null."""
+        # array_compact keeps the rules out of whole-stage code generation. That is the faster
+        # way: together they make one method too large for the JVM to compile.
         hits = F.array(*(F.when(self.matches(name), name) for name in self.names))
         return F.array_compact(hits.cast("array<string>"))
 

@@ -84,9 +84,8 @@ def _combine(members: list[_Verdict], needs_all: bool) -> _Verdict:
 
 
 def _has_lemma(terms: tuple[str, ...]) -> Column:
-    lemma = F.col("lemma")
-    # arrays_overlap is unknown for an array with null items, but only a null array should be.
-    return F.when(lemma.isNotNull(), is_true(F.arrays_overlap(lemma, array_literal(terms))))
+    # Null items would make the overlap unknown, which only a null array should.
+    return F.arrays_overlap(F.array_compact("lemma"), array_literal(terms))
 
 
 def _has_pattern(pattern: str) -> Column:

@@ -49,7 +49,6 @@ ENROLLMENT_NOTES = _struct(id=_TEXT, created=_TIME, modified=_TIME, pidm=_TEXT,
 PLAIN_DOCUMENTS = _struct(doc_id=_LONG, text=_TEXT)
 
 _ORIGIN = _struct(source_id=_TEXT, source=_TEXT, createdatetime=_TIME, pidm=_LONG, type=_TEXT)
-RECORD = _struct(*_ORIGIN, data=_TEXT)
 SENTENCE = _struct(*_ORIGIN, sentence_text=_TEXT, sentence_pos=_INT)
 
 TOKEN = _struct(

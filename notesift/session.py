@@ -2,26 +2,33 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Lookup joins count on adaptive execution to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every Column makes large rule sets slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where neither the cluster nor the caller has a value of its own.
+DEFAULT_SETTINGS = {
+    # Compressed text is much work per byte, so even modest inputs are split across the cores.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    # Batches of embeddings of a few megabytes rather than tens.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. `settings` override the defaults."""
-    conf = SparkConf().setAppName("notesift")
-    conf.setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
+    """Start or reuse a session. `settings` override everything else."""
+    builder = SparkSession.builder.appName("notesift")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

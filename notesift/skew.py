@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+
+
+def keys_fit_broadcast(keys: DataFrame, limit: int = MAX_BROADCAST_KEY_BYTES) -> bool:
+    """Measure a table of keys. Spark's own guess for a few columns of a wide table is far off."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * len(keys.columns)
+    return keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -46,3 +46,17 @@ class Folder:
 
     def _child(self, name: str):
         return self._to_hadoop(f"{self.path}/{name}")
+
+
+def single_file_layout(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The bytes and row groups of the Parquet file at `path`; None if that is not one file."""
+    settings = spark._jsc.hadoopConfiguration()
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(settings)
+    if not fs.isFile(file):
+        return None
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(settings, file)
+    try:
+        return fs.getFileStatus(file).getLen(), len(reader.getRowGroups())
+    finally:
+        reader.close()

@@ -10,7 +10,7 @@ from notesift.operators.addresses import DOMAIN_ALIASES, Register
 from notesift.operators.feeds import Feeds
 from notesift.rules.book import RuleBook
 from notesift.schemas import INPUT_TABLES
-from notesift.sources.readers import scan_table
+from notesift.sources.readers import scan_table, spread_single_file
 
 
 class Inputs:
@@ -31,7 +31,7 @@ class Inputs:
     ):
         self.spark = spark
         self.models = models or TextModels()
-        self._folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/")
         self._locations = dict(locations or {})
         self._aliases = aliases
         self._encoder = encoder
@@ -39,24 +39,26 @@ class Inputs:
             raise ValueError(f"unknown input tables: {', '.join(sorted(unknown))}")
 
     def location(self, name: str) -> str:
-        return self._locations.get(name, f"{self._folder}/{name}.parquet")
+        return self._locations.get(name, f"{self.folder}/{name}.parquet")
 
-    def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.location(name), INPUT_TABLES[name])
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """One input. Jobs that do much per row ask to `spread` it over the cores."""
+        table = scan_table(self.spark, self.location(name), INPUT_TABLES[name])
+        return spread_single_file(table, self.location(name)) if spread else table
 
     def register(self) -> Register:
         return Register(self.table("people"), aliases=self._aliases)
 
-    def feeds(self) -> Feeds:
+    def feeds(self, spread: bool = False) -> Feeds:
         return Feeds(
             self.register(),
-            self.table("emails"),
-            self.table("mentor_notes"),
-            self.table("enrollment_notes"),
+            self.table("emails", spread),
+            self.table("mentor_notes", spread),
+            self.table("enrollment_notes", spread),
         )
 
-    def history(self) -> DataFrame:
-        return self.table("sentence_history")
+    def history(self, spread: bool = False) -> DataFrame:
+        return self.table("sentence_history", spread)
 
     @property
     def encoder(self) -> Encoder:

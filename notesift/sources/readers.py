@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from notesift.sources.files import single_file_layout
+
+_MIN_TASK_BYTES = 128 << 10
+
 
 def scan_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet path (anything with a '/') or a catalog table, conformed to `schema`."""
@@ -17,6 +21,22 @@ def scan_table(spark: SparkSession, location: str, schema: StructType | None = N
     return reader.parquet(location)
 
 
+def spread_single_file(df: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from one file if scanning it would leave most cores idle.
+
+    Spark can split a file only between row groups, and one row group of compressed text can be
+    minutes of work. A folder of files, as any large table is, is returned without a shuffle.
+    """
+    spark = df.sparkSession
+    layout = single_file_layout(spark, path) if "/" in path else None
+    if layout is None:
+        return df
+    size, row_groups = layout
+    scan_tasks = min(row_groups, df.rdd.getNumPartitions())
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return df.repartition(tasks) if tasks > 2 * scan_tasks else df
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int | None = None
 ) -> DataFrame:

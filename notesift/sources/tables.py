@@ -12,6 +12,7 @@ A job that stops before its commit has changed nothing. Nothing is ever deleted
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notesift.sources.files import Folder
-from notesift.sources.readers import literal_frame
+from notesift.sources.readers import literal_frame, spread_single_file
 
 BASE_PART = "base"
 
@@ -43,6 +44,7 @@ class Table:
         self.path = Folder(spark, path).uri()
         self._initial_schema = schema
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._lock = threading.Lock()
 
     def head(self) -> Commit:
         """The latest commit."""
@@ -74,27 +76,40 @@ class Table:
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with a function of its current rows."""
-        self.replace(transform(self.read()))
+        head = self.head()
+        rows = self.read_parts(head, head.parts)
+        if len(head.parts) == 1:
+            rows = spread_single_file(rows, *head.parts.values())
+        result = transform(rows)
+        self._commit(Commit(head.version + 1, result.schema, {BASE_PART: self.stage(result)}))
 
     def append(self, df: DataFrame, batch_id: str) -> None:
-        """Add a batch. A batch id seen before replaces that batch, so retries add no copies."""
-        head = self.head()
-        if head.schema is not None and _column_types(head.schema) != _column_types(df.schema):
-            raise ValueError(
-                f"cannot append {df.schema.simpleString()} to {head.schema.simpleString()}"
-            )
-        parts = {**head.parts, f"batch-{batch_id}": self.stage(df)}
-        self._commit(Commit(head.version + 1, head.schema or df.schema, parts, head.properties))
+        """Add a batch. A batch id seen before replaces that batch, so retries add no copies.
+
+        Threads that share this object may append at the same time.
+        """
+        schema = self.head().schema or df.schema
+        if _column_types(schema) != _column_types(df.schema):
+            raise ValueError(f"cannot append {df.schema.simpleString()} to {schema.simpleString()}")
+        part = {f"batch-{batch_id}": self.stage(df)}
+        with self._lock:
+            head = self.head()
+            self._commit(Commit(head.version + 1, schema, head.parts | part, head.properties))
 
     def truncate(self, schema: StructType, **properties) -> None:
         """Empty the table."""
         self._commit(Commit(self._latest_version() + 1, schema, {}, properties))
 
+    def create_if_missing(self, schema: StructType) -> None:
+        if self._latest_version() == 0:
+            self.truncate(schema)
+
     def set_properties(self, **properties) -> None:
         """Store JSON values with the table, leaving its rows as they are."""
-        head = self.head()
-        merged = {**head.properties, **properties}
-        self._commit(Commit(head.version + 1, head.schema, head.parts, merged))
+        with self._lock:
+            head = self.head()
+            merged = head.properties | properties
+            self._commit(Commit(head.version + 1, head.schema, head.parts, merged))
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that is not yet part of the table, and return its path."""

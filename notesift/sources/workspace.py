@@ -29,6 +29,13 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder and cut its lineage."""
+    """Compute `df` once into the shared folder and cut its lineage, keeping its partitions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: later steps know its size and read only their columns."""
+    path = fresh_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

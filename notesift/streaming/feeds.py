@@ -13,6 +13,7 @@ from notesift.operators.text import (
     merge_short_sentences,
     split_sentences,
 )
+from notesift.schemas import SENTENCE
 from notesift.skew import greatest_per_key
 from notesift.sources.tables import Table
 from notesift.sources.upserts import UpsertTable
@@ -27,6 +28,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the sentences of every arriving note and e-mail that has a creation time."""
     records = unified_records(feeds).dropna(subset="createdatetime")
+    target.create_if_missing(SENTENCE)
     return schedule.start(record_sentences(records, bounds), target.append)
 
 
@@ -38,15 +40,15 @@ def start_note_edits(
     A version is stored as one row with all its sentences. So a newer one replaces them together,
     and a note that was edited to nothing still keeps an older version from coming back.
     """
-    versions = UpsertTable(target, ["id"])
 
-    def store(edits: DataFrame, _delivery: str) -> None:
-        newest = greatest_per_key(edits.select("id", *_VERSION), ["id"])
+    def newest_versions(edits: DataFrame) -> DataFrame:
+        newest = greatest_per_key(edits.dropna(subset="created").select("id", *_VERSION), ["id"])
         cleaned = clean_html(newest.withColumn("sentences", F.col("text")), "sentences")
-        fragments = split_sentences(cleaned, "sentences", bounds)
-        versions.upsert(merge_short_sentences(fragments, "sentences"))
+        return merge_short_sentences(split_sentences(cleaned, "sentences", bounds), "sentences")
 
-    return schedule.start(notes.dropna(subset="created"), store)
+    target.create_if_missing(newest_versions(notes).schema)
+    versions = UpsertTable(target, ["id"])
+    return schedule.start(notes, lambda edits, _: versions.upsert(newest_versions(edits)))
 
 
 def current_note_sentences(target: Table) -> DataFrame:

@@ -1,6 +1,5 @@
 """When a stream runs, and where it remembers how far it got."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,10 +25,16 @@ class Schedule:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call `store(rows, delivery_id)` for each delivery. A replay has the same id."""
-        stream_id = hashlib.sha256(self.progress.encode()).hexdigest()[:12]
+
+        def deliver(rows: DataFrame, number: int) -> None:
+            # The query's id lasts across restarts but not beyond its progress folder, so the
+            # deliveries of a new stream are never taken for replays of an old one's.
+            query_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store(rows, f"{query_id}-{number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda rows, n: store(rows, f"{stream_id}-{n}"))
+            stream.writeStream.foreachBatch(deliver)
             .outputMode(output_mode)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)

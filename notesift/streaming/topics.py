@@ -30,6 +30,7 @@ def start_enrich_and_tag(
     def store(arrived: DataFrame, delivery: str) -> None:
         target.append(tag_topics(enrich(arrived, encoder, models), topics), delivery)
 
+    target.create_if_missing(TAGGED)
     return schedule.start(sentences, store)
 
 
@@ -65,6 +66,7 @@ def start_daily_counts(
     day, however many sentences arrive.
     """
     counts = daily_counts(tag_topics(sentences, topics))
+    target.create_if_missing(counts.schema)
     return schedule.start(counts, lambda rows, _: target.replace(rows), output_mode="complete")
 
 

@@ -109,3 +109,12 @@ def _sort_key(value) -> tuple:
     if isinstance(value, list | tuple):
         return (1, [_sort_key(item) for item in value])
     return (1, value)
+
+
+def write_files(df: DataFrame, folder: Path, rows_per_file: int) -> DataFrame:
+    """The same rows, in order, read back from many small files."""
+    folder.mkdir(parents=True)
+    table = df.toArrow()
+    for start in range(0, table.num_rows, rows_per_file):
+        pq.write_table(table.slice(start, rows_per_file), folder / f"part {start}%.parquet")
+    return df.sparkSession.read.schema(df.schema).parquet(str(folder))
