@@ -128,6 +128,10 @@ class Commands:
         batch, active = self._watch(landing, "sentence_batch"), self._inputs.active_topics()
         topics.start_daily_counts(batch, active, *self._live("counts", interval)).awaitTermination()
 
+    def publish(self, stored_table, view):
+        """Point a catalog view at the current version of one of the store's tables."""
+        self._table(stored_table).publish(view)
+
     def query(self, query, output):
         """Run a ready-made query over the inputs, and show its first rows or write them all."""
         result = all_queries()[query](self._spark, self._inputs.folder)
@@ -217,6 +221,8 @@ def _arguments() -> list[tuple[str, dict]]:
         ("--epochs", {"type": int, "default": training.EPOCHS}),
         ("landing", {"help": "folder with one subfolder of arriving files per input table"}),
         ("--interval", {"help": "such as '1 minute'; without it the stream ends once caught up"}),
+        ("stored_table", {"help": "such as history or serving"}),
+        ("view", {"help": "the view's name in the catalog"}),
         ("query", {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"}),
         ("--output", {"help": "a new folder for the result as Parquet"}),
     ]

@@ -21,6 +21,7 @@ class Register:
     id_column: str = "pidm"
     address_columns: Sequence[str] = ADDRESS_COLUMNS
     aliases: Mapping[str, str] = field(default_factory=DOMAIN_ALIASES.copy)
+    stored_directory: DataFrame | None = None
 
 
 def normalize_address(address: Column, aliases: Mapping[str, str]) -> Column:
@@ -45,6 +46,8 @@ def explode_addresses(register: Register) -> DataFrame:
 
 def address_directory(register: Register) -> DataFrame:
     """One student per address: the smallest id that lists it."""
+    if register.stored_directory is not None:
+        return register.stored_directory
     return explode_addresses(register).groupBy("address").agg(F.min("pidm").alias("pidm"))
 
 

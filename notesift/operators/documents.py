@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notesift.functions.columns import is_true
 from notesift.models.encoders import Encoder
-from notesift.operators.filters import filter_topic, rule_condition
+from notesift.operators.filters import filter_topic
 from notesift.operators.tagging import topic_hits
 from notesift.rules.book import RuleBook
 from notesift.rules.tree import RuleSpec
@@ -52,7 +52,7 @@ def matches_with_context(
     sentences: DataFrame, rule: RuleSpec, encoder: Encoder | None = None
 ) -> DataFrame:
     """All sentences of the documents that match, with `is_match` and `first_match_pos`."""
-    matches = rule_condition(sentences.sparkSession, rule, encoder)
+    matches = RuleBook.of(sentences.sparkSession, {"rule": rule}, encoder).matches_any()
     firsts = (
         sentences.where(matches)
         .groupBy(*DOCUMENT_KEY)

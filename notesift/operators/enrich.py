@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notesift.functions.roles import role_frames, role_words
+from notesift.functions.roles import semantic_roles
 from notesift.functions.scores import arg_max, best_scored, label_name, log_softmax
 from notesift.functions.text import has_words
 from notesift.functions.vectors import NORM_TOLERANCE, is_vector, norm
@@ -70,11 +70,8 @@ def extract_roles(
     df: DataFrame, tokens: str = "tokens", stopwords: Sequence[str] = ()
 ) -> DataFrame:
     """Add the six role arrays, which are empty rather than null where the parse has nothing."""
-    return (
-        df.withColumn("_frames", role_frames(F.col(tokens), stopwords))
-        .withColumns({role: role_words(F.col("_frames"), role) for role in ROLES})
-        .drop("_frames")
-    )
+    found = df.withColumn("_roles", semantic_roles(F.col(tokens), stopwords))
+    return found.drop(*ROLES).select("*", "_roles.*").drop("_roles")
 
 
 def embed_sentences(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from notesift.functions.dates import DateWindow, midnight
 from notesift.functions.segments import Bounds
 from notesift.functions.text import parse_integer
-from notesift.operators.addresses import Register, attribute_emails
+from notesift.operators.addresses import Register, address_directory, attribute_emails
 from notesift.operators.text import clean_html, segment
 from notesift.schemas import EMAIL, ENROLLMENT, MENTOR, SENTENCE
 from notesift.sources.pruning import split_by_file
+from notesift.sources.workspace import materialize
 
 EXCLUDED_NOTE_TYPES = ("Mass Email",)
 EDIT_LOOKBACK_DAYS = 90
@@ -29,6 +30,11 @@ class Feeds:
     mentor_notes: DataFrame
     enrollment_notes: DataFrame
 
+    def with_stored_directory(self) -> "Feeds":
+        """Build the address directory now, for a job that would otherwise do so for every batch."""
+        directory = materialize(address_directory(self.register))
+        return replace(self, register=replace(self.register, stored_directory=directory))
+
     def within(self, window: DateWindow, backfill: bool) -> "Feeds":
         """The rows that a run over `window` takes: those created in it.
 

@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from notesift.functions.dates import Day
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RuleBook
 from notesift.rules.compose import every, leaf, similar_to
 from notesift.rules.tree import RuleSpec
-
-
-def rule_condition(spark: SparkSession, rule: RuleSpec, encoder: Encoder | None = None) -> Column:
-    """Check a rule and return the column that is true where it matches."""
-    return RuleBook.of(spark, {"rule": rule}, encoder).matches("rule")
+from notesift.sources.pruning import split_by_file
 
 
 def filter_topic(df: DataFrame, rule: RuleSpec, encoder: Encoder | None = None) -> DataFrame:
-    """The sentences that match a rule, given as JSON or as a mapping."""
-    return df.where(rule_condition(df.sparkSession, rule, encoder))
+    """The sentences that match a rule, given as JSON or as a mapping.
+
+    Files whose times rule out a match are not read in full.
+    """
+    book = RuleBook.of(df.sparkSession, {"rule": rule}, encoder)
+    if (possible := book.possible_times()) is not None:
+        df, _ = split_by_file(df, lambda rows: rows.where(possible))
+    return df.where(book.matches_any())
 
 
 def filter_source(df: DataFrame, values: Sequence[str], operator: str = "in") -> DataFrame:

@@ -88,7 +88,7 @@ def dry_run(sentences: DataFrame, drafts: RuleBook, active: RuleBook) -> DataFra
     An invalid draft gets null counts.
     """
     counts = (
-        topic_hits(sentences.withColumn("covered", is_true(active.matches_any())), drafts)
+        topic_hits(sentences, drafts, covered=is_true(active.matches_any()))
         .groupBy(F.col("topic").alias("name"))
         .agg(
             F.count("*").alias("n_sentences"),

@@ -1,6 +1,6 @@
 """Tagging sentences with topics. However many topics there are, this is one projection."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import array_literal
@@ -22,9 +22,18 @@ def tag_active_topics(
     return tag_topics(df, topics.require_valid_names() if check_names else topics)
 
 
-def topic_hits(df: DataFrame, topics: RuleBook) -> DataFrame:
-    """One row per sentence and `topic` that matches it."""
-    return df.withColumn("topic", F.explode(topics.tags))
+def topic_hits(df: DataFrame, topics: RuleBook, **extra: Column) -> DataFrame:
+    """One row per sentence and `topic` that matches it.
+
+    `extra` columns are computed along with the tags, so they share the work on the embedding.
+    """
+    return explode_topics(df.withColumns({"topics": topics.tags, **extra}))
+
+
+def explode_topics(tagged: DataFrame, name: str = "topic") -> DataFrame:
+    """One row per item of `topics`."""
+    # Exploding the bare column would make Spark add a size filter that runs the rules again.
+    return tagged.withColumn(name, F.explode(F.array_compact("topics")))
 
 
 def retag(history: DataFrame, edited: RuleBook) -> DataFrame:

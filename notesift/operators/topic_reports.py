@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notesift.operators.tagging import explode_topics
 from notesift.schemas import DOCUMENT_KEY, NEGATIVE_SENTIMENTS, ROLES, SENTENCE_KEY
 from notesift.skew import top_per_group
 
@@ -36,7 +37,7 @@ def monthly_trend(tagged: DataFrame) -> DataFrame:
 def daily_counts(tagged: DataFrame) -> DataFrame:
     """Each topic's sentences, and its negative ones, by day. Works on a stream too."""
     return (
-        _per_topic(tagged)
+        explode_topics(tagged)
         .groupBy("topic", F.col("createdatetime").cast("date").alias("created_day"))
         .agg(F.count("*").alias("n_sentences"), _count_negative().alias("n_negative"))
     )
@@ -48,9 +49,7 @@ def overlap(tagged: DataFrame) -> DataFrame:
     Sentences are first counted by their set of topics; only those sets are expanded to pairs.
     """
     pairs = (
-        tagged.groupBy("topics")
-        .count()
-        .withColumn("topic_a", F.explode(_topics()))
+        explode_topics(tagged.groupBy("topics").count(), "topic_a")
         .withColumn("topic_b", F.explode(F.filter("topics", lambda t: t >= F.col("topic_a"))))
         .groupBy("topic_a", "topic_b")
         .agg(F.sum("count").alias("n_both"))
@@ -71,7 +70,7 @@ def student_profile(tagged: DataFrame) -> DataFrame:
     """For each student and topic: how often, when, and in what mood most recently."""
     latest = F.max(F.struct("createdatetime", *SENTENCE_KEY, "sentiment"))
     return (
-        _per_topic(tagged.dropna(subset="pidm"))
+        explode_topics(tagged.dropna(subset="pidm"))
         .groupBy("pidm", "topic")
         .agg(
             F.count("*").alias("n_sentences"),
@@ -105,7 +104,7 @@ def top_role_words(tagged: DataFrame, count: int = 10) -> DataFrame:
     """The words that most sentences of each topic have in each role."""
     roles = F.create_map(*(item for role in ROLES for item in (F.lit(role), F.col(role))))
     counts = (
-        _per_topic(tagged)
+        explode_topics(tagged)
         .select("topic", F.explode(roles).alias("role", "words"))
         .select("topic", "role", F.explode(F.array_distinct("words")).alias("word"))
         .dropna(subset="word")
@@ -142,7 +141,7 @@ def approximate_reach(tagged: DataFrame) -> DataFrame:
     Only HyperLogLog sketches are shuffled, and the overall figure merges the monthly ones.
     """
     monthly = (
-        _per_topic(tagged)
+        explode_topics(tagged)
         .groupBy("topic", _month_start().alias("month_start"))
         .agg(
             F.count("*").alias("n_sentences"),
@@ -162,15 +161,6 @@ def approximate_reach(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _topics() -> Column:
-    # Exploding the bare column would make Spark add a size filter that runs the rules again.
-    return F.array_distinct("topics")
-
-
-def _per_topic(tagged: DataFrame) -> DataFrame:
-    return tagged.withColumn("topic", F.explode(_topics()))
-
-
 def _per_topic_and_overall(tagged: DataFrame) -> DataFrame:
     """Each sentence once per topic, and once more under a null topic that stands for all."""
     return tagged.withColumn("topic", F.explode(F.concat("topics", F.array(F.lit(None)))))

@@ -149,7 +149,7 @@ def filter_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = _by_operator(
         inputs, similar_to(WITHDRAWAL_PHRASE, 0.5), similar_to(WITHDRAWAL_PHRASE, 0.05, "less")
     )
-    hits = topic_hits(inputs.history(), tests).withColumn("score", tests.scores[0])
+    hits = topic_hits(inputs.history(), tests, score=tests.scores[0])
     return hits.select(F.col("topic").alias("operator"), *SENTENCE_KEY, "sentence_text", "score")
 
 

@@ -1,5 +1,7 @@
 """A set of named rules, checked once and then applied together in one scan."""
 
+import hashlib
+import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,8 +38,9 @@ class RuleBook:
     ):
         self.topics: list[Topic] = []
         self.problems: list[tuple[str, str]] = []
+        self._definitions = sorted(definitions, key=lambda definition: definition[0])
         well_formed = []
-        for name, spec in sorted(definitions, key=lambda definition: definition[0]):
+        for name, spec in self._definitions:
             try:
                 well_formed.append(Topic(name, read_rule(spec)))
             except InvalidRule as error:
@@ -94,6 +97,11 @@ class RuleBook:
         """The distinct texts of all Similarity leaves."""
         return sorted({phrase for topic in self.topics for phrase in topic.rule.phrases()})
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a name or a rule does."""
+        return hashlib.sha256(json.dumps(self._definitions, default=str).encode()).hexdigest()
+
     @cached_property
     def scores(self) -> Column:
         """An array with a sentence's similarity to each of `phrases`."""
@@ -110,6 +118,12 @@ class RuleBook:
         """True where the topic matches. Rules that share a name form one topic."""
         return any_of([rule_column(t.rule, self.test) for t in self.topics if t.name == name])
 
+    def possible_times(self) -> Column | None:
+        """False where a sentence's time alone rules out every topic; None if no rule has dates."""
+        if all(leaf.kind != "Date" for topic in self.topics for _, leaf in topic.rule.leaves()):
+            return None
+        return any_of([rule_column(topic.rule, self.test, only="Date") for topic in self.topics])
+
     def matches_any(self) -> Column:
         """True where any topic matches; false or null elsewhere."""
         return any_of([self.matches(name) for name in self.names])

@@ -33,19 +33,26 @@ def leaf_column(leaf: Leaf, similarity: Mapping[str, Column]) -> Column:
     return ~found if leaf.operator.startswith("not_") else found
 
 
-def rule_column(rule: Group, test: Callable[[Leaf], Column]) -> Column:
+def rule_column(rule: Group, test: Callable[[Leaf], Column], only: str | None = None) -> Column:
     """True where the rule matches; false or null elsewhere.
 
     Negations move down to the leaves by De Morgan's laws. Above the leaves, unknown and false
-    then have the same effect.
+    then have the same effect. With `only`, leaves of other kinds are taken to come out in the
+    rule's favour, which gives a condition that every match meets.
     """
+
+    def signed(leaf: Leaf, negated: bool) -> Column:
+        if only is not None and leaf.kind != only:
+            return F.lit(True)
+        return ~test(leaf) if negated else test(leaf)
+
     groups = [(rule, rule.negated)]
     for group, negated in groups:
         groups.extend((m, m.negated != negated) for m in group.members if isinstance(m, Group))
     built: dict[Group, _Verdict] = {}
     for group, negated in reversed(groups):
         members = [
-            built.pop(m) if isinstance(m, Group) else _Verdict(~test(m) if negated else test(m))
+            built.pop(m) if isinstance(m, Group) else _Verdict(signed(m, negated))
             for m in group.members
         ]
         built[group] = _combine(members, needs_all=(group.condition == "AND") != negated)

@@ -24,7 +24,7 @@ def split_by_file(
     than the file listing that Spark holds anyway. If `df` is not a scan of many files, all its
     rows count as the first part.
     """
-    if len(df._jdf.inputFiles()) < MIN_FILES:
+    if df.isStreaming or len(df._jdf.inputFiles()) < MIN_FILES:
         return df, df.limit(0)
     try:
         rows = df.withColumn("_file", F.xxhash64("_metadata.file_path"))

@@ -24,6 +24,9 @@ from notesift.sources.files import Folder
 from notesift.sources.readers import literal_frame, spread_single_file
 
 BASE_PART = "base"
+MAX_BATCHES = 100
+
+_BATCH = "batch-"
 
 
 @dataclass(frozen=True)
@@ -91,11 +94,25 @@ class Table:
         schema = self.head().schema or df.schema
         if _column_types(schema) != _column_types(df.schema):
             raise ValueError(f"cannot append {df.schema.simpleString()} to {schema.simpleString()}")
-        part = {f"batch-{batch_id}": self.stage(df)}
+        part = {_BATCH + batch_id: self.stage(df)}
         with self._lock:
             head = self.head()
             self._commit(Commit(head.version + 1, schema, head.parts | part, head.properties))
 
+    def merge_batches(self, limit: int = MAX_BATCHES) -> bool:
+        """Rewrite the batches as one part if there are more than `limit`, and tell whether.
+
+        The newest batch stays apart, since a stream may yet replay it.
+        """
+        head = self.head()
+        older = [name for name in head.parts if name.startswith(_BATCH)][:-1]
+        if len(older) < limit:
+            return False
+        parts = {name: folder for name, folder in head.parts.items() if name not in older}
+        parts[f"merged-{head.version}"] = self.stage(self.read_parts(head, older))
+        self._commit(Commit(head.version + 1, head.schema, parts, head.properties))
+        return True
+
     def truncate(self, schema: StructType, **properties) -> None:
         """Empty the table."""
         self._commit(Commit(self._latest_version() + 1, schema, {}, properties))
@@ -122,6 +139,15 @@ class Table:
         parts = {BASE_PART: Folder(self.spark, folder).uri()}
         self._commit(Commit(self._latest_version() + 1, schema, parts))
 
+    def publish(self, view: str) -> None:
+        """Point a catalog view at the current version, for readers that use plain SQL."""
+        head = self.head()
+        columns = ", ".join(map(_quoted, self.read_parts(head, []).columns))
+        folders = head.parts.values() or [self.stage(self.read_parts(head, []))]
+        selects = (f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders)
+        name = ".".join(map(_quoted, view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and of writes that were never committed."""
         data = Folder(self.spark, f"{self.path}/data")
@@ -155,5 +181,9 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _quoted(identifier: str) -> str:
+    return "`{}`".format(identifier.replace("`", "``"))
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

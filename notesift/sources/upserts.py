@@ -6,45 +6,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from notesift.skew import greatest_per_key
-from notesift.sources.tables import BASE_PART, Table
+from notesift.sources.tables import BASE_PART, MAX_BATCHES, Table
+
+_MAX_CHANGE_SHARE = 0.1
 
 
 class UpsertTable:
     """One row per key: the greatest ever written, comparing columns in order with null lowest.
 
     An upsert only appends its rows, so its cost does not depend on the table's size, and reading
-    settles each key. Every `max_parts` upserts, the settled rows become the new base. Since the
-    greatest row wins, neither repeats nor the order of upserts affect the result.
+    settles each key. Now and then the small upserts are merged, and once they amount to a tenth
+    of the base, the settled rows become the new base. Since the greatest row wins, neither
+    repeats nor the order of upserts affect the result.
 
     `can_win` may tell which base rows could beat an upserted one, to spare reading the others.
     """
 
     def __init__(
-        self, table: Table, keys: Sequence[str], max_parts: int = 100, can_win: Column | None = None
+        self,
+        table: Table,
+        keys: Sequence[str],
+        max_batches: int = MAX_BATCHES,
+        can_win: Column | None = None,
     ):
-        self.table = table
+        self._table = table
         self._keys = list(keys)
-        self._max_parts = max_parts
+        self._max_batches = max_batches
         self._can_win = can_win
 
     def upsert(self, rows: DataFrame) -> None:
-        self.table.append(rows, uuid.uuid4().hex)
-        head = self.table.head()
-        if len(head.parts) > self._max_parts:
-            self.table.replace(self.read(), **head.properties)
+        self._table.append(rows, uuid.uuid4().hex)
+        if self._table.merge_batches(self._max_batches):
+            base, changes = self._base_and_changes()
+            if changes.count() > base.count() * _MAX_CHANGE_SHARE:
+                self._table.replace(self.read(), **self._table.head().properties)
 
     def read(self) -> DataFrame:
-        head = self.table.head()
-        upserts = sorted(head.parts.keys() - {BASE_PART})
-        if not upserts:
-            return self.table.read_parts(head, head.parts)
-        changes = self.table.read_parts(head, upserts)
-        if BASE_PART not in head.parts:
-            return greatest_per_key(changes, self._keys)
-
-        base = self.table.read_parts(head, [BASE_PART])
+        base, changes = self._base_and_changes()
         changed_keys = changes.select(*self._keys).distinct()
         rivals = base if self._can_win is None else base.where(self._can_win)
         contested = changes.unionByName(rivals.join(changed_keys, self._keys, "left_semi"))
         untouched = base.join(changed_keys, self._keys, "left_anti")
         return greatest_per_key(contested, self._keys).unionByName(untouched)
+
+    def _base_and_changes(self) -> tuple[DataFrame, DataFrame]:
+        head = self._table.head()
+        return (
+            self._table.read_parts(head, head.parts.keys() & {BASE_PART}),
+            self._table.read_parts(head, sorted(head.parts.keys() - {BASE_PART})),
+        )

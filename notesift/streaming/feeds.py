@@ -1,5 +1,7 @@
 """Turning feeds into sentences as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from notesift.schemas import SENTENCE
 from notesift.skew import greatest_per_key
 from notesift.sources.tables import Table
 from notesift.sources.upserts import UpsertTable
-from notesift.streaming.schedule import Schedule
+from notesift.streaming.schedule import Schedule, append_delivery
 
 # Of a note's versions, the one that is greatest in these columns is current.
 _VERSION = ["modified", "created", "text", "pidm"]
@@ -27,9 +29,9 @@ def start_ingest(
     feeds: Feeds, target: Table, schedule: Schedule, bounds: Bounds = "terminal"
 ) -> StreamingQuery:
     """Append the sentences of every arriving note and e-mail that has a creation time."""
-    records = unified_records(feeds).dropna(subset="createdatetime")
+    records = unified_records(feeds.with_stored_directory()).dropna(subset="createdatetime")
     target.create_if_missing(SENTENCE)
-    return schedule.start(record_sentences(records, bounds), target.append)
+    return schedule.start(record_sentences(records, bounds), partial(append_delivery, target))
 
 
 def start_note_edits(

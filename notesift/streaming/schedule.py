@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from notesift.sources.tables import Table
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -40,3 +42,9 @@ class Schedule:
             .trigger(**trigger)
             .start()
         )
+
+
+def append_delivery(target: Table, rows: DataFrame, delivery: str) -> None:
+    """Append a delivery exactly once, and keep small ones from piling up."""
+    target.append(rows, delivery)
+    target.merge_batches()

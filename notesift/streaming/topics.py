@@ -1,6 +1,6 @@
 """Tagging sentences as they arrive. The topics are checked beforehand and fixed for a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from notesift.rules.book import RuleBook
 from notesift.schemas import SENTENCE_KEY, TAGGED
 from notesift.sources.tables import Table
 from notesift.sources.upserts import UpsertTable
-from notesift.streaming.schedule import Schedule
+from notesift.streaming.schedule import Schedule, append_delivery
 
 
 def start_enrich_and_tag(
@@ -28,7 +28,7 @@ def start_enrich_and_tag(
     models = models or TextModels()
 
     def store(arrived: DataFrame, delivery: str) -> None:
-        target.append(tag_topics(enrich(arrived, encoder, models), topics), delivery)
+        append_delivery(target, tag_topics(enrich(arrived, encoder, models), topics), delivery)
 
     target.create_if_missing(TAGGED)
     return schedule.start(sentences, store)
@@ -39,17 +39,20 @@ def start_refresh(
 ) -> StreamingQuery:
     """Tag arriving enriched sentences and upsert them; see `current_history`.
 
-    On the first start, `target` is filled with `history`, tagged afresh. An arriving row always
-    replaces a history row, and of arriving rows with one key the greatest wins.
+    On the first start, `target` is filled with `history`, tagged afresh, and a start with changed
+    rules tags it all again. An arriving row always replaces a history row, and of arriving rows
+    with one key the greatest wins.
     """
 
-    def stored_form(rows: DataFrame, streamed: bool) -> DataFrame:
+    def stored_form(rows: DataFrame, streamed: Column | bool) -> DataFrame:
         return tag_topics(rows, topics).select(F.lit(streamed).alias("streamed"), *TAGGED.names)
 
-    if target.head().version == 0:
-        target.replace(stored_form(history, streamed=False))
-    table = _live_history(target)
-    return schedule.start(sentences, lambda rows, _: table.upsert(stored_form(rows, streamed=True)))
+    head, table = target.head(), _live_history(target)
+    if head.version == 0:
+        target.replace(stored_form(history, False), rules=topics.fingerprint)
+    elif head.properties["rules"] != topics.fingerprint:
+        target.replace(stored_form(table.read(), F.col("streamed")), rules=topics.fingerprint)
+    return schedule.start(sentences, lambda rows, _: table.upsert(stored_form(rows, True)))
 
 
 def current_history(target: Table) -> DataFrame:
@@ -63,7 +66,7 @@ def start_daily_counts(
     """Keep each topic's counts by day in `target`.
 
     The state, and the table that is replaced after each delivery, have one row per topic and
-    day, however many sentences arrive.
+    day, however many sentences arrive. Sentences stay counted under the rules of their time.
     """
     counts = daily_counts(tag_topics(sentences, topics))
     target.create_if_missing(counts.schema)

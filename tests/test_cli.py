@@ -31,7 +31,8 @@ def test_from_feeds_to_a_preview(spark, small, notesift, stored, tmp_path, capsy
     notesift(f"preview {rule} --limit 2")
     printed = capsys.readouterr().out
     assert printed.count("[[") == 2 and "tuition" in printed
-    assert stored("history").count() > Inputs(spark, small).history().count()
+    notesift("publish history tagged_history")
+    assert spark.table("tagged_history").count() > Inputs(spark, small).history().count()
     assert not stored("history").where("array_contains(topics, 'TUITION_TALK')").isEmpty()
 
 

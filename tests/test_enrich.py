@@ -26,6 +26,21 @@ def test_roles_of_a_plain_sentence(spark):
     assert values(enrich.extract_roles(parsed, stopwords=["AT"]), ROLES[-1]) == [[]]
 
 
+def test_roles_of_a_run_on_text_are_found_in_full(spark):
+    parsed = enrich.annotate_tokens(sentences(spark, ["she paid the bill for Ann and " * 20_000]))
+    found = enrich.extract_roles(parsed).select("lemma", "goal").first()
+    assert tuple(found) == (["pay"] * 20_000, ["for", "Ann"] * 20_000)
+
+
+def test_tokens_are_linked_by_number_rather_than_place(spark):
+    tokens = [
+        (4, "We", "we", "PRON", "nsubj", 9, False),
+        (9, "met", "meet", "VERB", "ROOT", 9, False),
+    ]
+    parsed = frame(spark, PARSED, [{"tokens": tokens}, {"tokens": tokens[:1]}, {"tokens": None}])
+    assert values(enrich.extract_roles(parsed.coalesce(1)), "lemma") == [["meet"], [], []]
+
+
 def test_the_built_in_parser_finds_verbs_that_have_a_subject(spark):
     cases = {
         "I can't pay the bill": ["pay"],

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from notesift.sources.inputs import Inputs
 from notesift.sources.readers import literal_frame, scan_table
-from notesift.sources.tables import Table
+from notesift.sources.tables import BASE_PART, Table
 from notesift.sources.upserts import UpsertTable
 from notesift.sources.workspace import fresh_path, shared_folder
 from tests.support import physical_plan, rows
@@ -60,13 +60,33 @@ def test_appending_a_batch_again_replaces_it(spark, table):
         table.append(spark.range(1).toDF("other"), "9")
 
 
-@pytest.mark.parametrize("max_parts", [2, 100])
-def test_upserts_keep_the_greatest_row_with_and_without_compaction(spark, table, max_parts):
-    keyed = UpsertTable(table, ["key"], max_parts)
-    for batch in ([("a", 2), ("b", None)], [("a", 1)], [("c", 1)], [("b", 0), ("a", 1)]):
-        keyed.upsert(literal_frame(spark, batch, "key string, version int"))
-    assert rows(keyed.read()) == [("a", 2), ("b", 0), ("c", 1)]
-    assert len(table.head().parts) == min(max_parts, 4)
+def test_merging_batches_leaves_the_newest_replaceable(spark, table):
+    for batch in range(7):
+        for _ in range(2):
+            table.append(spark.range(batch, batch + 1), str(batch))
+            table.merge_batches(limit=3)
+    assert rows(table.read()) == [(n,) for n in range(7)]
+    assert len(table.head().parts) == 3
+
+
+@pytest.mark.parametrize(("base_rows", "is_rewritten"), [(2, True), (200, False)])
+def test_upserts_rewrite_the_base_only_once_they_add_up(spark, table, base_rows, is_rewritten):
+    table.replace(spark.range(base_rows).selectExpr("id AS key", "5 AS version"))
+    first_base, keyed = table.head().parts[BASE_PART], UpsertTable(table, ["key"], max_batches=2)
+    for batch in ([(0, 7), (-1, None)], [(0, 6)], [(1, 4)], [(-1, 0), (0, 1)]):
+        keyed.upsert(literal_frame(spark, batch, "key long, version int"))
+    assert rows(keyed.read()) == [(-1, 0), (0, 7), *((key, 5) for key in range(1, base_rows))]
+    assert (table.head().parts[BASE_PART] != first_base) == is_rewritten
+
+
+def test_a_published_view_shows_the_current_version(spark, table):
+    table.truncate(spark.range(1).schema)
+    table.publish("default.numbers")
+    assert spark.table("numbers").collect() == []
+    for batch in "ab":
+        table.append(spark.range(1), batch)
+    table.publish("default.numbers")
+    assert rows(scan_table(spark, "numbers")) == [(0,), (0,)]
 
 
 def test_an_input_can_be_a_catalog_table(spark):

@@ -126,9 +126,9 @@ def test_a_running_stream_enriches_and_tags(landing, target, tmp_path, eastern,
 def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule, eastern):
     stored = [sentence("a", text="zzz"), sentence("b", embedding=[1.0, 0.0], topics=["RETIRED"])]
 
-    def run(table):
+    def run(table, rules=eastern):
         batch, history = landing.stream("sentence_batch"), frame(spark, TAGGED, stored)
-        topics.start_refresh(batch, history, eastern, table, schedule).awaitTermination()
+        topics.start_refresh(batch, history, rules, table, schedule).awaitTermination()
 
     landing.deliver("sentence_batch", sentence("a", text="mmm", embedding=[1.0, 0.0]))
     with pytest.raises(StreamingQueryException, match="stopped"):
@@ -142,6 +142,14 @@ def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule
         ("c", "new", []),
     ]
 
+    landing.deliver("sentence_batch", sentence("a", text="bbb"), sentence("b", text="Arrival"))
+    run(target, RuleBook.of(spark, {"EDITED": every({"id": "Regex", "value": "m|w"})}))
+    assert rows(topics.current_history(target), "source_id", "sentence_text", "topics") == [
+        ("a", "mmm", ["EDITED"]),
+        ("b", "Arrival", []),
+        ("c", "new", ["EDITED"]),
+    ]
+
 
 def test_late_sentences_count_for_their_own_day(landing, target, schedule, eastern):
     def arrive(day, sentiment):
