@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant. In hexadecimal it needs no escaping under any parser setting."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def array_literal(values: Iterable, element_type: str = "string") -> Column:
     """A constant array, handed to the JVM in one piece rather than item by item."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.expr(f"from_json({text_literal(json.dumps(list(values)))}, 'array<{element_type}>')")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -24,7 +24,7 @@ def parse_day(day: Day) -> date:
 
 def midnight(day: date) -> Column:
     """00:00 of a day, whatever the session's time zone."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 @dataclass(frozen=True)

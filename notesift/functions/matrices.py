@@ -51,3 +51,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to Euclidean norm 1. Rows of zeros stay zeros."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(norms > 0, norms, 1)[:, None]
+
+
+def softmax_rows(logits: np.ndarray) -> np.ndarray:
+    """Turn each row of logits into probabilities."""
+    weights = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)

@@ -5,8 +5,6 @@ for a single dot product over 384 values they take two to five times as long, an
 product serves any number of phrases.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,10 +21,7 @@ NORM_TOLERANCE = 1e-5
 def all_finite(vector: Column) -> Column:
     """Whether the array exists and holds no null, NaN or infinity."""
     # array_contains is unknown when it finds nothing but passes a null, which covers null values.
-    found = [
-        F.array_contains(vector, F.lit(value).cast("float"))
-        for value in (math.nan, math.inf, -math.inf)
-    ]
+    found = [F.array_contains(vector, F.expr(f"float('{bad}')")) for bad in ("NaN", "inf", "-inf")]
     return is_true(~any_of(found))
 
 

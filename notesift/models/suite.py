@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from notesift.functions.matrices import softmax_rows
 from notesift.models.grammar import shallow_parse
 from notesift.models.lexicon import cue_word_intent, lexicon_sentiment
-from notesift.schemas import PARSED
+from notesift.schemas import PARSED, SENTIMENTS
 
 TextModel = Callable[[Column], Column]
 
@@ -55,3 +57,28 @@ def pretrained(
             yield pa.array(values, arrow_type)
 
     return F.arrow_udf(run_model, column_type)
+
+
+def zero_shot(
+    load: Callable[[], Callable[[list[tuple[str, str]]], Sequence[float]]],
+    labels: Sequence[str] = SENTIMENTS,
+    template: str = "This example is {}.",
+) -> TextModel:
+    """A sentiment model from a pretrained entailment model, without any training labels.
+
+    `load` returns a function from (text, claim) pairs to a logit for each, which is high where the
+    text supports the claim. Each label makes one claim, and its score is its share of the softmax.
+    """
+    claims = [template.format(label) for label in labels]
+
+    def load_scorer() -> Callable[[list[str]], list]:
+        entails = load()
+
+        def score(texts: list[str]) -> list:
+            pairs = [(text, claim) for text in texts for claim in claims]
+            logits = np.reshape(entails(pairs), (len(texts), len(claims)))
+            return [list(zip(labels, row, strict=True)) for row in softmax_rows(logits).tolist()]
+
+        return score
+
+    return pretrained("sentiment_scores", load_scorer)

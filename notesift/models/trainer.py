@@ -17,19 +17,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notesift.functions.matrices import list_owners, sum_rows
+from notesift.functions.matrices import list_owners, softmax_rows, sum_rows
 from notesift.models.classifier import Features, TextClassifier
 from notesift.sources.workspace import checkpoint
 
 _STEPS_PER_ARROW_BATCH = 64
+_MAX_LABEL_WEIGHT = 50
 _CHANGES = "slot long, weighted_change double, evidence double"
 
 
 class Trainer:
     """Holds the examples, which need `sentence_text` and `label_id`, and the model so far.
 
-    `damping` slows the first steps of each weight, which keeps rare features from fitting noise.
-    The result does not depend on the order or partitioning of the examples.
+    With `balance`, rare labels weigh about as much in all as common ones. `damping` slows the
+    first steps of each weight, which keeps rare features from fitting noise. Copies of an example
+    count once, so that a mass mailing neither fills one shard nor dominates the model. The result
+    does not depend on the order or partitioning of the examples.
     """
 
     def __init__(
@@ -37,13 +40,19 @@ class Trainer:
         examples: DataFrame,
         labels: Sequence[str],
         features: Features,
+        balance: bool = False,
         learning_rate: float = 0.3,
         damping: float = 2.0,
         seed: int = 42,
     ):
         self._spark = examples.sparkSession
-        self._learning_rate = learning_rate
-        self._shards = checkpoint(_shuffled_shards(examples, features, seed))
+        distinct = checkpoint(examples.select("sentence_text", "label_id").distinct())
+        counts = dict(distinct.groupBy("label_id").count().collect())
+        sizes = np.array([counts.get(label_id, 0) for label_id in range(len(labels))])
+        rarity = np.minimum(sizes.mean() / np.maximum(sizes, 1), _MAX_LABEL_WEIGHT)
+        label_weights = rarity if balance else np.ones(len(labels))
+        self._descend = partial(_descend, learning_rate, label_weights)
+        self._shards = checkpoint(_shuffled_shards(distinct, sizes.sum(), features, seed))
         self._squares = np.full((features.size, len(labels)), damping, np.float32)
         zeros = np.zeros_like(self._squares)
         self.model = TextClassifier(self._spark, tuple(labels), features, zeros)
@@ -52,7 +61,7 @@ class Trainer:
         """Learn from every example once more, and return the new model."""
         state = self._spark.sparkContext.broadcast((self.model.weights, self._squares))
         changes = (
-            self._shards.mapInArrow(partial(_descend, state, self._learning_rate), _CHANGES)
+            self._shards.mapInArrow(partial(self._descend, state), _CHANGES)
             .groupBy("slot")
             .agg(
                 (F.sum("weighted_change") / F.sum("evidence")).cast("float").alias("change"),
@@ -73,24 +82,22 @@ class Trainer:
         return self.model
 
 
-def _shuffled_shards(examples: DataFrame, features: Features, seed: int) -> DataFrame:
-    """Distinct examples in a repeatable random order.
-
-    Copies count once, so that a mass mailing neither fills one shard nor dominates the model.
-    Both the number and the size of shards grow with the square root of the examples.
-    """
-    distinct = checkpoint(examples.select("sentence_text", "label_id").distinct())
-    shards = max(1, math.ceil(math.sqrt(distinct.count() / 2_000)))
+def _shuffled_shards(examples: DataFrame, count: int, features: Features, seed: int) -> DataFrame:
+    """A repeatable random order. The number and the size of shards both grow as sqrt(count)."""
+    shards = max(1, math.ceil(math.sqrt(count / 2_000)))
     ticket = F.xxhash64(F.lit(seed), "sentence_text", "label_id")
     return (
-        distinct.repartition(shards, ticket)
+        examples.repartition(shards, ticket)
         .sortWithinPartitions(ticket)
         .select(features.of(F.col("sentence_text")).alias("features"), "label_id")
     )
 
 
 def _descend(
-    state: Broadcast, learning_rate: float, batches: Iterator[pa.RecordBatch]
+    learning_rate: float,
+    label_weights: np.ndarray,
+    state: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One shard's change to each weight, weighted by the squared gradients that it saw there."""
     start_weights, start_squares = state.value
@@ -98,7 +105,7 @@ def _descend(
     for batch in batches:
         size = max(1, math.ceil(batch.num_rows / _STEPS_PER_ARROW_BATCH))
         for start in range(0, batch.num_rows, size):
-            ids, gradient = _gradient(weights, batch.slice(start, size))
+            ids, gradient = _gradient(weights, label_weights, batch.slice(start, size))
             evidence[ids] += gradient**2
             weights[ids] -= learning_rate * gradient / np.sqrt(start_squares[ids] + evidence[ids])
     slots = np.flatnonzero(evidence)
@@ -106,12 +113,14 @@ def _descend(
     yield pa.record_batch({"slot": slots, "weighted_change": change * seen, "evidence": seen})
 
 
-def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _gradient(
+    weights: np.ndarray, label_weights: np.ndarray, examples: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that occur, and the gradient of the summed cross-entropy for each."""
     ids, owners = examples["features"].flatten().to_numpy(), list_owners(examples["features"])
-    logits = sum_rows(weights, ids, owners, examples.num_rows)
-    errors = np.exp(logits - logits.max(axis=1, keepdims=True))
-    errors /= errors.sum(axis=1, keepdims=True)
-    errors[np.arange(examples.num_rows), examples["label_id"].to_numpy()] -= 1
+    errors = softmax_rows(sum_rows(weights, ids, owners, examples.num_rows))
+    label_ids = examples["label_id"].to_numpy()
+    errors[np.arange(examples.num_rows), label_ids] -= 1
+    errors *= label_weights[label_ids, None]
     present, places = np.unique(ids, return_inverse=True)
     return present, np.stack([np.bincount(places, error) for error in errors[owners].T], axis=1)

@@ -119,12 +119,10 @@ def run_intent_training(
     return run
 
 
-def fit_intent_model(
-    raw: DataFrame, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
-) -> TextClassifier:
-    """Fit on a balanced set of examples, holding none out and cutting no text."""
-    balanced = balance_classes(labelled_examples(raw).dropna(subset="label_id"), seed)
-    return Trainer(balanced.where("kept"), INTENTS, Features(), seed=seed).fit(epochs)
+def fit_intent_model(raw: DataFrame, epochs: int = EPOCHS) -> TextClassifier:
+    """Fit on all examples with a known intent, holding none out and cutting no text."""
+    examples = labelled_examples(raw).dropna(subset="label_id")
+    return Trainer(examples, INTENTS, Features(), balance=True).fit(epochs)
 
 
 def fit_sentiment_model(sentences: DataFrame, epochs: int = EPOCHS) -> TextClassifier:

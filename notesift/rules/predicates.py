@@ -5,13 +5,13 @@ only true is a match.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notesift.functions.columns import all_of, any_of, array_literal, is_true
+from notesift.functions.columns import all_of, any_of, is_true, text_literal
 from notesift.functions.dates import midnight
 from notesift.rules.tree import Group, Leaf
 from notesift.schemas import SOURCE_CODES
@@ -90,23 +90,31 @@ def _combine(members: list[_Verdict], needs_all: bool) -> _Verdict:
     return _Verdict(deepest.rest, deepest.depth + 1, [*deepest.shortcuts, shortcut])
 
 
-def _has_lemma(terms: tuple[str, ...]) -> Column:
+def _is_one_of(column: str, values: Iterable[str]) -> Column:
+    return F.expr(f"{column} IN ({_listed(values)})")
+
+
+def _has_lemma(terms: Iterable[str]) -> Column:
     # Null items would make the overlap unknown, which only a null array should.
-    return F.arrays_overlap(F.array_compact("lemma"), array_literal(terms))
+    return F.expr(f"arrays_overlap(array_compact(lemma), array({_listed(terms)}))")
 
 
 def _has_pattern(pattern: str) -> Column:
-    text = F.col("sentence_text")
     # Most patterns only list words, and a substring search finds those three times as fast.
     if _PLAIN_WORDS.fullmatch(pattern):
-        return any_of([text.contains(word) for word in pattern.split("|")])
-    return text.rlike(pattern)
+        words = map(text_literal, pattern.split("|"))
+        return any_of([F.expr(f"contains(sentence_text, {word})") for word in words])
+    return F.expr(f"sentence_text RLIKE {text_literal(pattern)}")
+
+
+def _listed(texts: Iterable[str]) -> str:
+    return ", ".join(map(text_literal, texts))
 
 
 _FINDERS = {
-    "Source": lambda names: F.col("source").isin(*(SOURCE_CODES[name] for name in names)),
-    "Sentiment": lambda labels: F.col("sentiment").isin(*labels),
-    "Intent": lambda labels: F.col("intent_type").isin(*labels),
+    "Source": lambda names: _is_one_of("source", map(SOURCE_CODES.get, names)),
+    "Sentiment": lambda labels: _is_one_of("sentiment", labels),
+    "Intent": lambda labels: _is_one_of("intent_type", labels),
     "Lemma": _has_lemma,
     "Regex": _has_pattern,
 }

@@ -26,6 +26,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The matching name that sorts last, found without bringing a long listing into Python."""
+        in_order = self._fs.globStatus(self._child(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

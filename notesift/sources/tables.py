@@ -156,17 +156,8 @@ class Table:
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing a long log."""
-        present, absent = 0, 1
-        while self._commits.contains(_commit_name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._commits.contains(_commit_name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        name = self._commits.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _commit(self, commit: Commit) -> None:
         stored = {

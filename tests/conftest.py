@@ -20,10 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # Hundreds of tiny jobs run fastest with quick compilation and little memory.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
-            ),
+            # Hundreds of tiny jobs run fastest when they keep reusing a little memory.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),

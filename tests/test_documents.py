@@ -1,9 +1,11 @@
 import pytest
 
 from notesift.operators import documents
+from notesift.operators.text import clean_plain_text, segment
 from notesift.rules.compose import every, leaf
 from notesift.schemas import SENTENCE_KEY, TAGGED
-from tests.support import at, frame, rows, sentence
+from notesift.sources.inputs import Inputs
+from tests.support import at, data_folder, frame, rows, sentence
 
 TUITION = every(leaf("Regex", "match", "tuition"))
 
@@ -44,3 +46,23 @@ def test_pages_hold_the_whole_document(stored):
         ("m1", 1, ["tuition again"]),
         ("m2", 0, ["tuition"]),
     ]
+
+
+@pytest.mark.parametrize(
+    ("scale", "sentence_count", "matching"), [("sf0.001", 3_493, 22), ("sf0.01", 17_339, 148)]
+)
+def test_from_long_texts_to_a_preview(spark, scale, sentence_count, matching):
+    documents_table = Inputs(spark, data_folder(scale)).table("documents")
+    records = documents_table.selectExpr(
+        "string(doc_id) AS source_id",
+        "array('ENROLLMENT', 'MENTOR', 'EMAIL')[doc_id % 3] AS source",
+        "TIMESTAMP_NTZ '2024-01-01' AS createdatetime",
+        "text",
+    )
+    sentences = segment(clean_plain_text(records, "text"), "text")
+    rule = every(
+        leaf("Source", "in", ["mentor note", "email"]), leaf("Regex", "match", "(^| )of the( |$)")
+    )
+    assert sentences.count() == sentence_count
+    assert documents.first_match(sentences, rule).count() == matching
+    assert documents.preview_topic(sentences, rule).count() == min(matching, 50)

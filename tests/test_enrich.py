@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notesift.models.encoders import BatchEncoder, WordVectorEncoder, require_unit_norm
-from notesift.models.suite import TextModels, pretrained
+from notesift.models.suite import TextModels, pretrained, zero_shot
 from notesift.operators import enrich
 from notesift.operators.tagging import tag_topics
 from notesift.schemas import ENRICHED, PARSED, ROLES, SENTENCE, SENTENCE_KEY, WORD_VECTORS
@@ -147,6 +147,16 @@ def test_every_model_can_be_replaced(spark):
     ]
 
 
+def test_zero_shot_scores_one_claim_per_label(spark):
+    def load():
+        return lambda pairs: [3.0 if claim == f"It is {text}" else 0.0 for text, claim in pairs]
+
+    texts = sentences(spark, ["negative", "very positive", "no label"]).coalesce(1)
+    scored = enrich.top_label(enrich.score_sentiment(texts, zero_shot(load, template="It is {}")))
+    assert values(scored, "sentiment") == ["negative", "very positive", "very negative"]
+    assert values(scored, "score") == pytest.approx([0.834, 0.834, 0.2], abs=1e-3)
+
+
 def test_unusable_encoders_are_caught(spark):
     unscaled = BatchEncoder(lambda: lambda texts: np.ones((len(texts), 2)), dim=2)
     wrong_width = WordVectorEncoder(literal_frame(spark, [("east", [1.0])], WORD_VECTORS), dim=2)

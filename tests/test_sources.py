@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -60,6 +61,15 @@ def test_appending_a_batch_again_replaces_it(spark, table):
         table.append(spark.range(1).toDF("other"), "9")
 
 
+def test_a_table_needs_only_its_latest_commit(spark, table, tmp_path):
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    latest = max((tmp_path / "my table" / "_commits").glob("*.json"))
+    (tmp_path / "pruned" / "_commits").mkdir(parents=True)
+    shutil.copy(latest, tmp_path / "pruned" / "_commits")
+    assert Table(spark, str(tmp_path / "pruned")).read().count() == 3
+
+
 def test_merging_batches_leaves_the_newest_replaceable(spark, table):
     for batch in range(7):
         for _ in range(2):
