@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from notesift.functions.dates import parse_day
@@ -20,12 +21,12 @@ from notesift.operators.sampling import is_sampled_document
 from notesift.plans import training
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
-from notesift.plans.history import run_refresh, run_retag
+from notesift.plans.history import import_history, run_refresh, run_retag
 from notesift.plans.ingest import run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
 from notesift.plans.serving import export_serving
 from notesift.queries.catalog import all_queries
-from notesift.schemas import INPUT_TABLES, TAGGED
+from notesift.schemas import INPUT_TABLES
 from notesift.session import build_session
 from notesift.sources.inputs import Inputs
 from notesift.sources.readers import watch_folder
@@ -33,6 +34,9 @@ from notesift.sources.tables import Table
 from notesift.streaming import feeds, topics
 from notesift.streaming.schedule import Schedule
 
+# A stream works off a backlog in deliveries of at most this many files.
+_DELIVERY_FILES = 1_000
+
 
 class Commands:
     """Each public method is a command, and its parameters are the command's arguments."""
@@ -42,10 +46,8 @@ class Commands:
         self._tables = NightlyTables.under(self._spark, store)
 
     def import_history(self):
-        """Start the stored history from the input sentence_history, without copying it."""
-        if self._tables.history.head().version:
-            raise ValueError("the store already has a history")
-        self._tables.history.adopt(self._inputs.location("sentence_history"), TAGGED)
+        """Start the stored history from the input sentence_history."""
+        import_history(self._inputs, self._tables.history)
 
     def ingest(self, start, end, run_date, backfill, bounds):
         """Turn the feeds of some days, by default yesterday, into the sentence table."""
@@ -144,7 +146,7 @@ class Commands:
         return Table(self._spark, f"{self._store}/{name}")
 
     def _watch(self, landing: str, name: str) -> DataFrame:
-        return watch_folder(self._spark, f"{landing}/{name}", INPUT_TABLES[name])
+        return watch_folder(self._spark, f"{landing}/{name}", INPUT_TABLES[name], _DELIVERY_FILES)
 
     def _live(self, name: str, interval: str | None) -> tuple[Table, Schedule]:
         return self._table(f"live_{name}"), Schedule(f"{self._store}/progress/{name}", interval)
@@ -161,7 +163,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         inputs = Inputs(spark, given.inputs, dict(given.table), aliases, models=models)
         arguments = [getattr(given, name) for name in _parameters(given.command)]
         given.command(Commands(inputs, given.store), *arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"notesift: {error}\n")
 
 

@@ -18,7 +18,7 @@ from notesift.functions.columns import array_literal
 from notesift.functions.matrices import list_owners, sum_rows, to_lists, to_matrix, unit_rows
 from notesift.functions.text import phrase_tokens, tokens
 from notesift.functions.vectors import NORM_TOLERANCE, is_vector, is_zero
-from notesift.schemas import EMBEDDING_DIM
+from notesift.schemas import EMBEDDING_DIM, SENTENCE_KEY
 from notesift.skew import lookup_join
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -99,7 +99,7 @@ class WordVectorEncoder:
         distinct_texts = keyed.select("_text_id", text.alias("text")).distinct()
         words = distinct_texts.select("_text_id", F.explode(tokens(F.col("text"))).alias("word"))
         sums = (
-            lookup_join(words, self._table, ["word"])
+            lookup_join(words, self._table, ["word"], spread_by=["_text_id"])
             .groupBy("_text_id")
             .agg(Summarizer.sum(array_to_vector("embedding")).alias("sum"))
         )
@@ -108,9 +108,10 @@ class WordVectorEncoder:
             .transform(sums)
             .select("_text_id", vector_to_array("scaled", "float32").alias("_vector"))
         )
+        identifiers = [name for name in SENTENCE_KEY if name in df.columns]
         zeros = F.array_repeat(F.lit(0).cast("float"), self.dim)
         return (
-            lookup_join(keyed, vectors, ["_text_id"], "left")
+            lookup_join(keyed, vectors, ["_text_id"], "left", spread_by=identifiers or df.columns)
             .withColumn("embedding", F.coalesce("_vector", zeros))
             .drop("_text_id", "_vector")
         )

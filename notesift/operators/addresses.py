@@ -75,6 +75,7 @@ def attribute_emails(
         address_directory(register),
         ["address"],
         "left" if keep_unknown else "inner",
+        spread_by=["id", "created"],
     )
 
 
@@ -111,7 +112,7 @@ def linked_people(register: Register) -> DataFrame:
     """Each student with the smallest id and the size of their group of address sharers."""
     # Linking everyone to the owner of an address takes one edge each, not one per pair.
     owners = address_directory(register).withColumnRenamed("pidm", "owner")
-    links = lookup_join(explode_addresses(register), owners, ["address"])
+    links = lookup_join(explode_addresses(register), owners, ["address"], spread_by=["pidm"])
     followers = connected_components(links, "pidm", "owner").toDF("pidm", "group_pidm")
     sizes = followers.groupBy("group_pidm").agg((F.count("*") + 1).alias("group_size"))
     students = (
@@ -121,6 +122,6 @@ def linked_people(register: Register) -> DataFrame:
         .join(followers, "pidm", "left")
         .withColumn("group_pidm", F.coalesce("group_pidm", "pidm"))
     )
-    return lookup_join(students, sizes, ["group_pidm"], "left").select(
+    return lookup_join(students, sizes, ["group_pidm"], "left", spread_by=["pidm"]).select(
         "pidm", "group_pidm", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.skew import lookup_join
-from notesift.sources.workspace import checkpoint
+from notesift.sources.workspace import materialize
 
 _BLOCK_EDGES = 2_000_000
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.least(left, right).cast("bigint").alias("parent"),
     )
     while True:
-        links = checkpoint(links.distinct().mapInArrow(_merge_blocks, "node long, parent long"))
+        links = materialize(links.distinct().mapInArrow(_merge_blocks, "node long, parent long"))
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))
@@ -42,7 +42,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup_join(links, grandparents, ["parent"], "left").select(
+    return lookup_join(links, grandparents, ["parent"], "left", spread_by=["node"]).select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -50,7 +50,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and all its parents at the lowest of them."""
     mover = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return lookup_join(links, _lowest_parents(links), ["node"]).select(
+    return lookup_join(links, _lowest_parents(links), ["node"], spread_by=["parent"]).select(
         mover.alias("node"), F.col("lowest").alias("parent")
     )
 

@@ -59,7 +59,7 @@ def matches_with_context(
         .agg(F.min("sentence_pos").alias("first_match_pos"))
     )
     marked = sentences.select(*SENTENCE_KEY, "sentence_text", is_true(matches).alias("is_match"))
-    return lookup_join(marked, firsts, DOCUMENT_KEY)
+    return lookup_join(marked, firsts, DOCUMENT_KEY, spread_by=["sentence_pos"])
 
 
 def attach_context(hits: DataFrame, sentences: DataFrame, max_hits: int | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def attach_context(hits: DataFrame, sentences: DataFrame, max_hits: int | None =
     if max_hits is not None and max_hits <= MAX_BROADCAST_HITS:
         joined = lines.join(F.broadcast(hits), DOCUMENT_KEY)
     else:
-        joined = lookup_join(lines, hits, DOCUMENT_KEY)
+        joined = lookup_join(lines, hits, DOCUMENT_KEY, spread_by=["line.sentence_pos"])
     return joined.groupBy(*hits.columns).agg(
         _in_order(F.col("line")).alias("full_text"),
         F.count_if(F.col("line.sentence_pos") < F.col("sentence_pos")).alias("hit_index"),

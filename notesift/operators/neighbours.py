@@ -175,7 +175,7 @@ def _in_tiles(
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            lookup_join(side, grid, ["cell"])
+            lookup_join(side, grid, ["cell"], spread_by=SENTENCE_KEY)
             .withColumn(own, F.pmod(F.xxhash64(*SENTENCE_KEY), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
             .drop("left_slices", "right_slices")

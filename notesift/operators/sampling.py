@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesift.schemas import DOCUMENT_KEY
-from notesift.skew import lookup_join
 
 DEFAULT_SEED = 42
 _BUCKET_BITS = 12
@@ -86,15 +85,10 @@ def _draw_per_label(
         .withColumn("class_size", F.sum("count").over(label))
         .withColumn("before", F.sum("count").over(label.orderBy("_bucket")) - F.col("count"))
     )
-    cuts = (
-        buckets.withColumn("quota", quota_of(buckets))
-        .where(F.col("before") <= F.col("quota"))
-        .groupBy("label", "class_size", "quota")
-        .agg(F.max("_bucket").alias("_cut"), F.max("before").alias("_before"))
-    )
-    placed = lookup_join(rows, cuts, ["label"])
-    bucket, cut = F.col("_bucket"), F.col("_cut")
-    place = F.col("_before") + F.row_number().over(label.orderBy(ticket, "sentence_text"))
-    settled = placed.where(bucket != cut).withColumn("drawn", bucket < cut)
-    ranked = placed.where(bucket == cut).withColumn("drawn", place <= F.col("quota"))
+    placed = rows.join(buckets.withColumn("quota", quota_of(buckets)), ["label", "_bucket"])
+    places_left = F.col("quota") - F.col("before")
+    is_cut = places_left.between(1, F.col("count") - 1)
+    in_bucket = Window.partitionBy("label", "_bucket").orderBy(ticket, "sentence_text")
+    settled = placed.where(~is_cut).withColumn("drawn", places_left > 0)
+    ranked = placed.where(is_cut).withColumn("drawn", F.row_number().over(in_bucket) <= places_left)
     return settled.unionByName(ranked).select(*examples.columns, "class_size", "quota", "drawn")

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from notesift.schemas import TAGGED
+from notesift.plans.history import import_history
 from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 from notesift.sources.workspace import fresh_path
@@ -17,5 +17,5 @@ def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None =
 def working_history(inputs: Inputs) -> Table:
     """A working copy of the history. It shares the input's files until it is first rewritten."""
     table = scratch_table(inputs.spark, "history")
-    table.adopt(inputs.location("sentence_history"), TAGGED)
+    import_history(inputs, table)
     return table

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import all_of
+
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 
+_SAMPLE_SHARE = 0.01
+_SALTS_PER_PARTITION = 8
+
 
 def keys_fit_broadcast(keys: DataFrame, limit: int = MAX_BROADCAST_KEY_BYTES) -> bool:
     """Measure a table of keys. Spark's own guess for a few columns of a wide table is far off."""
@@ -15,24 +20,34 @@ def keys_fit_broadcast(keys: DataFrame, limit: int = MAX_BROADCAST_KEY_BYTES) ->
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key.
+    """An inner or left join of `rows`, whose keys may be hot, to a `lookup` with few rows per key.
 
-    Spark broadcasts the lookup only if its size allows. Otherwise both sides are shuffled, and
-    adaptive execution cuts a hot key's partition into as many tasks as its size calls for. It
-    declines to do so when an aggregation before or after the join shares the join's
-    partitioning, as one that builds a lookup always would. Joining on the keys' hash as well
-    changes no result, but gives the join a partitioning of its own that is free to be split.
+    A lookup within Spark's broadcast limit is simply broadcast. Otherwise hot keys are salted:
+    their rows are spread over tasks by a hash of `spread_by`, and only their lookup rows are
+    repeated. A hash, unlike a random salt, sends a row to the same task when a lost one is
+    redone. Exact copies share a salt; adaptive execution splits their partition if need be.
     """
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise ValueError(f"the types of {list(keys)} differ between the two sides")
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    hot = None if rows.isStreaming or _is_broadcast(lookup) else _hot_keys(rows.select(*keys))
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), list(keys), "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    salts, ticket = F.coalesce("_salts", F.lit(1)), F.xxhash64(*spread_by)
+    # Rows with a null key match nothing, so they may go anywhere.
+    has_key = all_of([F.col(key).isNotNull() for key in keys])
+    spread = salted(rows, F.when(has_key, F.pmod(ticket, salts)).otherwise(ticket))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def top_per_group(
@@ -55,3 +70,23 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     winners = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row"))
     return winners.select(*keys, "_row.*").select(*df.columns)
+
+
+def _is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast `df`."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The keys that need more than one salt, with their number of `_salts`; None if none does.
+
+    A key gets salts in proportion to its share of a sample. There are only so many salts per
+    shuffle partition to share out, which bounds the number of hot keys whatever the data.
+    """
+    spark = keys.sparkSession
+    all_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
+    salts = F.ceil(F.col("count") * all_salts / counts.agg(F.sum("count")).scalar())
+    hot = counts.select(*keys.columns, salts.alias("_salts")).where("_salts > 1").toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None

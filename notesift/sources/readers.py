@@ -12,9 +12,14 @@ from notesift.sources.files import single_file_layout
 _MIN_TASK_BYTES = 128 << 10
 
 
+def is_path(location: str) -> bool:
+    """Locations with a '/' are paths; all others name catalog tables."""
+    return "/" in location
+
+
 def scan_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet path (anything with a '/') or a catalog table, conformed to `schema`."""
-    if "/" not in location:
+    """Read a Parquet path or a catalog table, conformed to `schema`."""
+    if not is_path(location):
         table = spark.table(location)
         return table if schema is None else table.to(schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -28,7 +33,7 @@ def spread_single_file(df: DataFrame, path: str) -> DataFrame:
     minutes of work. A folder of files, as any large table is, is returned without a shuffle.
     """
     spark = df.sparkSession
-    layout = single_file_layout(spark, path) if "/" in path else None
+    layout = single_file_layout(spark, path) if is_path(path) else None
     if layout is None:
         return df
     size, row_groups = layout

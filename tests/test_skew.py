@@ -1,13 +1,16 @@
 """What happens when one key holds a third of all rows and nothing may be broadcast."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from notesift.operators.addresses import Register, attribute_emails
 from notesift.operators.documents import matches_with_context
+from notesift.operators.sampling import balance_classes
 from notesift.rules.compose import every, leaf
 from notesift.skew import keys_fit_broadcast, lookup_join, top_per_group
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, values
 
 ROWS = 90_000
 
@@ -30,26 +33,43 @@ def skewed(spark, configure):
 
 
 def largest_task_share(df) -> float:
-    """Run `df`, check that a hot partition was split, and tell how even the tasks were."""
-    tasks = df.withColumn("task", F.spark_partition_id())
-    placed = [row.task for row in tasks.collect()]
-    assert len(placed) == ROWS
-    assert "skew=true" in physical_plan(tasks)
-    return max(map(placed.count, set(placed))) / ROWS
+    """Run `df`, check that no row is lost or doubled, and tell how even the tasks were."""
+    placed = values(df.withColumn("task", F.struct(F.spark_partition_id(), "text")), "task")
+    assert len({text for _, text in placed}) == len(placed) == ROWS
+    return max(Counter(task for task, _ in placed).values()) / ROWS
+
+
+def mail(skewed, message_id: str, sender: str):
+    columns = ["text", "0 AS created", "1 AS incoming", "'' AS recipient"]
+    return skewed.selectExpr(f"{message_id} AS id", f"{sender} AS sender", *columns)
 
 
-def test_the_mail_of_a_hot_address_is_split_over_tasks(skewed):
+@pytest.mark.parametrize("sender", ["key", "nullif(key, '0')"])
+def test_the_mail_of_a_hot_or_missing_address_is_salted(skewed, configure, sender):
+    configure({"spark.sql.adaptive.enabled": False})
     register = Register(skewed, "id", ["key"])
-    emails = skewed.selectExpr("text", "1 AS incoming", "key AS sender", "'' AS recipient")
-    assert largest_task_share(attribute_emails(emails, register)) < 0.05
+    attributed = attribute_emails(mail(skewed, "id", sender), register, keep_unknown=True)
+    assert largest_task_share(attributed) < 0.05
+
+
+def test_copies_of_one_message_are_split_over_tasks(skewed):
+    attributed = attribute_emails(mail(skewed, "key", "key"), Register(skewed, "id", ["key"]))
+    assert largest_task_share(attributed) < 0.05
 
 
-def test_the_context_of_a_hot_document_is_split_over_tasks(skewed):
+def test_the_context_of_a_hot_document_is_salted(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": False})
     sentences = skewed.selectExpr(
         "'EMAIL' AS source", "key AS source_id", "id AS sentence_pos", "text AS sentence_text"
     )
-    anything = every(leaf("Regex", "match", "."))
-    assert largest_task_share(matches_with_context(sentences, anything)) < 0.05
+    context = matches_with_context(sentences, every(leaf("Regex", "match", ".")))
+    assert largest_task_share(context.withColumnRenamed("sentence_text", "text")) < 0.05
+
+
+def test_a_hot_label_is_sampled_in_many_tasks(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    examples = skewed.selectExpr("text", "text AS sentence_text", "string(key = '0') AS label")
+    assert largest_task_share(balance_classes(examples)) < 0.05
 
 
 def test_a_ranking_is_cut_down_before_the_shuffle(skewed):
@@ -64,6 +84,16 @@ def test_keys_are_measured_in_bytes_rather_than_rows(skewed):
     assert not keys_fit_broadcast(skewed.select("text"), limit=3 << 20)
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(ValueError, match="types"):
-        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(skewed, how):
+    facts = skewed.selectExpr("if(id % 10 = 1, NULL, id % 4) AS key", "id")
+    lookup = skewed.where("id < 4").selectExpr("nullif(id % 3, 2) AS key", "id AS found")
+    salted = lookup_join(facts, lookup, ["key"], how, spread_by=["id"])
+    plain = facts.join(lookup, "key", how)
+    assert "_salt" in physical_plan(salted)
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+
+
+def test_a_small_lookup_is_broadcast_without_salt(spark):
+    plan = physical_plan(lookup_join(spark.range(ROWS), spark.range(5), ["id"], spread_by=["id"]))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
