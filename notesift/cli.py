@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notesift.functions.dates import parse_day
 from notesift.functions.segments import NAMED_BOUNDS
+from notesift.inputs import Inputs
 from notesift.models.classifier import ModelStore
 from notesift.models.suite import TextModels
 from notesift.operators.addresses import DOMAIN_ALIASES
@@ -26,9 +27,8 @@ from notesift.plans.ingest import run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
 from notesift.plans.serving import export_serving
 from notesift.queries.catalog import all_queries
-from notesift.schemas import INPUT_TABLES
+from notesift.schemas import INPUT_TABLES, INTENTS, SENTIMENTS
 from notesift.session import build_session
-from notesift.sources.inputs import Inputs
 from notesift.sources.readers import watch_folder
 from notesift.sources.tables import Table
 from notesift.streaming import feeds, topics
@@ -174,9 +174,9 @@ def _model_store(spark: SparkSession, store: str) -> ModelStore:
 def _models(spark: SparkSession, given: argparse.Namespace) -> TextModels:
     published, chosen = _model_store(spark, given.store), {}
     if given.intent_model:
-        chosen["intent"] = published.load(given.intent_model).logits
+        chosen["intent"] = published.load(given.intent_model, INTENTS).logits
     if given.sentiment_model:
-        chosen["sentiment"] = published.load(given.sentiment_model).scores
+        chosen["sentiment"] = published.load(given.sentiment_model, SENTIMENTS).scores
     return TextModels(**chosen)
 
 

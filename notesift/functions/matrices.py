@@ -1,4 +1,4 @@
-"""Conversions between Arrow list arrays and NumPy matrices, for use inside tasks."""
+"""Arrow list arrays as NumPy matrices, and the arithmetic that tasks do on them."""
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,16 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def dot_products(vectors: pa.Array, queries: np.ndarray) -> np.ndarray:
+    """Each vector's dot product with each query; NaN unless it has as many values, all finite."""
+    places, matrix = to_matrix(vectors, queries.shape[1])
+    products = np.full((len(vectors), len(queries)), np.nan)
+    with np.errstate(invalid="ignore"):
+        for block in row_blocks(*matrix.shape):
+            products[places[block]] = matrix[block] @ queries.T
+    return np.where(np.isfinite(products), products, np.nan)
+
+
 def list_owners(lists: pa.Array) -> np.ndarray:
     """For each item of the flattened lists, the place of the list that holds it."""
     lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()

@@ -1,8 +1,8 @@
 """Checks, norms and dot products for embedding columns. All arithmetic is in double precision.
 
 The arithmetic runs on Arrow batches. Spark's own array lambdas are interpreted value by value:
-for a single dot product over 384 values they take two to five times as long, and one matrix
-product serves any number of phrases.
+they are slower even for a single dot product, and one matrix product serves any number of
+phrases.
 """
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from notesift.functions.columns import any_of, is_true
-from notesift.functions.matrices import row_blocks, to_lists, to_matrix
+from notesift.functions.matrices import dot_products, to_lists, to_matrix
 
 NORM_TOLERANCE = 1e-5
 
@@ -60,11 +60,6 @@ def similarities(embedding: Column, queries: np.ndarray) -> Column:
         return F.array().cast("array<double>")
 
     def similarities_batch(embeddings: pa.Array) -> pa.Array:
-        places, matrix = to_matrix(embeddings, queries.shape[1])
-        scores = np.full((len(embeddings), len(queries)), np.nan)
-        with np.errstate(invalid="ignore"):
-            for block in row_blocks(*matrix.shape):
-                scores[places[block]] = matrix[block] @ queries.T
-        return to_lists(np.where(np.isfinite(scores), scores, np.nan))
+        return to_lists(dot_products(embeddings, queries))
 
     return F.arrow_udf(similarities_batch, ArrayType(DoubleType()))(embedding)

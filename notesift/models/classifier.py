@@ -1,5 +1,6 @@
 """A linear text classifier over hashed tokens and token pairs, and its storage by name."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,11 +87,13 @@ class ModelStore:
             features=vars(model.features),
         )
 
-    def load(self, name: str) -> TextClassifier:
+    def load(self, name: str, expected_labels: Sequence[str] | None = None) -> TextClassifier:
         table = self._table(name)
         commit = table.head()
         rows = table.read_parts(commit, commit.parts).toArrow()
         labels = tuple(commit.properties["labels"])
+        if expected_labels is not None and labels != tuple(expected_labels):
+            raise ValueError(f"the model {name!r} is for other labels: {', '.join(labels)}")
         features = Features(**commit.properties["features"])
         weights = np.zeros((features.size, len(labels)), np.float32)
         _, stored = to_matrix(rows["weights"].combine_chunks(), len(labels))

@@ -54,30 +54,35 @@ def daily_record_counts(feeds: Feeds) -> DataFrame:
 
 
 def drop_report(feeds: Feeds, window: DateWindow, bounds: Bounds = "terminal") -> DataFrame:
-    """Count the feed rows of a range ingest by source and outcome: kept, or why not."""
+    """Count the feed rows of a range ingest by source and outcome: kept, or why not.
 
-    def checked(rows: DataFrame, source: str, body: str, own_reason: Column) -> DataFrame:
-        reason = (
-            F.when(F.col("created").isNull(), "no_date")
-            .when(~window.holds(F.col("created")), "out_of_range")
-            .otherwise(own_reason)
-        )
-        return rows.select(
-            F.lit(source).alias("source"),
-            reason.alias("reason"),
-            F.when(reason.isNull(), F.col(body)).alias("data"),
-        )
+    Sentences are counted before e-mails are tied to students, so no body is ever shuffled.
+    """
+    created = F.col("created")
+    untimely = F.when(created.isNull(), "no_date").when(~window.holds(created), "out_of_range")
 
-    emails = attribute_emails(feeds.emails, feeds.register, keep_unknown=True)
-    excluded = F.when(~is_wanted_type(F.col("type")), "excluded_type")
+    def counted(rows: DataFrame, body: str, reason: Column) -> DataFrame:
+        wanted = rows.withColumns({"reason": reason, body: F.when(reason.isNull(), F.col(body))})
+        cut = merge_short_sentences(split_sentences(clean_html(wanted, body), body, bounds), body)
+        return cut.withColumn("sentences", F.zeroifnull(F.array_size(body))).drop(body)
+
+    emails = counted(feeds.emails, "html", untimely)
+    unknown = F.coalesce("reason", F.when(F.col("pidm").isNull(), "unknown_address"))
+    excluded = untimely.when(~is_wanted_type(F.col("type")), "excluded_type")
+    attributed = attribute_emails(emails, feeds.register, keep_unknown=True)
+    by_source = {
+        EMAIL: attributed.withColumn("reason", unknown),
+        MENTOR: counted(feeds.mentor_notes, "text", excluded),
+        ENROLLMENT: counted(feeds.enrollment_notes, "text", untimely),
+    }
     rows = union_sources(
-        checked(emails, EMAIL, "html", F.when(F.col("pidm").isNull(), "unknown_address")),
-        checked(feeds.mentor_notes, MENTOR, "text", excluded),
-        checked(feeds.enrollment_notes, ENROLLMENT, "text", F.lit(None)),
+        *(
+            feed.select(F.lit(source).alias("source"), "reason", "sentences")
+            for source, feed in by_source.items()
+        )
     )
-    cut = merge_short_sentences(split_sentences(clean_html(rows, "data"), "data", bounds), "data")
-    sized = cut.select("source", "reason", F.zeroifnull(F.array_size("data")).alias("sentences"))
     outcome = F.coalesce("reason", F.when(F.col("sentences") == 0, "no_text"), F.lit("kept"))
-    return sized.groupBy("source", outcome.alias("outcome")).agg(
-        F.count("*").alias("n_rows"), F.sum("sentences").alias("n_sentences")
+    contributed = F.when(F.col("reason").isNull(), F.col("sentences")).otherwise(0)
+    return rows.groupBy("source", outcome.alias("outcome")).agg(
+        F.count("*").alias("n_rows"), F.sum(contributed).alias("n_sentences")
     )

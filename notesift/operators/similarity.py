@@ -1,12 +1,14 @@
 """Scoring stored embeddings against example phrases, to help choose phrases and thresholds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import array_literal
+from notesift.functions.matrices import dot_products
 from notesift.functions.vectors import similarities
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RuleBook
@@ -16,6 +18,7 @@ from notesift.sources.readers import literal_frame
 
 # Rule editors offer thresholds from -1 to 1 in hundredths.
 _STEPS = 100
+_TIE_WIDTH = 1e-9
 
 
 def cosine_score(
@@ -45,10 +48,28 @@ def phrase_scores(sentences: DataFrame, topics: RuleBook) -> DataFrame:
 
 
 def nearest_sentences(sentences: DataFrame, topics: RuleBook, count: int = 50) -> DataFrame:
-    """The `count` sentences closest to each phrase. Scores equal to 9 decimals tie."""
-    scored = phrase_scores(sentences, topics).withColumn("closeness", F.rint(F.col("score") * 1e9))
-    ranked = top_per_group(scored, ["phrase"], [F.desc("closeness"), *SENTENCE_KEY], count)
-    return ranked.select("phrase", "rank", *SENTENCE_KEY, "sentence_text", "score")
+    """The `count` sentences closest to each phrase. Scores equal to 9 decimals tie.
+
+    Only the best of each Arrow batch, and any that tie with them, are passed on to be sorted.
+    """
+    shown = sentences.select(*SENTENCE_KEY, "sentence_text")
+    columns, phrases, queries = shown.columns, topics.phrases, topics.phrase_vectors
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_scores = dot_products(batch["embedding"], queries).T if phrases else []
+            for phrase, scores in zip(phrases, all_scores, strict=True):
+                best = np.sort(scores[~np.isnan(scores)])[-count:]
+                kept = np.flatnonzero(scores >= best.min(initial=np.inf) - 2 * _TIE_WIDTH)
+                rows = batch.select(columns).take(kept)
+                found = [pa.repeat(phrase, len(kept)), scores[kept], *rows]
+                yield pa.record_batch(found, ["phrase", "score", *columns])
+
+    schema = f"phrase string, score double, {shown.schema.toDDL()}"
+    scored = sentences.select(*columns, "embedding").mapInArrow(contenders, schema)
+    order = [F.rint(F.col("score") / _TIE_WIDTH).desc(), *SENTENCE_KEY]
+    ranked = top_per_group(scored, ["phrase"], order, count)
+    return ranked.select("phrase", "rank", *columns, "score")
 
 
 def threshold_sweep(sentences: DataFrame, topics: RuleBook) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from notesift.inputs import Inputs
 from notesift.models.encoders import require_unit_norm
 from notesift.operators.enrich import enrich
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from notesift.functions.dates import DateWindow, Day
 from notesift.functions.segments import Bounds
+from notesift.inputs import Inputs
 from notesift.operators.feeds import Feeds, record_sentences, unified_records
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -6,11 +6,11 @@ from pyspark.sql import SparkSession
 
 from notesift.functions.dates import DateWindow, Day
 from notesift.functions.segments import Bounds
+from notesift.inputs import Inputs
 from notesift.plans.enrich import run_enrich
 from notesift.plans.history import run_refresh
 from notesift.plans.ingest import run_ingest
 from notesift.schemas import TAGGED
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import addresses
-from notesift.sources.inputs import Inputs
 
 # Defines `listed`, `directory` and `mail`.
 ADDRESS_CTES = """

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import documents
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY, rule_relation, tagging_ctes
 from notesift.rules.compose import either, every, leaf, neither, similar_to
-from notesift.sources.inputs import Inputs
 
 PAYMENT_WORRIES = every(
     leaf("Source", "in", ["mentor note", "email"]),

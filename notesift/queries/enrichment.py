@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.operators import enrich
 from notesift.plans.enrich import run_enrich
 from notesift.queries.scratch import scratch_table
 from notesift.queries.text import segment_notes
 from notesift.schemas import INTENTS, ROLES, SENTENCE_KEY, SENTIMENTS
-from notesift.sources.inputs import Inputs
 
 _IS_SHORT = r"len(regexp_extract_all(sentence_text, '[^\pZ\t-\r\x1c-\x1f\x85]+')) < 4"
 

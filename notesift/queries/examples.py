@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import examples, sampling
 from notesift.plans.training import run_prepare
 from notesift.queries.scratch import scratch_table
 from notesift.schemas import INTENTS
-from notesift.sources.inputs import Inputs
 
 # Defines `examples`, the same with tokens as `tokenized`, and the one-row `cap`.
 _EXAMPLE_CTES = rf"""

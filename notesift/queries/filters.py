@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.operators.filters import filter_topic
 from notesift.operators.tagging import topic_hits
 from notesift.queries.rule_sql import SIMILARITY, phrase_relation, rule_relation, tagging_ctes
 from notesift.rules.book import RuleBook
 from notesift.rules.compose import either, every, leaf, neither, similar_to
 from notesift.schemas import SENTENCE, SENTENCE_KEY
-from notesift.sources.inputs import Inputs
 
 WITHDRAWAL_PHRASE = "I want to withdraw from the program"
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import metrics
 from notesift.queries.enrichment import is_vector_sql
 from notesift.schemas import INTENTS
-from notesift.sources.inputs import Inputs
 
 # Defines `scored`, each epoch's `classes`, and the figures `per_class`.
 _PREDICTION_CTES = f"""

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from notesift.functions.dates import midnight, parse_day
 from notesift.functions.scores import arg_max, label_name, softmax
+from notesift.inputs import Inputs
 from notesift.models.classifier import ModelStore
 from notesift.operators import enrich
 from notesift.plans import training
 from notesift.schemas import SENTENCE_KEY
-from notesift.sources.inputs import Inputs
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import fresh_path
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import rule_reports
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY
 from notesift.rules.book import RuleBook
-from notesift.sources.inputs import Inputs
 
 
 def validate_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:

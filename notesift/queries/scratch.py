@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from notesift.inputs import Inputs
 from notesift.plans.history import import_history
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 from notesift.sources.workspace import fresh_path
 

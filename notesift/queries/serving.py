@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.operators.sampling import is_sampled_document
 from notesift.operators.serving import constraint_report
 from notesift.plans.serving import export_serving, run_sample
 from notesift.queries.enrichment import is_vector_sql
 from notesift.queries.scratch import scratch_table
 from notesift.schemas import DOCUMENT_KEY, ROLES, SERVING
-from notesift.sources.inputs import Inputs
 
 SAMPLE_FRACTION = 0.1
 

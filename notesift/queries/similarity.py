@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import clustering, neighbours, similarity
 from notesift.queries.rule_sql import SIMILARITY, WITH_TAGGED_HISTORY, phrase_relation
 from notesift.schemas import SENTENCE_KEY
 from notesift.skew import greatest_per_key
-from notesift.sources.inputs import Inputs
 
 TECH_PHRASE = "Laptop problems: password!"
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.operators import text
 from notesift.operators.feeds import union_sources
 from notesift.schemas import EMAIL, ENROLLMENT, MENTOR
-from notesift.sources.inputs import Inputs
 
 # Every period, and every run of '!' and '?' that ends a word, which spares links with a query.
 NOTE_BOUNDS = (r"\.", r"(?<![!?])[!?]++(?= |\z)")

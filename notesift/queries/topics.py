@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.inputs import Inputs
 from notesift.operators import tagging, topic_reports
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY
 from notesift.schemas import ROLES, SENTENCE_KEY
-from notesift.sources.inputs import Inputs
 
 
 def _tagged_history(spark: SparkSession, data_dir: str) -> DataFrame:

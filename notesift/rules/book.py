@@ -102,11 +102,15 @@ class RuleBook:
         """A digest that changes whenever a name or a rule does."""
         return hashlib.sha256(json.dumps(self._definitions, default=str).encode()).hexdigest()
 
+    @cached_property
+    def phrase_vectors(self) -> np.ndarray:
+        """One row for each of `phrases`."""
+        return np.array([self._vectors[phrase] for phrase in self.phrases])
+
     @cached_property
     def scores(self) -> Column:
         """An array with a sentence's similarity to each of `phrases`."""
-        queries = np.array([self._vectors[phrase] for phrase in self.phrases])
-        return similarities(F.col("embedding"), queries)
+        return similarities(F.col("embedding"), self.phrase_vectors)
 
     def test(self, leaf: Leaf) -> Column:
         """True, false or unknown for a leaf of one of the rules."""

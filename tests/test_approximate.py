@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.operators import similarity, topic_reports
 from notesift.operators.clustering import cluster_sentences
 from notesift.operators.neighbours import similar_sentences
@@ -13,7 +14,6 @@ from notesift.queries import similarity as queries
 from notesift.queries.topics import tag_topics
 from notesift.schemas import SENTENCE_KEY, TAGGED
 from notesift.skew import greatest_per_key
-from notesift.sources.inputs import Inputs
 from tests.support import frame, sentence, values
 
 

@@ -4,9 +4,9 @@ import shutil
 import pytest
 
 from notesift.cli import main
+from notesift.inputs import Inputs
 from notesift.rules.compose import every, leaf
 from notesift.schemas import INPUT_TABLES
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 
 
@@ -45,6 +45,8 @@ def test_trained_models_are_used_by_name(notesift, stored):
     notesift("--intent-model intents --sentiment-model moods enrich")
     assert stored("enriched").count() == stored("sentences").count() > 0
     assert stored("train").count() > stored("validation").count()
+    with pytest.raises(SystemExit):
+        notesift("--intent-model moods enrich")
 
 
 def test_a_backfill_can_start_a_history(notesift, stored):

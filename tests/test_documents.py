@@ -1,10 +1,10 @@
 import pytest
 
+from notesift.inputs import Inputs
 from notesift.operators import documents
 from notesift.operators.text import clean_plain_text, segment
 from notesift.rules.compose import every, leaf
 from notesift.schemas import SENTENCE_KEY, TAGGED
-from notesift.sources.inputs import Inputs
 from tests.support import at, data_folder, frame, rows, sentence
 
 TUITION = every(leaf("Regex", "match", "tuition"))

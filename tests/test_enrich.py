@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.models.encoders import BatchEncoder, WordVectorEncoder, require_unit_norm
 from notesift.models.suite import TextModels, pretrained, zero_shot
 from notesift.operators import enrich
 from notesift.operators.tagging import tag_topics
 from notesift.schemas import ENRICHED, PARSED, ROLES, SENTENCE, SENTENCE_KEY, WORD_VECTORS
-from notesift.sources.inputs import Inputs
 from notesift.sources.readers import literal_frame
 from tests.support import assert_same_rows, frame, physical_plan, rows, sentence, values
 

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from notesift.functions.dates import DateWindow
+from notesift.inputs import Inputs
 from notesift.models.lexicon import cue_word_intent
 from notesift.models.suite import TextModels
 from notesift.operators.tagging import tag_topics
@@ -18,10 +19,9 @@ from notesift.queries.serving import sample_serving_documents
 from notesift.rules.compose import every, leaf, similar_to
 from notesift.rules.tree import InvalidRule
 from notesift.schemas import ENRICHED, INTENTS, SENTENCE, SENTENCE_KEY, SENTIMENTS, SERVING, TAGGED
-from notesift.sources.inputs import Inputs
 from notesift.sources.tables import Table
 from tests.odd_inputs import odd_tables
-from tests.support import assert_matches_sql, at, frame, rows, sentence, write_inputs
+from tests.support import assert_matches_sql, at, frame, rows, sentence, write_files, write_inputs
 
 PAYING = every(leaf("Lemma", "in", "pay"), similar_to("tuition bill", 0.5))
 JANUARY = ("2023-01-01", "2023-01-31")
@@ -63,6 +63,17 @@ def test_ingest_counts_records_and_replaces_the_table(spark, folder, tmp_path):
     assert target.read().schema == SENTENCE
 
 
+@pytest.mark.parametrize("day", ["2023-06-01", "2001-01-01"])
+def test_feeds_in_many_files_give_the_same_ingest(spark, small, tmp_path, day):
+    whole, names = Inputs(spark, small), ["emails", "mentor_notes", "enrollment_notes"]
+    for name in names:
+        write_files(whole.table(name), tmp_path / name, rows_per_file=3)
+    in_files = Inputs(spark, small, {name: str(tmp_path / name) for name in names})
+    first, second = Table(spark, str(tmp_path / "first")), Table(spark, str(tmp_path / "second"))
+    assert run_ingest(in_files, first, day, day) == run_ingest(whole, second, day, day)
+    assert rows(first.read()) == rows(second.read())
+
+
 def test_malformed_dates_are_rejected_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="not a date"):
         run_ingest(Inputs(spark, "/nowhere"), Table(spark, str(tmp_path)), "June", "2023-06-01")

@@ -3,7 +3,8 @@
 import pytest
 
 from notesift.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, physical_plan
+from tests.odd_inputs import odd_tables
+from tests.support import assert_matches_sql, physical_plan, write_inputs
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -24,3 +25,14 @@ def test_query_without_sql_copes_with_odd_and_empty_tables(spark, odd, empty, na
     on_odd, on_empty = QUERIES[name](spark, odd), QUERIES[name](spark, empty)
     assert on_odd.dtypes == on_empty.dtypes
     assert len(on_odd.collect()) >= max(1, len(on_empty.collect()))
+
+
+@pytest.fixture(scope="module")
+def without_topics(spark, tmp_path_factory) -> str:
+    return write_inputs(spark, tmp_path_factory.mktemp("bare"), **odd_tables() | {"rulesets": []})
+
+
+@pytest.mark.parametrize("name", [n for n in WITH_SQL if "is_active" in sql_of(QUERIES[n])])
+def test_query_equals_its_sql_without_any_active_topic(spark, without_topics, name):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, without_topics), sql_of(query), without_topics)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from notesift.sources.inputs import Inputs
+from notesift.inputs import Inputs
 from notesift.sources.readers import literal_frame, scan_table
 from notesift.sources.tables import BASE_PART, Table
 from notesift.sources.upserts import UpsertTable

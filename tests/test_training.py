@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from notesift.inputs import Inputs
 from notesift.models.classifier import Features, ModelStore
 from notesift.models.suite import TextModels
 from notesift.models.trainer import Trainer
@@ -11,15 +12,19 @@ from notesift.operators import enrich, examples, metrics, sampling
 from notesift.plans import training
 from notesift.queries import models
 from notesift.schemas import INTENTS, SENTENCE, SENTENCE_KEY, SENTIMENTS
-from notesift.sources.inputs import Inputs
 from notesift.sources.readers import literal_frame
 from notesift.sources.tables import Table
+from notesift.sources.workspace import materialize
 from tests.support import assert_same_rows, rows, values
 
 
 def labelled(spark, **sizes):
     items = [(f"{label} {n}", label) for label, size in sizes.items() for n in range(size)]
-    return literal_frame(spark, items, "sentence_text string, label string")
+    return materialize(literal_frame(spark, items, "sentence_text string, label string"))
+
+
+def in_order(df):
+    return df.toArrow().sort_by("sentence_text")
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +39,8 @@ def test_balancing_is_exact_whatever_the_partitioning(spark, smallest):
     assert rows(balanced.where("kept").groupBy("class_size", "target_size").count()) == [
         (size, smallest, smallest) for size in (smallest, 9_001, 40_000)
     ]
-    assert rows(sampling.balance_classes(table.repartition(5))) == rows(balanced)
-    assert rows(sampling.balance_classes(table, seed=7)) != rows(balanced)
+    same_seed, other_seed = (sampling.balance_classes(table.repartition(5), s) for s in (42, 7))
+    assert in_order(same_seed) == in_order(balanced) != in_order(other_seed)
 
 
 def test_the_test_share_is_rounded_half_up(spark):
