@@ -1,9 +1,10 @@
 """When a stream runs, and where it remembers how far it got."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notesift.sources.tables import Table
@@ -48,3 +49,19 @@ def append_delivery(target: Table, rows: DataFrame, delivery: str) -> None:
     """Append a delivery exactly once, and keep small ones from piling up."""
     target.append(rows, delivery)
     target.merge_batches()
+
+
+@contextmanager
+def few_state_stores(spark: SparkSession, most: int = 16) -> Iterator[None]:
+    """For starting a stream with little state.
+
+    A stream keeps one state store per shuffle partition of the session that first starts it, and
+    saves each after every delivery. A session sized for batch jobs would give it thousands.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

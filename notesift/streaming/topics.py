@@ -13,7 +13,7 @@ from notesift.rules.book import RuleBook
 from notesift.schemas import SENTENCE_KEY, TAGGED
 from notesift.sources.tables import Table
 from notesift.sources.upserts import UpsertTable
-from notesift.streaming.schedule import Schedule, append_delivery
+from notesift.streaming.schedule import Schedule, append_delivery, few_state_stores
 
 
 def start_enrich_and_tag(
@@ -70,7 +70,8 @@ def start_daily_counts(
     """
     counts = daily_counts(tag_topics(sentences, topics))
     target.create_if_missing(counts.schema)
-    return schedule.start(counts, lambda rows, _: target.replace(rows), output_mode="complete")
+    with few_state_stores(sentences.sparkSession):
+        return schedule.start(counts, lambda rows, _: target.replace(rows), output_mode="complete")
 
 
 def _live_history(target: Table) -> UpsertTable:

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -67,6 +68,12 @@ def values(df: DataFrame, column: str) -> list:
     return [row[0] for row in df.select(column).collect()]
 
 
+def side_by_side(function: Callable, *arguments) -> list:
+    """Call a function on each argument at once. A tiny job leaves most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(function, arguments))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as it ran, or as it would start if it has not run."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -4,35 +4,32 @@ import pytest
 
 from notesift.queries.catalog import all_queries, sql_of
 from tests.odd_inputs import odd_tables
-from tests.support import assert_matches_sql, physical_plan, write_inputs
+from tests.support import assert_matches_sql, physical_plan, side_by_side, write_inputs
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.fixture(scope="module")
+def without_topics(spark, tmp_path_factory) -> str:
+    return write_inputs(spark, tmp_path_factory.mktemp("bare"), **odd_tables() | {"rulesets": []})
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, sql_of(QUERIES[name]), folder)
-    assert "Cartesian" not in physical_plan(result)
-    assert "NestedLoop" not in physical_plan(result)
+def test_query_equals_its_sql(spark, small, odd, empty, without_topics, name):
+    query, sql = QUERIES[name], sql_of(QUERIES[name])
+
+    def check(folder: str) -> None:
+        result = query(spark, folder)
+        assert_matches_sql(result, sql, folder)
+        assert "Cartesian" not in physical_plan(result)
+        assert "NestedLoop" not in physical_plan(result)
+
+    side_by_side(check, small, odd, empty, *([without_topics] if "rulesets" in sql else []))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
 def test_query_without_sql_copes_with_odd_and_empty_tables(spark, odd, empty, name):
-    on_odd, on_empty = QUERIES[name](spark, odd), QUERIES[name](spark, empty)
+    on_odd, on_empty = side_by_side(lambda folder: QUERIES[name](spark, folder), odd, empty)
     assert on_odd.dtypes == on_empty.dtypes
     assert len(on_odd.collect()) >= max(1, len(on_empty.collect()))
-
-
-@pytest.fixture(scope="module")
-def without_topics(spark, tmp_path_factory) -> str:
-    return write_inputs(spark, tmp_path_factory.mktemp("bare"), **odd_tables() | {"rulesets": []})
-
-
-@pytest.mark.parametrize("name", [n for n in WITH_SQL if "is_active" in sql_of(QUERIES[n])])
-def test_query_equals_its_sql_without_any_active_topic(spark, without_topics, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, without_topics), sql_of(query), without_topics)

@@ -151,6 +151,15 @@ def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule
     ]
 
 
+def test_running_counts_keep_few_state_stores(spark, configure, landing, target, schedule, eastern):
+    configure({"spark.sql.shuffle.partitions": 2_000})
+    landing.deliver("sentence_batch", sentence(embedding=[1.0, 0.0]))
+    query = topics.start_daily_counts(landing.stream("sentence_batch"), eastern, target, schedule)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
+
+
 def test_late_sentences_count_for_their_own_day(landing, target, schedule, eastern):
     def arrive(day, sentiment):
         row = sentence(createdatetime=at(day), sentiment=sentiment, embedding=[1.0, 0.0])
