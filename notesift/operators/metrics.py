@@ -16,17 +16,19 @@ from notesift.schemas import INTENTS
 _MEASURES = ("precision", "recall", "f1")
 
 
-def predictions(outputs: DataFrame, labels: Sequence[str] = INTENTS) -> DataFrame:
-    """Add `label_id`, `predicted_id` and `predicted` to rows of `label` and `logits`.
+def scorable(outputs: DataFrame, labels: Sequence[str] = INTENTS) -> DataFrame:
+    """The rows with a known `label` and one finite value per label in `logits`."""
+    return outputs.where(F.col("label").isin(*labels) & is_vector(F.col("logits"), len(labels)))
 
-    Rows without a known label and one finite logit per label cannot be scored and are left out.
-    """
-    logits = F.col("logits")
-    return outputs.where(F.col("label").isin(*labels) & is_vector(logits, len(labels))).withColumns(
+
+def predictions(outputs: DataFrame, labels: Sequence[str] = INTENTS) -> DataFrame:
+    """Add `label_id`, `predicted_id` and `predicted` to scorable rows."""
+    predicted_id = arg_max(F.col("logits"))
+    return outputs.withColumns(
         {
             "label_id": label_id(F.col("label"), labels),
-            "predicted_id": arg_max(logits),
-            "predicted": label_name(arg_max(logits), labels),
+            "predicted_id": predicted_id,
+            "predicted": label_name(predicted_id, labels),
         }
     )
 

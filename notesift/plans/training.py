@@ -1,7 +1,7 @@
 """Jobs that prepare labelled examples and fit the intent and sentiment models."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -80,21 +80,31 @@ def select_best_model(
 ) -> tuple[TextClassifier, list[Epoch]]:
     """Train on 'train', saving a checkpoint under `name` whenever 'test' accuracy improves.
 
-    Returns the earliest of the most accurate models, and the learning curve.
+    Returns the earliest of the most accurate models and the learning curve. The model is the
+    checkpoint as reloaded, after checking that it still gives its recorded accuracy.
     """
     if epochs < 1:
         raise ValueError("training needs at least one epoch")
-    best, record, curve = None, 0.0, []
-    for number, (model, train, test) in enumerate(_measured_epochs(splits, epochs), start=1):
+    examples = splits.where("split = 'train'")
+    features = Features(max_length=token_length_cap(examples).first().max_length)
+    trainer, measure = Trainer(examples, INTENTS, features), _measurer(splits, features)
+    first, record, curve = None, 0.0, []
+    for number in range(1, epochs + 1):
+        model = trainer.run_epoch()
+        first = first or model
+        train, test = measure(model)
         saved = test.accuracy is not None and test.accuracy > record
         if saved:
             store.save(name, model)
             record = test.accuracy
-        if saved or best is None:
-            best = model
         curve.append(Epoch(number, train.loss, test.loss, train.accuracy, test.accuracy, saved))
         log.info("%s", curve[-1])
-    return (store.load(name) if record else best), curve
+    if not record:
+        return first, curve
+    best = store.load(name)
+    if measure(best)[1].accuracy != record:
+        raise RuntimeError(f"the checkpoint {name!r} no longer gives its test accuracy {record}")
+    return best, curve
 
 
 def run_intent_training(
@@ -132,20 +142,18 @@ def fit_sentiment_model(sentences: DataFrame, epochs: int = EPOCHS) -> TextClass
     return Trainer(examples, SENTIMENTS, Features(token_pairs=False)).fit(epochs)
 
 
-def _measured_epochs(splits: DataFrame, epochs: int) -> Iterator[tuple[TextClassifier, Row, Row]]:
-    """The model after each epoch, with its loss and accuracy on 'train' and on 'test'."""
-    train = splits.where("split = 'train'")
-    features = Features(max_length=token_length_cap(train).first().max_length)
-    trainer = Trainer(train, INTENTS, features)
-    measured = checkpoint(
+def _measurer(splits: DataFrame, features: Features) -> Callable[[TextClassifier], list[Row]]:
+    """A function for a model's loss and accuracy on 'train' and on 'test'."""
+    featurized = checkpoint(
         splits.where("split IN ('train', 'test')").select(
             "split", "label", features.of(F.col("sentence_text")).alias("features")
         )
     )
-    nothing = Row(loss=None, accuracy=None)
-    for _ in range(epochs):
-        model = trainer.run_epoch()
-        logits = measured.withColumn("logits", model.logits_of_features(F.col("features")))
+
+    def measure(model: TextClassifier) -> list[Row]:
+        logits = featurized.withColumn("logits", model.logits_of_features(F.col("features")))
         figures = metrics.evaluate_loss(metrics.predictions(logits), ["split"]).collect()
         by_split = {row["split"]: row for row in figures}
-        yield model, by_split.get("train", nothing), by_split.get("test", nothing)
+        return [by_split.get(split, Row(loss=None, accuracy=None)) for split in ("train", "test")]
+
+    return measure

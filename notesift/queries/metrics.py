@@ -27,7 +27,7 @@ per_class AS (
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.predictions(Inputs(spark, data_dir).table("heldout_logits"))
+    return metrics.predictions(metrics.scorable(Inputs(spark, data_dir).table("heldout_logits")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from tests.support import data_folder, write_inputs
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "3g",
             # Hundreds of tiny jobs run fastest when they keep reusing a little memory.

@@ -1,15 +1,19 @@
+import itertools
 import json
+import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from notesift.functions.dates import DateWindow
 from notesift.inputs import Inputs
 from notesift.models.lexicon import cue_word_intent
-from notesift.models.suite import TextModels
+from notesift.models.suite import TextModels, pretrained
 from notesift.operators.tagging import tag_topics
 from notesift.plans.backfill import Backfill
+from notesift.plans.enrich import run_enrich
 from notesift.plans.ingest import ingest, run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
 from notesift.plans.serving import export_serving
@@ -92,6 +96,26 @@ def test_the_nightly_chain_can_be_rerun_after_a_stop(spark, folder, tmp_path):
     assert (tables.enriched.read().schema, tables.history.read().schema) == (ENRICHED, TAGGED)
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, configure, small, tmp_path):
+    def load_dying_model():
+        calls = itertools.count()
+
+        def logits(texts):
+            if next(calls) == 3 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return [[0.0, TaskContext.get().attemptNumber(), 0.0, 0.0, 0.0] for _ in texts]
+
+        return logits
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    models = TextModels(intent=pretrained("intent_logits", load_dying_model))
+    inputs, target = Inputs(spark, small, models=models), Table(spark, str(tmp_path))
+    sentences = inputs.history().select(*SENTENCE.names).repartition(2)
+    run_enrich(inputs, sentences, target)
+    assert rows(target.read(), *SENTENCE.names) == rows(sentences)
+    assert set(rows(target.read(), "intent_type")) == {("request",)}
+
+
 def test_an_invalid_rule_stops_the_nightly_chain_before_it_writes(spark, tmp_path):
     broken = [{"name": "BROKEN", "expression": "{}", "is_active": True}]
     inputs = Inputs(spark, write_inputs(spark, tmp_path / "inputs", rulesets=broken))

@@ -107,6 +107,7 @@ def test_the_published_model_is_the_best_checkpoint(spark, splits, tmp_path):
     logits = store.load("intent").logits(F.col("sentence_text"))
     tested = metrics.predictions(splits.where("split = 'test'").withColumn("logits", logits))
     assert metrics.evaluate_loss(tested).first().accuracy == max(accuracies)
+    assert np.array_equal(store.load("intent-checkpoint").weights, run.model.weights)
     assert run.accuracy > 0.8
     unseen = splits.where("split = 'validation'").count()
     assert sum(cell.n_examples for cell in run.confusion) == unseen
