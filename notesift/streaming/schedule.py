@@ -59,9 +59,12 @@ def few_state_stores(spark: SparkSession, most: int = 16) -> Iterator[None]:
     saves each after every delivery. A session sized for batch jobs would give it thousands.
     """
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), most))
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, min(int(spark.conf.get(setting)), most))
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

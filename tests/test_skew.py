@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from notesift.operators.addresses import Register, attribute_emails
 from notesift.operators.documents import matches_with_context
+from notesift.operators.feeds import Feeds
 from notesift.operators.sampling import balance_classes
 from notesift.rules.compose import every, leaf
+from notesift.schemas import EMAILS, ENROLLMENT_NOTES, MENTOR_NOTES
 from notesift.skew import keys_fit_broadcast, lookup_join, top_per_group
+from notesift.sources.readers import watch_folder
+from notesift.sources.tables import Table
+from notesift.streaming.feeds import start_ingest
+from notesift.streaming.schedule import Schedule
 from tests.support import physical_plan, rows, values
 
 ROWS = 90_000
@@ -22,6 +28,7 @@ def skewed(spark, configure):
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 40,
+            "spark.sql.files.minPartitionNum": 24,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -57,6 +64,24 @@ def test_copies_of_one_message_are_split_over_tasks(skewed):
     assert largest_task_share(attributed) < 0.05
 
 
+def test_the_streamed_mail_of_a_hot_address_is_split_over_tasks(spark, skewed, tmp_path):
+    created = F.lit("2023-01-01").cast("timestamp_ntz")
+    emails = mail(skewed, "string(id)", "key").withColumnRenamed("text", "html")
+    emails.withColumn("created", created).write.parquet(str(tmp_path / "emails"))
+    (tmp_path / "notes").mkdir()
+    arriving = Feeds(
+        Register(skewed, "id", ["key"]),
+        watch_folder(spark, str(tmp_path / "emails"), EMAILS),
+        watch_folder(spark, str(tmp_path / "notes"), MENTOR_NOTES),
+        watch_folder(spark, str(tmp_path / "notes"), ENROLLMENT_NOTES),
+    )
+    target = Table(spark, str(tmp_path / "sentences"))
+    start_ingest(arriving, target, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    per_task = values(target.read().groupBy("_metadata.file_name").count(), "count")
+    assert sum(per_task) == ROWS
+    assert max(per_task) < 0.1 * ROWS
+
+
 def test_the_context_of_a_hot_document_is_salted(skewed, configure):
     configure({"spark.sql.adaptive.enabled": False})
     sentences = skewed.selectExpr(
