@@ -70,13 +70,13 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         block.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
         size += batch.num_rows
         if size >= _BLOCK_EDGES:
-            yield _stars(np.hstack(block))
+            yield spanning_stars(np.hstack(block))
             block, size = [], 0
     if block:
-        yield _stars(np.hstack(block))
+        yield spanning_stars(np.hstack(block))
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def spanning_stars(edges: np.ndarray) -> pa.RecordBatch:
     """Stars that connect the same nodes as a (2, n) block of edges."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends, roots = ends.reshape(edges.shape), np.arange(len(nodes))
