@@ -7,7 +7,6 @@ fingerprints within r bits agree on at least b - r, and each choice of those lea
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -51,12 +50,11 @@ def fingerprint_texts(
         F.sum("weight").alias("total"),
         *(F.expr(f"sum(weight * (shiftright(hash, {bit}) & 1)) AS for_{bit}") for bit in range(BITS)),
     )
-    won = [
-        F.expr(f"shiftleft(bigint(for_{bit} > total - for_{bit}), {bit})") for bit in range(BITS)
-    ]
+    # Spelled as binary digits: the optimizer does not cope with a chain of 64 bitwise ORs.
+    digits = [F.expr(f"if(2 * for_{bit} > total, '1', '0')") for bit in reversed(range(BITS))]
     rows = votes.select(
         "row",
-        reduce(Column.bitwiseOR, won).alias("fingerprint"),
+        F.conv(F.concat(*digits), 2, -10).cast("long").alias("fingerprint"),
         F.explode(F.sequence(F.lit(1), "copies")),
     )
     return with_results(rows, fingerprint=F.col("fingerprint"))
