@@ -40,10 +40,10 @@ _PIECE = pa.struct(
     {
         "digest": pa.binary(),
         "bucket": pa.int64(),
-        **dict.fromkeys(("start", "end", "anchor_at", "copies", "overhang"), pa.int32()),
+        **dict.fromkeys(("start", "end", "anchor_at", "overhang"), pa.int32()),
     }
 )
-_PIECE_DDL = "digest binary, bucket long, start int, end int, anchor_at int, copies int, overhang int"
+_PIECE_DDL = "digest binary, bucket long, start int, end int, anchor_at int, overhang int"
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024) -> DataFrame:
@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024
     shared = materialize(rows_sharing(materialize(_pieces(rows, window)), "bucket"))
     wanted = (
         shared.groupBy("digest", "bucket", "anchor_at")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first"))
         .select("digest", "bucket", "anchor_at", "copies", "first.*")
     )
     found = _repeated_ranges(fetch_slices(rows, wanted), window, window, bucket_pieces)
@@ -100,12 +100,14 @@ def _pieces(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _runs(content: bytes, window: int) -> Iterator[tuple]:
-    """A text's pieces. Equal ones in a row, as in periodic text, become one with an `overhang`."""
+    """A text's pieces. In periodic text, a piece's repeats become one with an `overhang`."""
     for digest, run in groupby(_anchored(content, window), key=itemgetter(0)):
-        (_, start, end, anchor), copies = next(run), 1 + sum(1 for _ in run)
+        _, start, end, anchor = next(run)
         bucket = xxhash.xxh3_64_intdigest(content[anchor : anchor + _anchor_bytes(window)]) >> 1
-        overhang = (copies - 1) * (end - start - window + 1)
-        yield digest, bucket, start, end, anchor - start, copies, overhang
+        yield digest, bucket, start, end, anchor - start, 0
+        if repeats := sum(1 for _ in run):
+            period = end - start - window + 1
+            yield digest, bucket, start + period, end + period, anchor - start, (repeats - 1) * period
 
 
 def _anchored(content: bytes, window: int) -> Iterator[tuple[bytes, int, int, int]]:
