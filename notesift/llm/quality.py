@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, whole_text, with_results
-from notesift.llm.groups import attach
 from notesift.llm.words import GOLDEN, Words, binary_array, word_blocks
 
 MIN_WORDS = 20
@@ -26,11 +25,15 @@ _REPEAT_WINDOW = 8
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts whose id has `quality` 1 in `labels`, and nowhere 0. Null labels say nothing."""
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_ids: int = 1_000_000) -> DataFrame:
+    """The texts whose id has `quality` 1 in `labels`, and nowhere 0. Null labels say nothing.
+
+    Of more than `max_ids` such ids, those with the lowest hashes are the sample to fit on. This
+    bounds what is broadcast, so that no text need be shuffled.
+    """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    texts = docs.select("doc_id", "text")
-    return attach(texts, good.select("doc_id"), "doc_id", spread_by=["text"])
+    sample = good.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_ids)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
 
 
 def fit_log_ratios(
