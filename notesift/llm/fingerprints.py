@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from notesift.functions.columns import array_literal
 from notesift.llm.bits import BITS, block_masks, hamming_distance
-from notesift.llm.corpus import WORD, ascii_lower, matches_of, whole_text, with_results, word_windows
+from notesift.llm.corpus import (
+    WORD,
+    ascii_lower,
+    matches_of,
+    whole_text,
+    with_results,
+    word_windows,
+)
 from notesift.llm.groups import bucket_tiles
 
 
@@ -41,22 +48,19 @@ def fingerprint_texts(
         F.posexplode_outer(word_windows(F.col("words"), term_words)).alias("place", "term"),
     )
     lengths = [F.zeroifnull(F.octet_length(f"term.w{shift}")) for shift in range(term_words)]
-    weighted = terms.withColumns(
-        {"hash": F.xxhash64("term"), "weight": F.least(sum(lengths), F.lit(max_weight)).cast("long")}
+    weight = F.least(sum(lengths), F.lit(max_weight)).cast("long")
+    weighted = terms.withColumns({"hash": F.xxhash64("term"), "weight": weight})
+    # Each task sums its own documents' votes, so one row per document is shuffled. The sums are
+    # no columns of their own: with a filter on 64 of them, Spark's constraint inference blows up.
+    digits = ", ".join(
+        f"if(2 * sum(weight * ((hash >> {bit}) & 1)) > sum(weight), '1', '0')"
+        for bit in reversed(range(BITS))
     )
-    # Each task sums its own documents' votes, so one row per document is shuffled.
-    votes = weighted.groupBy("row", "text_hash").agg(
+    voted = weighted.groupBy("row", "text_hash").agg(
         F.count_if(F.zeroifnull("place") == 0).alias("copies"),
-        F.sum("weight").alias("total"),
-        *(F.expr(f"sum(weight * (shiftright(hash, {bit}) & 1)) AS for_{bit}") for bit in range(BITS)),
-    )
-    # Spelled as binary digits: the optimizer does not cope with a chain of 64 bitwise ORs.
-    digits = [F.expr(f"if(2 * for_{bit} > total, '1', '0')") for bit in reversed(range(BITS))]
-    rows = votes.select(
-        "row",
-        F.conv(F.concat(*digits), 2, -10).cast("long").alias("fingerprint"),
-        F.explode(F.sequence(F.lit(1), "copies")),
+        F.expr(f"bigint(conv(concat({digits}), 2, -10))").alias("fingerprint"),
     )
+    rows = voted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return with_results(rows, fingerprint=F.col("fingerprint"))
 
 
