@@ -12,7 +12,6 @@ the same ones. They are too short to survive an edit at the threshold, and clust
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,60 +20,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, with_results
-from notesift.llm.groups import attach, bucket_tiles, rows_sharing
+from notesift.llm.groups import attach, rows_sharing
+from notesift.llm.minhash import Likeness, band_keys, verified_clusters
 from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import (
-    GOLDEN,
-    Words,
-    gram_hashes,
-    offsets_of,
-    ranges,
-    sliding_min,
-    word_blocks,
-)
-from notesift.operators.components import connected_components, spanning_stars
+from notesift.llm.words import Words, gram_hashes, offsets_of, ranges, sliding_min, word_blocks
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize
 
-_SHINGLES_AT_ONCE = 4096
-
 
 @dataclass(frozen=True)
-class Matching:
-    """What counts as a paragraph, and when two are alike.
+class Matching(Likeness):
+    """A paragraph is a line of at least `min_words` words; one beyond `max_words` is several.
 
-    A paragraph is a line of at least `min_words` words; a longer line than `max_words` is several.
-    Two are alike from a Jaccard similarity of `threshold`, a tie included. Bands are tuned so that
-    a pair right at the threshold collides with probability `recall`, within `max_hashes` hashes.
     A repeated passage of `2 * min_words - shingle_words - 1` words is found wherever it stands.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.995
-    max_hashes: int = 64
     min_words: int = 28
     max_words: int = 1024
 
-    def bands(self) -> tuple[int, int]:
-        """The number of bands and of hashes in each: the longest bands that reach the recall."""
-        for hashes in range(self.max_hashes, 0, -1):
-            bands = self.max_hashes // hashes
-            missed = 1 - self.threshold**hashes
-            enough = [count for count in range(1, bands + 1) if missed**count <= 1 - self.recall]
-            if enough:
-                return enough[0], hashes
-        raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
-
 
 def remove_repeated_paragraphs(
     docs: DataFrame, matching: Matching = Matching(), part_size: int = 256
 ) -> DataFrame:
-    """Add `removed` (runs of UTF-8 bytes as start and end), `kept_text` and `kept_in`.
+    """Add `has_repeats`, `removed` (runs of UTF-8 bytes as start and end), `kept_text`, `kept_in`.
 
     Of each cluster the paragraph with the smallest id stays, null ids last, and within a document
-    the earliest. `kept_in` lists the ids of the documents that keep what this one lost. Words are
-    separated by ASCII white space and compared exactly.
+    the earliest. `has_repeats` marks all documents of a cluster, and `kept_in` lists the ids of
+    those that keep what this one lost. Words lie between ASCII white space and compare exactly.
 
     A null text stays null; it and an empty one lose nothing. Texts are read whole. Rows that tie
     on id go by a hash of their text, and repeated rows count as one document and get equal results.
@@ -83,28 +55,30 @@ def remove_repeated_paragraphs(
     rows = keyed(docs)
     units = materialize(_paragraphs(rows, matching))
     whole, place = units.where("NOT is_inner"), ("key", "start", "end")
-    parents = connected_components(_links(rows, whole, matching, part_size), "node", "parent")
-    linked = lookup_join(
-        whole, parents.withColumnRenamed("node", "digest"), ["digest"], "left", spread_by=place
-    ).select(*place, F.coalesce("parent", "digest").alias("cluster"))
+    parents = _parents(rows, whole, matching, part_size)
+    linked = lookup_join(whole, parents, ["digest"], "left", spread_by=place).select(
+        *place, F.coalesce("parent", "digest").alias("cluster")
+    )
     inner = units.where("is_inner").select(*place, F.col("digest").alias("cluster"))
 
     members = materialize(rows_sharing(materialize(linked).union(inner), "cluster"))
     rank = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key", "start")
-    firsts = members.groupBy("cluster").agg(F.min(rank).alias("first"))
+    ends = members.groupBy("cluster").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
+    firsts = ends.where("first != last").drop("last")
+    goes = rank != F.col("first")
     losses = (
         lookup_join(members, firsts, ["cluster"], spread_by=place)
-        .where(rank != F.col("first"))
         .groupBy("key")
         .agg(
-            F.collect_set(F.struct("start", "end")).alias("spans"),
-            F.sort_array(F.collect_set("first.key.doc_id")).alias("kept_in"),
+            F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans"),
+            F.sort_array(F.collect_set(F.when(goes, F.col("first.key.doc_id")))).alias("kept_in"),
         )
         .select("key", merged_spans(F.col("spans")).alias("removed"), "kept_in")
     )
     shortened = without_spans(F.col("text"), F.col("removed")).cast("string")
     return with_results(
         attach(rows, losses, "key", "left"),
+        has_repeats=F.col("removed").isNotNull(),
         removed=F.coalesce("removed", F.array()),
         kept_text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened),
         kept_in=F.coalesce("kept_in", F.array()),
@@ -130,7 +104,7 @@ def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.Re
     hashes = words.hashes()
     shingles = gram_hashes(hashes, matching.shingle_words)
     firsts, sizes = _lines(words, matching)
-    bands = _band_keys(shingles, firsts, sizes - matching.shingle_words + 1, *matching.bands())
+    bands = band_keys(shingles, firsts, sizes - matching.shingle_words + 1, *matching.bands())
 
     inner = words.window_starts(matching.min_words)
     last = matching.min_words - matching.shingle_words
@@ -139,8 +113,9 @@ def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.Re
 
     is_inner = np.repeat([False, True], [len(firsts), len(inner)])
     firsts, afters = np.append(firsts, inner), np.append(firsts + sizes, inner + matching.min_words)
-    view = memoryview(hashes)
-    digests = (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(firsts.tolist(), afters.tolist()))
+    view, extents = memoryview(hashes), zip(firsts.tolist(), afters.tolist())
+    digests = (xxhash.xxh3_64_intdigest(view[first:after]) for first, after in extents)
+    band_offsets = offsets_of(np.where(is_inner, 0, bands.shape[1]))
     text_starts = words.text_starts[words.owners[firsts]]
     return pa.record_batch(
         {
@@ -149,7 +124,7 @@ def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.Re
             "end": (words.ends[afters - 1] - text_starts).astype(np.int32),
             "digest": np.fromiter(digests, np.uint64).view(np.int64),
             "is_inner": is_inner,
-            "bands": pa.ListArray.from_arrays(offsets_of(~is_inner * len(bands)), bands.T.ravel()),
+            "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
         }
     )
 
@@ -164,72 +139,15 @@ def _lines(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
     return firsts[sizes >= matching.min_words], sizes[sizes >= matching.min_words]
 
 
-def _band_keys(
-    shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray, bands: int, hashes: int
-) -> np.ndarray:
-    """A (bands, paragraphs) array. Multiplying by an odd number is the permutation of a MinHash."""
-    own, edges = shingles[ranges(firsts, counts)], offsets_of(counts)[:-1]
-    keys = np.zeros((bands, len(firsts)), np.uint64)
-    for number in range(bands * hashes):
-        multiplier = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=number) | 1)
-        keys[number % bands] *= GOLDEN
-        keys[number % bands] += np.minimum.reduceat(own * multiplier, edges)
-    return keys.view(np.int64)
-
-
-def _links(rows: DataFrame, paragraphs: DataFrame, matching: Matching, part_size: int) -> DataFrame:
-    """Edges between digests that connect what all alike pairs with a common band would."""
-    entries = paragraphs.select(F.explode("bands").alias("bucket"), F.col("digest").alias("member"))
+def _parents(rows: DataFrame, lines: DataFrame, likeness: Likeness, part_size: int) -> DataFrame:
+    """(digest, parent) for paragraphs that are like others. Only colliding ones are fetched."""
+    entries = lines.select(F.explode("bands").alias("bucket"), F.col("digest").alias("member"))
     colliding = materialize(rows_sharing(entries, "bucket").distinct())
-    seats = materialize(
-        bucket_tiles(colliding, part_size)
-        .select(F.array_union("left", "right").alias("members"))
-        .distinct()
-        .select(F.xxhash64("members").alias("tile"), F.explode("members").alias("digest"))
-    )
     wanted = (
-        paragraphs.groupBy("digest")
+        lines.groupBy("digest")
         .agg(F.min(F.struct("key", "start", "end")).alias("first"))
-        .join(seats, "digest", "left_semi")
+        .join(colliding, F.col("digest") == F.col("member"), "left_semi")
         .select("digest", "first.*")
     )
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests, texts = batch["members"].flatten().flatten()
-            shingles, edges, first = _shingle_sets(texts, matching.shingle_words), [], 0
-            for size in batch["members"].value_lengths().to_pylist():
-                edges.append(first + _alike(list(islice(shingles, size)), matching.threshold))
-                first += size
-            yield spanning_stars(digests.to_numpy()[np.hstack(edges)])
-
-    return (
-        seats.join(fetch_slices(rows, wanted), "digest")
-        .groupBy("tile")
-        .agg(F.collect_list(F.struct("digest", "bytes")).alias("members"))
-        .mapInArrow(verify, "node long, parent long")
-    )
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for words in word_blocks(texts):
-        shingles = gram_hashes(words.hashes(), width)
-        for first, after in zip(words.bounds, words.bounds[1:]):
-            yield np.unique(shingles[first : after - width + 1])
-
-
-def _alike(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Fewer edges than sets, as a (2, n) array, that connect those at or above the threshold."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    _, columns, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = holders[columns] > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    blocks, columns = np.divmod(np.cumsum(holders > 1)[columns[is_shared]], _SHINGLES_AT_ONCE)
-    common = np.zeros((len(sets), len(sets)))
-    for block in range(blocks.max(initial=-1) + 1):
-        has = np.zeros((len(sets), columns.max() + 1), np.float32)
-        has[owners[blocks == block], columns[blocks == block]] = 1
-        common += has @ has.T
-    pairs = np.stack(np.nonzero(common / (sizes[:, None] + sizes - common) >= threshold))
-    pairs = pairs[:, pairs[0] < pairs[1]]
-    return pairs if pairs.shape[1] < len(sets) else np.stack(spanning_stars(pairs).columns)
+    texts = materialize(fetch_slices(rows, wanted))
+    return verified_clusters(colliding, texts, likeness, part_size).toDF("digest", "parent")

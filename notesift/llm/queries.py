@@ -96,6 +96,7 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("kept_text").alias("text"),
         covered_bytes("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
+        "has_repeats",
         "kept_in",
     )
 
