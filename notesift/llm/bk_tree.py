@@ -24,7 +24,9 @@ def build_tree(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, edges
 
 
-def search_tree(nodes: np.ndarray, edges: np.ndarray, probes: np.ndarray, radius: int) -> np.ndarray:
+def search_tree(
+    nodes: np.ndarray, edges: np.ndarray, probes: np.ndarray, radius: int
+) -> np.ndarray:
     """A (2, n) array of every probe and node at most `radius` bits apart.
 
     By the triangle inequality, only edges within `radius` of a probe's distance to the parent can
@@ -35,8 +37,8 @@ def search_tree(nodes: np.ndarray, edges: np.ndarray, probes: np.ndarray, radius
         distance = _distance(probes, nodes[at])
         near = distance <= radius
         found.append(np.stack([probes[near], nodes[at[near]]]))
-        low = np.searchsorted(edges, at * _DISTANCES + np.maximum(distance - radius, 0))
-        high = np.searchsorted(edges, at * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES))
+        worth_following = np.clip([distance - radius, distance + radius + 1], 0, _DISTANCES)
+        low, high = np.searchsorted(edges, at * _DISTANCES + worth_following)
         probes, at = np.repeat(probes, high - low), ranges(low + 1, high - low)
     return np.hstack(found)
 

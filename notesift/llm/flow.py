@@ -5,7 +5,9 @@ from collections.abc import Sequence
 import numpy as np
 
 
-def min_cost_flow(supplies: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
+def min_cost_flow(
+    supplies: Sequence[int], capacities: Sequence[int], costs: np.ndarray
+) -> np.ndarray:
     """The cheapest `flow[i, j]` that sends all of every supply and exceeds no capacity.
 
     `costs[i, j]` is a whole number, the price of one unit from supplier i to receiver j.

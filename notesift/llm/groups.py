@@ -32,7 +32,8 @@ def attach(
     and the rows of a hot key are salted by `spread_by`.
     """
     lookup = materialize(lookup)
-    if keys_fit_broadcast(lookup.select(F.to_json(F.struct("*")).alias("json")), broadcast_limit(rows)):
+    as_text = lookup.select(F.to_json(F.struct("*")).alias("json"))
+    if keys_fit_broadcast(as_text, broadcast_limit(rows)):
         return rows.join(F.broadcast(lookup), key, how)
     if spread_by:
         return lookup_join(rows, lookup, [key], how, spread_by=spread_by)

@@ -43,9 +43,10 @@ def scan_licenses(
     spans = _verified(_merge_diagonals(votes, max_shift), min_score)
     span = F.struct("start", "end", "template.label", "template.is_base", "score")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("licenses"))
+    counted = rows.select("key", "row", F.size("words").cast("long").alias("n_words"))
     return with_results(
-        attach(rows, found, "key", "left"),
-        n_words=F.size("words").cast("long"),
+        attach(counted, found, "key", "left"),
+        n_words=F.col("n_words"),
         licenses=F.coalesce("licenses", F.array()),
     )
 
@@ -59,8 +60,8 @@ def _grams(texts: DataFrame, owner: str) -> DataFrame:
     windows = F.posexplode(word_windows(F.col("words"), _NOTICE_GRAM)).alias("place", "window")
     words = [F.col("window")[f"w{shift}"] for shift in range(_NOTICE_GRAM)]
     hashes = [
-        F.struct(F.lit(width).alias("width"), F.xxhash64(F.lit(width), *words[:width]).alias("hash"))
-        for width in (_NAME_GRAM, _NOTICE_GRAM)
+        F.struct(F.lit(k).alias("width"), F.xxhash64(F.lit(k), *words[:k]).alias("hash"))
+        for k in (_NAME_GRAM, _NOTICE_GRAM)
     ]
     return (
         texts.select(owner, windows)
@@ -78,7 +79,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         "number int, label string, text string, is_name boolean, is_base boolean",
     ).withColumn("words", _words(F.col("text")))
     width = F.when(F.col("is_name"), _NAME_GRAM).otherwise(_NOTICE_GRAM).alias("width")
-    template = F.struct("number", "label", "is_name", "is_base", width, F.size("words").alias("size"))
+    size = F.size("words").alias("size")
+    template = F.struct("number", "label", "is_name", "is_base", width, size)
     return (
         _grams(listed.select(template.alias("template"), "words"), "template")
         .where("width = template.width AND place + width <= template.size")
@@ -120,7 +122,8 @@ def _verified(bands: DataFrame, min_score: float) -> DataFrame:
         )
         return F.when(gain > 0, match.withField("words", walk["words"] + gain)).otherwise(walk)
 
-    walked = bands.withColumn("walk", F.aggregate("matches", first.withField("words", width), advance))
+    walk = F.aggregate("matches", first.withField("words", width), advance)
+    walked = bands.withColumn("walk", walk)
     start, end = first["place"].cast("long"), (F.col("walk.place") + width).cast("long")
     score = F.col("walk.words") / F.greatest(F.col("template.size"), end - start)
     return walked.select(

@@ -18,7 +18,7 @@ _RANGES_PER_PARTITION = 8
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(source, weight): the sources by code point, null last, take the weights of `cycle` in turn."""
+    """(source, weight): sources by code point, null last, take the weights of `cycle` in turn."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit([float(value) for value in cycle]), turn % len(cycle))
     return docs.select("source").distinct().withColumn("weight", weight)

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notesift.llm.bk_tree import build_tree, search_tree
 from notesift.llm.bits import block_masks
+from notesift.llm.bk_tree import build_tree, search_tree
 from notesift.llm.corpus import keyed
 from notesift.llm.groups import broadcast_limit, split_buckets
 from notesift.operators.components import connected_components, spanning_stars
@@ -78,7 +78,8 @@ def drop_near_duplicates(
     """
     classes = _classes(_fingerprints(docs, shingle_words), radius, tree_size)
     keepers = classes.groupBy("root").agg(F.min("first")["key"].alias("key"))
-    distinct = keyed(docs).groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    distinct = keyed(docs).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
     return distinct.join(keepers, "key", "left_semi").select("row.*")
 
 

@@ -95,9 +95,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     null text stays null and, like an empty one, has no spans. Texts are read whole. Repeated rows
     count as often as they occur and get equal results, and no rows give no rows.
     """
-    spans = F.transform(
-        "edits", lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    fields = ("kind", "start", "end")
+    spans = F.transform("edits", lambda edit: F.struct(*(edit[f].alias(f) for f in fields)))
     return with_results(
         _with_edits(docs, policy), spans=F.coalesce(spans, F.array()), sanitised_text=_edited_text()
     )
@@ -114,7 +113,7 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The keyed rows with `edits`: their spans, each with a replacement and the `reach` before it."""
+    """The keyed rows with `edits`: spans with a replacement and the `reach` of those before."""
     rows = keyed(docs)
     mentions = materialize(_mentions(rows, policy.context_terms))
     entities = mentions.select(
@@ -180,7 +179,8 @@ def _placed(found: DataFrame, *details: Column) -> DataFrame:
     return (
         found.select("*", F.posexplode_outer("found").alias("number", "match"))
         .where("match.value IS NOT NULL")
-        .groupBy("key", "kind", "number", "match.value", F.length("match.before").alias("gap"), *details)
+        .withColumn("gap", F.length("match.before"))
+        .groupBy("key", "kind", "number", "match.value", "gap", *details)
         .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
@@ -212,7 +212,8 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy) -> Da
 
 
 def _distinct_terms(rows: DataFrame) -> DataFrame:
-    return rows.select("key", F.explode(F.array_distinct(matches_of(F.col("text"), _TERM))).alias("term"))
+    terms = F.array_distinct(matches_of(F.col("text"), _TERM))
+    return rows.select("key", F.explode(terms).alias("term"))
 
 
 def _term_spans(
@@ -220,7 +221,7 @@ def _term_spans(
 ) -> DataFrame:
     """Where revealing terms stand in the documents of their entities, and what replaces them."""
     holders = attach(mentions, revealing.select("entity").distinct(), "entity", spread_by=["key"])
-    exposed = materialize(attach(rows.select("key", "text"), holders.select("key").distinct(), "key"))
+    exposed = materialize(attach(rows.drop("row"), holders.select("key").distinct(), "key"))
 
     by_term = revealing.groupBy("term").agg(
         F.collect_list(F.struct("entity", "disclosure")).alias("reveals")
@@ -236,8 +237,8 @@ def _term_spans(
         )
     )
     pattern = F.format_string(f"(?<!{_LETTER})(?:%s)(?!{_LETTER})", F.array_join("terms", "|"))
-    found = attach(exposed, terms, "key").select(
-        "key", F.lit("term").alias("kind"), _search(F.col("text"), pattern).alias("found"), "removed"
+    found = attach(exposed, terms, "key").withColumns(
+        {"kind": F.lit("term"), "found": _search(F.col("text"), pattern)}
     )
     term = F.col("match.value")
     replacement = (

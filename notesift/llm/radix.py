@@ -12,7 +12,9 @@ def digits_of(data: bytes | np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - DIGIT_BYTES + 1, ">u8", data, strides=1).astype(np.uint64)
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """The `starts` whose first `depth` bytes equal those of another start in the same group.
 
     `groups` serves as the first digit. Each pass then orders only the groups whose next digit

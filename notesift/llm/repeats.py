@@ -24,6 +24,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from notesift.llm.corpus import keyed, with_results
 from notesift.llm.groups import attach, rows_sharing
@@ -43,7 +45,6 @@ _PIECE = pa.struct(
         **dict.fromkeys(("start", "end", "anchor_at", "overhang"), pa.int32()),
     }
 )
-_PIECE_DDL = "digest binary, bucket long, start int, end int, anchor_at int, overhang int"
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024) -> DataFrame:
@@ -95,7 +96,7 @@ def _pieces(rows: DataFrame, window: int) -> DataFrame:
                 columns = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
                 yield columns.add_column(0, "key", batch["key"].take(pa.array(owners)))
 
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, {_PIECE_DDL}"
+    schema = StructType([rows.schema["key"], *from_arrow_type(_PIECE)])
     return rows.select("key", "text").mapInArrow(cut, schema)
 
 
@@ -107,7 +108,8 @@ def _runs(content: bytes, window: int) -> Iterator[tuple]:
         yield digest, bucket, start, end, anchor - start, 0
         if repeats := sum(1 for _ in run):
             period = end - start - window + 1
-            yield digest, bucket, start + period, end + period, anchor - start, (repeats - 1) * period
+            overhang = (repeats - 1) * period
+            yield digest, bucket, start + period, end + period, anchor - start, overhang
 
 
 def _anchored(content: bytes, window: int) -> Iterator[tuple[bytes, int, int, int]]:
@@ -162,11 +164,10 @@ def _split_pieces(pieces: DataFrame, window: int, stride: int) -> DataFrame:
     All windows between two such multiples contain the same `window - stride + 1` bytes around the
     anchor. At stride 1 that is the window itself, so a bucket then has one distinct piece.
     """
+    steps = f"sequence((anchor_at - last) div {stride}, anchor_at div {stride})"
     return (
         pieces.selectExpr("*", f"length(bytes) - {window} AS last")
-        .selectExpr(
-            "*", f"explode(sequence((anchor_at - last) div {stride}, anchor_at div {stride})) AS step"
-        )
+        .selectExpr("*", f"explode({steps}) AS step")
         .selectExpr("*", f"int(anchor_at - step * {stride}) AS core_at")
         .selectExpr("*", f"greatest(core_at - {stride} + 1, 0) AS skipped")
         .selectExpr(

@@ -23,6 +23,8 @@ from notesift.llm.groups import attach
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import materialize
 
+Cost = Callable[[int, int], int]
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -79,7 +81,7 @@ def reshard(
     old: Shards,
     capacities: Sequence[int],
     folder: str,
-    cost: Callable[[int, int], int] = lambda source, target: int(source != target),
+    cost: Cost = lambda source, target: int(source != target),
 ) -> Shards:
     """Fit the documents into shards of the given sizes, and store the outcome in a new `folder`.
 
@@ -120,7 +122,7 @@ def reshard(
     return Shards.load(spark, folder)
 
 
-def _transfers(old: Shards, capacities: Sequence[int], cost: Callable[[int, int], int]) -> DataFrame:
+def _transfers(old: Shards, capacities: Sequence[int], cost: Cost) -> DataFrame:
     """One row per old shard: the bytes `kept`, and its `transfers` as (end byte, target)."""
     sizes = old.sizes()
     costs = np.array([[cost(shard, new) for new in range(len(capacities))] for shard in sizes])

@@ -52,7 +52,8 @@ def word_blocks(texts: pa.Array) -> Iterator[Words]:
     data, offsets = binary_buffers(texts)
     cuts = np.flatnonzero(np.diff(offsets[:-1] // _BLOCK_BYTES)) + 1
     for first, last in zip([0, *cuts], [*cuts, len(texts)]):
-        yield Words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        edges = offsets[first : last + 1]
+        yield Words(data[edges[0] : edges[-1]], edges - edges[0])
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
