@@ -1,17 +1,29 @@
-"""A shallow English dependency parse from word lists and word order, as Spark expressions.
+"""A shallow English dependency parse from word lists and word order.
 
 Each token gets one letter for its word class. The letters of a sentence form a string, which a
 few patterns refine from context until the letters name relations: "She gave him books" goes from
-`seow` to `SVIO`. A token's head is then the nearest verb, noun or preposition. This is a baseline
-that finds the subjects and objects of plain clauses; plug in a trained parser for more.
+`seow` to `SVIO`. A token's head is then the nearest verb, noun or preposition of its clause,
+however far away. This is a baseline that finds the subjects and objects of plain clauses; plug in
+a trained parser for more.
+
+Spark cuts the tokens. The rest works on a whole Arrow batch at a time, so each distinct word is
+looked up once and each pattern runs once.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notesift.functions.columns import array_literal, let
+from notesift.functions.matrices import list_owners
+from notesift.schemas import PARSED, TOKEN
+
+Rules = tuple[tuple[str, str], ...]
 
 _WORD = r"[\p{L}\p{N}\p{M}]"
 _TOKEN = rf"(?i)n['’]t\b|['’](?:s|m|d|re|ve|ll)\b|{_WORD}+(?!['’]t\b)|\S"
@@ -44,14 +56,18 @@ _IRREGULAR = """became:become began:begin bought:buy brought:bring came:come cho
     wrote:write"""
 IRREGULAR_LEMMAS = dict(pair.split(":") for pair in _IRREGULAR.split())
 
+_LISTED_LETTERS = dict.fromkeys(IRREGULAR_LEMMAS, "e") | {
+    word: letter for letter, words in _WORD_LISTS.items() for word in words.split()
+}
+
 # Open classes by spelling: punctuation, number, past form, '-ly' word, capitalised word.
 _SPELLINGS = {
-    ".": r"^[.!?;]$",
-    ",": r"^[^\p{L}\p{N}]$",
-    "9": r"^\p{N}+$",
-    "e": r"^..+[^e]ed$|^[ou][ws]ed$",
-    "l": r"^[a-z]{2,}[^p]ly$",
-    "u": r"^\p{Lu}",
+    ".": regex.compile(r"^[.!?;]$"),
+    ",": regex.compile(r"^[^\p{L}\p{N}]$"),
+    "9": regex.compile(r"^\p{N}+$"),
+    "e": regex.compile(r"^..+[^e]ed$|^[ou][ws]ed$"),
+    "l": regex.compile(r"^[a-z]{2,}[^p]ly$"),
+    "u": regex.compile(r"^\p{Lu}"),
 }
 
 # Rewrites of the class string, in order. V is an active verb, P a passive one and B a copula;
@@ -104,7 +120,8 @@ _WORD_CLASSES = {
     "PUNCT": ".,",
 }
 _RELATIONS = {
-    "ROOT": "VPBNUsyo",
+    "conj": "VPB",
+    "dep": "NUsyo",
     "nsubj": "S",
     "nsubjpass": "Z",
     "dobj": "O",
@@ -129,84 +146,110 @@ _RELATIONS = {
 _BEFORE_SILENT_E = r"[cgvzu]|[^s]s|[^aeiou](?:[aiou][dkm]|[auo]t|[ai][nr]|u[lr])|[^aeiourl]l|^ow"
 _VERB_ENDINGS = (
     (r"(?<=..)ie[sd]$", "y"),
-    (rf"({_BEFORE_SILENT_E}|let|pon)ed$", "$1e"),
-    (r"(?<=..)([bdgmnprt])\1ed$|(?<=.[^e])ed$|(?<=ss|sh|ch|x|o)es$|(?<=..[^siu])s$", "$1"),
+    (rf"({_BEFORE_SILENT_E}|let|pon)ed$", r"\1e"),
+    (r"(?<=..)([bdgmnprt])\1ed$|(?<=.[^e])ed$|(?<=ss|sh|ch|x|o)es$|(?<=..[^siu])s$", r"\1"),
 )
 
-# The letters from a token up to its head, looking ahead and looking back within the sentence.
-# A token without a head in reach is its own.
-_GAP = "[^.]{0,40}?"
-_HEAD_AHEAD = f"[SZmtnRkq]{_GAP}[VPB]|[dwu9]{_GAP}[NUSZIOJ]"
-_HEAD_BEHIND = f"[OIparc.,]{_GAP}[VPB]|J{_GAP}p"
-
-
-def shallow_parse(text: Column) -> Column:
-    """The text's tokens, each with its place, lemma, word class, relation and head."""
-
-    def parse(words: Column) -> Column:
-        letters = F.array_join(F.transform(words, lambda word: _letter(word)), "")
-        return let(_rewrite(letters, _CLASS_RULES), lambda classes: _tokens(words, classes))
-
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), parse)
-
-
-def _letter(word: Column) -> Column:
-    listed = {word: letter for letter, words in _WORD_LISTS.items() for word in words.split()}
-    listed |= {word.replace("'", "’"): letter for word, letter in listed.items()}
-    listed = listed | {word: "e" for word in IRREGULAR_LEMMAS if word not in listed}
-    spelled = [F.when(word.rlike(pattern), letter) for letter, pattern in _SPELLINGS.items()]
-    return F.coalesce(_looked_up(F.lower(word), listed), *spelled, F.lit("w"))
+_VERBS, _LOOSE_NOUNS = "VPB", "NUsyo"
 
-
-def _tokens(words: Column, classes: Column) -> Column:
-    def side_by_side(relations: Column) -> Column:
-        return F.arrays_zip(
-            words.alias("text"),
-            F.array_remove(F.split(classes, ""), "").alias("class"),
-            _spans(relations, _HEAD_AHEAD).alias("ahead"),
-            F.reverse(_spans(F.reverse(relations), _HEAD_BEHIND)).alias("behind"),
-        )
-
-    def token(parts: Column, i: Column) -> Column:
-        return F.struct(
-            i.alias("i"),
-            parts["text"].alias("text"),
-            _lemma(parts["text"], parts["class"]).alias("lemma"),
-            _spelled_out(parts["class"], _WORD_CLASSES).alias("pos"),
-            _spelled_out(parts["ahead"], _RELATIONS).alias("dep"),
-            (i + F.octet_length(parts["ahead"]) - F.octet_length(parts["behind"])).alias("head"),
-            _is_a("PUNCT", parts["class"]).alias("is_punct"),
-        )
-
-    return F.transform(let(_rewrite(classes, _RELATION_RULES), side_by_side), token)
-
-
-def _spans(letters: Column, pattern: str) -> Column:
-    """For each letter, the match of the pattern that starts there, or else the letter alone."""
-    return F.regexp_extract_all(letters, F.lit(f"(?=({pattern}|.))."), 1)
-
-
-def _lemma(word: Column, letter: Column) -> Column:
-    lowered = F.lower(word)
-    stem = F.coalesce(_looked_up(lowered, IRREGULAR_LEMMAS), _rewrite(lowered, _VERB_ENDINGS))
-    return F.when(_is_a("VERB", letter), stem).when(_is_a("PROPN", letter), word).otherwise(lowered)
-
-
-def _is_a(word_class: str, letter: Column) -> Column:
-    return F.lit(_WORD_CLASSES[word_class]).contains(letter)
+# Who looks for what as its head, and in which direction. The first search that succeeds counts.
+_AHEAD, _BEHIND = 1, -1
+_HEAD_SEARCHES = (
+    ("SZmtnRkq", _VERBS, _AHEAD),
+    ("dwu9", "NUSZIOJ", _AHEAD),
+    ("J", "p", _BEHIND),
+    (f"OIparc.,Sn{_VERBS}", _VERBS, _BEHIND),
+)
 
 
-def _spelled_out(letters: Column, names: dict[str, str]) -> Column:
-    """The name that the first of the letters stands for."""
+def shallow_parse(text: Column) -> Column:
+    """The text's tokens, each with its place, lemma, word class, relation and head.
+
+    Each clause, which ends at one of `.!?;`, is a tree. Its `ROOT` is its first verb, or else its
+    first noun that has no other relation, or else its first token. Only a root is its own head,
+    and a token that finds no better head depends on it.
+    """
+    parse = F.arrow_udf(_parse_batch, PARSED["tokens"].dataType)
+    return parse(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+
+
+def _parse_batch(sentences: pa.Array) -> pa.Array:
+    words, owners = sentences.flatten(), list_owners(sentences)
+    offsets = np.searchsorted(owners, np.arange(len(sentences) + 1)).astype(np.int32)
+    letters = _per_distinct(words, lambda word: ord(_letter(word)), pa.uint8()).to_numpy()
+    classes = _rewrite_letters(letters, owners, _CLASS_RULES)
+    relations = _rewrite_letters(classes, owners, _RELATION_RULES)
+    places, heads = np.arange(len(words), dtype=np.int32), _heads(relations, owners)
+
+    lowered = pc.utf8_lower(words)
+    verbs = pc.if_else(_is_in(classes, _WORD_CLASSES["VERB"]), lowered, None)
+    others = pc.if_else(_is_in(classes, _WORD_CLASSES["PROPN"]), words, lowered)
+    fields = [
+        places - offsets[owners],
+        words,
+        pc.coalesce(_per_distinct(verbs, _verb_lemma, words.type), others),
+        _spelled_out(classes, _WORD_CLASSES),
+        pc.if_else(heads == places, "ROOT", _spelled_out(relations, _RELATIONS)),
+        heads - offsets[owners],
+        _is_in(classes, _WORD_CLASSES["PUNCT"]),
+    ]
+    tokens = pa.StructArray.from_arrays(fields, TOKEN.names)
+    return pa.ListArray.from_arrays(offsets, tokens, mask=sentences.is_null())
+
+
+def _heads(relations: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The head of every token of a batch, as a place in the batch."""
+    opens_clause = (np.diff(owners, prepend=-1) != 0) | np.roll(_is_in(relations, "."), 1)
+    clauses, roots = np.cumsum(opens_clause) - 1, np.flatnonzero(opens_clause)
+    for preferred in (_LOOSE_NOUNS, _VERBS):
+        candidates = np.flatnonzero(_is_in(relations, preferred))
+        firsts = candidates[np.diff(clauses[candidates], prepend=-1) != 0]
+        roots[clauses[firsts]] = firsts
+
+    heads = roots[clauses]
+    for seekers, sought, direction in reversed(_HEAD_SEARCHES):
+        is_sought = _is_in(relations, sought)
+        targets, own = np.flatnonzero(is_sought), np.flatnonzero(_is_in(relations, seekers))
+        nearest = (np.cumsum(is_sought) - is_sought)[own] - (direction == _BEHIND)
+        exists = (nearest >= 0) & (nearest < len(targets))
+        own, found = own[exists], targets[nearest[exists]]
+        in_clause = clauses[own] == clauses[found]
+        heads[own[in_clause]] = found[in_clause]
+    heads[roots] = roots
+    return heads.astype(np.int32)
+
+
+def _letter(word: str) -> str:
+    spelled = (letter for letter, pattern in _SPELLINGS.items() if pattern.search(word))
+    return _LISTED_LETTERS.get(word.lower().replace("’", "'")) or next(spelled, "w")
+
+
+def _verb_lemma(word: str) -> str:
+    return IRREGULAR_LEMMAS.get(word) or _rewrite(word, _VERB_ENDINGS)
+
+
+def _per_distinct(words: pa.Array, function: Callable, result_type: pa.DataType) -> pa.Array:
+    encoded = words.dictionary_encode()
+    results = pa.array(map(function, encoded.dictionary.to_pylist()), result_type)
+    return results.take(encoded.indices)
+
+
+def _is_in(letters: np.ndarray, wanted: str) -> np.ndarray:
+    return np.isin(np.arange(128), list(wanted.encode()))[letters]
+
+
+def _spelled_out(letters: np.ndarray, names: dict[str, str]) -> pa.Array:
     by_code = {ord(letter): name for name, listed in names.items() for letter in listed}
-    return array_literal(map(by_code.get, range(128)))[F.ascii(letters)]
+    return pa.array(map(by_code.get, range(128))).take(letters)
 
 
-def _looked_up(key: Column, table: dict[str, str]) -> Column:
-    # A map is searched entry by entry, so a hashed membership test goes first.
-    entries = F.map_from_arrays(array_literal(table), array_literal(table.values()))
-    return F.when(key.isin(*table), entries[key])
+def _rewrite_letters(letters: np.ndarray, owners: np.ndarray, rules: Rules) -> np.ndarray:
+    """Apply rules, which swap single letters, to all sentences at once with a space between."""
+    places = np.arange(len(letters)) + owners
+    spaced = np.full(places.max(initial=0) + 1, ord(" "), np.uint8)
+    spaced[places] = letters
+    return np.frombuffer(_rewrite(spaced.tobytes().decode(), rules).encode(), np.uint8)[places]
 
 
-def _rewrite(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:
-    return reduce(lambda rewritten, rule: F.regexp_replace(rewritten, *rule), rules, text)
+def _rewrite(text: str, rules: Rules) -> str:
+    return reduce(lambda rewritten, rule: regex.sub(*rule, rewritten), rules, text)

@@ -27,6 +27,7 @@ class TextModels:
         intent: TextModel = cue_word_intent,
         parser: TextModel = shallow_parse,
     ):
+        self.sentiment, self.intent, self.parser = sentiment, intent, parser
         self._models = dict(zip(RAW_OUTPUTS, (sentiment, intent, parser), strict=True))
         self._outputs: dict[str, Column] = {}
 

@@ -19,7 +19,7 @@ def all_queries() -> dict[str, Query]:
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
-            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))
 

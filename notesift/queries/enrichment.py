@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notesift.inputs import Inputs
+from notesift.models.suite import TextModels
 from notesift.operators import enrich
 from notesift.plans.enrich import run_enrich
 from notesift.queries.scratch import scratch_table
@@ -159,14 +160,20 @@ FROM (SELECT *, sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x)
 GROUP BY ALL"""
 
 
-def annotate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per token of the mentor notes' sentences, as the built-in parser sees it."""
-    parsed = enrich.annotate_tokens(segment_notes(spark, data_dir))
+def annotate_tokens(
+    spark: SparkSession, data_dir: str, *, models: TextModels | None = None
+) -> DataFrame:
+    """One row per token of the mentor notes' sentences, by the parser of `models`."""
+    parser = Inputs(spark, data_dir, models=models).models.parser
+    parsed = enrich.annotate_tokens(segment_notes(spark, data_dir), parser)
     return parsed.select("id", "sentence_pos", F.inline_outer("tokens"))
 
 
-def zero_shot_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentor notes' sentences scored against the five sentiments without any training."""
-    scored = enrich.top_label(enrich.score_sentiment(segment_notes(spark, data_dir)))
+def zero_shot_sentiment(
+    spark: SparkSession, data_dir: str, *, models: TextModels | None = None
+) -> DataFrame:
+    """The mentor notes' sentences scored, without any training, by the sentiment of `models`."""
+    model = Inputs(spark, data_dir, models=models).models.sentiment
+    scored = enrich.top_label(enrich.score_sentiment(segment_notes(spark, data_dir), model))
     scores = F.col("sentiment_scores.score").alias("scores")
     return scored.select("id", "sentence_pos", "sentence_text", "sentiment", "score", scores)

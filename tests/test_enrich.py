@@ -9,6 +9,8 @@ from notesift.models.encoders import BatchEncoder, WordVectorEncoder, require_un
 from notesift.models.suite import TextModels, pretrained, zero_shot
 from notesift.operators import enrich
 from notesift.operators.tagging import tag_topics
+from notesift.queries import enrichment as queries
+from notesift.queries.text import segment_notes
 from notesift.schemas import ENRICHED, PARSED, ROLES, SENTENCE, SENTENCE_KEY, WORD_VECTORS
 from notesift.sources.readers import literal_frame
 from tests.support import assert_same_rows, frame, physical_plan, rows, sentence, values
@@ -32,6 +34,45 @@ def test_roles_of_a_run_on_text_are_found_in_full(spark):
     assert tuple(found) == (["pay"] * 20_000, ["for", "Ann"] * 20_000)
 
 
+def test_a_head_is_found_however_far_away(spark):
+    text = f"She paid the bill {'very ' * 500}for Ann"
+    parsed = enrich.annotate_tokens(sentences(spark, [text, "He left. For Ann", None]).coalesce(1))
+    assert values(enrich.extract_roles(parsed), "goal") == [["for", "Ann"], [], []]
+
+
+def test_every_token_of_the_notes_leads_to_a_root(spark, small):
+    tokens = queries.annotate_tokens(spark, small).collect()
+    firsts = [place for place, token in enumerate(tokens) if token.i == 0]
+    parses = [tokens[first:after] for first, after in zip(firsts, [*firsts[1:], None])]
+    texts = values(segment_notes(spark, small), "sentence_text")
+    spelled = ("".join(token.text for token in parse) for parse in parses)
+    assert sorted(spelled) == sorted(text.replace(" ", "") for text in texts)
+    assert all((token.dep == "ROOT") == (token["head"] == token.i) for token in tokens)
+    for parse in parses:
+        reached = set(range(len(parse)))
+        for _ in parse:
+            reached = {parse[place]["head"] for place in reached}
+        assert {parse[place].dep for place in reached} == {"ROOT"}
+        assert len(reached) == 1 + sum(token.text in ".!?;" for token in parse[:-1])
+
+
+def test_the_queries_use_the_models_that_they_are_given(spark, small):
+    def load_parser():
+        return lambda texts: [[(0, text, text, "X", "ROOT", 0, False)] for text in texts]
+
+    def load_optimist():
+        return lambda pairs: [float("very positive" in claim) for _, claim in pairs]
+
+    models = TextModels(zero_shot(load_optimist), parser=pretrained("tokens", load_parser))
+    assert set(values(queries.annotate_tokens(spark, small, models=models), "pos")) == {"X"}
+    plugged = queries.zero_shot_sentiment(spark, small, models=models)
+    assert set(values(plugged, "sentiment")) == {"very positive"}
+    built_in = queries.zero_shot_sentiment(spark, small).collect()
+    assert len(built_in) == plugged.count() and len({row.sentiment for row in built_in}) > 1
+    for row in built_in:
+        assert row.score == max(row.scores) and math.isclose(sum(row.scores), 1)
+
+
 def test_tokens_are_linked_by_number_rather_than_place(spark):
     tokens = [
         (4, "We", "we", "PRON", "nsubj", 9, False),
