@@ -11,52 +11,36 @@ from pyspark.sql import functions as F
 
 MIN_SENTENCE_WORDS = 11
 
+# What may belong to a word or an address. No pattern that discards letters touches one of these.
+_IN_WORD = r"[\p{L}\p{M}\p{N}_'’@/-]"
+
+
+def _whole(pattern: str) -> str:
+    return rf"(?<!{_IN_WORD})(?:{pattern})(?!{_IN_WORD})"
+
+
+def _aside(opening: str, closing: str) -> str:
+    """Plain words between two marks. Anything with other signs in it may be code or a link."""
+    return _whole(rf"\{opening}[\p{{L}}\p{{N}}][\p{{L}}\p{{M}}\p{{N}} ,.!?]*+\{closing}")
+
+
 # Boundary patterns in Java syntax. The text that a pattern matches is discarded.
 TERMINAL_BOUNDS = (r"[.!?]",)
 FULL_BOUNDS = (
-    # List markers
-    r"(\()[a-z]+\)|^[a-z]+\)",
-    r"\s\d{1,2}\.\s|^\d{1,2}\.\s|\s\d{1,2}\.\)|^\d{1,2}\.\)|\s\-\d{1,2}\.\s|^\-\d{1,2}\.\s|s\-\d{1,2}\.\)|^\-\d{1,2}(.\))",
-    # Numbers
-    r"(?<=\d)\.(?=\d)",
-    r"\.(?=\d)",
-    r"(?<=\d)\.(?=\S)",
-    # Abbreviations and initials
-    r"\.(?='s\s)|\.(?='s\$)|\.(?='s\z)",
-    r"(?<=Co)\.(?=\sKG)",
-    r"(?<=^[A-Z])\.(?=\s)",
-    r"(?<=\s[A-Z])\.(?=\s)",
-    # Dotted abbreviations
-    r"\b[a-zA-Z](?:\.[a-zA-Z])+(?:\.(?!\s[A-Z]))*",
-    r"(?i)p\.m\.*",
-    r"(?i)a\.m\.*",
-    # Runs of '!' and '?'
-    r"(?<=\S)[!\?]+(?=\s|\z|\$)",
-    # Coordinates
-    r"(?<=[a-zA-z]°)\.(?=\s*\d+)",
-    # Ellipses
-    r"\.\.\.(?=\s+[A-Z])",
-    r"(?<=\S)\.{3}(?=\.\s[A-Z])",
-    # Quoted and bracketed spans
-    r"(?<=\s|^)'[\w\s?!\.,|'\w]+'(?:\W)",
-    r'"[\w\s?!\.,]+"',
-    r"\[[\w\s?!\.,]+\]",
-    r"\([\w\s?!\.,]+\)",
-    # '?' before a quotation mark
-    r"\?(?=(\'|\"))",
-    # '!' inside a sentence
-    r"\!(?=(\'|\"))",
-    r"\!(?=\,\s[a-z])",
-    r"\!(?=\s[a-z])",
-    # Any period
-    r"\.",
+    # A list marker stands between spaces. A number with just a period may as well end a sentence,
+    # so it counts only at the start, after punctuation, or before a lower-case word.
+    r"(?<![^ ])-?(?:(?:\p{Ll}|[ivx]{2,4}|[0-9]{1,2})\.?\)|[0-9]{1,2}\.(?= \p{Ll}))(?![^ ])",
+    r"(?:\A|(?<=[.:;!?] ))-?[0-9]{1,2}\.(?= )",
+    # An abbreviation is a whole word of single letters and periods, such as 'e.g' or 'p.m'.
+    _whole(r"(?<!\.)\p{L}(?:\.\p{L})++"),
+    *(_aside(*marks) for marks in ("()", "[]", '""', "“”", "''")),
+    # '!' and '?' end a fragment unless more of a word follows, as it does in a link.
+    r"""(?<![!?])[!?]++(?![^ ,'"’”)\]])""",
+    # Any run of periods, which covers numbers, initials, coordinates and ellipses.
+    r"\.++",
 )
 NAMED_BOUNDS = {"terminal": TERMINAL_BOUNDS, "full": FULL_BOUNDS}
 
-# Every full boundary starts the text or has one of these among its first two characters. Looking
-# for that first spares most positions the attempt at all the patterns.
-_NEAR_FULL_BOUND = r"""(?=.?[-.!?'"(\[\d]|\A)"""
-
 Bounds = str | Sequence[str]
 
 
@@ -65,8 +49,7 @@ def boundary_pattern(bounds: Bounds) -> str:
     patterns = NAMED_BOUNDS.get(bounds) if isinstance(bounds, str) else bounds
     if not patterns:
         raise ValueError(f"bounds must be one of {list(NAMED_BOUNDS)} or a list of patterns")
-    alternatives = "|".join(f"(?:{pattern})" for pattern in patterns)
-    return f"{_NEAR_FULL_BOUND}(?:{alternatives})" if bounds == "full" else alternatives
+    return "|".join(f"(?:{pattern})" for pattern in patterns)
 
 
 def fragments(text: Column, bounds: Bounds) -> Column:

@@ -5,11 +5,12 @@ import sys
 
 import pytest
 
-from notesift.functions.segments import FULL_BOUNDS
 from notesift.functions.text import has_words, parse_integer, phrase_tokens, tokens
 from notesift.operators import text
+from notesift.queries.ingest import ingest_full_rules
+from notesift.queries.text import split_fragments_full_rules
 from notesift.sources.readers import literal_frame
-from tests.support import values
+from tests.support import at, rows, values, write_inputs
 
 
 def texts(spark, items):
@@ -98,6 +99,8 @@ def test_huge_texts_are_processed_whole(spark):
 def test_each_family_of_full_bounds(spark):
     cases = {
         "Steps (a) apply 2. pay": ["Steps", "apply", "pay"],
+        "1. Apply: 2. Pay ii) wait 3.) go": ["Apply:", "Pay", "wait", "go"],
+        "I am 25. She (who is 30) is 'not'": ["I am 25", "She", "is"],
         "GPA is 3.5 now": ["GPA is 3", "5 now"],
         "Ask J. Doe": ["Ask J", "Doe"],
         "At 5 p.m. or e.g. later": ["At 5", "or", "later"],
@@ -112,13 +115,20 @@ def test_each_family_of_full_bounds(spark):
     assert values(cut, "text") == list(cases.values())
 
 
-def test_the_named_full_bounds_equal_their_plain_list(spark):
-    # Deliberately garbled text, made up for the test.
-    parts = [*".!?'\"()[]-$°,|  1asbZ", "12", "p.m", "Co", " KG", "'s", "word"]
-    draw = random.Random(0)
-    bodies = texts(spark, ["".join(draw.choices(parts, k=12)) for _ in range(30_000)])
-    named, listed = (text.split_sentences(bodies, "text", b) for b in ("full", list(FULL_BOUNDS)))
-    assert values(named, "text") == values(listed, "text")
+def test_full_bounds_never_take_letters_from_a_word(spark):
+    words = ["anna.miller", "help.me", "items-1.)", "a.b@c.d", "student(s)", "it's.I'd", "é.a.mère"]
+    cut = text.split_sentences(texts(spark, words), "text", "full")
+    assert values(cut, "text") == [word.split(".") for word in words]
+
+
+def test_the_queries_with_full_bounds(spark, tmp_path):
+    body = "<p>Mail anna.miller (my coach) by 5 p.m. today!! Steps: a) apply b) pay the bill</p>"
+    note = {"id": "m", "created": at("2023-01-01"), "type": "Call", "text": body}
+    folder = write_inputs(spark, tmp_path, mentor_notes=[note])
+    pieces = ["Mail anna", "miller", "by 5", "today", "Steps:", "apply", "pay the bill"]
+    expected = [("MENTOR", "m", *numbered) for numbered in enumerate(pieces)]
+    assert rows(split_fragments_full_rules(spark, folder)) == expected
+    assert values(ingest_full_rules(spark, folder), "sentence_text") == [". ".join(pieces)]
 
 
 @pytest.mark.parametrize("bounds", ["unknown", []])
