@@ -1,14 +1,15 @@
-"""Fitting a TextClassifier one epoch at a time, with one Spark job per epoch.
+"""Fitting a TextClassifier one epoch at a time, with one scan of the examples per epoch.
 
 MLlib's logistic regression cannot continue from an earlier epoch, which checkpoints need, and
-scans the examples once per gradient step. Here each epoch scans them once: every shard runs
-mini-batch AdaGrad from the shared weights, and Spark averages the shards' changes feature by
-feature (iterative parameter mixing; McDonald, Hall and Mann, 2010). Only the model, whose size
-is fixed by `Features.size`, is broadcast or collected.
+scans the examples once per gradient step. Here every shard runs mini-batch AdaGrad from the shared
+weights, and the shards' changes are averaged feature by feature (iterative parameter mixing;
+McDonald, Hall and Mann, 2010). What is broadcast or collected is bounded by the model's size,
+which `Features.size` fixes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,18 +22,35 @@ from notesift.functions.matrices import list_owners, softmax_rows, sum_rows
 from notesift.models.classifier import Features, TextClassifier
 from notesift.sources.workspace import checkpoint
 
-_STEPS_PER_ARROW_BATCH = 64
-_MAX_LABEL_WEIGHT = 50
 _CHANGES = "slot long, weighted_change double, evidence double"
+# The changes of more shards than this are summed by Spark before they are collected.
+_MAX_COLLECTED_SHARDS = 8
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything besides the examples and the features that the fitted weights depend on.
+
+    Examples are dealt into `shards`, or into as many more as keep each near `shard_examples`, and
+    taken `batch_size` at a time. A rare label's examples weigh more, up to `max_label_weight`
+    times, so that all labels weigh the same in sum; 1 leaves them as they are. `damping` slows
+    the first steps of each weight, which keeps rare features from fitting noise.
+    """
+
+    shards: int = 2
+    shard_examples: int = 10_000
+    batch_size: int = 16
+    max_label_weight: float = 1.0
+    learning_rate: float = 0.3
+    damping: float = 2.0
+    seed: int = 42
 
 
 class Trainer:
     """Holds the examples, which need `sentence_text` and `label_id`, and the model so far.
 
-    With `balance`, rare labels weigh about as much in all as common ones. `damping` slows the
-    first steps of each weight, which keeps rare features from fitting noise. Copies of an example
-    count once, so that a mass mailing neither fills one shard nor dominates the model. The result
-    does not depend on the order or partitioning of the examples.
+    Copies of an example become one that weighs as much as all of them, so a mass mailing fills no
+    shard. The result depends neither on the examples' order or partitioning nor on the session.
     """
 
     def __init__(
@@ -40,39 +58,41 @@ class Trainer:
         examples: DataFrame,
         labels: Sequence[str],
         features: Features,
-        balance: bool = False,
-        learning_rate: float = 0.3,
-        damping: float = 2.0,
-        seed: int = 42,
+        settings: Settings = Settings(),
     ):
         self._spark = examples.sparkSession
-        distinct = checkpoint(examples.select("sentence_text", "label_id").distinct())
-        counts = dict(distinct.groupBy("label_id").count().collect())
-        sizes = np.array([counts.get(label_id, 0) for label_id in range(len(labels))])
-        rarity = np.minimum(sizes.mean() / np.maximum(sizes, 1), _MAX_LABEL_WEIGHT)
-        label_weights = rarity if balance else np.ones(len(labels))
-        self._descend = partial(_descend, learning_rate, label_weights)
-        self._shards = checkpoint(_shuffled_shards(distinct, sizes.sum(), features, seed))
-        self._squares = np.full((features.size, len(labels)), damping, np.float32)
+        distinct = examples.groupBy("sentence_text", "label_id").agg(F.count("*").alias("copies"))
+        sizes, count = np.zeros(len(labels)), 0
+        for row in distinct.groupBy("label_id").agg(F.sum("copies"), F.count("*")).collect():
+            sizes[row[0]], count = row[1], count + row[2]
+
+        self._descend = partial(_descend, settings, _label_weights(sizes, settings))
+        self._shard_count = max(settings.shards, math.ceil(count / settings.shard_examples))
+        ticket = F.xxhash64(F.lit(settings.seed), "sentence_text", "label_id")
+        self._shards = checkpoint(
+            distinct.repartition(self._shard_count, ticket)
+            .sortWithinPartitions(ticket)
+            .select(features.of(F.col("sentence_text")).alias("features"), "label_id", "copies")
+        )
+        self._squares = np.full((features.size, len(labels)), settings.damping, np.float32)
         zeros = np.zeros_like(self._squares)
         self.model = TextClassifier(self._spark, tuple(labels), features, zeros)
 
     def run_epoch(self) -> TextClassifier:
         """Learn from every example once more, and return the new model."""
         state = self._spark.sparkContext.broadcast((self.model.weights, self._squares))
-        changes = (
-            self._shards.mapInArrow(partial(self._descend, state), _CHANGES)
-            .groupBy("slot")
-            .agg(
-                (F.sum("weighted_change") / F.sum("evidence")).cast("float").alias("change"),
-                F.avg("evidence").cast("float").alias("evidence"),
-            )
-            .toArrow()
-        )
+        changes = self._shards.mapInArrow(partial(self._descend, state), _CHANGES)
+        changes = changes.withColumn("shards", F.lit(1))
+        if self._shard_count > _MAX_COLLECTED_SHARDS:
+            changes = changes.groupBy("slot").sum("weighted_change", "evidence", "shards")
+        every_slot, *addends = (column.to_numpy() for column in changes.toArrow())
         state.unpersist()
-        slots, weights = changes["slot"].to_numpy(), self.model.weights.copy()
-        weights.ravel()[slots] += changes["change"].to_numpy()
-        self._squares.ravel()[slots] += changes["evidence"].to_numpy()
+
+        slots, places = np.unique(every_slot, return_inverse=True)
+        weighted_change, evidence, shards = (np.bincount(places, values) for values in addends)
+        weights = self.model.weights.copy()
+        weights.ravel()[slots] += weighted_change / evidence
+        self._squares.ravel()[slots] += evidence / shards
         self.model = TextClassifier(self._spark, self.model.labels, self.model.features, weights)
         return self.model
 
@@ -82,19 +102,15 @@ class Trainer:
         return self.model
 
 
-def _shuffled_shards(examples: DataFrame, count: int, features: Features, seed: int) -> DataFrame:
-    """A repeatable random order. The number and the size of shards both grow as sqrt(count)."""
-    shards = max(1, math.ceil(math.sqrt(count / 2_000)))
-    ticket = F.xxhash64(F.lit(seed), "sentence_text", "label_id")
-    return (
-        examples.repartition(shards, ticket)
-        .sortWithinPartitions(ticket)
-        .select(features.of(F.col("sentence_text")).alias("features"), "label_id")
-    )
+def _label_weights(sizes: np.ndarray, settings: Settings) -> np.ndarray:
+    """Weights that are 1 on average over the examples."""
+    sizes = np.maximum(sizes, 1)
+    rarity = np.minimum(sizes.max() / sizes, settings.max_label_weight)
+    return rarity / np.average(rarity, weights=sizes)
 
 
 def _descend(
-    learning_rate: float,
+    settings: Settings,
     label_weights: np.ndarray,
     state: Broadcast,
     batches: Iterator[pa.RecordBatch],
@@ -102,17 +118,27 @@ def _descend(
     """One shard's change to each weight, weighted by the squared gradients that it saw there."""
     start_weights, start_squares = state.value
     weights, evidence = start_weights.astype(np.float64), np.zeros(start_weights.shape)
-    for batch in batches:
-        size = max(1, math.ceil(batch.num_rows / _STEPS_PER_ARROW_BATCH))
-        for start in range(0, batch.num_rows, size):
-            ids, gradient = _gradient(weights, label_weights, batch.slice(start, size))
-            evidence[ids] += gradient**2
-            weights[ids] -= learning_rate * gradient / np.sqrt(start_squares[ids] + evidence[ids])
+    for examples in _mini_batches(batches, settings.batch_size):
+        ids, gradient = _gradient(weights, label_weights, examples)
+        evidence[ids] += gradient**2
+        step = settings.learning_rate / np.sqrt(start_squares[ids] + evidence[ids])
+        weights[ids] -= step * gradient
     slots = np.flatnonzero(evidence)
     seen, change = evidence.ravel()[slots], (weights - start_weights).ravel()[slots]
     yield pa.record_batch({"slot": slots, "weighted_change": change * seen, "evidence": seen})
 
 
+def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """`size` rows at a time, wherever the Arrow batches happen to end."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        whole = rows.num_rows - rows.num_rows % size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        waiting = [rows.slice(whole)] if whole < rows.num_rows else []
+    yield from waiting
+
+
 def _gradient(
     weights: np.ndarray, label_weights: np.ndarray, examples: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +147,6 @@ def _gradient(
     errors = softmax_rows(sum_rows(weights, ids, owners, examples.num_rows))
     label_ids = examples["label_id"].to_numpy()
     errors[np.arange(examples.num_rows), label_ids] -= 1
-    errors *= label_weights[label_ids, None]
+    errors *= (label_weights[label_ids] * examples["copies"].to_numpy())[:, None]
     present, places = np.unique(ids, return_inverse=True)
     return present, np.stack([np.bincount(places, error) for error in errors[owners].T], axis=1)

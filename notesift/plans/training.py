@@ -1,16 +1,15 @@
 """Jobs that prepare labelled examples and fit the intent and sentiment models."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.models.classifier import Features, ModelStore, TextClassifier
-from notesift.models.trainer import Trainer
-from notesift.operators import metrics
+from notesift.models.evaluation import Evaluation, Evaluator
+from notesift.models.trainer import Settings, Trainer
 from notesift.operators.examples import encode_labels, labelled_examples, token_length_cap
 from notesift.operators.sampling import (
     DEFAULT_SEED,
@@ -40,13 +39,11 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The published model as reloaded, how it was reached, and how it does on validation."""
+    """The chosen model as reloaded, how it was reached, and how it does on validation."""
 
     model: TextClassifier
     curve: list[Epoch]
-    confusion: list[Row]
-    per_class: list[Row]
-    accuracy: float | None
+    validation: Evaluation
 
 
 def split_examples(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -77,62 +74,58 @@ def training_splits(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def select_best_model(
     splits: DataFrame, store: ModelStore, name: str, epochs: int = EPOCHS
-) -> tuple[TextClassifier, list[Epoch]]:
+) -> TrainingRun:
     """Train on 'train', saving a checkpoint under `name` whenever 'test' accuracy improves.
 
-    Returns the earliest of the most accurate models and the learning curve. The model is the
-    checkpoint as reloaded, after checking that it still gives its recorded accuracy.
+    The run's model is the earliest of the most accurate ones. It is the checkpoint as reloaded,
+    after checking that it still gives its recorded accuracy.
     """
     if epochs < 1:
         raise ValueError("training needs at least one epoch")
     examples = splits.where("split = 'train'")
     features = Features(max_length=token_length_cap(examples).first().max_length)
-    trainer, measure = Trainer(examples, INTENTS, features), _measurer(splits, features)
+    trainer = Trainer(examples, INTENTS, features)
+    evaluator = Evaluator(splits, ["train", "test", "validation"], features)
     first, record, curve = None, 0.0, []
     for number in range(1, epochs + 1):
         model = trainer.run_epoch()
         first = first or model
-        train, test = measure(model)
+        train, test = evaluator.measure(model, "train", "test")
         saved = test.accuracy is not None and test.accuracy > record
         if saved:
             store.save(name, model)
             record = test.accuracy
         curve.append(Epoch(number, train.loss, test.loss, train.accuracy, test.accuracy, saved))
         log.info("%s", curve[-1])
-    if not record:
-        return first, curve
-    best = store.load(name)
-    if measure(best)[1].accuracy != record:
+    best = store.load(name) if record else first
+    test, validation = evaluator.measure(best, "test", "validation")
+    if record and test.accuracy != record:
         raise RuntimeError(f"the checkpoint {name!r} no longer gives its test accuracy {record}")
-    return best, curve
+    return TrainingRun(best, curve, validation)
 
 
 def run_intent_training(
     splits: DataFrame, store: ModelStore, name: str = "intent", epochs: int = EPOCHS
 ) -> TrainingRun:
-    """Train, publish the best checkpoint under `name`, and evaluate it on 'validation'."""
-    best, curve = select_best_model(splits, store, f"{name}-checkpoint", epochs)
-    store.save(name, best)
-    model = store.load(name)
-    unseen = splits.where("split = 'validation'")
-    logits = unseen.select("label", model.logits(F.col("sentence_text")).alias("logits"))
-    predicted = metrics.predictions(checkpoint(logits))
-    run = TrainingRun(
-        model,
-        curve,
-        confusion=sorted(metrics.confusion_matrix(predicted).collect()),
-        per_class=sorted(metrics.class_metrics(predicted).collect()),
-        accuracy=metrics.evaluate_loss(predicted).first().accuracy,
-    )
-    for figure in (f"accuracy {run.accuracy}", *run.per_class, *run.confusion):
-        log.info("validation: %s", figure)
-    return run
-
-
-def fit_intent_model(raw: DataFrame, epochs: int = EPOCHS) -> TextClassifier:
-    """Fit on all examples with a known intent, holding none out and cutting no text."""
+    """Train, publish the best checkpoint under `name`, and report how it does on 'validation'."""
+    run = select_best_model(splits, store, f"{name}-checkpoint", epochs)
+    store.save(name, run.model)
+    log.info("validation accuracy: %s", run.validation.accuracy)
+    for label, figures, row in zip(INTENTS, run.validation.per_class(), run.validation.confusion):
+        log.info("validation of %s: %s, predicted as %s", label, figures, row.tolist())
+    return TrainingRun(store.load(name), run.curve, run.validation)
+
+
+def fit_intent_model(
+    raw: DataFrame, epochs: int = EPOCHS, max_label_weight: float = 250
+) -> TextClassifier:
+    """Fit on all examples with a known intent, holding none out and cutting no text.
+
+    Statements may outnumber the rarest intent two hundred to one, so rare intents weigh more.
+    """
     examples = labelled_examples(raw).dropna(subset="label_id")
-    return Trainer(examples, INTENTS, Features(), balance=True).fit(epochs)
+    settings = Settings(max_label_weight=max_label_weight)
+    return Trainer(examples, INTENTS, Features(), settings).fit(epochs)
 
 
 def fit_sentiment_model(sentences: DataFrame, epochs: int = EPOCHS) -> TextClassifier:
@@ -140,20 +133,3 @@ def fit_sentiment_model(sentences: DataFrame, epochs: int = EPOCHS) -> TextClass
     labelled = sentences.select("sentence_text", F.col("sentiment").alias("label"))
     examples = encode_labels(labelled, SENTIMENTS).dropna(subset="label_id")
     return Trainer(examples, SENTIMENTS, Features(token_pairs=False)).fit(epochs)
-
-
-def _measurer(splits: DataFrame, features: Features) -> Callable[[TextClassifier], list[Row]]:
-    """A function for a model's loss and accuracy on 'train' and on 'test'."""
-    featurized = checkpoint(
-        splits.where("split IN ('train', 'test')").select(
-            "split", "label", features.of(F.col("sentence_text")).alias("features")
-        )
-    )
-
-    def measure(model: TextClassifier) -> list[Row]:
-        logits = featurized.withColumn("logits", model.logits_of_features(F.col("features")))
-        figures = metrics.evaluate_loss(metrics.predictions(logits), ["split"]).collect()
-        by_split = {row["split"]: row for row in figures}
-        return [by_split.get(split, Row(loss=None, accuracy=None)) for split in ("train", "test")]
-
-    return measure

@@ -34,7 +34,7 @@ def train_intent_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent model's learning curve over five epochs, and the checkpoints that were saved."""
     splits = training.training_splits(Inputs(spark, data_dir).table("raw_intents"))
     store = ModelStore(spark, fresh_path(spark, "models"))
-    _, curve = training.select_best_model(splits, store, "intent-checkpoint")
+    curve = training.select_best_model(splits, store, "intent-checkpoint").curve
     best = max((point.epoch for point in curve if point.saved), default=None)
     return literal_frame(
         spark,

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from notesift.inputs import Inputs
 from notesift.models.classifier import Features, ModelStore
 from notesift.models.suite import TextModels
-from notesift.models.trainer import Trainer
+from notesift.models.trainer import Settings, Trainer
 from notesift.operators import enrich, examples, metrics, sampling
 from notesift.plans import training
+from notesift.queries import examples as example_queries
 from notesift.queries import models
 from notesift.schemas import INTENTS, SENTENCE, SENTENCE_KEY, SENTIMENTS
 from notesift.sources.readers import literal_frame
@@ -108,17 +109,58 @@ def test_the_published_model_is_the_best_checkpoint(spark, splits, tmp_path):
     tested = metrics.predictions(splits.where("split = 'test'").withColumn("logits", logits))
     assert metrics.evaluate_loss(tested).first().accuracy == max(accuracies)
     assert np.array_equal(store.load("intent-checkpoint").weights, run.model.weights)
-    assert run.accuracy > 0.8
-    unseen = splits.where("split = 'validation'").count()
-    assert sum(cell.n_examples for cell in run.confusion) == unseen
-    assert sum(row.support for row in run.per_class) == unseen
+
+    unseen = metrics.predictions(splits.where("split = 'validation'").withColumn("logits", logits))
+    _, loss, accuracy = metrics.evaluate_loss(unseen).first()
+    assert (run.validation.loss, run.validation.accuracy) == pytest.approx((loss, accuracy))
+    assert accuracy > 0.8
+    assert_same_rows(
+        [(label, *figures) for label, figures in zip(INTENTS, run.validation.per_class())],
+        metrics.class_metrics(unseen).drop("n_predicted").collect(),
+    )
+
+
+def test_the_learning_curve_marks_its_last_improvement_as_best(spark, medium):
+    curve = sorted(models.train_intent_epochs(spark, medium).collect())
+    accuracies = [epoch.test_accuracy for epoch in curve]
+    assert [epoch.epoch for epoch in curve] == [1, 2, 3, 4, 5]
+    assert [e.epoch for e in curve if e.is_best] == [accuracies.index(max(accuracies)) + 1]
+    assert max(accuracies) >= 0.55 and curve[-1].train_loss < curve[0].train_loss
+
+
+def test_the_trained_classifier_predicts_every_example(spark, medium, splits):
+    result = models.train_intent_classifier(spark, medium)
+    assert rows(result, "sentence_text", "split") == rows(splits, "sentence_text", "split")
+    unseen = result.where("split = 'validation'").toPandas()
+    assert (unseen.predicted == unseen.label).mean() > 0.8 and unseen.score.between(0.2, 1).all()
+
+
+def test_a_random_split_puts_about_four_in_five_into_training(spark, medium):
+    split = example_queries.random_split(spark, medium)
+    everything = example_queries.labelled_examples(spark, medium)
+    assert rows(split, "sentence_text") == rows(everything, "sentence_text")
+    sizes = dict(split.groupBy("split").count().collect())
+    assert sizes["train"] / (sizes["train"] + sizes["validation"]) == pytest.approx(0.8, abs=0.03)
+
+
+def test_a_label_given_many_times_outweighs_stray_ones(spark):
+    # Twenty form letters, each labelled alike 96 times and once with every other label.
+    letters = spark.range(2_000).selectExpr(
+        "concat('Dear student, this is notice n', id % 20, ' about your account') AS sentence_text",
+        f"array{SENTIMENTS}[int((id + greatest(id div 20 - 95, 0)) % 5)] AS sentiment",
+    )
+    model = training.fit_sentiment_model(letters)
+    scored = enrich.score_sentiment(letters.withColumnRenamed("sentiment", "given"), model.scores)
+    assert enrich.top_label(scored).where("sentiment = given").count() == 20 * 96
 
 
-def test_training_over_shards_is_repeatable_and_ignores_case_and_copies(spark):
+@pytest.mark.parametrize("shard_examples", [5_000, 1_000])
+def test_training_depends_on_neither_layout_nor_session_nor_case(spark, configure, shard_examples):
     table = labelled(spark, statement=5_000, request=5_000).transform(examples.encode_labels)
-    fitted = Trainer(table, INTENTS, Features()).fit(2)
-    doubled = table.union(table).repartition(7)
-    refitted = Trainer(doubled, INTENTS, Features()).fit(2)
+    settings = Settings(shard_examples=shard_examples)
+    fitted = Trainer(table, INTENTS, Features(), settings).fit(2)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 77})
+    refitted = Trainer(table.repartition(7), INTENTS, Features(), settings).fit(2)
     assert np.allclose(fitted.weights, refitted.weights, atol=1e-6)
     texts = literal_frame(spark, [("A REQUEST",), ("Statement!",)], "sentence_text string")
     classified = enrich.classify_intent(texts, fitted.logits)
