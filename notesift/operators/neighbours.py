@@ -2,8 +2,8 @@
 
 This is a layered inverted-file search done with joins. Random stored sentences serve as pivots,
 and each stored sentence belongs to the cell of its nearest one. While cells are large, each is
-divided again by pivots of its own. A new sentence starts from its few nearest top cells, follows
-the nearest pivot down from each, and is compared with every sentence of the cells that it ends
+divided again by pivots of its own. In every layer a new sentence keeps its few nearest pivots
+among those of its cells above, and it is compared with every sentence of the cells that it ends
 in. So its cost grows with the logarithm of the history, and the choice of cells is the only
 approximation. A crowded cell is cut into tiles, so that no task's work depends on it, and a tile
 gives back only the best few matches of each sentence.
@@ -63,7 +63,7 @@ def similar_sentences(
         corpus = materialize(corpus.withColumn("cell", nearest(1)[0]))
         while size > 4 * cell_rows * cells and fanout > 1:
             cells = min(cells * fanout, size // cell_rows)
-            queries, corpus = _divide_cells(queries, corpus, cells / size, tile_rows)
+            queries, corpus = _divide_cells(queries, corpus, cells / size, probes, tile_rows)
         matches = _in_tiles(queries, corpus, search, _MATCHES, tile_rows)
     else:
         matches = literal_frame(new.sparkSession, [], _MATCHES)
@@ -137,26 +137,39 @@ def _top_cell_finder(corpus: DataFrame, cells: int, size: int) -> Callable[[int]
 
 
 def _divide_cells(
-    queries: DataFrame, corpus: DataFrame, pivot_share: float, tile_rows: int
+    queries: DataFrame, corpus: DataFrame, pivot_share: float, probes: int, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Move both sides one layer down. A cell gets pivots in proportion to its size."""
+    """Move both sides one layer down. A cell gets pivots in proportion to its size.
+
+    One without any stays as it is. If they fill several tiles, a stored sentence joins its
+    nearest pivot in each.
+    """
     drawn = corpus.where(is_drawn(SENTENCE_KEY, pivot_share, f"pivots:{pivot_share}"))
-    named = drawn.withColumn("subcell", F.xxhash64("cell", *SENTENCE_KEY))
-    pivots = materialize(top_per_group(named, ["cell"], ["subcell"], tile_rows))
-
-    def descend(rows: pa.Table, own_pivots: pa.Table) -> pa.Table:
-        cells = rows["cell"]
-        if own_pivots.num_rows:
-            own_pivots = own_pivots.sort_by("subcell")
-            nearest = _nearest(_unpacked(rows), _unpacked(own_pivots))
-            cells = own_pivots["subcell"].take(nearest[:, 0])
-        return rows.select([*SENTENCE_KEY, "vector"]).append_column("cell", cells)
-
-    schema = f"{_PACKED}, cell long"
-    return (
-        materialize(_in_tiles(queries, pivots, descend, schema, tile_rows)),
-        materialize(_in_tiles(corpus, pivots, descend, schema, tile_rows)),
-    )
+    pivots = materialize(drawn.withColumn("subcell", F.xxhash64("cell", *SENTENCE_KEY)))
+
+    def descended(side: DataFrame, count: int) -> DataFrame:
+        schema = f"{_PACKED}, cell long, nearness float"
+        return materialize(_in_tiles(side, pivots, partial(_descend, count), schema, tile_rows))
+
+    offers, undivided = descended(queries, probes), F.col("nearness").isNull()
+    nearest_first = [F.desc("nearness"), "cell"]
+    best = top_per_group(offers.where(~undivided), SENTENCE_KEY, nearest_first, probes)
+    chosen = best.drop("rank").union(offers.where(undivided)).drop("nearness")
+    return materialize(chosen), descended(corpus, 1).drop("nearness")
+
+
+def _descend(count: int, rows: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Each row once for each of its `count` nearest pivots, with that one's cell and nearness."""
+    cells, nearness = rows["cell"], pa.nulls(rows.num_rows, pa.float32())
+    if pivots.num_rows:
+        pivots = pivots.sort_by("subcell")
+        vectors, centres = _unpacked(rows), _unpacked(pivots)
+        by_rank = _nearest(vectors, centres, count).T
+        products = [np.einsum("ij,ij->i", vectors, centres[nearest]) for nearest in by_rank]
+        rows = pa.concat_tables([rows] * len(by_rank))
+        cells, nearness = pivots["subcell"].take(by_rank.ravel()), pa.array(np.hstack(products))
+    kept = rows.select([*SENTENCE_KEY, "vector"])
+    return kept.append_column("cell", cells).append_column("nearness", nearness)
 
 
 def _in_tiles(

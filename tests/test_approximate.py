@@ -11,7 +11,7 @@ from notesift.operators import similarity, topic_reports
 from notesift.operators.clustering import cluster_sentences
 from notesift.operators.neighbours import similar_sentences
 from notesift.queries import similarity as queries
-from notesift.queries.topics import tag_topics
+from notesift.queries.topics import approx_topic_reach, tag_topics
 from notesift.schemas import SENTENCE_KEY, TAGGED
 from notesift.skew import greatest_per_key
 from tests.support import frame, sentence, values
@@ -56,7 +56,14 @@ def share_of_best_score(new, stored, dim=384, **options) -> float:
     return sum(match.score for match in matches) / best
 
 
-@pytest.mark.parametrize("options", [{}, {"fanout": 8, "cell_rows": 32, "tile_rows": 100}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        pytest.param({}, id="one layer"),
+        pytest.param({"fanout": 8, "cell_rows": 32, "tile_rows": 100}, id="two layers"),
+        pytest.param({"fanout": 5, "cell_rows": 16}, id="three layers"),
+    ],
+)
 def test_neighbours_are_nearly_the_best_in_one_layer_or_several(spark, medium, options):
     inputs = Inputs(spark, medium)
     new = greatest_per_key(inputs.table("sentence_batch"), SENTENCE_KEY)
@@ -140,6 +147,20 @@ def test_reach_is_within_five_percent(spark):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
+def test_the_reach_of_the_active_topics(spark, small):
+    students = Inputs(spark, small).history().select(*SENTENCE_KEY, "pidm")
+    tagged = tag_topics(spark, small).select(*SENTENCE_KEY, F.explode("topics").alias("topic"))
+    exact = (
+        tagged.join(students, SENTENCE_KEY)
+        .groupBy("topic")
+        .agg(F.count("*"), F.count_distinct("pidm"), F.count_distinct("source", "source_id"))
+    )
+    estimates = approx_topic_reach(spark, small).where("period = 'all'").drop("period")
+    for estimate, truth in zip(sorted(estimates.collect()), sorted(exact.collect()), strict=True):
+        assert estimate[:2] == truth[:2]
+        assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
+
+
 def test_scoring_against_a_vector_or_a_phrase(spark, compass):
     table = frame(spark, TAGGED, [sentence(embedding=e) for e in ([2.0, 0.0], [0.0, 0.0], [1.0])])
     assert values(similarity.cosine_score(table, [5, 0]), "score") == [2, 0, None]
