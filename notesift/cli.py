@@ -46,7 +46,7 @@ class Commands:
         self._tables = NightlyTables.under(self._spark, store)
 
     def import_history(self):
-        """Start the stored history from the input sentence_history."""
+        """Start the stored history from the input sentence_history, laid out by month."""
         import_history(self._inputs, self._tables.history)
 
     def ingest(self, start, end, run_date, backfill, bounds):
@@ -67,7 +67,7 @@ class Commands:
         run_nightly(self._inputs, self._tables, run_date, bounds, replace)
 
     def backfill(self, first_day, last_day, chunks, bounds, from_scratch):
-        """Ingest and enrich a long range in chunks, resuming an earlier attempt."""
+        """Ingest and enrich a long range in chunks, resuming an unfinished attempt."""
         job = Backfill(self._inputs, self._table("backfill"), first_day, last_day, chunks, bounds)
         job.run(resume=not from_scratch)
         job.report().orderBy("chunk").show(chunks)
@@ -79,7 +79,8 @@ class Commands:
     def load_serving(self, fraction):
         """Load the serving table with a share of the history's documents."""
         sample = self._tables.history.read().where(is_sampled_document(fraction))
-        export_serving(sample, self._table("serving"), self._table("serving_rejects"))
+        target, rejects = self._table("serving"), self._table("serving_rejects")
+        export_serving(sample, target, rejects, unique_keys=True)
 
     def preview(self, rule_file, limit, sentences):
         """Print the oldest documents that match a rule."""
@@ -131,7 +132,7 @@ class Commands:
         topics.start_daily_counts(batch, active, *self._live("counts", interval)).awaitTermination()
 
     def publish(self, stored_table, view):
-        """Point a catalog view at the current version of one of the store's tables."""
+        """Make a catalog view that follows one of the store's tables."""
         self._table(stored_table).publish(view)
 
     def query(self, query, output):
@@ -160,13 +161,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         aliases, models = dict(given.alias) or DOMAIN_ALIASES, _models(spark, given)
-        inputs = Inputs(spark, given.inputs, dict(given.table), aliases, models=models)
+        tables, columns = dict(given.table), _columns_by_table(given.column)
+        inputs = Inputs(spark, given.inputs, tables, aliases, models=models, columns=columns)
         arguments = [getattr(given, name) for name in _parameters(given.command)]
         given.command(Commands(inputs, given.store), *arguments)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"notesift: {error}\n")
 
 
+def _columns_by_table(pairs: Sequence[tuple[str, str]]) -> dict[str, dict[str, str]]:
+    columns = {}
+    for qualified, own in pairs:
+        table, _, name = qualified.partition(".")
+        columns.setdefault(table, {})[name] = own
+    return columns
+
+
 def _model_store(spark: SparkSession, store: str) -> ModelStore:
     return ModelStore(spark, f"{store}/models")
 
@@ -186,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", required=True, help="folder with the tables <name>.parquet")
     parser.add_argument("--store", required=True, help="folder for result tables and models")
     parser.add_argument("--table", **pairs, metavar="NAME=WHERE", help="an input that is elsewhere")
+    parser.add_argument("--column", **pairs, metavar="TABLE.NAME=OWN", help="a column's own name")
     parser.add_argument("--alias", **pairs, metavar="@ALIAS=@MAIN", help="equal mail domains")
     parser.add_argument("--intent-model", help="a published model to enrich with")
     parser.add_argument("--sentiment-model", help="a published model to enrich with")

@@ -27,6 +27,11 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
+def month_of(time: Column) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(time.cast("date"), "month")
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """The days from `first` to `last`, both included."""

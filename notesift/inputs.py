@@ -10,14 +10,15 @@ from notesift.operators.addresses import DOMAIN_ALIASES, Register
 from notesift.operators.feeds import Feeds
 from notesift.rules.book import RuleBook
 from notesift.schemas import INPUT_TABLES
-from notesift.sources.readers import scan_table, spread_single_file
+from notesift.sources.readers import conform, scan_table, spread_single_file
 
 
 class Inputs:
     """The input tables `<folder>/<name>.parquet`, each read with its declared schema.
 
-    `locations` points single tables elsewhere, to a path or a catalog table. `encoder` and
-    `models` replace the built-in ones. Nothing is read until it is asked for.
+    `locations` points single tables elsewhere, to a path or a catalog table. `columns` gives a
+    table's own names for its columns, as in `{"emails": {"html": "BODY"}}`. `encoder` and `models`
+    replace the built-in ones. Nothing is read until it is asked for.
     """
 
     def __init__(
@@ -28,6 +29,7 @@ class Inputs:
         aliases: Mapping[str, str] = DOMAIN_ALIASES,
         encoder: Encoder | None = None,
         models: TextModels | None = None,
+        columns: Mapping[str, Mapping[str, str]] | None = None,
     ):
         self.spark = spark
         self.models = models or TextModels()
@@ -35,16 +37,24 @@ class Inputs:
         self._locations = dict(locations or {})
         self._aliases = aliases
         self._encoder = encoder
-        if unknown := self._locations.keys() - INPUT_TABLES.keys():
+        self._columns = dict(columns or {})
+        if unknown := (self._locations.keys() | self._columns.keys()) - INPUT_TABLES.keys():
             raise ValueError(f"unknown input tables: {', '.join(sorted(unknown))}")
+        for name, renamed in self._columns.items():
+            if unknown := renamed.keys() - INPUT_TABLES[name].names:
+                raise ValueError(f"unknown columns of {name}: {', '.join(sorted(unknown))}")
 
     def location(self, name: str) -> str:
         return self._locations.get(name, f"{self.folder}/{name}.parquet")
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """One input. Jobs that do much per row ask to `spread` it over the cores."""
-        table = scan_table(self.spark, self.location(name), INPUT_TABLES[name])
-        return spread_single_file(table, self.location(name)) if spread else table
+        location, schema = self.location(name), INPUT_TABLES[name]
+        if name in self._columns:
+            table = conform(scan_table(self.spark, location), schema, self._columns[name])
+        else:
+            table = scan_table(self.spark, location, schema)
+        return spread_single_file(table, location) if spread else table
 
     def register(self) -> Register:
         return Register(self.table("people"), aliases=self._aliases)

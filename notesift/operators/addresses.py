@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from notesift.operators.components import connected_components
 from notesift.schemas import ADDRESS_COLUMNS
-from notesift.skew import lookup_join
+from notesift.skew import MAX_BROADCAST_KEY_BYTES, lookup_join
 
 DOMAIN_ALIASES = {"@my.example.edu": "@example.edu"}
 
@@ -22,6 +22,7 @@ class Register:
     address_columns: Sequence[str] = ADDRESS_COLUMNS
     aliases: Mapping[str, str] = field(default_factory=DOMAIN_ALIASES.copy)
     stored_directory: DataFrame | None = None
+    max_broadcast_bytes: int = MAX_BROADCAST_KEY_BYTES
 
 
 def normalize_address(address: Column, aliases: Mapping[str, str]) -> Column:

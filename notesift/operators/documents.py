@@ -1,11 +1,11 @@
 """From sentences back to documents: context, first matches and previews."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notesift.functions.columns import is_true
+from notesift.functions.columns import is_true, text_literal
 from notesift.models.encoders import Encoder
 from notesift.operators.filters import filter_topic
 from notesift.operators.tagging import topic_hits
@@ -13,6 +13,7 @@ from notesift.rules.book import RuleBook
 from notesift.rules.tree import RuleSpec
 from notesift.schemas import DOCUMENT_KEY, SENTENCE_KEY
 from notesift.skew import lookup_join, top_per_group
+from notesift.sources.pruning import filter_by_file
 
 PREVIEW_SIZE = 50
 MAX_BROADCAST_HITS = 100_000
@@ -66,12 +67,16 @@ def attach_context(hits: DataFrame, sentences: DataFrame, max_hits: int | None =
     """Give each distinct hit its document's `full_text`, and its own place there as `hit_index`.
 
     A caller that has bounded the number of hits passes that bound as `max_hits`. If it is small,
-    the hits are broadcast and the sentences are scanned without a shuffle.
+    the hits are broadcast, and texts are read only where their documents lie.
     """
-    lines = sentences.select(*DOCUMENT_KEY, F.struct("sentence_pos", "sentence_text").alias("line"))
+    line = F.struct("sentence_pos", "sentence_text").alias("line")
     if max_hits is not None and max_hits <= MAX_BROADCAST_HITS:
-        joined = lines.join(F.broadcast(hits), DOCUMENT_KEY)
+        found = hits.toArrow()
+        hits = F.broadcast(hits.sparkSession.createDataFrame(found, hits.schema))
+        candidates = _with_source_ids(sentences, set(found["source_id"].drop_null().to_pylist()))
+        joined = candidates.select(*DOCUMENT_KEY, line).join(hits, DOCUMENT_KEY)
     else:
+        lines = sentences.select(*DOCUMENT_KEY, line)
         joined = lookup_join(lines, hits, DOCUMENT_KEY, spread_by=["line.sentence_pos"])
     return joined.groupBy(*hits.columns).agg(
         _in_order(F.col("line")).alias("full_text"),
@@ -114,6 +119,12 @@ def preview_topics(sentences: DataFrame, topics: RuleBook, limit: int = PREVIEW_
     return previews.select("topic", *_PREVIEW_COLUMNS)
 
 
+def _with_source_ids(sentences: DataFrame, ids: Collection[str]) -> DataFrame:
+    """The list reaches the Parquet reader, which skips row groups and pages without those ids."""
+    listed = ", ".join(map(text_literal, sorted(ids))) or "NULL"
+    return filter_by_file(sentences, [F.expr(f"source_id IN ({listed})")])[0]
+
+
 def _document_hits(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return matches.groupBy(*by, *DOCUMENT_KEY).agg(
         F.min("sentence_pos").alias("sentence_pos"), F.min("createdatetime").alias("createdatetime")

@@ -14,7 +14,8 @@ from notesift.functions.text import parse_integer
 from notesift.operators.addresses import Register, address_directory, attribute_emails
 from notesift.operators.text import clean_html, segment
 from notesift.schemas import EMAIL, ENROLLMENT, MENTOR, SENTENCE
-from notesift.sources.pruning import split_by_file
+from notesift.skew import can_broadcast
+from notesift.sources.pruning import filter_by_file
 from notesift.sources.workspace import materialize
 
 EXCLUDED_NOTE_TYPES = ("Mass Email",)
@@ -51,12 +52,17 @@ class Feeds:
             ),
         )
 
+    def in_chunks(self, windows: Sequence[DateWindow]) -> list["Feeds"]:
+        """The rows created in each window. One pass over a feed's times finds the files of all."""
+        conditions = [window.holds(F.col("created")) for window in windows]
+        feeds = (self.emails, self.mentor_notes, self.enrollment_notes)
+        by_feed = [filter_by_file(feed, conditions) for feed in feeds]
+        return [Feeds(self.register, *chunk) for chunk in zip(*by_feed, strict=True)]
+
 
 def date_window(df: DataFrame, column: str, window: DateWindow) -> DataFrame:
     """The rows whose time falls on one of the window's days, from only the files with any."""
-    in_window = window.holds(F.col(column))
-    candidates, _ = split_by_file(df, lambda rows: rows.where(in_window))
-    return candidates.where(in_window)
+    return filter_by_file(df, [window.holds(F.col(column))])[0]
 
 
 def enrollment_changes(
@@ -110,13 +116,20 @@ def union_sources(*frames: DataFrame) -> DataFrame:
 
 
 def unified_records(feeds: Feeds) -> DataFrame:
-    """One record with cleaned `data` for each feed row that is worth keeping."""
-    records = union_sources(
-        enrollment_records(feeds.enrollment_notes),
-        mentor_records(feeds.mentor_notes),
-        email_records(feeds.emails, feeds.register),
+    """One record with cleaned `data` for each feed row that is worth keeping.
+
+    If the address directory fits a broadcast, nothing is shuffled and only the e-mails of known
+    addresses are cleaned. Otherwise they are cleaned first, so that no HTML crosses the network.
+    """
+    notes = union_sources(
+        enrollment_records(feeds.enrollment_notes), mentor_records(feeds.mentor_notes)
     )
-    return clean_html(records, "data")
+    directory = address_directory(feeds.register)
+    if can_broadcast(directory, feeds.register.max_broadcast_bytes):
+        register = replace(feeds.register, stored_directory=F.broadcast(directory))
+        return clean_html(union_sources(notes, email_records(feeds.emails, register)), "data")
+    emails = email_records(clean_html(feeds.emails, "html"), feeds.register)
+    return union_sources(clean_html(notes, "data"), emails)
 
 
 def record_sentences(records: DataFrame, bounds: Bounds = "terminal") -> DataFrame:

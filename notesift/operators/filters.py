@@ -8,18 +8,23 @@ from notesift.functions.dates import Day
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RuleBook
 from notesift.rules.compose import every, leaf, similar_to
+from notesift.rules.predicates import possible_months, possible_times
 from notesift.rules.tree import RuleSpec
-from notesift.sources.pruning import split_by_file
+from notesift.sources.pruning import filter_by_file, has_months
 
 
 def filter_topic(df: DataFrame, rule: RuleSpec, encoder: Encoder | None = None) -> DataFrame:
     """The sentences that match a rule, given as JSON or as a mapping.
 
-    Files whose times rule out a match are not read in full.
+    Months of a stored history, or else files, whose times rule out a match are skipped.
     """
     book = RuleBook.of(df.sparkSession, {"rule": rule}, encoder)
-    if (possible := book.possible_times()) is not None:
-        df, _ = split_by_file(df, lambda rows: rows.where(possible))
+    tree = book.topics[0].rule
+    if any(test.kind == "Date" for _, test in tree.leaves()):
+        if has_months(df):
+            df = df.where(possible_months(tree))
+        else:
+            (df,) = filter_by_file(df, [possible_times(tree)])
     return df.where(book.matches_any())
 
 

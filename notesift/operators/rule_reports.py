@@ -13,6 +13,7 @@ from notesift.rules.book import RuleBook, is_java_pattern
 from notesift.rules.tree import InvalidRule, is_valid_name, read_rule
 from notesift.schemas import DOCUMENT_KEY
 from notesift.sources.readers import literal_frame
+from notesift.sources.workspace import materialize
 
 _OUTLINE = pa.struct(
     {
@@ -104,6 +105,17 @@ def dry_run(sentences: DataFrame, drafts: RuleBook, active: RuleBook) -> DataFra
     return counted.unionByName(invalid, allowMissingColumns=True)
 
 
+def dry_run_stored(
+    sentences: DataFrame, drafts: DataFrame, active: RuleBook, encoder: Encoder | None = None
+) -> DataFrame:
+    """`dry_run` for a rulesets table of any size, with one scan for each slice of its rules."""
+    books = RuleBook.slices(drafts, encoder)
+    report = dry_run(sentences, next(books, RuleBook(sentences.sparkSession, [])), active)
+    for book in books:
+        report = report.union(materialize(dry_run(sentences, book, active)))
+    return report
+
+
 def _outlines(names: pa.Array, expressions: pa.Array) -> pa.Array:
     rulesets = zip(names.to_pylist(), expressions.to_pylist(), strict=True)
     rows = [{"name_ok": is_valid_name(name), **_outline(rule)} for name, rule in rulesets]

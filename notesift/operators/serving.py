@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from notesift.functions.columns import any_of
 from notesift.functions.vectors import all_finite
 from notesift.schemas import DOCUMENT_KEY, EMBEDDING_DIM, ROLES, SENTENCE_KEY
+from notesift.skew import keys_fit_broadcast
+from notesift.sources.workspace import materialize
+
+_REQUIRED = (*SENTENCE_KEY, "createdatetime", "type", "sentence_text", "sentiment", "intent_type")
 
 
 def row_violations(dim: int = EMBEDDING_DIM) -> dict[str, Column]:
@@ -19,7 +23,20 @@ def row_violations(dim: int = EMBEDDING_DIM) -> dict[str, Column]:
 
 
 def is_loadable(dim: int = EMBEDDING_DIM) -> Column:
-    return ~any_of(list(row_violations(dim).values()))
+    """Whether a row breaks no constraint and lacks no value that the serving table requires."""
+    missing = [F.col(name).isNull() for name in _REQUIRED]
+    return ~any_of([*missing, *row_violations(dim).values()])
+
+
+def mark_loadable(sentences: DataFrame, dim: int, unique_keys: bool) -> DataFrame:
+    """Add `loadable`. Unless keys are known to be unique, no row of a repeated key is."""
+    if unique_keys:
+        return sentences.withColumn("loadable", is_loadable(dim))
+    repeated = materialize(sentences.groupBy(*SENTENCE_KEY).count().where("count > 1"))
+    if keys_fit_broadcast(repeated):
+        repeated = F.broadcast(repeated)
+    loadable = (is_loadable(dim) & F.col("count").isNull()).alias("loadable")
+    return sentences.join(repeated, SENTENCE_KEY, "left").select(*sentences.columns, loadable)
 
 
 def constraint_report(sentences: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:

@@ -36,16 +36,21 @@ def explode_topics(tagged: DataFrame, name: str = "topic") -> DataFrame:
     return tagged.withColumn(name, F.explode(F.array_compact("topics")))
 
 
+def stored_topics(history: DataFrame) -> Column:
+    """The stored tags without nulls. A history that was never tagged has none."""
+    stored = F.col("topics") if "topics" in history.columns else F.lit(None).cast("array<string>")
+    return F.array_compact(F.coalesce(stored, F.array()))
+
+
 def retag(history: DataFrame, edited: RuleBook) -> DataFrame:
     """Apply a few edited topics and leave all other stored tags, even outdated ones."""
-    others = F.array_except(F.array_compact("topics"), array_literal(edited.names))
-    merged = F.concat(F.coalesce(others, F.array()), edited.tags)
-    return history.withColumn("topics", F.sort_array(merged))
+    others = F.array_except(stored_topics(history), array_literal(edited.names))
+    return history.withColumn("topics", F.sort_array(F.concat(others, edited.tags)))
 
 
 def tag_changes(history: DataFrame, topics: RuleBook) -> DataFrame:
     """The sentences whose stored tags differ from `topics`: what is added, removed and kept."""
-    stored = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("topics", F.array()))))
+    stored = F.sort_array(F.array_distinct(stored_topics(history)))
     # A filter is not pushed through a generator, so the rules run once and not again in it.
     both = F.inline(F.array(F.struct(stored.alias("old"), topics.tags.alias("new"))))
     return (

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 
 from notesift.operators.sampling import DEFAULT_SEED, is_sampled_document
-from notesift.operators.serving import is_loadable
+from notesift.operators.serving import mark_loadable
 from notesift.schemas import EMBEDDING_DIM, SERVING
 from notesift.sources.files import Folder
+from notesift.sources.readers import scan_table
 from notesift.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -21,21 +22,30 @@ def run_sample(
 
 
 def export_serving(
-    sentences: DataFrame, target: Table, rejects: Table, dim: int = EMBEDDING_DIM
+    sentences: DataFrame,
+    target: Table,
+    rejects: Table,
+    dim: int = EMBEDDING_DIM,
+    unique_keys: bool = False,
 ) -> bool:
     """Replace `target` with the rows that meet its constraints, and `rejects` with the others.
 
-    One scan writes both. An empty input changes neither table and returns False.
+    One scan sorts the rows out, after one of the keys that `unique_keys` spares a history. An
+    empty input changes neither table and returns False.
     """
-    checked = sentences.select(*SERVING.names).to(SERVING).withColumn("loadable", is_loadable(dim))
+    checked = mark_loadable(sentences.select(*SERVING.names).to(SERVING), dim, unique_keys)
     staged = Folder(target.spark, target.stage(checked, partition_by=["loadable"]))
-    outputs = {"loadable=false": rejects, "loadable=true": target}
-    if not any(map(staged.contains, outputs)):
+    good, bad = staged.matching("loadable=true"), staged.matching("loadable=false")
+    if not good and not bad:
         log.warning("no sentences to load; %s is unchanged", target.path)
         return False
-    for name, table in outputs.items():
-        if staged.contains(name):
-            table.adopt(f"{staged.path}/{name}", SERVING)
-        else:
-            table.truncate(SERVING)
+    # The rejects get files of their own, so that they outlive this version of the target.
+    if bad:
+        rejects.replace(scan_table(target.spark, *bad, SERVING))
+    else:
+        rejects.truncate(SERVING)
+    if good:
+        target.adopt(*good, SERVING)
+    else:
+        target.truncate(SERVING)
     return True

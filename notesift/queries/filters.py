@@ -37,8 +37,9 @@ def _by_operator(inputs: Inputs, *leaves: dict) -> RuleBook:
 
 
 def _leaf_matches(inputs: Inputs, shown: list[str], *leaves: dict) -> DataFrame:
-    """One row per leaf and sentence that it matches, from a single scan."""
-    hits = topic_hits(inputs.history(), _by_operator(inputs, *leaves))
+    """One row per leaf and sentence that it matches, from a single filtered scan."""
+    candidates = filter_topic(inputs.history(), either(*leaves))
+    hits = topic_hits(candidates, _by_operator(inputs, *leaves))
     return hits.select(F.col("topic").alias("operator"), *SENTENCE_KEY, *shown, "sentence_text")
 
 

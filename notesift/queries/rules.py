@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from notesift.inputs import Inputs
 from notesift.operators import rule_reports
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY
-from notesift.rules.book import RuleBook
 
 
 def validate_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,5 +29,5 @@ FROM leaves LEFT JOIN leaf_truths USING (topic, path, kind) GROUP BY topic, path
 def draft_rule_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What activating each inactive topic would add."""
     inputs = Inputs(spark, data_dir)
-    drafts = RuleBook.stored(inputs.table("rulesets").where("NOT is_active"), inputs.encoder)
-    return rule_reports.dry_run(inputs.history(), drafts, inputs.active_topics())
+    drafts, active = inputs.table("rulesets").where("NOT is_active"), inputs.active_topics()
+    return rule_reports.dry_run_stored(inputs.history(), drafts, active, inputs.encoder)

@@ -17,5 +17,5 @@ def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None =
 def working_history(inputs: Inputs) -> Table:
     """A working copy of the history. It shares the input's files until it is first rewritten."""
     table = scratch_table(inputs.spark, "history")
-    import_history(inputs, table)
+    import_history(inputs, table, copy=False)
     return table

@@ -18,7 +18,7 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table, loaded with the stored sentences that meet its constraints."""
     history = Inputs(spark, data_dir).history(spread=True)
     target = scratch_table(spark, "serving", SERVING)
-    export_serving(history, target, scratch_table(spark, "rejects"))
+    export_serving(history, target, scratch_table(spark, "rejects"), unique_keys=True)
     return target.read()
 
 

@@ -2,9 +2,10 @@
 
 import hashlib
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from notesift.rules.predicates import leaf_column, rule_column
 from notesift.rules.tree import Group, InvalidRule, Leaf, RuleSpec, is_valid_name, read_rule
 from notesift.sources.readers import literal_frame
 
-# Rules become part of the query plan, so their number must be bounded. More is an error.
-MAX_RULES = 5_000
+# Rules become part of the query plan, which gets slow to build with many more than this.
+RULES_PER_SLICE = 500
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,17 @@ class RuleBook:
     @classmethod
     def stored(cls, rulesets: DataFrame, encoder: Encoder | None = None) -> "RuleBook":
         """All rules of a rulesets table, valid or not."""
-        rows = rulesets.select("name", "expression").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules cannot be applied in one run")
-        return cls(rulesets.sparkSession, rows, encoder)
+        return cls(rulesets.sparkSession, rulesets.select("name", "expression").collect(), encoder)
+
+    @classmethod
+    def slices(
+        cls, rulesets: DataFrame, encoder: Encoder | None = None, size: int = RULES_PER_SLICE
+    ) -> Iterator["RuleBook"]:
+        """`stored`, for any number of rules: books of `size` names each, fetched one by one."""
+        rows = rulesets.select("name", "expression").orderBy("name").toLocalIterator()
+        by_name = (list(rules) for _, rules in groupby(rows, lambda row: row.name))
+        while some := list(islice(by_name, size)):
+            yield cls(rulesets.sparkSession, [rule for rules in some for rule in rules], encoder)
 
     @classmethod
     def active(cls, rulesets: DataFrame, encoder: Encoder | None = None) -> "RuleBook":
@@ -120,13 +128,7 @@ class RuleBook:
 
     def matches(self, name: str) -> Column:
         """True where the topic matches. Rules that share a name form one topic."""
-        return any_of([rule_column(t.rule, self.test) for t in self.topics if t.name == name])
-
-    def possible_times(self) -> Column | None:
-        """False where a sentence's time alone rules out every topic; None if no rule has dates."""
-        if all(leaf.kind != "Date" for topic in self.topics for _, leaf in topic.rule.leaves()):
-            return None
-        return any_of([rule_column(topic.rule, self.test, only="Date") for topic in self.topics])
+        return any_of([rule_column(rule, self.test) for rule in self._rules.get(name, [])])
 
     def matches_any(self) -> Column:
         """True where any topic matches; false or null elsewhere."""
@@ -140,6 +142,11 @@ class RuleBook:
         hits = F.array(*(F.when(self.matches(name), name) for name in self.names))
         return F.array_compact(hits.cast("array<string>"))
 
+    @cached_property
+    def _rules(self) -> dict[str, list[Group]]:
+        by_name = groupby(self.topics, lambda topic: topic.name)
+        return {name: [topic.rule for topic in topics] for name, topics in by_name}
+
     @cached_property
     def _similarity(self) -> dict[str, Column]:
         return {phrase: self.scores[place] for place, phrase in enumerate(self.phrases)}

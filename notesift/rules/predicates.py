@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from notesift.functions.columns import all_of, any_of, is_true, text_literal
 from notesift.functions.dates import midnight
 from notesift.rules.tree import Group, Leaf
-from notesift.schemas import SOURCE_CODES
+from notesift.schemas import MONTH, SOURCE_CODES
 
 # Nested AND/OR can be pushed into a scan, but very deep nesting overflows the JVM's stack.
 _MAX_NESTING = 16
@@ -33,19 +33,40 @@ def leaf_column(leaf: Leaf, similarity: Mapping[str, Column]) -> Column:
     return ~found if leaf.operator.startswith("not_") else found
 
 
-def rule_column(rule: Group, test: Callable[[Leaf], Column], only: str | None = None) -> Column:
-    """True where the rule matches; false or null elsewhere.
+def rule_column(rule: Group, test: Callable[[Leaf], Column]) -> Column:
+    """True where the rule matches; false or null elsewhere."""
+    return _combined(rule, lambda leaf, negated: ~test(leaf) if negated else test(leaf))
 
-    Negations move down to the leaves by De Morgan's laws. Above the leaves, unknown and false
-    then have the same effect. With `only`, leaves of other kinds are taken to come out in the
-    rule's favour, which gives a condition that every match meets.
-    """
+
+def possible_times(rule: Group) -> Column:
+    """A condition on the time alone that every match meets: other leaves count in its favour."""
+
+    def signed(leaf: Leaf, negated: bool) -> Column:
+        if leaf.kind != "Date":
+            return F.lit(True)
+        return ~leaf_column(leaf, {}) if negated else leaf_column(leaf, {})
+
+    return _combined(rule, signed)
+
+
+def possible_months(rule: Group) -> Column:
+    """Like `possible_times`, on the month by which a history is stored."""
 
     def signed(leaf: Leaf, negated: bool) -> Column:
-        if only is not None and leaf.kind != only:
+        if leaf.kind != "Date":
             return F.lit(True)
-        return ~test(leaf) if negated else test(leaf)
+        month, wants_later = leaf.value.replace(day=1), (leaf.operator == "after") != negated
+        return F.col(MONTH) >= month if wants_later else F.col(MONTH) <= month
+
+    return _combined(rule, signed)
+
 
+def _combined(rule: Group, signed: Callable[[Leaf, bool], Column]) -> Column:
+    """The rule's groups over `signed(leaf, negated)`.
+
+    Negations move down to the leaves by De Morgan's laws. Above the leaves, unknown and false
+    then have the same effect.
+    """
     groups = [(rule, rule.negated)]
     for group, negated in groups:
         groups.extend((m, m.negated != negated) for m in group.members if isinstance(m, Group))

@@ -34,6 +34,9 @@ EMBEDDING_DIM = 384
 DOCUMENT_KEY = ["source", "source_id"]
 SENTENCE_KEY = [*DOCUMENT_KEY, "sentence_pos"]
 
+# The folder level by which a history is stored. It is no column of the rows, but filters see it.
+MONTH = "created_month"
+
 _TEXT, _INT, _LONG, _TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 _TEXTS, _FLOATS = ArrayType(StringType()), ArrayType(FloatType())
 

@@ -19,6 +19,11 @@ def keys_fit_broadcast(keys: DataFrame, limit: int = MAX_BROADCAST_KEY_BYTES) ->
     return keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
+def can_broadcast(keys: DataFrame, limit: int = MAX_BROADCAST_KEY_BYTES) -> bool:
+    """Whether a table of keys passes Spark's own size check or, failing that, measures small."""
+    return _is_broadcast(keys) or keys_fit_broadcast(keys, limit)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -73,7 +78,10 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _is_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast `df`."""
+    """Whether the caller asks for `df` to be broadcast, or Spark's own size check allows it."""
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString():
+        return True
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

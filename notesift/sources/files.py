@@ -31,6 +31,11 @@ class Folder:
         in_order = self._fs.globStatus(self._child(pattern))
         return in_order[-1].getPath().getName() if in_order else None
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern, which may span several levels."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -3,34 +3,78 @@
 Rows lie roughly in order of arrival, so one day's notes, or the sentences that a batch replaces,
 are in a small share of a table's files. Spark's Parquet reader cannot exploit that by itself: it
 skips row groups neither for times without a zone nor for the keys of a join.
+
+A set of files is a bitmap of bounded size over hashes of their paths. A collision adds a file to
+the set, which costs time but no correctness, as every caller filters the rows as well.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import array_literal
+from notesift.schemas import MONTH
+
 # With fewer files there is too little to skip to pay for another job.
 MIN_FILES = 16
 
+_BITS_PER_FILE = 4096
+_MAX_BITS = 1 << 23
+
 
 def split_by_file(
     df: DataFrame, wanted: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the files in which `wanted` keeps any row, and all other rows.
 
-    `wanted` filters the frame that it is given. One number per file is collected, which is less
-    than the file listing that Spark holds anyway. If `df` is not a scan of many files, all its
-    rows count as the first part.
+    `wanted` filters the frame that it is given. If `df` is not a scan of many files, all its rows
+    count as the first part.
     """
-    if df.isStreaming or len(df._jdf.inputFiles()) < MIN_FILES:
+    rows, bits = _with_file_bit(df)
+    if not bits:
         return df, df.limit(0)
+    found = wanted(rows).select("_file").distinct().toArrow()
+    is_wanted = _is_among(found["_file"].to_numpy(), bits)
+    return rows.where(is_wanted).drop("_file"), rows.where(~is_wanted).drop("_file")
+
+
+def filter_by_file(df: DataFrame, conditions: Sequence[Column]) -> list[DataFrame]:
+    """The rows that meet each condition, from only the files with any. One pass serves them all."""
+    rows, bits = _with_file_bit(df)
+    if not bits:
+        return [df.where(condition) for condition in conditions]
+    tested = rows.select("_file", F.posexplode(F.array(*conditions)).alias("number", "holds"))
+    found = tested.where("holds").select("_file", "number").distinct().toArrow()
+    files, numbers = (column.to_numpy() for column in found)
+    return [
+        rows.where(_is_among(files[numbers == number], bits) & condition).drop("_file")
+        for number, condition in enumerate(conditions)
+    ]
+
+
+def has_months(df: DataFrame) -> bool:
+    """Whether `df` is a table stored by month, as read. A filter can then still name the month."""
+    plan = df._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "Project" and MONTH in plan.child().schema().fieldNames()
+
+
+def _with_file_bit(df: DataFrame) -> tuple[DataFrame, int]:
+    """`df` with its file's place in the bitmap as `_file`, and the bitmap's size; 0 for none."""
+    files = 0 if df.isStreaming else len(df._jdf.inputFiles())
+    if files < MIN_FILES:
+        return df, 0
+    bits = min(files * _BITS_PER_FILE, _MAX_BITS)
     try:
-        rows = df.withColumn("_file", F.xxhash64("_metadata.file_path"))
+        return df.withColumn("_file", F.pmod(F.xxhash64("_metadata.file_path"), bits)), bits
     except AnalysisException:
-        return df, df.limit(0)
-    files = wanted(rows).select("_file").distinct().toArrow()["_file"].to_pylist()
-    # One SQL list is parsed far faster than its numbers would be handed over one by one.
-    is_wanted = F.expr(f"_file IN ({', '.join(map(str, files))})") if files else F.lit(False)
-    return rows.where(is_wanted).drop("_file"), rows.where(~is_wanted).drop("_file")
+        return df, 0
+
+
+def _is_among(files: np.ndarray, bits: int) -> Column:
+    marks = np.zeros(bits, bool)
+    marks[files] = True
+    words = array_literal(np.packbits(marks, bitorder="little").view("<i8").tolist(), "long")
+    return F.getbit(words[F.expr("int(_file div 64)")], F.expr("int(_file % 64)")) == 1

@@ -1,9 +1,10 @@
 """Ways to get a DataFrame: from a stored table, a landing folder or a few literal rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,11 +27,22 @@ def scan_table(spark: SparkSession, location: str, schema: StructType | None = N
     return reader.parquet(location)
 
 
-def spread_single_file(df: DataFrame, path: str) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, columns: Mapping[str, str]) -> DataFrame:
+    """A table with its own column names and types as `schema`. A malformed value becomes null.
+
+    `columns` maps those names of `schema` that the table lacks to the table's own.
+    """
+    return df.select(
+        *(F.col(columns.get(f.name, f.name)).try_cast(f.dataType).alias(f.name) for f in schema)
+    )
+
+
+def spread_single_file(df: DataFrame, path: str, *by: Column) -> DataFrame:
     """Deal out the rows read from one file if scanning it would leave most cores idle.
 
     Spark can split a file only between row groups, and one row group of compressed text can be
     minutes of work. A folder of files, as any large table is, is returned without a shuffle.
+    Rows that agree in `by` stay together.
     """
     spark = df.sparkSession
     layout = single_file_layout(spark, path) if is_path(path) else None
@@ -39,7 +51,7 @@ def spread_single_file(df: DataFrame, path: str) -> DataFrame:
     size, row_groups = layout
     scan_tasks = min(row_groups, df.rdd.getNumPartitions())
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 2 * scan_tasks else df
+    return df.repartition(tasks, *by) if tasks > 2 * scan_tasks else df
 
 
 def watch_folder(

@@ -2,10 +2,14 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that stops halfway
 loses the old rows. So every write goes to a new folder, and a small commit file, written last,
-names the folders that make up the table:
+names the folders or files that make up the table:
 
-    <path>/data/<id>/          Parquet files, never changed
+    <path>/data/write=<id>/    Parquet files, never changed
     <path>/_commits/<n>.json   the highest n is the table
+    <path>/_views/<name>       the catalog views that follow the table
+
+Sentences that accumulate are stored *by month*, in folders `origin=<name>/created_month=<day>`
+within a write. The origin is the writer's word for where the rows came from, such as 'new'.
 
 A job that stops before its commit has changed nothing. Nothing is ever deleted here;
 `unused_folders` tells a retention policy what it may expire. A table has one writer at a time.
@@ -16,17 +20,26 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from notesift.functions.dates import month_of
+from notesift.schemas import MONTH
 from notesift.sources.files import Folder
 from notesift.sources.readers import literal_frame, spread_single_file
 
 BASE_PART = "base"
 MAX_BATCHES = 100
+ORIGIN = "origin"
 
 _BATCH = "batch-"
+_WRITE = "write="
+_LEVELS = StructType().add("write", "string").add(ORIGIN, "string").add(MONTH, "date")
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,6 +51,10 @@ class Commit:
     parts: dict[str, str] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    @property
+    def is_by_month(self) -> bool:
+        return any(name.startswith(_WRITE) for name in self.parts)
+
 
 class Table:
     """A stored table. Given a `schema`, it reads as empty until its first write."""
@@ -47,6 +64,8 @@ class Table:
         self.path = Folder(spark, path).uri()
         self._initial_schema = schema
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._views = Folder(spark, f"{self.path}/_views")
+        self._data = f"{self.path}/data/"
         self._lock = threading.Lock()
 
     def head(self) -> Commit:
@@ -65,27 +84,57 @@ class Table:
 
     def read_parts(self, commit: Commit, names: Iterable[str]) -> DataFrame:
         """The rows of some of a commit's parts."""
-        if commit.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [commit.parts[name] for name in names]
-        if not folders:
-            return literal_frame(self.spark, [], commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(*folders)
+        rows = self._scan(commit, [commit.parts[name] for name in names])
+        return rows.select(*commit.schema.names) if commit.is_by_month else rows
+
+    def read_with_origin(self) -> DataFrame:
+        """The rows of a table that is stored by month, each with its `ORIGIN`."""
+        head = self.head()
+        return _with_origin(self._scan(head, list(head.parts.values())), head)
 
     def replace(self, df: DataFrame, **properties) -> None:
         """Replace the rows, schema and properties. `df` may read from this table."""
         version = self._latest_version() + 1
         self._commit(Commit(version, df.schema, {BASE_PART: self.stage(df)}, properties))
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, transform: Transform) -> None:
         """Replace the table with a function of its current rows."""
         head = self.head()
-        rows = self.read_parts(head, head.parts)
-        if len(head.parts) == 1:
-            rows = spread_single_file(rows, *head.parts.values())
-        result = transform(rows)
+        result = transform(self._spread_rows(head))
         self._commit(Commit(head.version + 1, result.schema, {BASE_PART: self.stage(result)}))
 
+    def replace_by_month(self, df: DataFrame, **properties) -> None:
+        """Like `replace`, for rows with `createdatetime` and an `ORIGIN`. Nothing is shuffled."""
+        version, schema = self._latest_version() + 1, df.drop(ORIGIN).schema
+        self._commit(Commit(version, schema, self._stage_by_month(df), properties))
+
+    def rewrite_by_month(self, transform: Transform) -> None:
+        """Like `rewrite`, with a result as for `replace_by_month`."""
+        head = self.head()
+        result = transform(self._spread_rows(head, _month()))
+        schema = result.drop(ORIGIN).schema
+        self._commit(Commit(head.version + 1, schema, self._stage_by_month(result)))
+
+    def rewrite_files(self, wanted: Transform, transform: Transform, **properties) -> None:
+        """In a table stored by month, rewrite just the files in which `wanted` keeps any row.
+
+        `transform` gets all rows of those files, and returns the new ones, with their `ORIGIN`.
+        """
+        head, chosen, parts = self.head(), {}, {}
+        if head.parts:
+            if not head.is_by_month:
+                raise ValueError(f"the table at {self.path} is not stored by month")
+            rows = self.read_parts(head, head.parts)
+            holders = wanted(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file")
+            chosen = self._as_parts(path for (path,) in holders.distinct().collect())
+            split = {name.rpartition("/")[0] for name in chosen} & head.parts.keys()
+            files = self._as_parts(self.read_parts(head, split).inputFiles())
+            gone = split | chosen.keys()
+            parts = {name: path for name, path in (head.parts | files).items() if name not in gone}
+        result = transform(_with_origin(self._scan(head, list(chosen.values())), head))
+        parts |= self._stage_by_month(result)
+        self._commit(Commit(head.version + 1, head.schema, parts, head.properties | properties))
+
     def append(self, df: DataFrame, batch_id: str) -> None:
         """Add a batch. A batch id seen before replaces that batch, so retries add no copies.
 
@@ -130,7 +179,7 @@ class Table:
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that is not yet part of the table, and return its path."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = self._data + _WRITE + uuid.uuid4().hex
         df.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
@@ -140,20 +189,21 @@ class Table:
         self._commit(Commit(self._latest_version() + 1, schema, parts))
 
     def publish(self, view: str) -> None:
-        """Point a catalog view at the current version, for readers that use plain SQL."""
-        head = self.head()
-        columns = ", ".join(map(_quoted, self.read_parts(head, []).columns))
-        folders = head.parts.values() or [self.stage(self.read_parts(head, []))]
-        selects = (f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders)
-        name = ".".join(map(_quoted, view.split(".")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+        """Give readers that use plain SQL a catalog view, which every later commit moves on."""
+        self._refresh_views(self.head(), [view])
+        if not self._views.contains(view):
+            self._views.create_text(view, "")
 
     def unused_folders(self) -> list[str]:
-        """Data folders of earlier versions and of writes that were never committed."""
-        data = Folder(self.spark, f"{self.path}/data")
-        parts = self.head().parts.values()
-        used = {part.removeprefix(f"{data.path}/").partition("/")[0] for part in parts}
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        """Data folders of earlier versions and of writes that were never committed.
+
+        Views are first brought up to date, in case a writer stopped right after its commit.
+        """
+        head = self.head()
+        self._refresh_views(head, self._views.names())
+        used = {part.removeprefix(self._data).partition("/")[0] for part in head.parts.values()}
+        names = Folder(self.spark, self._data).names()
+        return [self._data + name for name in names if name not in used]
 
     def _latest_version(self) -> int:
         name = self._commits.last_name("*.json")
@@ -166,6 +216,55 @@ class Table:
             "properties": commit.properties,
         }
         self._commits.create_text(_commit_name(commit.version), json.dumps(stored))
+        self._refresh_views(commit, self._views.names())
+
+    def _scan(self, commit: Commit, paths: Sequence[str]) -> DataFrame:
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        if not paths:
+            return literal_frame(self.spark, [], commit.schema)
+        if not commit.is_by_month:
+            return self.spark.read.schema(commit.schema).parquet(*paths)
+        reader = self.spark.read.schema(StructType([*commit.schema, *_LEVELS]))
+        return reader.option("basePath", self._data).parquet(*paths)
+
+    def _spread_rows(self, commit: Commit, *by: Column) -> DataFrame:
+        rows = self.read_parts(commit, commit.parts)
+        if len(commit.parts) != 1:
+            return rows
+        return spread_single_file(rows, *commit.parts.values(), *by)
+
+    def _stage_by_month(self, df: DataFrame) -> dict[str, str]:
+        folder = self.stage(df.withColumn(MONTH, _month()), partition_by=[ORIGIN, MONTH])
+        return self._as_parts(Folder(self.spark, folder).matching(f"{ORIGIN}=*/{MONTH}=*"))
+
+    def _as_parts(self, paths: Iterable[str]) -> dict[str, str]:
+        """Folders or files of writes by month, named by their place under the data folder."""
+        names = (path[path.rindex(_WRITE) :] for path in map(unquote, paths))
+        return {name: self._data + name for name in names}
+
+    def _refresh_views(self, commit: Commit, views: Iterable[str]) -> None:
+        for view in views:
+            name = ".".join(map(_quoted, view.split(".")))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._as_sql(commit)}")
+
+    def _as_sql(self, commit: Commit) -> str:
+        types, paths = dict(self._scan(commit, []).dtypes), list(commit.parts.values())
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types.items())
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        if len(paths) > 1:
+            paths = [f"{self._data}{{{','.join(path.removeprefix(self._data) for path in paths)}}}"]
+        return f"SELECT {', '.join(map(_quoted, types))} FROM parquet.{_quoted(*paths)}"
+
+
+def _month() -> Column:
+    return month_of(F.col("createdatetime"))
+
+
+def _with_origin(scan: DataFrame, commit: Commit) -> DataFrame:
+    origin = F.col(ORIGIN) if ORIGIN in scan.columns else F.lit(BASE_PART)
+    return scan.select(*commit.schema.names, origin.alias(ORIGIN))
 
 
 def _commit_name(version: int) -> str:

@@ -1,57 +1,34 @@
-"""A keyed table that takes frequent small updates without being rewritten for each."""
+"""Replacing the rows of some keys in a stored table, without rewriting the rest of it."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from notesift.skew import greatest_per_key
-from notesift.sources.tables import BASE_PART, MAX_BATCHES, Table
+from notesift.skew import keys_fit_broadcast
+from notesift.sources.tables import Table
 
-_MAX_CHANGE_SHARE = 0.1
 
+def replace_keys(
+    table: Table, keys: DataFrame, replacement: Callable[[DataFrame], DataFrame], delivery: str
+) -> None:
+    """Swap the rows that have one of the `keys` for `replacement` of them, once per `delivery`.
 
-class UpsertTable:
-    """One row per key: the greatest ever written, comparing columns in order with null lowest.
+    Only the files that hold such a row are rewritten. Rows come and go with their `ORIGIN`.
+    """
+    if is_stored(table, delivery):
+        return
+    names = keys.columns
+    if keys_fit_broadcast(keys):
+        keys = F.broadcast(keys)
 
-    An upsert only appends its rows, so its cost does not depend on the table's size, and reading
-    settles each key. Now and then the small upserts are merged, and once they amount to a tenth
-    of the base, the settled rows become the new base. Since the greatest row wins, neither
-    repeats nor the order of upserts affect the result.
+    def swap(rows: DataFrame) -> DataFrame:
+        new = replacement(rows.join(keys, names, "left_semi"))
+        return rows.join(keys, names, "left_anti").unionByName(new).select(*rows.columns)
+
+    table.rewrite_files(lambda rows: rows.join(keys, names, "left_semi"), swap, delivery=delivery)
 
-    `can_win` may tell which base rows could beat an upserted one, to spare reading the others.
-    """
 
-    def __init__(
-        self,
-        table: Table,
-        keys: Sequence[str],
-        max_batches: int = MAX_BATCHES,
-        can_win: Column | None = None,
-    ):
-        self._table = table
-        self._keys = list(keys)
-        self._max_batches = max_batches
-        self._can_win = can_win
-
-    def upsert(self, rows: DataFrame) -> None:
-        self._table.append(rows, uuid.uuid4().hex)
-        if self._table.merge_batches(self._max_batches):
-            base, changes = self._base_and_changes()
-            if changes.count() > base.count() * _MAX_CHANGE_SHARE:
-                self._table.replace(self.read(), **self._table.head().properties)
-
-    def read(self) -> DataFrame:
-        base, changes = self._base_and_changes()
-        changed_keys = changes.select(*self._keys).distinct()
-        rivals = base if self._can_win is None else base.where(self._can_win)
-        contested = changes.unionByName(rivals.join(changed_keys, self._keys, "left_semi"))
-        untouched = base.join(changed_keys, self._keys, "left_anti")
-        return greatest_per_key(contested, self._keys).unionByName(untouched)
-
-    def _base_and_changes(self) -> tuple[DataFrame, DataFrame]:
-        head = self._table.head()
-        return (
-            self._table.read_parts(head, head.parts.keys() & {BASE_PART}),
-            self._table.read_parts(head, sorted(head.parts.keys() - {BASE_PART})),
-        )
+def is_stored(table: Table, delivery: str) -> bool:
+    """Whether this is a replay. A stream only ever replays its latest delivery."""
+    return table.head().properties.get("delivery") == delivery

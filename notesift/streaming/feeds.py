@@ -9,20 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from notesift.functions.segments import Bounds
 from notesift.functions.text import parse_integer
 from notesift.operators.feeds import Feeds, record_sentences, unified_records
-from notesift.operators.text import (
-    clean_html,
-    explode_sentences,
-    merge_short_sentences,
-    split_sentences,
-)
+from notesift.operators.text import clean_html, segment
 from notesift.schemas import SENTENCE
 from notesift.skew import greatest_per_key
-from notesift.sources.tables import Table
-from notesift.sources.upserts import UpsertTable
+from notesift.sources.tables import ORIGIN, Table
+from notesift.sources.upserts import replace_keys
+from notesift.sources.workspace import materialize
 from notesift.streaming.schedule import Schedule, append_delivery
 
 # Of a note's versions, the one that is greatest in these columns is current.
-_VERSION = ["modified", "created", "text", "pidm"]
+_VERSION = ["modified", "created AS createdatetime", "text", "pidm"]
 
 
 def start_ingest(
@@ -37,28 +33,37 @@ def start_ingest(
 def start_note_edits(
     notes: DataFrame, target: Table, schedule: Schedule, bounds: Bounds = "terminal"
 ) -> StreamingQuery:
-    """Keep the sentences of each enrollment note's newest version; see `current_note_sentences`.
+    """Keep in `target` one row per sentence of each enrollment note's newest version.
 
-    A version is stored as one row with all its sentences. So a newer one replaces them together,
-    and a note that was edited to nothing still keeps an older version from coming back.
+    That version itself is recorded in a table `versions` inside the target's folder, so that a
+    note that was edited to nothing still keeps an older version from coming back.
     """
+    edits = notes.dropna(subset="created").selectExpr("id AS source_id", *_VERSION)
+    versions = Table(target.spark, f"{target.path}/versions")
+    versions.create_if_missing(edits.schema)
+    target.create_if_missing(_note_sentences(edits, bounds).schema)
 
-    def newest_versions(edits: DataFrame) -> DataFrame:
-        newest = greatest_per_key(edits.dropna(subset="created").select("id", *_VERSION), ["id"])
-        cleaned = clean_html(newest.withColumn("sentences", F.col("text")), "sentences")
-        return merge_short_sentences(split_sentences(cleaned, "sentences", bounds), "sentences")
+    def store(arrived: DataFrame, delivery: str) -> None:
+        arrived = arrived.withColumn(ORIGIN, F.lit("stream"))
+        ids = arrived.select("source_id")
 
-    target.create_if_missing(newest_versions(notes).schema)
-    versions = UpsertTable(target, ["id"])
-    return schedule.start(notes, lambda edits, _: versions.upsert(newest_versions(edits)))
+        def newest_versions(stored: DataFrame) -> DataFrame:
+            # The sentences are committed first: a replay finds the same newest versions again.
+            newest = materialize(greatest_per_key(stored.unionByName(arrived), ["source_id"]))
+            sentences = _note_sentences(newest, bounds).withColumn(ORIGIN, F.lit("stream"))
+            replace_keys(target, ids, lambda _: sentences, delivery)
+            return newest
 
+        replace_keys(versions, ids, newest_versions, delivery)
 
-def current_note_sentences(target: Table) -> DataFrame:
-    """One row per sentence of the notes that `start_note_edits` has stored in `target`."""
-    return explode_sentences(UpsertTable(target, ["id"]).read(), "sentences").select(
-        F.col("id").alias("source_id"),
+    return schedule.start(edits, store)
+
+
+def _note_sentences(versions: DataFrame, bounds: Bounds) -> DataFrame:
+    return segment(clean_html(versions, "text"), "text", bounds).select(
+        "source_id",
         "sentence_pos",
-        F.col("created").alias("createdatetime"),
+        "createdatetime",
         "modified",
         parse_integer(F.col("pidm")).alias("pidm"),
         "sentence_text",

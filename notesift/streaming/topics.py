@@ -1,6 +1,6 @@
 """Tagging sentences as they arrive. The topics are checked beforehand and fixed for a run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,10 @@ from notesift.operators.enrich import enrich
 from notesift.operators.tagging import tag_topics
 from notesift.operators.topic_reports import daily_counts
 from notesift.rules.book import RuleBook
-from notesift.schemas import SENTENCE_KEY, TAGGED
-from notesift.sources.tables import Table
-from notesift.sources.upserts import UpsertTable
+from notesift.schemas import ENRICHED, SENTENCE_KEY, TAGGED
+from notesift.skew import greatest_per_key
+from notesift.sources.tables import ORIGIN, Table
+from notesift.sources.upserts import replace_keys
 from notesift.streaming.schedule import Schedule, append_delivery, few_state_stores
 
 
@@ -37,27 +38,30 @@ def start_enrich_and_tag(
 def start_refresh(
     sentences: DataFrame, history: DataFrame, topics: RuleBook, target: Table, schedule: Schedule
 ) -> StreamingQuery:
-    """Tag arriving enriched sentences and upsert them; see `current_history`.
+    """Tag arriving enriched sentences and upsert them into `target`, which has one row per key.
 
     On the first start, `target` is filled with `history`, tagged afresh, and a start with changed
     rules tags it all again. An arriving row always replaces a history row, and of arriving rows
-    with one key the greatest wins.
+    with one key the greatest wins. A delivery rewrites only the files that hold its keys.
     """
 
-    def stored_form(rows: DataFrame, streamed: Column | bool) -> DataFrame:
-        return tag_topics(rows, topics).select(F.lit(streamed).alias("streamed"), *TAGGED.names)
+    def tagged(rows: DataFrame) -> DataFrame:
+        return tag_topics(rows, topics).select(*TAGGED.names, ORIGIN)
 
-    head, table = target.head(), _live_history(target)
-    if head.version == 0:
-        target.replace(stored_form(history, False), rules=topics.fingerprint)
-    elif head.properties["rules"] != topics.fingerprint:
-        target.replace(stored_form(table.read(), F.col("streamed")), rules=topics.fingerprint)
-    return schedule.start(sentences, lambda rows, _: table.upsert(stored_form(rows, True)))
+    def store(arrived: DataFrame, delivery: str) -> None:
+        def winners(stored: DataFrame) -> DataFrame:
+            earlier = stored.where(F.col(ORIGIN) == "stream").select(*ENRICHED.names)
+            best = greatest_per_key(earlier.union(arrived.select(*ENRICHED.names)), SENTENCE_KEY)
+            return tagged(best.withColumn(ORIGIN, F.lit("stream")))
 
+        replace_keys(target, arrived.select(*SENTENCE_KEY), winners, delivery)
 
-def current_history(target: Table) -> DataFrame:
-    """The tagged history that `start_refresh` keeps in `target`."""
-    return _live_history(target).read().select(*TAGGED.names)
+    head, rules = target.head(), {"rules": topics.fingerprint}
+    if head.version == 0:
+        target.replace_by_month(tagged(history.withColumn(ORIGIN, F.lit("history"))), **rules)
+    elif head.properties["rules"] != topics.fingerprint:
+        target.replace_by_month(tagged(target.read_with_origin()), **head.properties | rules)
+    return schedule.start(sentences, store)
 
 
 def start_daily_counts(
@@ -72,7 +76,3 @@ def start_daily_counts(
     target.create_if_missing(counts.schema)
     with few_state_stores(sentences.sparkSession):
         return schedule.start(counts, lambda rows, _: target.replace(rows), output_mode="complete")
-
-
-def _live_history(target: Table) -> UpsertTable:
-    return UpsertTable(target, SENTENCE_KEY, can_win=F.col("streamed"))

@@ -25,7 +25,16 @@ from notesift.rules.tree import InvalidRule
 from notesift.schemas import ENRICHED, INTENTS, SENTENCE, SENTENCE_KEY, SENTIMENTS, SERVING, TAGGED
 from notesift.sources.tables import Table
 from tests.odd_inputs import odd_tables
-from tests.support import assert_matches_sql, at, frame, rows, sentence, write_files, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    at,
+    counting_jobs,
+    frame,
+    rows,
+    sentence,
+    write_files,
+    write_inputs,
+)
 
 PAYING = every(leaf("Lemma", "in", "pay"), similar_to("tuition bill", 0.5))
 JANUARY = ("2023-01-01", "2023-01-31")
@@ -166,9 +175,24 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, folder, t
     assert report == [(0, 1, 1), (1, 1, 2), (2, 1, 1)]
     whole = ingest(resumed.inputs.feeds(), DateWindow.of(*JANUARY), backfill=True)
     assert rows(resumed.gathered(), *SENTENCE.names) == rows(whole)
-    assert resumed.begin() == []
-    assert resumed.begin(resume=False) == [0, 1, 2]
+
+    # A finished run leaves nothing to resume, so the next start reads the inputs afresh.
+    assert resumed.begin() == [0, 1, 2]
     assert resumed.gathered().isEmpty()
+    resumed.finish_chunk(0)
+    assert resumed.begin() == [1, 2]
+    assert resumed.begin(resume=False) == [0, 1, 2]
+
+
+def test_the_files_of_all_chunks_are_found_in_one_pass(spark, small, tmp_path):
+    write_files(Inputs(spark, small).table("emails"), tmp_path / "emails", rows_per_file=3)
+    feeds = Inputs(spark, small, {"emails": str(tmp_path / "emails")}).feeds()
+    windows = DateWindow.of(*ingest_queries.YEAR).split(6)
+    with counting_jobs(spark) as jobs:
+        chunks = feeds.in_chunks(windows)
+    assert len(jobs) <= 2
+    for chunk, window in zip(chunks, windows, strict=True):
+        assert rows(chunk.emails) == rows(feeds.emails.where(window.holds(F.col("created"))))
 
 
 def test_loading_the_serving_table(spark, tmp_path):
@@ -184,6 +208,10 @@ def test_loading_the_serving_table(spark, tmp_path):
     assert load(sentence("other")) == [["other"], []]
     assert target.read().schema == SERVING
     assert load(short) == [[], ["short"]]
+    assert all("/bad/data/" in file for file in rejects.read().inputFiles())
+    twice = [sentence("twice", text=text) for text in "ab"]
+    unlabelled, anonymous = sentence("blank", sentiment=None), sentence("anonymous", pidm=None)
+    assert load(*twice, unlabelled, anonymous) == [["anonymous"], ["blank", "twice", "twice"]]
 
 
 def test_the_serving_sample_has_whole_documents(spark, medium):

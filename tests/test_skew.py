@@ -70,7 +70,7 @@ def test_the_streamed_mail_of_a_hot_address_is_split_over_tasks(spark, skewed, t
     emails.withColumn("created", created).write.parquet(str(tmp_path / "emails"))
     (tmp_path / "notes").mkdir()
     arriving = Feeds(
-        Register(skewed, "id", ["key"]),
+        Register(skewed, "id", ["key"], max_broadcast_bytes=0),
         watch_folder(spark, str(tmp_path / "emails"), EMAILS),
         watch_folder(spark, str(tmp_path / "notes"), MENTOR_NOTES),
         watch_folder(spark, str(tmp_path / "notes"), ENROLLMENT_NOTES),

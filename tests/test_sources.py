@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from notesift.inputs import Inputs
+from notesift.operators.feeds import unified_records
 from notesift.sources.readers import literal_frame, scan_table
-from notesift.sources.tables import BASE_PART, Table
-from notesift.sources.upserts import UpsertTable
+from notesift.sources.tables import ORIGIN, Table
+from notesift.sources.upserts import replace_keys
 from notesift.sources.workspace import fresh_path, shared_folder
-from tests.support import physical_plan, rows
+from tests.support import at, physical_plan, rows
 
 
 @pytest.fixture
@@ -79,24 +80,52 @@ def test_merging_batches_leaves_the_newest_replaceable(spark, table):
     assert len(table.head().parts) == 3
 
 
-@pytest.mark.parametrize(("base_rows", "is_rewritten"), [(2, True), (200, False)])
-def test_upserts_rewrite_the_base_only_once_they_add_up(spark, table, base_rows, is_rewritten):
-    table.replace(spark.range(base_rows).selectExpr("id AS key", "5 AS version"))
-    first_base, keyed = table.head().parts[BASE_PART], UpsertTable(table, ["key"], max_batches=2)
-    for batch in ([(0, 7), (-1, None)], [(0, 6)], [(1, 4)], [(-1, 0), (0, 1)]):
-        keyed.upsert(literal_frame(spark, batch, "key long, version int"))
-    assert rows(keyed.read()) == [(-1, 0), (0, 7), *((key, 5) for key in range(1, base_rows))]
-    assert (table.head().parts[BASE_PART] != first_base) == is_rewritten
+def dated(spark, *items):
+    """Rows to store by month, from (key, month) pairs."""
+    built = [(key, month and at(f"2024-{month:02}-09"), "test") for key, month in items]
+    return literal_frame(spark, built, f"key int, createdatetime timestamp_ntz, {ORIGIN} string")
 
 
-def test_a_published_view_shows_the_current_version(spark, table):
+def test_replacing_keys_rewrites_only_their_files_and_only_once(spark, table):
+    table.replace_by_month(dated(spark, (1, 1), (2, 1), (3, 2), (4, None)).repartition(4, "key"))
+    table.publish("keyed")
+    files = dict(table.read().select("key", "_metadata.file_path").collect())
+    assert files[1] != files[2]
+    new = dated(spark, (2, 5), (9, 1))
+    for _ in range(2):
+        replace_keys(table, new.select("key"), lambda old: new, "first delivery")
+    assert table.head().version == 2
+    expected = rows(dated(spark, (1, 1), (2, 5), (3, 2), (4, None), (9, 1)).drop(ORIGIN))
+    assert rows(table.read()) == rows(spark.table("keyed")) == expected
+    now = dict(table.read().select("key", "_metadata.file_path").collect())
+    assert [key for key in sorted(files) if now[key] == files[key]] == [1, 3, 4]
+
+
+def test_a_published_view_follows_every_commit(spark, table):
     table.truncate(spark.range(1).schema)
     table.publish("default.numbers")
     assert spark.table("numbers").collect() == []
     for batch in "ab":
-        table.append(spark.range(1), batch)
-    table.publish("default.numbers")
+        Table(spark, table.path).append(spark.range(1), batch)
     assert rows(scan_table(spark, "numbers")) == [(0,), (0,)]
+    table.replace(spark.range(7, 8))
+    assert rows(scan_table(spark, "numbers")) == [(7,)]
+    expired = [folder.rpartition("/")[2] for folder in table.unused_folders()]
+    assert len(expired) == 2
+    assert not any(name in file for name in expired for file in spark.table("numbers").inputFiles())
+
+
+def test_feeds_may_have_their_own_column_names_and_types(spark, small, tmp_path):
+    usual = Inputs(spark, small)
+    own = usual.table("emails").selectExpr(
+        "id", "string(created) AS SENT", "html AS BODY", "bigint(incoming)", "sender", "recipient"
+    )
+    own.write.parquet(str(tmp_path / "mail"))
+    names = {"emails": {"created": "SENT", "html": "BODY"}}
+    renamed = Inputs(spark, small, {"emails": str(tmp_path / "mail")}, columns=names)
+    assert rows(unified_records(renamed.feeds())) == rows(unified_records(usual.feeds()))
+    with pytest.raises(ValueError, match="unknown columns of emails: body"):
+        Inputs(spark, small, columns={"emails": {"body": "BODY"}})
 
 
 def test_an_input_can_be_a_catalog_table(spark):

@@ -43,6 +43,10 @@ class StopsAfterWriting(Table):
         super().append(df, batch_id)
         raise RuntimeError("stopped")
 
+    def rewrite_files(self, wanted, transform, **properties):
+        super().rewrite_files(wanted, transform, **properties)
+        raise RuntimeError("stopped")
+
 
 @pytest.fixture
 def landing(spark, tmp_path):
@@ -90,17 +94,19 @@ def test_a_new_stream_does_not_overwrite_an_old_ones_deliveries(landing, target,
     assert target.read().count() == 2
 
 
-def test_the_newest_version_of_a_note_stays_current(landing, target, schedule):
-    def edit(day, text):
+def test_the_newest_version_of_a_note_stays_current(spark, landing, target, schedule):
+    def edit(day, text, table=target):
         times = {"created": at("2023-01-01"), "modified": day and at(f"2023-01-0{day}")}
         landing.deliver("enrollment_notes", {"id": "n", "pidm": " 07", "text": text, **times})
         notes = landing.stream("enrollment_notes")
-        feeds.start_note_edits(notes, target, schedule).awaitTermination()
-        return rows(feeds.current_note_sentences(target), "sentence_pos", "pidm", "sentence_text")
+        feeds.start_note_edits(notes, table, schedule).awaitTermination()
+        return rows(target.read(), "sentence_pos", "pidm", "sentence_text")
 
     long = " ".join(["word"] * 11)
     assert edit(None, f"{long}. {long}") == [(0, 7, long), (1, 7, long)]
-    assert edit(3, "Shorter now") == [(0, 7, "Shorter now")]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        edit(3, "Shorter now", StopsAfterWriting(spark, target.path))
+    assert rows(target.read(), "sentence_text") == [("Shorter now",)]
     assert edit(2, "An older version") == [(0, 7, "Shorter now")]
     assert edit(5, None) == []
     assert edit(4, "Still older than the empty one") == []
@@ -133,10 +139,17 @@ def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule
     landing.deliver("sentence_batch", sentence("a", text="mmm", embedding=[1.0, 0.0]))
     with pytest.raises(StreamingQueryException, match="stopped"):
         run(StopsAfterWriting(spark, target.path))
+    assert rows(target.read(), "source_id", "sentence_text") == [("a", "mmm"), ("b", "Some text")]
+    target.publish("live_history")
+    before_replay = target.head()
+    run(target)
+    assert target.head() == before_replay
+
     landing.deliver("sentence_batch", sentence("a", text="aaa"), sentence("c", text="new"))
     run(target)
-    assert topics.current_history(target).columns == TAGGED.names
-    assert rows(topics.current_history(target), "source_id", "sentence_text", "topics") == [
+    assert rows(spark.table("live_history")) == rows(target.read())
+    assert target.read().columns == TAGGED.names
+    assert rows(target.read(), "source_id", "sentence_text", "topics") == [
         ("a", "mmm", ["EASTERN"]),
         ("b", "Some text", ["EASTERN"]),
         ("c", "new", []),
@@ -144,7 +157,7 @@ def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule
 
     landing.deliver("sentence_batch", sentence("a", text="bbb"), sentence("b", text="Arrival"))
     run(target, RuleBook.of(spark, {"EDITED": every({"id": "Regex", "value": "m|w"})}))
-    assert rows(topics.current_history(target), "source_id", "sentence_text", "topics") == [
+    assert rows(target.read(), "source_id", "sentence_text", "topics") == [
         ("a", "mmm", ["EDITED"]),
         ("b", "Arrival", []),
         ("c", "new", ["EDITED"]),
