@@ -2,9 +2,9 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def array_literal(values: Iterable, element_type: str = "string") -> Column:
     return F.expr(f"from_json({text_literal(json.dumps(list(values)))}, 'array<{element_type}>')")
 
 
+def constant_frame(spark: SparkSession, rows: Iterable[Mapping], struct_type: str) -> DataFrame:
+    """A few rows that are part of the query plan itself."""
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(rows, struct_type)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, even where `body` uses it in a lambda.
 

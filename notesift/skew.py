@@ -1,11 +1,12 @@
 """Joins and rankings that hold up when one key has a large share of all rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notesift.functions.columns import all_of
+from notesift.functions.columns import all_of, constant_frame
 
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 
@@ -96,5 +97,6 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     all_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
     salts = F.ceil(F.col("count") * all_salts / counts.agg(F.sum("count")).scalar())
-    hot = counts.select(*keys.columns, salts.alias("_salts")).where("_salts > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    hot = counts.select(*keys.columns, salts.alias("_salts")).where("_salts > 1")
+    found = [json.loads(row[0]) for row in hot.select(F.to_json(F.struct("*"))).collect()]
+    return constant_frame(spark, found, hot.schema.simpleString()) if found else None

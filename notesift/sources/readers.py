@@ -37,12 +37,12 @@ def conform(df: DataFrame, schema: StructType, columns: Mapping[str, str]) -> Da
     )
 
 
-def spread_single_file(df: DataFrame, path: str, *by: Column) -> DataFrame:
+def spread_single_file(df: DataFrame, path: str, turn: Column | None = None) -> DataFrame:
     """Deal out the rows read from one file if scanning it would leave most cores idle.
 
     Spark can split a file only between row groups, and one row group of compressed text can be
     minutes of work. A folder of files, as any large table is, is returned without a shuffle.
-    Rows that agree in `by` stay together.
+    Given a whole number `turn`, rows go to the tasks in turn by it, and equal ones stay together.
     """
     spark = df.sparkSession
     layout = single_file_layout(spark, path) if is_path(path) else None
@@ -51,7 +51,9 @@ def spread_single_file(df: DataFrame, path: str, *by: Column) -> DataFrame:
     size, row_groups = layout
     scan_tasks = min(row_groups, df.rdd.getNumPartitions())
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return df.repartition(tasks, *by) if tasks > 2 * scan_tasks else df
+    if tasks <= 2 * scan_tasks:
+        return df
+    return df.repartition(tasks) if turn is None else df.repartitionById(tasks, turn)
 
 
 def watch_folder(

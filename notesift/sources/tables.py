@@ -111,7 +111,8 @@ class Table:
     def rewrite_by_month(self, transform: Transform) -> None:
         """Like `rewrite`, with a result as for `replace_by_month`."""
         head = self.head()
-        result = transform(self._spread_rows(head, _month()))
+        month_number = 12 * F.year("createdatetime") + F.month("createdatetime")
+        result = transform(self._spread_rows(head, month_number))
         schema = result.drop(ORIGIN).schema
         self._commit(Commit(head.version + 1, schema, self._stage_by_month(result)))
 
@@ -228,14 +229,15 @@ class Table:
         reader = self.spark.read.schema(StructType([*commit.schema, *_LEVELS]))
         return reader.option("basePath", self._data).parquet(*paths)
 
-    def _spread_rows(self, commit: Commit, *by: Column) -> DataFrame:
+    def _spread_rows(self, commit: Commit, turn: Column | None = None) -> DataFrame:
         rows = self.read_parts(commit, commit.parts)
         if len(commit.parts) != 1:
             return rows
-        return spread_single_file(rows, *commit.parts.values(), *by)
+        return spread_single_file(rows, *commit.parts.values(), turn)
 
     def _stage_by_month(self, df: DataFrame) -> dict[str, str]:
-        folder = self.stage(df.withColumn(MONTH, _month()), partition_by=[ORIGIN, MONTH])
+        dated = df.withColumn(MONTH, month_of(F.col("createdatetime")))
+        folder = self.stage(dated, partition_by=[ORIGIN, MONTH])
         return self._as_parts(Folder(self.spark, folder).matching(f"{ORIGIN}=*/{MONTH}=*"))
 
     def _as_parts(self, paths: Iterable[str]) -> dict[str, str]:
@@ -258,10 +260,6 @@ class Table:
         return f"SELECT {', '.join(map(_quoted, types))} FROM parquet.{_quoted(*paths)}"
 
 
-def _month() -> Column:
-    return month_of(F.col("createdatetime"))
-
-
 def _with_origin(scan: DataFrame, commit: Commit) -> DataFrame:
     origin = F.col(ORIGIN) if ORIGIN in scan.columns else F.lit(BASE_PART)
     return scan.select(*commit.schema.names, origin.alias(ORIGIN))
