@@ -35,7 +35,8 @@ def fingerprint_texts(
     keeps fingerprints comparable between corpora and runs.
 
     A tied bit is 0, and so is the fingerprint of a null, empty or blank text. Texts are read whole,
-    equal texts get equal fingerprints, repeated rows stay repeated, and no rows give no rows.
+    equal texts get equal fingerprints, and repeated rows stay repeated. Kept columns may be null,
+    and one called `fingerprint` is replaced. No rows give no rows.
     """
     text = whole_text()
     terms = docs.select(

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import constant_frame
 from notesift.llm.corpus import ascii_lower, keyed, matches_of, with_results, word_windows
 from notesift.llm.groups import attach
 from notesift.llm.license_templates import TEMPLATES, Template
-from notesift.sources.readers import literal_frame
 
 # Digits, lower-case letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,7 +36,8 @@ def scan_licenses(
     merge if they are at most `max_shift` apart. Names need two words, and notices four.
 
     Overlapping and tied matches are all listed. A null or empty text has no words and an empty
-    array. Texts are read whole, repeated rows get equal results, and no rows give no rows.
+    array. Texts are read whole, ids may be null, and repeated rows get equal results. The added
+    columns replace any of the same name, and no rows give no rows.
     """
     rows = keyed(docs).withColumn("words", _words(F.col("text")))
     votes = _votes(rows, _template_grams(docs.sparkSession, templates))
@@ -73,10 +74,10 @@ def _grams(texts: DataFrame, owner: str) -> DataFrame:
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """(hash, template, template_place, template_gram). It is no larger than the caller's list."""
-    listed = literal_frame(
+    listed = constant_frame(
         spark,
-        [(number, *template) for number, template in enumerate(templates)],
-        "number int, label string, text string, is_name boolean, is_base boolean",
+        [{"number": number, **template._asdict()} for number, template in enumerate(templates)],
+        "struct<number: int, label: string, text: string, is_name: boolean, is_base: boolean>",
     ).withColumn("words", _words(F.col("text")))
     width = F.when(F.col("is_name"), _NAME_GRAM).otherwise(_NOTICE_GRAM).alias("width")
     size = F.size("words").alias("size")

@@ -35,8 +35,8 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gives nothing. A null or
     empty text has size 0, and long ones count whole. Keys depend on `seed`, id and text alone, so
-    reruns agree; repeated rows tie, lie next to each other and count separately. No rows give no
-    rows.
+    reruns agree. Ids may be null; repeated rows tie, lie next to each other and count separately.
+    The added columns replace any of the same name, and no rows give no rows.
     """
     planned = _planned(docs, weights, share, max_epochs, seed)
     return with_results(

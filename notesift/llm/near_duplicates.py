@@ -58,7 +58,8 @@ def near_duplicate_groups(
     Fingerprints at most `radius` bits apart are linked, and `component_id` is the smallest id that
     links reach, the row's own included; it is null only if all those ids are. Null, empty and
     blank texts have fingerprint 0 and link like any other. A tied bit is 0. Texts are read whole,
-    repeated rows get equal results, and no rows give no rows. `tree_size` affects only the plan.
+    repeated rows get equal results, other columns are ignored, and no rows give no rows.
+    `tree_size` affects only the plan.
     """
     prints = _fingerprints(docs, shingle_words)
     classes = materialize(_classes(prints, radius, tree_size))

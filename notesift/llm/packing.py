@@ -51,7 +51,8 @@ def pack_pieces(
 
     `certified` tells whether the partition that placed the row met its lower bound. Repeated rows
     are placed separately, pieces of equal length in input order, and no rows fill no sequences.
-    A length that is null or outside 1 to `capacity` is refused; other columns are just carried.
+    A length that is null or outside 1 to `capacity` is refused. Other columns are carried along,
+    null or not, unless an added one replaces them.
     """
     numbered = materialize(
         pieces.select(

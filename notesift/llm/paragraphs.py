@@ -50,7 +50,8 @@ def remove_repeated_paragraphs(
 
     A null text stays null; it and an empty one lose nothing. Texts are read whole. Rows that tie
     on id go by a hash of their text, and repeated rows count as one document and get equal results.
-    No rows give no rows. `part_size` bounds what is compared at once and leaves the result alone.
+    The added columns replace any of the same name, and no rows give no rows. `part_size` bounds
+    what is compared at once and does not change the result.
     """
     rows = keyed(docs)
     units = materialize(_paragraphs(rows, matching))

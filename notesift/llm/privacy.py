@@ -1,13 +1,14 @@
 """Sanitising personal data and the terms that would give it away, with built-in functions only.
 
-Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Hiding one
-is futile if a name or street that the corpus ties to it stays in the text. Following Sánchez and
+The protected entities are e-mail and IP addresses, card and phone numbers, and any listed phrases.
+Hiding one is futile if a name or street that the corpus ties to it stays. Following Sánchez and
 Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2016), a term's
 disclosure is its pointwise mutual information with an entity over the entity's information
 content: 0 if the term says nothing about the entity, and 1 if it implies it.
 """
 
 import codecs
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,11 +24,14 @@ from notesift.sources.workspace import materialize
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
+_WHOLE_TERMS = f"(?<!{_LETTER})(?:%s)(?!{_LETTER})"
 
 
 @dataclass(frozen=True)
 class Policy:
-    """When a term counts as revealing, and what becomes of it.
+    """What is protected besides the patterns, when a term reveals it, and what becomes of the term.
+
+    `phrases`, such as names or diagnoses, are entities of kind `phrase` where they stand exactly.
 
     A term goes with an entity where it is among the `context_terms` before or after it, short of
     the next match of that kind. It takes `min_contexts` different contexts to be evidence, so
@@ -35,6 +39,7 @@ class Policy:
     is replaced by its class, and from `remove_at` it is removed.
     """
 
+    phrases: tuple[str, ...] = ()
     context_terms: int = 10
     min_contexts: int = 3
     generalise_at: float = 0.85
@@ -43,7 +48,7 @@ class Policy:
 
 class _Detector(NamedTuple):
     pattern: str
-    accepts: Callable[[Column], Column]
+    accepts: Callable[[Column], Column] = F.isnotnull
 
 
 def _digits(value: Column) -> Column:
@@ -68,8 +73,7 @@ def _is_card(value: Column) -> Column:
 # off the call stack, on very long runs of letters or digits.
 _DETECTORS = {
     "email": _Detector(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value: F.lit(True),
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
     ),
     "ip": _Detector(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     "card": _Detector(r"[0-9](?:[\x20-]?[0-9])++", _is_card),
@@ -80,7 +84,7 @@ _DETECTORS = {
 _ANY_ENTITY_HAS = "[0-9@]"
 
 ENTITY_KINDS = tuple(_DETECTORS)
-KINDS = (*ENTITY_KINDS, "term")
+KINDS = (*ENTITY_KINDS, "phrase", "term")
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -93,7 +97,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans of different kinds may overlap; on a tie in start the longer one is replaced first. A
     null text stays null and, like an empty one, has no spans. Texts are read whole. Repeated rows
-    count as often as they occur and get equal results, and no rows give no rows.
+    count as often as they occur and get equal results, and ids may be null. The added columns
+    replace any of the same name, and no rows give no rows.
     """
     fields = ("kind", "start", "end")
     spans = F.transform("edits", lambda edit: F.struct(*(edit[f].alias(f) for f in fields)))
@@ -115,7 +120,7 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
     """The keyed rows with `edits`: spans with a replacement and the `reach` of those before."""
     rows = keyed(docs)
-    mentions = materialize(_mentions(rows, policy.context_terms))
+    mentions = materialize(_mentions(rows, policy))
     entities = mentions.select(
         "key", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("replacement")
     )
@@ -137,21 +142,24 @@ def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
     return attach(rows, edits, "key", "left")
 
 
-def _mentions(rows: DataFrame, context_terms: int) -> DataFrame:
+def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
     """(key, kind, start, end, entity, context, copies). An entity is stored only as a hash."""
-    text = F.col("text")
+    text, detectors, telltale = F.col("text"), dict(_DETECTORS), _ANY_ENTITY_HAS
+    if phrases := sorted(filter(None, policy.phrases), key=len, reverse=True):
+        pattern = _WHOLE_TERMS % "|".join(map(re.escape, phrases))
+        detectors["phrase"], telltale = _Detector(pattern), f"{telltale}|{pattern}"
     searches = [
         F.struct(F.lit(kind).alias("kind"), _search(text, F.lit(detector.pattern)).alias("found"))
-        for kind, detector in _DETECTORS.items()
+        for kind, detector in detectors.items()
     ]
-    found = rows.where(text.rlike(_ANY_ENTITY_HAS)).select("key", F.inline(F.array(*searches)))
+    found = rows.where(text.rlike(telltale)).select("key", F.inline(F.array(*searches)))
     context = F.concat(
-        F.slice(F.reverse(matches_of(F.col("match.before"), _TERM)), 1, context_terms),
-        F.slice(matches_of(F.col("match.after"), _TERM), 1, context_terms),
+        F.slice(F.reverse(matches_of(F.col("match.before"), _TERM)), 1, policy.context_terms),
+        F.slice(matches_of(F.col("match.after"), _TERM), 1, policy.context_terms),
     )
     accepted = [
         F.when(F.col("kind") == kind, detector.accepts(F.col("value")))
-        for kind, detector in _DETECTORS.items()
+        for kind, detector in detectors.items()
     ]
     return (
         _placed(found, context.alias("context"))
@@ -236,7 +244,7 @@ def _term_spans(
             F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("removed"),
         )
     )
-    pattern = F.format_string(f"(?<!{_LETTER})(?:%s)(?!{_LETTER})", F.array_join("terms", "|"))
+    pattern = F.format_string(_WHOLE_TERMS, F.array_join("terms", "|"))
     found = attach(exposed, terms, "key").withColumns(
         {"kind": F.lit("term"), "found": _search(F.col("text"), pattern)}
     )

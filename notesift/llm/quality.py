@@ -67,7 +67,8 @@ def score_quality(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0
     kept if `log_ratio` is at least `threshold`, so a tie stays.
 
     A null or empty text has zero counts and ratio 0, and fails. Texts are read whole. Every row
-    is judged by its text alone, repeated or not, and an empty table gives an empty one.
+    is judged by its text alone, even if it is repeated or has no id. The added columns replace any
+    of the same name, and no rows give no rows.
     """
     fields = ", ".join(f"{name} long" for name in _COUNTS)
 

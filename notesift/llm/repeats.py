@@ -55,8 +55,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024
     preferred to another, and matches never cross documents. A cut may fall inside a character.
 
     A null text counts as empty, and one shorter than `window` stays whole. Long texts are read
-    whole. Repeated rows are repeats of each other, whatever their ids. No rows give no rows.
-    `bucket_pieces` bounds what is sorted at once and does not change the result.
+    whole. Repeated rows are repeats of each other, whatever their ids. The added columns replace
+    any of the same name, and no rows give no rows. `bucket_pieces` bounds what is sorted at once
+    and does not change the result.
     """
     if window < DIGIT_BYTES:
         raise ValueError(f"the window must be at least {DIGIT_BYTES} bytes")

@@ -59,7 +59,10 @@ class Shards:
         return [each + (shard < rest) for shard in range(count)]
 
     def read(self) -> DataFrame:
-        """All documents with their `size`, `shard`, and `slot` in it, gapless from 0."""
+        """All documents with their `size`, `shard`, and `slot` in it, gapless from 0.
+
+        These three replace any stored columns of the same name.
+        """
         files = self.manifest.select("path", "shard", _before_in_shard("rows").alias("first_slot"))
         return with_results(
             attach(self.rows_of(self.manifest), files, "path", spread_by=["row_index"]),
@@ -91,7 +94,8 @@ def reshard(
     A document goes where its middle byte falls, so a shard misses its capacity by at most half a
     document at either end of each block that it gets, however long that document is. Null and
     empty texts have size 1. Rows are known by file and position: null ids, repeated rows and equal
-    texts are rows like any other and need not share a shard. No rows give no files.
+    texts are rows like any other and need not share a shard. The files keep all columns, whatever
+    their names, and no rows give no files.
     """
     spark = old.manifest.sparkSession
     files = old.manifest.withColumn("start", _before_in_shard("size"))

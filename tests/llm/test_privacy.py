@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from notesift.llm.privacy import find_personal_data, sanitise_documents
+from notesift.llm.privacy import Policy, find_personal_data, sanitise_documents
 from tests.llm.samples import NO_BROADCAST, assert_carries, documents, odd_rows, prose, rows_of
 
 PATTERNS = {
@@ -105,5 +105,14 @@ def test_sanitised_documents_keep_their_columns(spark, configure, sanitised):
         assert row["n_chars"] == (row["text"] and len(row["text"]))
 
 
+def test_listed_phrases_are_protected_like_any_entity(spark):
+    texts = [f"case{n} takes zorvex for blue fever (type 2)" for n in range(3)]
+    texts += [f"case{n} takes tea for blue feverfew" for n in range(30)]
+    policy = Policy(phrases=("blue fever", "blue fever (type 2)"))
+    found = rows_of(find_personal_data(documents(spark, enumerate(texts)), policy))
+    changed = sorted(row["sanitised_text"] for row in found if row["spans"])
+    assert changed == [f"case{n} takes  for [PHRASE]" for n in range(3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(find_personal_data(documents(spark, []))) == []
