@@ -2,8 +2,12 @@
 
 Each stage takes everything that the one before it kept. All but the last return documents with
 their columns unchanged, extra ones included, and every stage turns no rows into no rows.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notesift.llm import recipe
@@ -12,6 +16,7 @@ from notesift.llm.mixing import mix_documents
 from notesift.llm.near_duplicates import drop_near_duplicates
 from notesift.llm.privacy import sanitise_documents
 from notesift.llm.quality import drop_low_quality
+from notesift.session import build_session
 from notesift.sources.workspace import materialize
 
 
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("inputs", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.inputs).write.parquet(given.output)
