@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesift.session import setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -35,7 +39,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later steps know its size and read only their columns."""
+    """Like `checkpoint`, but as Parquet: later steps know its size and read only their columns.
+
+    The shuffles that led to it are not needed again, so Spark may free their disk space at once.
+    """
     path = fresh_path(df.sparkSession, "intermediate")
-    df.write.parquet(path)
+    with setting(df.sparkSession, _FREE_SHUFFLE_FILES, True):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,12 +1,13 @@
 """When a stream runs, and where it remembers how far it got."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from notesift.session import setting
 from notesift.sources.tables import Table
 
 
@@ -51,20 +52,11 @@ def append_delivery(target: Table, rows: DataFrame, delivery: str) -> None:
     target.merge_batches()
 
 
-@contextmanager
-def few_state_stores(spark: SparkSession, most: int = 16) -> Iterator[None]:
+def few_state_stores(spark: SparkSession, most: int = 16) -> AbstractContextManager:
     """For starting a stream with little state.
 
     A stream keeps one state store per shuffle partition of the session that first starts it, and
     saves each after every delivery. A session sized for batch jobs would give it thousands.
     """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, min(int(spark.conf.get(setting)), most))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+    name = "spark.sql.shuffle.partitions"
+    return setting(spark, name, min(int(spark.conf.get(name)), most))
