@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import let
-from notesift.llm.groups import attach
 
 
 def fetch_slices(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -14,14 +13,17 @@ def fetch_slices(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def answers(content: Column) -> Column:
         return F.transform(
-            "requests", lambda one: one.withField("bytes", _slice(content, one["start"], one["end"]))
+            "requests",
+            lambda one: one.withField("bytes", _slice(content, one["start"], one["end"])),
         )
 
+    # The requests grow with the corpus's bytes, so they are never broadcast.
     return (
-        attach(rows.select("key", "text"), requests, "key")
+        rows.select("key", "text")
+        .dropDuplicates(["key"])
+        .join(requests.hint("merge"), "key")
         .select(F.inline(let(F.col("text").cast("binary"), answers)))
         .drop("start", "end")
-        .dropDuplicates(["digest"])
     )
 
 
