@@ -34,16 +34,16 @@ class Policy:
     `phrases`, such as names or diagnoses, are entities of kind `phrase` where they stand exactly.
 
     A term goes with an entity where it is among the `context_terms` before or after it, short of
-    the next match of that kind. It takes `min_contexts` different contexts to be evidence, so
-    chance neighbours and copied documents are none. From a disclosure of `generalise_at` the term
-    is replaced by its class, and from `remove_at` it is removed.
+    the next match of that kind. Each term is credited with `smoothing` more documents without the
+    entity, so that one meeting is weaker evidence than many. From a disclosure of `generalise_at`
+    the term is replaced by its class, and from `remove_at` it is removed.
     """
 
     phrases: tuple[str, ...] = ()
     context_terms: int = 10
-    min_contexts: int = 3
+    smoothing: float = 1.0
     generalise_at: float = 0.85
-    remove_at: float = 0.98
+    remove_at: float = 0.97
 
 
 class _Detector(NamedTuple):
@@ -199,13 +199,10 @@ def _placed(found: DataFrame, *details: Column) -> DataFrame:
 def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """(entity, term, disclosure) from the policy's lower threshold on, by counts of documents."""
     together = materialize(
-        mentions.withColumn("setting", F.xxhash64("context"))
-        .select("entity", "key", "copies", "setting", F.explode("context").alias("term"))
-        .groupBy("entity", "term", "key", "copies")
-        .agg(F.min("setting").alias("setting"))
+        mentions.select("entity", "key", "copies", F.explode("context").alias("term"))
+        .distinct()
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count_distinct("setting").alias("settings"))
-        .where(F.col("settings") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("n_both"))
     )
     term_counts = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("n_term"))
     holders = mentions.select("entity", "key", "copies").distinct()
@@ -214,7 +211,8 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy) -> Da
     counted = lookup_join(counted, term_counts, ["term"], spread_by=["entity"])
 
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
+    entity_given_term = F.col("n_both") / (F.col("n_term") + policy.smoothing)
+    disclosure = 1 + F.try_divide(F.log(entity_given_term), information)
     scored = counted.select("entity", "term", disclosure.alias("disclosure"))
     return materialize(scored.where(F.col("disclosure") >= policy.generalise_at))
 

@@ -1,7 +1,9 @@
 """Every name, address, card number and phone number here is made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -23,10 +25,10 @@ ROWS = [
     *[(4, "a@b.c_d@e.f 001.2.3.0000000000004.5")] * 2,
     (5, LONG_RUNS),
     (6, "é me@x.yz " * 20_000),
-    *((10 + n, f"Zorblat of 77b, case{n}: ask zb@mail.test today. Zorblat") for n in range(4)),
-    (20, "Flat 77b is free today, of course."),
-    *((30 + n, "Quillon copied this: q@mail.test") for n in range(5)),
-    *((100 + n, f"of today ask {prose(n, 5)}") for n in range(200)),
+    *((10 + n, "Zorblat of 77b: ask zb@mail.test today. Zorblat") for n in range(10)),
+    *((20 + n, "Flat 77b is free today, of course.") for n in range(3)),
+    (30, f"Quillon q@mail.test {'of ' * 10}faraway Quillon"),
+    *((100 + n, f"of today ask or x é 5 {prose(n, 5)}") for n in range(200)),
 ]
 
 
@@ -74,19 +76,44 @@ def test_entities_are_replaced_by_their_kind(sanitised):
     assert sanitised[1] == "﻿😀 [EMAIL]﻿, [IP]; [CARD] or [PHONE]."
     assert sanitised[3] == "[PHONE] x [EMAIL]"
     assert sanitised[4] == "[EMAIL][EMAIL] [IP].5"
-    assert sanitised[5] == f"{LONG_RUNS[:400_002]}[EMAIL]"
+    assert sanitised[5] == "[WORD] [NUMBER] [EMAIL]"
     assert sanitised[6] == "é [EMAIL] " * 20_000
 
 
 def test_terms_go_or_are_generalised_by_how_much_they_reveal(result, sanitised):
-    assert sanitised[10] == " of [NUMBER], case0: ask [EMAIL] today. "
+    assert sanitised[10] == " of [NUMBER]: ask [EMAIL] today. "
     spans = next(row["spans"] for row in result if row["doc_id"] == 10)
     terms = [(span["start"], span["end"]) for span in spans if span["kind"] == "term"]
-    assert terms == [(0, 7), (11, 14), (47, 54)]
+    assert terms == [(0, 7), (11, 14), (40, 47)]
 
 
-def test_copies_of_one_document_are_no_evidence(sanitised):
-    assert sanitised[30] == "Quillon copied this: [EMAIL]"
+def test_a_rare_name_beside_an_entity_is_generalised_throughout(sanitised):
+    assert sanitised[30] == f"[NAME] [EMAIL] {'of ' * 10}faraway [NAME]"
+
+
+def test_revealing_terms_equal_those_of_counting_by_hand(spark):
+    chance = random.Random(2)
+    cases = [
+        (chance.choice([None, *range(9)]), [f"t{int(chance.paretovariate(0.4))}" for _ in "abcd"])
+        for _ in range(150)
+    ]
+    cases += cases[:20]
+    entities = Counter(entity for entity, _ in cases)
+    terms = Counter(term for _, words in cases for term in set(words))
+    both = Counter((entity, term) for entity, words in cases for term in set(words))
+
+    def reveals(term: str, entity: int) -> bool:
+        prior = entities[entity] / len(cases)
+        return math.log(both[entity, term] / (terms[term] + 1) / prior) / -math.log(prior) >= 0.8
+
+    texts = [" ".join(words) + ("" if e is None else f" 10.0.0.{e}") for e, words in cases]
+    docs = documents(spark, [(n % 150, text) for n, text in enumerate(texts)])
+    result = rows_of(find_personal_data(docs, Policy(generalise_at=0.8)))
+    for row in result:
+        entity, words = cases[row["doc_id"]]
+        found = [row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"]
+        assert found == [term for term in words if entity is not None and reveals(term, entity)]
+    assert any(len(row["spans"]) > 1 for row in result)
 
 
 def test_documents_without_entities_never_change(result):
@@ -97,7 +124,9 @@ def test_documents_without_entities_never_change(result):
 
 def test_sanitised_documents_keep_their_columns(spark, configure, sanitised):
     configure(NO_BROADCAST)
-    docs = documents(spark, [row for row in ROWS if row[0] in range(10, 300) or row[0] == 9001])
+    # Null texts make up for the rows left out, since disclosure depends on the corpus's size.
+    rows = [row for row in ROWS if row[0] in range(10, 300)] + [(9001, None)] * 320
+    docs = documents(spark, rows)
     edited = sanitise_documents(docs)
     assert edited.dtypes == docs.dtypes
     for row in rows_of(edited):
@@ -106,12 +135,12 @@ def test_sanitised_documents_keep_their_columns(spark, configure, sanitised):
 
 
 def test_listed_phrases_are_protected_like_any_entity(spark):
-    texts = [f"case{n} takes zorvex for blue fever (type 2)" for n in range(3)]
+    texts = [f"case{n} takes zorvex for blue fever (type 2)" for n in range(5)]
     texts += [f"case{n} takes tea for blue feverfew" for n in range(30)]
     policy = Policy(phrases=("blue fever", "blue fever (type 2)"))
     found = rows_of(find_personal_data(documents(spark, enumerate(texts)), policy))
     changed = sorted(row["sanitised_text"] for row in found if row["spans"])
-    assert changed == [f"case{n} takes  for [PHRASE]" for n in range(3)]
+    assert changed == [f"case{n} takes [WORD] for [PHRASE]" for n in range(5)]
 
 
 def test_no_documents_give_no_rows(spark):
