@@ -4,24 +4,26 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, as data l
 """
 
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from notesift.llm.corpus import whole_text
-from notesift.llm.words import Words, binary_array, binary_buffers, word_blocks
+from notesift.llm.words import binary_array, binary_buffers, word_blocks
 
 ID_BYTES = 4
 
 _ID_TYPE = "<u4"
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 500
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,24 +34,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def token_ids(text: Column, tokenizer_path: str, word_by_word: bool = False) -> Column:
     """The ids of a non-null text, without added special tokens.
 
-    The file is read where the job is submitted and travels with the tasks. Set `word_by_word` if
-    the tokenizer splits at white space and drops it: each task then encodes a word only once.
+    The file is read where the job is submitted and travels with the tasks. `word_by_word` makes a
+    task encode each distinct word only once. It suits a BPE that marks word ends, drops white space
+    and separates letters from punctuation.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, known = Tokenizer.from_str(definition), {}
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for texts in batches:
-            if word_by_word:
-                blocks = [_encode_words(tokenizer, words, known) for words in word_blocks(texts)]
-                yield pa.concat_arrays(blocks).cast(pa.binary())
-            else:
-                yield pa.array([_encode(tokenizer, text.as_py()) for text in texts], pa.binary())
+        encoder = _WordEncoder(tokenizer) if word_by_word else partial(_encode_each, tokenizer)
+        return (encoder(texts).cast(pa.binary()) for texts in batches)
 
-    return encode(text)
+    return encode(F.make_valid_utf8(text))
 
 
 def cut_pieces(
@@ -80,29 +81,63 @@ def cut_pieces(
     )
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, _ID_TYPE).tobytes()
-
-
-def _encode_words(tokenizer: Tokenizer, words: Words, known: dict[bytes, bytes]) -> pa.Array:
-    """The ids of each text of a block. `known` remembers the ids of words from block to block."""
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    spellings = words.spellings()
-    new = [word for word in spellings if word not in known]
-    calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-    known.update(zip(new, chain.from_iterable(_ids_by_word(tokenizer, call) for call in calls)))
-    by_spelling = pa.array([known[word] for word in spellings], pa.large_binary())
-    ids, word_starts = binary_buffers(by_spelling.take(words.ids))
-    return binary_array(ids, word_starts[words.bounds])
-
-
-def _ids_by_word(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoding = tokenizer.encode(
-        [word.decode(errors="replace") for word in words],
-        is_pretokenized=True,
-        add_special_tokens=False,
-    )
-    ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-    edges = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-    return [ids[start:end] for start, end in zip(edges, edges[1:])]
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID_TYPE)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids = [_encode(tokenizer, text.as_py()).tobytes() for text in texts]
+    return pa.array(ids, pa.large_binary())
+
+
+class _WordEncoder:
+    """Encodes batches of texts, remembering the ids of a bounded number of words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, token_id in tokenizer.get_vocab().items():
+            self._ends_word[token_id] = token.endswith(tokenizer.model.end_of_word_suffix)
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        blocks = [(words.vocabulary, words.ids, words.bounds) for words in word_blocks(texts)]
+        halves = pa.concat_arrays([_stems_and_tails(vocabulary) for vocabulary, *_ in blocks])
+        ids, edges = binary_buffers(self._look_up(halves))
+        by_word, encoded = binary_array(ids, edges[::2].copy()), []
+        for vocabulary, numbers, bounds in blocks:
+            ids, edges = binary_buffers(by_word.take(numbers))
+            encoded.append(binary_array(ids, edges[bounds]))
+            by_word = by_word[len(vocabulary) :]
+        return pa.concat_arrays(encoded)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        new = numbered.dictionary[len(self._known) :].view(pa.large_string())
+        order = pc.sort_indices(pc.utf8_is_alpha(new))
+        calls = (order[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = pa.chunked_array(map(self._encode_words, map(new.take, calls)), pa.large_binary())
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids.take(pc.sort_indices(order)).chunks])
+        found = all_ids.take(numbered.indices[len(self._known) :])
+        self._known = numbered.dictionary[:_REMEMBERED_WORDS]
+        self._known_ids = all_ids[:_REMEMBERED_WORDS]
+        return found
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of letters go in one call, since their ids can be told apart by the word ends."""
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = _encode(self._tokenizer, " ".join(words.to_numpy(zero_copy_only=False)))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return binary_array(ids, ID_BYTES * np.append(0, ends))
+        return _encode_each(self._tokenizer, words)
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Each word as two: its letters and the punctuation after them, or else itself and nothing."""
+    stems = pc.ascii_rtrim(words.view(pa.large_string()), string.punctuation)
+    lengths = pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), pc.binary_length(words))
+    data, edges = binary_buffers(words)
+    cuts = np.repeat(edges, 2)[:-1]
+    cuts[1::2] += lengths.to_numpy()
+    return binary_array(data, cuts)
