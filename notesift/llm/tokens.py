@@ -136,7 +136,9 @@ class _WordEncoder:
 def _stems_and_tails(words: pa.Array) -> pa.Array:
     """Each word as two: its letters and the punctuation after them, or else itself and nothing."""
     stems = pc.ascii_rtrim(words.view(pa.large_string()), string.punctuation)
-    lengths = pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), pc.binary_length(words))
+    # Another last letter may lower-case into a mark, as 'İ' does, and join the punctuation.
+    splits = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    lengths = pc.if_else(splits, pc.binary_length(stems), pc.binary_length(words))
     data, edges = binary_buffers(words)
     cuts = np.repeat(edges, 2)[:-1]
     cuts[1::2] += lengths.to_numpy()

@@ -77,6 +77,9 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, word_by_word):
         (2, "a " * 64),
         (3, "It's é ́x ΟΔΟΣ 12.5 İstanbul, a). x<|endoftext|>y \x1c   'll"),
     ]
+    # Garbled on purpose, to put every kind of character beside every other.
+    chance, parts = random.Random(1), [*"AbJÉİßΣ中1'., \n\xa0\N{COMBINING CARON}", "<|endoftext|>"]
+    rows += [(10 + n, "".join(chance.choices(parts, k=15))) for n in range(3000)]
     path = tokenizer_file(name)
     pieces = rows_of(cut_pieces(documents(spark, rows), path, 64, 0, word_by_word))
     assert Counter(tuple(row.values()) for row in pieces) == Counter(pieces_by_hand(rows, path, 64))
