@@ -4,11 +4,12 @@ Large-star and small-star steps (Kiveris et al., "Connected Components in MapRed
 2014) alternate until every component is a star around its smallest node. The number of passes
 grows with the logarithm of a chain's length, and the number of edges never grows. Each step is a
 minimum and a join, so no task gathers the neighbours of a hub. After each pass, every task also
-merges the edges that it happens to hold, which saves passes.
+merges the edges that it holds, which saves passes; tasks are sized by the number of edges left.
 
 Inside this module an edge always points from `node` to a smaller `parent`.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +23,22 @@ from notesift.sources.workspace import materialize
 _BLOCK_EDGES = 2_000_000
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, left: str, right: str, task_edges: int = 250_000
+) -> DataFrame:
     """(node, parent) for each node but the smallest of its component, which is the parent."""
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).cast("bigint").alias("node"),
         F.least(left, right).cast("bigint").alias("parent"),
     )
+    links = stored = materialize(links)
     while True:
-        links = materialize(links.distinct().mapInArrow(_merge_blocks, "node long, parent long"))
-        if _is_star_forest(links):
-            return links
-        links = _small_star(_large_star(links))
+        tasks = math.ceil(stored.count() / min(task_edges, _BLOCK_EDGES)) or 1
+        merged = links.coalesce(tasks).mapInArrow(_merge_blocks, "node long, parent long")
+        stored = materialize(merged)
+        if tasks == 1 or _is_star_forest(stored):
+            return stored
+        links = _small_star(_large_star(stored)).distinct()
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -90,6 +90,7 @@ def test_components_of_a_long_chain_a_hub_and_pairs_across_many_tasks(spark, con
     chain, hub, rest = nodes[:1_500], nodes[1_500:2_500], nodes[2_500:]
     pairs = list(zip(rest[::2], rest[1::2], strict=True))
     edges = [*zip(chain, chain[1:], strict=False), *((hub[0], node) for node in hub), *pairs * 2]
-    found = connected_components(literal_frame(spark, edges, "a long, b long"), "a", "b")
+    table = literal_frame(spark, edges, "a long, b long")
+    found = connected_components(table, "a", "b", task_edges=400)
     groups = [sorted(group) for group in (chain, hub, *pairs)]
     assert rows(found) == sorted((node, group[0]) for group in groups for node in group[1:])
