@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from notesift.llm.corpus import whole_text
 from notesift.llm.words import binary_array, binary_buffers, word_blocks
@@ -35,8 +36,8 @@ def token_ids(text: Column, tokenizer_path: str, word_by_word: bool = False) ->
     """The ids of a non-null text, without added special tokens.
 
     The file is read where the job is submitted and travels with the tasks. `word_by_word` makes a
-    task encode each distinct word only once. It suits a BPE that marks word ends, drops white space
-    and separates letters from punctuation.
+    task encode each distinct word only once. It suits a BPE that ignores case, marks word ends,
+    drops white space and separates letters from punctuation.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -95,6 +96,9 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        # Words of a to z need no normalising or splitting, which is half of a tokenizer's work.
+        self._model_only = Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = CharDelimiterSplit(" ")
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, token_id in tokenizer.get_vocab().items():
             self._ends_word[token_id] = token.endswith(tokenizer.model.end_of_word_suffix)
@@ -114,10 +118,10 @@ class _WordEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
         new = numbered.dictionary[len(self._known) :].view(pa.large_string())
-        order = pc.sort_indices(pc.utf8_is_alpha(new))
+        order = np.lexsort([pc.ascii_is_alpha(new), pc.utf8_is_alpha(new)])
         calls = (order[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         new_ids = pa.chunked_array(map(self._encode_words, map(new.take, calls)), pa.large_binary())
-        all_ids = pa.concat_arrays([self._known_ids, *new_ids.take(pc.sort_indices(order)).chunks])
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids.take(np.argsort(order)).chunks])
         found = all_ids.take(numbered.indices[len(self._known) :])
         self._known = numbered.dictionary[:_REMEMBERED_WORDS]
         self._known_ids = all_ids[:_REMEMBERED_WORDS]
@@ -126,7 +130,8 @@ class _WordEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words of letters go in one call, since their ids can be told apart by the word ends."""
         if pc.all(pc.utf8_is_alpha(words)).as_py():
-            ids = _encode(self._tokenizer, " ".join(words.to_numpy(zero_copy_only=False)))
+            text = " ".join(words.to_numpy(zero_copy_only=False))
+            ids = _encode(self._model_only if text.isascii() else self._tokenizer, text)
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
                 return binary_array(ids, ID_BYTES * np.append(0, ends))
@@ -134,7 +139,10 @@ class _WordEncoder:
 
 
 def _stems_and_tails(words: pa.Array) -> pa.Array:
-    """Each word as two: its letters and the punctuation after them, or else itself and nothing."""
+    """Each word as two: its letters and the punctuation after them, or else itself and nothing.
+
+    Letters that are all ASCII are lower-cased.
+    """
     stems = pc.ascii_rtrim(words.view(pa.large_string()), string.punctuation)
     # Another last letter may lower-case into a mark, as 'İ' does, and join the punctuation.
     splits = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
@@ -142,4 +150,5 @@ def _stems_and_tails(words: pa.Array) -> pa.Array:
     data, edges = binary_buffers(words)
     cuts = np.repeat(edges, 2)[:-1]
     cuts[1::2] += lengths.to_numpy()
-    return binary_array(data, cuts)
+    halves = binary_array(data, cuts).view(pa.large_string())
+    return pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves).view(words.type)
