@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import any_of
-from notesift.functions.vectors import all_finite
-from notesift.schemas import DOCUMENT_KEY, EMBEDDING_DIM, ROLES, SENTENCE_KEY
-from notesift.skew import keys_fit_broadcast
+from notesift.functions.vectors import all_finite, is_vector
+from notesift.schemas import DOCUMENT_KEY, EMBEDDING_DIM, ROLES, SENTENCE_KEY, SERVING
+from notesift.skew import greatest_per_key, keys_fit_broadcast, lookup_join
 from notesift.sources.workspace import materialize
 
-_REQUIRED = (*SENTENCE_KEY, "createdatetime", "type", "sentence_text", "sentiment", "intent_type")
+LOADED = "loaded"
+REQUIRED = [name for name in SERVING.names if name not in ("pidm", "embedding")]
 
 
 def row_violations(dim: int = EMBEDDING_DIM) -> dict[str, Column]:
@@ -22,21 +23,24 @@ def row_violations(dim: int = EMBEDDING_DIM) -> dict[str, Column]:
     }
 
 
-def is_loadable(dim: int = EMBEDDING_DIM) -> Column:
-    """Whether a row breaks no constraint and lacks no value that the serving table requires."""
-    missing = [F.col(name).isNull() for name in _REQUIRED]
-    return ~any_of([*missing, *row_violations(dim).values()])
+def with_load_status(
+    sentences: DataFrame, dim: int = EMBEDDING_DIM, unique_keys: bool = False
+) -> DataFrame:
+    """The serving columns of every row, and the first `status` that applies to it.
 
-
-def mark_loadable(sentences: DataFrame, dim: int, unique_keys: bool) -> DataFrame:
-    """Add `loadable`. Unless keys are known to be unique, no row of a repeated key is."""
-    if unique_keys:
-        return sentences.withColumn("loadable", is_loadable(dim))
-    repeated = materialize(sentences.groupBy(*SENTENCE_KEY).count().where("count > 1"))
-    if keys_fit_broadcast(repeated):
-        repeated = F.broadcast(repeated)
-    loadable = (is_loadable(dim) & F.col("count").isNull()).alias("loadable")
-    return sentences.join(repeated, SENTENCE_KEY, "left").select(*sentences.columns, loadable)
+    'null_required' lacks a `REQUIRED` value, and 'bad_vector' has an embedding that is not `dim`
+    finite values. Of a key's remaining rows the greatest is 'loaded', comparing columns in order
+    with null lowest; the others, its copies included, are 'repeated_key'. So a faulty row never
+    displaces a sound one. `unique_keys` promises that no key repeats, and spares that check.
+    """
+    embedding = F.col("embedding")
+    status = (
+        F.when(any_of([F.col(name).isNull() for name in REQUIRED]), "null_required")
+        .when(embedding.isNotNull() & ~is_vector(embedding, dim), "bad_vector")
+        .otherwise(LOADED)
+    )
+    checked = sentences.select(*SERVING.names).to(SERVING).withColumn("status", status)
+    return checked if unique_keys else _settle_keys(checked)
 
 
 def constraint_report(sentences: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -61,3 +65,27 @@ def constraint_report(sentences: DataFrame, dim: int = EMBEDDING_DIM) -> DataFra
         for check in checks
     ]
     return per_document.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def _settle_keys(checked: DataFrame) -> DataFrame:
+    """Leave one loaded row per key, without ranking a key's rows in one task.
+
+    The key columns alone tell which keys repeat, and only their rows are compared whole. Rows are
+    numbered to tell copies apart, and stored so that a retried task sees the same numbers.
+    """
+    rows = materialize(checked.withColumn("_number", F.monotonically_increasing_id()))
+    is_sound = F.col("status") == LOADED
+    repeated = rows.where(is_sound).groupBy(*SENTENCE_KEY).count().where("count > 1")
+    rivals = _join_by_key(rows.where(is_sound), repeated.drop("count"), "inner")
+    winners = greatest_per_key(rivals, SENTENCE_KEY).select(
+        *SENTENCE_KEY, F.col("_number").alias("_winner")
+    )
+    has_lost = is_sound & (F.col("_number") != F.col("_winner"))
+    status = F.when(has_lost, "repeated_key").otherwise(F.col("status"))
+    return _join_by_key(rows, winners, "left").select(*SERVING.names, status.alias("status"))
+
+
+def _join_by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = materialize(keys)
+    lookup = F.broadcast(keys) if keys_fit_broadcast(keys) else keys
+    return lookup_join(rows, lookup, SENTENCE_KEY, how, spread_by=["_number"])

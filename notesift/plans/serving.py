@@ -3,10 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from notesift.operators.sampling import DEFAULT_SEED, is_sampled_document
-from notesift.operators.serving import mark_loadable
-from notesift.schemas import EMBEDDING_DIM, SERVING
+from notesift.operators.serving import LOADED, with_load_status
+from notesift.schemas import EMBEDDING_DIM, QUARANTINE, SERVING
 from notesift.sources.files import Folder
 from notesift.sources.readers import scan_table
 from notesift.sources.tables import Table
@@ -30,20 +31,22 @@ def export_serving(
 ) -> bool:
     """Replace `target` with the rows that meet its constraints, and `rejects` with the others.
 
-    One scan sorts the rows out, after one of the keys that `unique_keys` spares a history. An
-    empty input changes neither table and returns False.
+    A rejected row is kept whole, with the `status` that `with_load_status` gives it. A history,
+    which has `unique_keys`, is sorted out in one scan. An empty input changes neither table and
+    returns False.
     """
-    checked = mark_loadable(sentences.select(*SERVING.names).to(SERVING), dim, unique_keys)
-    staged = Folder(target.spark, target.stage(checked, partition_by=["loadable"]))
-    good, bad = staged.matching("loadable=true"), staged.matching("loadable=false")
-    if not good and not bad:
+    checked = with_load_status(sentences, dim, unique_keys)
+    staged = Folder(target.spark, target.stage(checked, partition_by=["status"]))
+    written, good = staged.matching("status=*"), staged.matching(f"status={LOADED}")
+    if not written:
         log.warning("no sentences to load; %s is unchanged", target.path)
         return False
     # The rejects get files of their own, so that they outlive this version of the target.
-    if bad:
-        rejects.replace(scan_table(target.spark, *bad, SERVING))
+    if written == good:
+        rejects.truncate(QUARANTINE)
     else:
-        rejects.truncate(SERVING)
+        all_rows = scan_table(target.spark, staged.path, QUARANTINE)
+        rejects.replace(all_rows.where(F.col("status") != LOADED))
     if good:
         target.adopt(*good, SERVING)
     else:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notesift.inputs import Inputs
+from notesift.models.encoders import require_unit_norm
+from notesift.operators.enrich import enrich
 from notesift.operators.sampling import is_sampled_document
-from notesift.operators.serving import constraint_report
+from notesift.operators.serving import LOADED, REQUIRED, constraint_report
 from notesift.plans.serving import export_serving, run_sample
-from notesift.queries.enrichment import is_vector_sql
+from notesift.queries.enrichment import ENRICHED_CTES, is_vector_sql
+from notesift.queries.history import SHOWN
 from notesift.queries.scratch import scratch_table
-from notesift.schemas import DOCUMENT_KEY, ROLES, SERVING
+from notesift.schemas import DOCUMENT_KEY, QUARANTINE, ROLES, SERVING
 
 SAMPLE_FRACTION = 0.1
 
@@ -28,6 +31,33 @@ WHERE {" AND ".join(f"{role} IS NOT NULL" for role in ROLES)}
   AND (embedding IS NULL OR {is_vector_sql("embedding", 384)})"""
 
 
+def enforce_serving_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batch and the freshly enriched sentences, and show what became of every row."""
+    inputs = Inputs(spark, data_dir)
+    require_unit_norm(inputs.encoder)
+    fresh = enrich(inputs.table("parsed_sentences", spread=True), inputs.encoder, inputs.models)
+    target = scratch_table(spark, "serving", SERVING)
+    quarantine = scratch_table(spark, "rejects", QUARANTINE)
+    export_serving(inputs.table("sentence_batch").unionByName(fresh), target, quarantine)
+    loaded = target.read().withColumn("status", F.lit(LOADED))
+    return loaded.unionByName(quarantine.read()).select(*SHOWN, "status")
+
+
+ENFORCE_SERVING_CONSTRAINTS_SQL = f"""
+WITH {ENRICHED_CTES},
+candidates AS (
+    SELECT *, CASE
+        WHEN {" OR ".join(f"{name} IS NULL" for name in REQUIRED)} THEN 'null_required'
+        WHEN NOT {is_vector_sql("embedding", 384)} THEN 'bad_vector' END AS fault
+    FROM (FROM sentence_batch UNION ALL BY NAME FROM enriched))
+SELECT {", ".join(SHOWN)}, coalesce(fault, if(
+    row_number() OVER (
+        PARTITION BY source, source_id, sentence_pos, fault
+        ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in SERVING.names)}) = 1,
+    'loaded', 'repeated_key')) AS status
+FROM candidates"""
+
+
 def sample_serving_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sample of whole documents, and show for every document how much was written."""
     history, sample = Inputs(spark, data_dir).history(), scratch_table(spark, "sample")

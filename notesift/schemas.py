@@ -73,6 +73,7 @@ ENRICHED = _struct(
 )
 TAGGED = _struct(*ENRICHED, topics=_TEXTS)
 SERVING = _struct(*(field for field in ENRICHED if field.name != "intent_score"))
+QUARANTINE = _struct(*SERVING, status=_TEXT)
 
 RULESETS = _struct(
     id=_TEXT,

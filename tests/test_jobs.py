@@ -11,6 +11,7 @@ from notesift.functions.dates import DateWindow
 from notesift.inputs import Inputs
 from notesift.models.lexicon import cue_word_intent
 from notesift.models.suite import TextModels, pretrained
+from notesift.operators import serving
 from notesift.operators.tagging import tag_topics
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
@@ -211,7 +212,35 @@ def test_loading_the_serving_table(spark, tmp_path):
     assert all("/bad/data/" in file for file in rejects.read().inputFiles())
     twice = [sentence("twice", text=text) for text in "ab"]
     unlabelled, anonymous = sentence("blank", sentiment=None), sentence("anonymous", pidm=None)
-    assert load(*twice, unlabelled, anonymous) == [["anonymous"], ["blank", "twice", "twice"]]
+    assert load(*twice, unlabelled, anonymous) == [["anonymous", "twice"], ["blank", "twice"]]
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_the_greatest_sound_row_of_a_key_is_loaded(
+    spark, configure, monkeypatch, tmp_path, keys_fit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(serving, "keys_fit_broadcast", lambda _: keys_fit)
+    candidates = [
+        sentence(text="z", theme=None, embedding=[1.0]),
+        sentence(text="y", embedding=[1.0, float("nan")]),
+        *[sentence(text="b", lemma=["pay"])] * 2_000,
+        sentence(text="b", lemma=[None, "pay"]),
+        sentence(text="c", pidm=None),
+        sentence("alone", text=""),
+        sentence(None, text="keyless"),
+    ]
+    target, rejects = Table(spark, str(tmp_path / "serving")), Table(spark, str(tmp_path / "bad"))
+    export_serving(frame(spark, TAGGED, candidates).repartition(3), target, rejects, dim=2)
+    assert rows(target.read(), "sentence_text", "lemma") == [("", []), ("b", ["pay"])]
+    assert rejects.read().columns == [*SERVING.names, "status"]
+    assert rows(rejects.read().groupBy("sentence_text", "status").count()) == [
+        ("b", "repeated_key", 2_000),
+        ("c", "repeated_key", 1),
+        ("keyless", "null_required", 1),
+        ("y", "bad_vector", 1),
+        ("z", "null_required", 1),
+    ]
 
 
 def test_the_serving_sample_has_whole_documents(spark, medium):
