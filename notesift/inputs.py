@@ -10,22 +10,22 @@ from notesift.operators.addresses import DOMAIN_ALIASES, Register
 from notesift.operators.feeds import Feeds
 from notesift.rules.book import RuleBook
 from notesift.schemas import INPUT_TABLES
-from notesift.sources.readers import conform, scan_table, spread_single_file
+from notesift.sources.readers import conform, is_path, scan_table, spread_single_file
 
 
 class Inputs:
     """The input tables `<folder>/<name>.parquet`, each read with its declared schema.
 
-    `locations` points single tables elsewhere, to a path or a catalog table. `columns` gives a
-    table's own names for its columns, as in `{"emails": {"html": "BODY"}}`. `encoder` and `models`
-    replace the built-in ones. Nothing is read until it is asked for.
+    `locations` points single tables elsewhere: to a path, a catalog table or a DataFrame. `columns`
+    gives a table's own names for its columns, as in `{"emails": {"html": "BODY"}}`. `encoder` and
+    `models` replace the built-in ones. Nothing is read until it is asked for.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        locations: Mapping[str, str] | None = None,
+        locations: Mapping[str, str | DataFrame] | None = None,
         aliases: Mapping[str, str] = DOMAIN_ALIASES,
         encoder: Encoder | None = None,
         models: TextModels | None = None,
@@ -44,18 +44,25 @@ class Inputs:
             if unknown := renamed.keys() - INPUT_TABLES[name].names:
                 raise ValueError(f"unknown columns of {name}: {', '.join(sorted(unknown))}")
 
-    def location(self, name: str) -> str:
+    def location(self, name: str) -> str | DataFrame:
         return self._locations.get(name, f"{self.folder}/{name}.parquet")
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """One input. Jobs that do much per row ask to `spread` it over the cores."""
         location, schema = self.location(name), INPUT_TABLES[name]
+        if isinstance(location, DataFrame):
+            return conform(location, schema, self._columns.get(name, {}))
         if name in self._columns:
             table = conform(scan_table(self.spark, location), schema, self._columns[name])
         else:
             table = scan_table(self.spark, location, schema)
         return spread_single_file(table, location) if spread else table
 
+    def is_plain_parquet(self, name: str) -> bool:
+        """Whether an input is files under the standard column names, which a table can share."""
+        location = self.location(name)
+        return isinstance(location, str) and is_path(location) and name not in self._columns
+
     def register(self) -> Register:
         return Register(self.table("people"), aliases=self._aliases)
 

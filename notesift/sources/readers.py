@@ -30,10 +30,14 @@ def scan_table(spark: SparkSession, location: str, schema: StructType | None = N
 def conform(df: DataFrame, schema: StructType, columns: Mapping[str, str]) -> DataFrame:
     """A table with its own column names and types as `schema`. A malformed value becomes null.
 
-    `columns` maps those names of `schema` that the table lacks to the table's own.
+    `columns` maps names of `schema` to the table's own, which are taken literally, periods and
+    spaces included. Case counts only between columns that differ in nothing else. Raises
+    ValueError unless each name finds exactly one column.
     """
-    return df.select(
-        *(F.col(columns.get(f.name, f.name)).try_cast(f.dataType).alias(f.name) for f in schema)
+    places = [_place_of(columns.get(name, name), df.columns) for name in schema.names]
+    numbered = df.toDF(*(f"_{place}" for place in range(len(df.columns))))
+    return numbered.select(
+        *(F.col(f"_{n}").try_cast(f.dataType).alias(f.name) for n, f in zip(places, schema))
     )
 
 
@@ -73,3 +77,12 @@ def literal_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _place_of(wanted: str, names: Sequence[str]) -> int:
+    exact = [place for place, name in enumerate(names) if name == wanted]
+    places = exact or [place for place, name in enumerate(names) if name.lower() == wanted.lower()]
+    if len(places) != 1:
+        problem = "more than one" if places else "no"
+        raise ValueError(f"{problem} column {wanted!r} among {', '.join(map(repr, names))}")
+    return places[0]
