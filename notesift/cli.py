@@ -22,7 +22,7 @@ from notesift.operators.sampling import is_sampled_document
 from notesift.plans import training
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
-from notesift.plans.history import import_history, run_refresh, run_retag
+from notesift.plans.history import import_history, run_reembed, run_refresh, run_retag, run_tag
 from notesift.plans.ingest import run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
 from notesift.plans.serving import export_serving
@@ -72,6 +72,14 @@ class Commands:
         job.run(resume=not from_scratch)
         job.report().orderBy("chunk").show(chunks)
 
+    def tag(self):
+        """Tag the whole history afresh with the active topics."""
+        run_tag(self._tables.history, self._inputs.active_topics())
+
+    def reembed(self):
+        """Move the whole history to the current encoder and tag it afresh."""
+        run_reembed(self._tables.history, self._inputs.table("rulesets"), self._inputs.encoder)
+
     def retag(self, topic, rule_file):
         """Apply one edited rule to the history and leave the other tags."""
         run_retag(self._tables.history, topic, rule_file.read_text("utf-8"), self._inputs.encoder)

@@ -35,6 +35,15 @@ def text_vectors_sql(texts: str) -> str:
     WHERE size > 0"""
 
 
+def embeddings_sql(sentences: str) -> str:
+    """SQL for the `embedding` of each distinct `sentence_text` of a relation."""
+    long_enough = f"(SELECT sentence_text AS text FROM {sentences} WHERE NOT {_IS_SHORT})"
+    return f"""
+    SELECT sentence_text, coalesce(vector, list_resize([]::DOUBLE[], 384, 0))::FLOAT[] AS embedding
+    FROM (SELECT DISTINCT sentence_text FROM {sentences})
+    LEFT JOIN ({text_vectors_sql(long_enough)}) ON text = sentence_text"""
+
+
 # Defines `enriched`: each parsed sentence with everything that is derived from it.
 ENRICHED_CTES = f"""
 parsed AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM parsed_sentences),

@@ -5,9 +5,12 @@ import pytest
 
 from notesift.cli import main
 from notesift.inputs import Inputs
+from notesift.operators.enrich import audit_embeddings
+from notesift.queries.topics import tag_topics
 from notesift.rules.compose import every, leaf
-from notesift.schemas import INPUT_TABLES
+from notesift.schemas import INPUT_TABLES, SENTENCE_KEY
 from notesift.sources.tables import Table
+from tests.support import rows
 
 
 @pytest.fixture
@@ -56,6 +59,14 @@ def test_a_backfill_can_start_a_history(notesift, stored):
     assert stored("history").count() == keys.count() > 0
 
 
+def test_the_history_is_tagged_afresh_and_moved_to_the_encoder(spark, small, notesift, stored):
+    notesift("import-history")
+    notesift("tag")
+    assert rows(stored("history"), *SENTENCE_KEY, "topics") == rows(tag_topics(spark, small))
+    notesift("reembed")
+    assert rows(audit_embeddings(stored("history"), by=[]), "status") == [("unit",), ("zero",)]
+
+
 def test_streams_catch_up_with_a_landing_folder(small, notesift, stored, tmp_path):
     for name in INPUT_TABLES:
         (tmp_path / "landing" / name).mkdir(parents=True)

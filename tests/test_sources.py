@@ -7,11 +7,14 @@ from pyspark.sql.types import StructType
 
 from notesift.inputs import Inputs
 from notesift.operators.feeds import unified_records
+from notesift.plans.history import import_history
+from notesift.plans.ingest import run_ingest
+from notesift.sources.pruning import split_by_file
 from notesift.sources.readers import literal_frame, scan_table
 from notesift.sources.tables import ORIGIN, Table
 from notesift.sources.upserts import replace_keys
 from notesift.sources.workspace import fresh_path, shared_folder
-from tests.support import at, physical_plan, rows
+from tests.support import at, physical_plan, rows, write_files
 
 
 @pytest.fixture
@@ -128,6 +131,45 @@ def test_feeds_may_have_their_own_column_names_and_types(spark, small, tmp_path)
         Inputs(spark, small, columns={"emails": {"body": "BODY"}})
 
 
+def test_mapped_column_names_are_taken_literally(spark):
+    own = literal_frame(spark, [("x", "Hi", 1, "y")], "a string, b string, c int, d string")
+
+    def read(names, **columns):
+        tables = {"documents": own.toDF(*names)}
+        inputs = Inputs(spark, "/nowhere", tables, columns={"documents": columns})
+        return rows(inputs.table("documents"))
+
+    assert read(["text", "a.b `c`", "DOC_ID", "A.B `C`"], text="a.b `c`") == [(1, "Hi")]
+    assert read(["x", "doc_id", "text", "x"], text="doc_id", doc_id="text") == [(1, "Hi")]
+    with pytest.raises(ValueError, match="more than one column 'x'"):
+        read(["x", "text", "doc_id", "x"], text="x")
+
+
+def test_a_mapping_to_an_absent_column_writes_nothing(spark, small, table):
+    inputs = Inputs(spark, small, columns={"enrollment_notes": {"modified": "EditedAt"}})
+    with pytest.raises(ValueError, match="no column 'EditedAt'"):
+        run_ingest(inputs, table, "2023-01-01", "2023-01-31", backfill=True)
+    assert table.head().version == 0 and table.unused_folders() == []
+
+
+def test_a_mapped_feed_still_skips_files(spark, small, tmp_path):
+    notes = Inputs(spark, small).table("mentor_notes").limit(40)
+    stored = write_files(notes.withColumnRenamed("created", "Logged At"), tmp_path / "notes", 2)
+    names = {"mentor_notes": {"created": "Logged At"}}
+    mapped = Inputs(spark, small, {"mentor_notes": stored}, columns=names).table("mentor_notes")
+    first = notes.first().id
+    touched, others = split_by_file(mapped, lambda df: df.where(df.id == first))
+    assert 0 < touched.count() < others.count()
+
+
+def test_a_history_with_its_own_column_names_is_copied_not_shared(spark, small, table, tmp_path):
+    usual, path = Inputs(spark, small).history(), str(tmp_path / "own")
+    usual.withColumnRenamed("sentence_text", "body").write.parquet(path)
+    names = {"sentence_history": {"sentence_text": "body"}}
+    import_history(Inputs(spark, small, {"sentence_history": path}, columns=names), table, False)
+    assert rows(table.read(), "sentence_text") == rows(usual, "sentence_text")
+
+
 def test_an_input_can_be_a_catalog_table(spark):
     notes = literal_frame(spark, [("extra", "Hi", 1)], "x string, text string, doc_id int")
     notes.createTempView("notes")
