@@ -6,13 +6,15 @@ than any other.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notesift.operators.tagging import explode_topics
+from notesift.operators.tagging import explode_topics, stored_topics
 from notesift.schemas import DOCUMENT_KEY, NEGATIVE_SENTIMENTS, ROLES, SENTENCE_KEY
-from notesift.skew import top_per_group
+from notesift.skew import lookup_join, top_per_group
+from notesift.sources.workspace import materialize
 
 # Sketches with 2^14 slots have a standard error of 0.8% and take at most 16 KB.
 _SKETCH_BITS = 14
@@ -83,6 +85,68 @@ def student_profile(tagged: DataFrame) -> DataFrame:
     )
 
 
+def precursors(tagged: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
+    """Which topics come up for students shortly before another first does, as early warnings.
+
+    A student's *onset* of a topic is their earliest sentence with it. Another topic precedes it if
+    it tags a sentence of theirs strictly before that, by at most `within`. For each such pair come
+    the students, their share of all who have the topic, and the mean days from their latest
+    preceding sentence to the onset. Sentences without a student or a time are left out.
+
+    Sentences are never paired. Each meets one row with its student's onsets, at most one a topic.
+    """
+    hits = explode_topics(tagged.dropna(subset=["pidm", "createdatetime"]))
+    mentions = materialize(hits.select("pidm", "topic", "createdatetime").distinct())
+    students = materialize(
+        mentions.groupBy("pidm", "topic")
+        .agg(F.min("createdatetime").alias("onset"))
+        .groupBy("pidm")
+        .agg(F.collect_list(F.struct("topic", "onset")).alias("onsets"))
+    )
+    sizes = (
+        students.select(F.inline("onsets"))
+        .groupBy("topic")
+        .agg(F.count("*").alias("n_topic_students"))
+    )
+    # Nothing of a topic lies before its own onset, so a positive lead means two topics.
+    lead = F.col("onset") - F.col("createdatetime")
+    earlier = mentions.withColumnRenamed("topic", "earlier_topic")
+    pairs = (
+        lookup_join(earlier, students, ["pidm"], spread_by=["createdatetime"])
+        .select("pidm", "earlier_topic", "createdatetime", F.inline("onsets"))
+        .withColumn("seconds", lead.cast("decimal(20, 6)"))
+        .where((F.col("seconds") > 0) & (F.col("seconds") <= within.total_seconds()))
+        .groupBy("topic", "earlier_topic", "pidm")
+        .agg(F.min("seconds").alias("seconds"))
+        .groupBy("topic", "earlier_topic")
+        .agg(F.count("*").alias("n_students"), F.sum("seconds").cast("double").alias("seconds"))
+    )
+    days = F.col("seconds") / timedelta(days=1).total_seconds()
+    return pairs.join(sizes, "topic").select(
+        "topic",
+        "earlier_topic",
+        "n_students",
+        "n_topic_students",
+        (F.col("n_students") / F.col("n_topic_students")).alias("share"),
+        (days / F.col("n_students")).alias("mean_lead_days"),
+    )
+
+
+def source_totals(sentences: DataFrame) -> DataFrame:
+    """Each source's sentences, documents, tagged sentences and tags, to check a table by.
+
+    A sentence's tags are its distinct non-null names. Without `topics` the last two are null.
+    """
+    is_tagged = "topics" in sentences.columns
+    tags = F.array_size(F.array_distinct(stored_topics(sentences)))
+    return sentences.groupBy("source").agg(
+        F.count("*").alias("n_sentences"),
+        F.count_distinct("source_id").alias("n_documents"),
+        F.when(F.lit(is_tagged), F.count_if(tags > 0)).alias("n_tagged"),
+        F.when(F.lit(is_tagged), F.sum(tags)).alias("n_tags"),
+    )
+
+
 def sentiment_intent_mix(tagged: DataFrame) -> DataFrame:
     """Each topic's share of every sentiment and intent, and its lift over all sentences."""
     labels = ["sentiment", "intent_type"]

@@ -77,6 +77,29 @@ SELECT pidm, topic, count(*) AS n_sentences, count(DISTINCT (source, source_id))
 FROM hits WHERE pidm IS NOT NULL GROUP BY ALL"""
 
 
+def topic_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics come up for students in the 30 days before another first does."""
+    return topic_reports.precursors(_tagged_history(spark, data_dir))
+
+
+TOPIC_PRECURSORS_SQL = f"""
+{WITH_TAGGED_HISTORY},
+onsets AS (
+    SELECT pidm, topic, min(createdatetime) AS onset,
+           count(*) OVER (PARTITION BY topic) AS n_topic_students
+    FROM hits WHERE pidm IS NOT NULL GROUP BY pidm, topic),
+leads AS (
+    SELECT pidm, o.topic, h.topic AS earlier_topic, n_topic_students,
+           min(epoch_us(onset) - epoch_us(createdatetime)) / 86400e6 AS lead_days
+    FROM onsets o JOIN hits h USING (pidm)
+    WHERE h.topic <> o.topic
+      AND createdatetime < onset AND createdatetime >= onset - INTERVAL 720 HOURS
+    GROUP BY ALL)
+SELECT topic, earlier_topic, count(*) AS n_students, n_topic_students,
+       count(*) / n_topic_students AS share, avg(lead_days) AS mean_lead_days
+FROM leads GROUP BY topic, earlier_topic, n_topic_students"""
+
+
 def topic_sentiment_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic broken down by sentiment and intent, compared with the whole history."""
     return topic_reports.sentiment_intent_mix(_tagged_history(spark, data_dir))
