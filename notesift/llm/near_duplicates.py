@@ -80,7 +80,9 @@ def drop_near_duplicates(
     classes = _classes(_fingerprints(docs, shingle_words), radius, tree_size)
     keepers = classes.groupBy("root").agg(F.min("first")["key"].alias("key"))
     other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    distinct = keyed(docs).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
+    # A stored key has nullable fields. Left to the join, this cast would shuffle the texts again.
+    rows = keyed(docs).withColumn("key", F.col("key").cast(keepers.schema["key"].dataType))
+    distinct = rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
     return distinct.join(keepers, "key", "left_semi").select("row.*")
 
 

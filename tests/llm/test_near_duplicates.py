@@ -18,6 +18,7 @@ from tests.llm.samples import (
     rows_of,
     words_of,
 )
+from tests.support import physical_plan
 
 ROWS = [
     *odd_rows(),
@@ -82,5 +83,12 @@ def test_exactly_one_row_of_each_group_stays(spark, expected):
     assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter([*named, None, None])
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure(NO_BROADCAST)
+    plan = physical_plan(drop_near_duplicates(documents(spark, ROWS[-2:])))
+    above_texts, scan, _ = plan.partition("LocalTableScan [doc_id")
+    assert scan and above_texts.count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
