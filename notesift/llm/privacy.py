@@ -33,14 +33,13 @@ class Policy:
 
     `phrases`, such as names or diagnoses, are entities of kind `phrase` where they stand exactly.
 
-    A term goes with an entity where it is among the `context_terms` before or after it, short of
-    the next match of that kind. Each term is credited with `smoothing` more documents without the
-    entity, so that one meeting is weaker evidence than many. From a disclosure of `generalise_at`
-    the term is replaced by its class, and from `remove_at` it is removed.
+    A term goes with an entity in every document that holds both, however far apart. Each term is
+    credited with `smoothing` more documents without the entity, so that one meeting is weaker
+    evidence than many. From a disclosure of `generalise_at` the term is replaced by its class, and
+    from `remove_at` it is removed.
     """
 
     phrases: tuple[str, ...] = ()
-    context_terms: int = 10
     smoothing: float = 1.0
     generalise_at: float = 0.85
     remove_at: float = 0.97
@@ -124,7 +123,9 @@ def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
     entities = mentions.select(
         "key", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("replacement")
     )
-    terms = _term_spans(rows, mentions, _revealing_terms(rows, mentions, policy), policy.remove_at)
+    holders = materialize(_holders(mentions))
+    exposed = materialize(attach(rows.drop("row"), holders.select("key"), "key"))
+    terms = _term_spans(exposed, _revealing_terms(rows, exposed, holders, policy))
 
     earlier = (
         Window.partitionBy("key")
@@ -143,7 +144,7 @@ def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
-    """(key, kind, start, end, entity, context, copies). An entity is stored only as a hash."""
+    """(key, kind, start, end, entity, copies). An entity is stored only as a hash."""
     text, detectors, telltale = F.col("text"), dict(_DETECTORS), _ANY_ENTITY_HAS
     if phrases := sorted(filter(None, policy.phrases), key=len, reverse=True):
         pattern = _WHOLE_TERMS % "|".join(map(re.escape, phrases))
@@ -153,16 +154,12 @@ def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
         for kind, detector in detectors.items()
     ]
     found = rows.where(text.rlike(telltale)).select("key", F.inline(F.array(*searches)))
-    context = F.concat(
-        F.slice(F.reverse(matches_of(F.col("match.before"), _TERM)), 1, policy.context_terms),
-        F.slice(matches_of(F.col("match.after"), _TERM), 1, policy.context_terms),
-    )
     accepted = [
         F.when(F.col("kind") == kind, detector.accepts(F.col("value")))
         for kind, detector in detectors.items()
     ]
     return (
-        _placed(found, context.alias("context"))
+        _placed(found)
         .where(any_of(accepted))
         .withColumn("entity", F.xxhash64("kind", "value"))
         .drop("value")
@@ -170,15 +167,11 @@ def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _search(text: Column, pattern: Column) -> Column:
-    """Each match as its `value` with the text `before` and `after` it, up to the next match."""
-
-    def zipped(gaps: Column) -> Column:
-        after = F.slice(gaps, 2, F.size(gaps))
-        return F.arrays_zip(matches_of(text, pattern), gaps, after).cast(
-            "array<struct<value: string, before: string, after: string>>"
-        )
-
-    return F.when(F.rlike(text, pattern), let(F.split(text, pattern), zipped))
+    """Each match as its `value` with the text `before` it, back to the previous match."""
+    zipped = F.arrays_zip(matches_of(text, pattern), F.split(text, pattern)).cast(
+        "array<struct<value: string, before: string>>"
+    )
+    return F.when(F.rlike(text, pattern), zipped)
 
 
 def _placed(found: DataFrame, *details: Column) -> DataFrame:
@@ -196,25 +189,58 @@ def _placed(found: DataFrame, *details: Column) -> DataFrame:
     )
 
 
-def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """(entity, term, disclosure) from the policy's lower threshold on, by counts of documents."""
-    together = materialize(
-        mentions.select("entity", "key", "copies", F.explode("context").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"))
+def _holders(mentions: DataFrame) -> DataFrame:
+    """One row per key that has entities, with their `cohorts` as (cohort, n_entity).
+
+    A cohort stands for all entities that occur in just the same documents. They have the same
+    counts with every term, so a long list of addresses meets its terms once, not once per address.
+    """
+    held = mentions.select("entity", "key", "copies").distinct()
+    cohorts = held.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("key")).alias("cohort"), F.sum("copies").alias("n_entity")
     )
-    term_counts = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("n_term"))
-    holders = mentions.select("entity", "key", "copies").distinct()
-    entity_counts = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    counted = lookup_join(together, entity_counts, ["entity"], spread_by=["term"])
-    counted = lookup_join(counted, term_counts, ["term"], spread_by=["entity"])
+    return (
+        attach(held, cohorts, "entity", spread_by=["key"])
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("cohort", "n_entity")).alias("cohorts"))
+    )
+
 
+def _revealing_terms(
+    rows: DataFrame, exposed: DataFrame, holders: DataFrame, policy: Policy
+) -> DataFrame:
+    """By key, the `terms` that reveal one of its entities, and those of them to be `removed`.
+
+    All terms of the `exposed` documents are scored, by counts of documents. No pair meets more
+    often than its rarer side occurs, so pairs that would fall short even then are not counted.
+    """
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-    entity_given_term = F.col("n_both") / (F.col("n_term") + policy.smoothing)
-    disclosure = 1 + F.try_divide(F.log(entity_given_term), information)
-    scored = counted.select("entity", "term", disclosure.alias("disclosure"))
-    return materialize(scored.where(F.col("disclosure") >= policy.generalise_at))
+
+    def disclosure(n_both: Column) -> Column:
+        return 1 + F.try_divide(F.log(n_both / (F.col("n_term") + policy.smoothing)), information)
+
+    may_reveal = disclosure(F.least("n_term", "n_entity")) >= policy.generalise_at
+    entity_counts = holders.select(F.explode("cohorts.n_entity").alias("n_entity")).distinct()
+    term_counts = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("n_term"))
+    candidates = term_counts.join(F.broadcast(entity_counts), may_reveal, "left_semi")
+    terms = attach(_distinct_terms(exposed), candidates, "term", spread_by=["key"])
+    meetings = materialize(
+        attach(terms, holders, "key", spread_by=["term"])
+        .select("key", "term", "n_term", F.inline("cohorts"))
+        .where(may_reveal)
+    )
+    revealing = materialize(
+        meetings.groupBy("cohort", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .select("cohort", "term", disclosure(F.col("n_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.generalise_at)
+    )
+    removed = F.when(F.col("disclosure") >= policy.remove_at, F.col("term"))
+    return (
+        lookup_join(meetings, revealing, ["cohort", "term"], spread_by=["key"])
+        .groupBy("key")
+        .agg(F.collect_set("term").alias("terms"), F.collect_set(removed).alias("removed"))
+    )
 
 
 def _distinct_terms(rows: DataFrame) -> DataFrame:
@@ -222,26 +248,8 @@ def _distinct_terms(rows: DataFrame) -> DataFrame:
     return rows.select("key", F.explode(terms).alias("term"))
 
 
-def _term_spans(
-    rows: DataFrame, mentions: DataFrame, revealing: DataFrame, remove_at: float
-) -> DataFrame:
+def _term_spans(exposed: DataFrame, terms: DataFrame) -> DataFrame:
     """Where revealing terms stand in the documents of their entities, and what replaces them."""
-    holders = attach(mentions, revealing.select("entity").distinct(), "entity", spread_by=["key"])
-    exposed = materialize(attach(rows.drop("row"), holders.select("key").distinct(), "key"))
-
-    by_term = revealing.groupBy("term").agg(
-        F.collect_list(F.struct("entity", "disclosure")).alias("reveals")
-    )
-    terms = (
-        attach(_distinct_terms(exposed), by_term, "term", spread_by=["key"])
-        .select("key", "term", F.inline("reveals"))
-        .join(holders, ["key", "entity"], "left_semi")
-        .groupBy("key")
-        .agg(
-            F.collect_set("term").alias("terms"),
-            F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("removed"),
-        )
-    )
     pattern = F.format_string(_WHOLE_TERMS, F.array_join("terms", "|"))
     found = attach(exposed, terms, "key").withColumns(
         {"kind": F.lit("term"), "found": _search(F.col("text"), pattern)}

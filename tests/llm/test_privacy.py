@@ -88,7 +88,43 @@ def test_terms_go_or_are_generalised_by_how_much_they_reveal(result, sanitised):
 
 
 def test_a_rare_name_beside_an_entity_is_generalised_throughout(sanitised):
-    assert sanitised[30] == f"[NAME] [EMAIL] {'of ' * 10}faraway [NAME]"
+    assert sanitised[30] == f"[NAME] [EMAIL] {'of ' * 10}[WORD] [NAME]"
+
+
+def test_terms_count_at_any_distance_from_an_entity(spark):
+    far = "of " * 500
+    cases = [
+        (f"Zorblat {far}zb@mail.test 10.0.0.1", f" {far}[EMAIL] [IP]", 20),
+        ("Quillon q@mail.test", " [EMAIL]", 5),
+        (f"Quillon {far}q@mail.test", f" {far}[EMAIL]", 15),
+        ("Vexley, 42 Elm St, card 4111 1111 1111 1111", ", 42 Elm St, card [CARD]", 20),
+        ("card of 42 Elm St", "card of 42 Elm St", 400),
+    ]
+    texts = [text for text, _, count in cases for _ in range(count)]
+    found = rows_of(find_personal_data(documents(spark, enumerate(texts))))
+    assert {(row["text"], row["sanitised_text"]) for row in found} == {case[:2] for case in cases}
+
+
+def test_documents_with_several_entities_equal_counting_by_hand(spark, configure):
+    configure(NO_BROADCAST)
+    chance, texts = random.Random(4), []
+    for _ in range(200):
+        hosts = [int(chance.paretovariate(0.5)) % 256 for _ in range(chance.randrange(4))]
+        names = [f"t{host}" for host in hosts if chance.random() < 0.8]
+        others = [f"t{int(chance.paretovariate(0.3))}" for _ in "ab"]
+        texts.append(", ".join([*names, *others, *["of"] * 15, *(f"10.0.0.{n}" for n in hosts)]))
+    rows = [*enumerate(texts), *enumerate(texts[:20])]
+    held = [({*re.findall(r"10\.0\.0\.\d+", t)}, {*re.findall(r"t\d+", t)}) for _, t in rows]
+
+    def disclosure(term: str, entity: str) -> float:
+        prior = sum(entity in entities for entities, _ in held) / len(rows)
+        meets = [entity in entities for entities, terms in held if term in terms]
+        return math.log(sum(meets) / (len(meets) + 1) / prior) / -math.log(prior)
+
+    for row in rows_of(find_personal_data(documents(spark, rows))):
+        entities, terms = held[row["doc_id"]]
+        found = {row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"}
+        assert found == {t for t in terms if any(disclosure(t, e) >= 0.85 for e in entities)}
 
 
 def test_revealing_terms_equal_those_of_counting_by_hand(spark):
