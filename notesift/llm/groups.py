@@ -62,16 +62,22 @@ def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
     return counted.where("_rows > 1").drop("_rows").unionByName(known)
 
 
-def split_buckets(members: DataFrame, part_size: int) -> DataFrame:
+def split_buckets(members: DataFrame, part_size: int, weight: str | None = None) -> DataFrame:
     """Gather distinct (bucket, member) rows into (bucket, part, parts, members).
 
     A bucket has as many `parts` as it takes to keep each sorted array near or below `part_size`.
+    With a `weight` column, each member counts as that many.
     """
     share = min(1.0, _SAMPLED_PER_PART / part_size)
+    sampled, load = members.sample(share, seed=0), F.count("*")
+    if weight:
+        # A few heavy members fill a part, and a sample would miss them, so all of them count.
+        is_heavy = F.col(weight) > 1
+        sampled = sampled.where(~is_heavy).union(members.where(is_heavy))
+        load = F.sum(F.when(is_heavy, share * F.col(weight)).otherwise(1))
     crowded = (
-        members.sample(share, seed=0)
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / (share * part_size)).alias("parts"))
+        sampled.groupBy("bucket")
+        .agg(F.ceil(load / (share * part_size)).alias("parts"))
         .where("parts > 1")
     )
     return (

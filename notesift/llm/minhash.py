@@ -7,16 +7,17 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notesift.llm.groups import split_buckets
+from notesift.llm.groups import attach, split_buckets
 from notesift.llm.words import GOLDEN, gram_hashes, offsets_of, ranges, word_blocks
 from notesift.operators.components import connected_components, spanning_stars
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize
 
 _SHINGLES_AT_ONCE = 4096
+_BYTES_PER_WEIGHT = 8 << 10
 
 
 @dataclass(frozen=True)
@@ -55,37 +56,47 @@ def band_keys(
     return keys.view(np.int64).T
 
 
+def text_weight(size: Column) -> Column:
+    """How many members of a part a text of `size` bytes counts as, which bounds a part's bytes."""
+    return F.ceil(size / _BYTES_PER_WEIGHT)
+
+
 def verified_clusters(
     colliding: DataFrame, texts: DataFrame, likeness: Likeness, part_size: int
 ) -> DataFrame:
     """(node, parent) as from `connected_components`, over all alike pairs within a bucket.
 
-    `colliding` has distinct (bucket, member) rows, and `texts` each member's `digest` and `bytes`.
+    `colliding` has distinct (bucket, member) rows with the member's `text_weight` as `weight`, and
+    `texts` each member's `digest` and `bytes`.
+
     A crowded bucket is first verified part by part, which unites a mass of near copies at linear
     cost. Only the members left outside its largest cluster are then held against the rest.
     """
-    parts = materialize(split_buckets(colliding, part_size))
+    parts = materialize(split_buckets(colliding, part_size, "weight"))
     parents = connected_components(_links(parts, texts, likeness), "node", "parent")
     crowded = parts.where("parts > 1")
     if crowded.isEmpty():
         return parents
-    more = _links(_open_tiles(crowded, parents, part_size), texts, likeness)
+    members = attach(colliding, crowded.select("bucket").distinct(), "bucket", spread_by=["member"])
+    more = _links(_open_tiles(members, parents, part_size), texts, likeness)
     return connected_components(parents.union(more), "node", "parent")
 
 
 def _open_tiles(crowded: DataFrame, parents: DataFrame, part_size: int) -> DataFrame:
     """Bounded sets of `members` in which each outsider meets every other member of its bucket."""
     members = materialize(
-        crowded.select("bucket", F.explode("members").alias("node"))
+        crowded.withColumnRenamed("member", "node")
         .join(parents, "node", "left")
-        .selectExpr("bucket", "node AS member", "coalesce(parent, node) AS cluster")
+        .selectExpr("bucket", "node AS member", "weight", "coalesce(parent, node) AS cluster")
     )
     sizes = members.groupBy("bucket", "cluster").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "cluster")).alias("largest"))
     sides = lookup_join(members, largest, ["bucket"], spread_by=["member"]).selectExpr(
-        "struct(bucket, cluster != largest.cluster AS is_outside) AS bucket", "member"
+        "struct(bucket, cluster != largest.cluster AS is_outside) AS bucket", "member", "weight"
+    )
+    parts = split_buckets(materialize(sides), part_size, "weight").select(
+        "bucket.*", "part", "members"
     )
-    parts = split_buckets(materialize(sides), part_size).select("bucket.*", "part", "members")
     outside = parts.where("is_outside").selectExpr("bucket", "part AS own", "members AS outsiders")
     return (
         outside.join(parts, "bucket")

@@ -21,22 +21,21 @@ from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, with_results
 from notesift.llm.groups import attach, rows_sharing
-from notesift.llm.minhash import Likeness, band_keys, verified_clusters
+from notesift.llm.minhash import Likeness, band_keys, text_weight, verified_clusters
 from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import Words, gram_hashes, offsets_of, ranges, sliding_min, word_blocks
+from notesift.llm.words import Words, gram_hashes, offsets_of, sliding_min, word_blocks
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Matching(Likeness):
-    """A paragraph is a line of at least `min_words` words; one beyond `max_words` is several.
+    """A paragraph is a line of at least `min_words` words, compared whole however long.
 
     A repeated passage of `2 * min_words - shingle_words - 1` words is found wherever it stands.
     """
 
     min_words: int = 28
-    max_words: int = 1024
 
 
 def remove_repeated_paragraphs(
@@ -131,19 +130,22 @@ def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.Re
 
 
 def _lines(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each paragraph that is a line or part of one."""
+    """The first word and the number of words of each paragraph that is a line."""
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     edges = np.union1d(after_breaks, words.bounds)
-    parts = -(-np.diff(edges) // matching.max_words)
-    firsts = np.repeat(edges[:-1], parts) + matching.max_words * ranges(0 * parts, parts)
-    sizes = np.diff(firsts, append=edges[-1])
+    firsts, sizes = edges[:-1], np.diff(edges)
     return firsts[sizes >= matching.min_words], sizes[sizes >= matching.min_words]
 
 
 def _parents(rows: DataFrame, lines: DataFrame, likeness: Likeness, part_size: int) -> DataFrame:
     """(digest, parent) for paragraphs that are like others. Only colliding ones are fetched."""
-    entries = lines.select(F.explode("bands").alias("bucket"), F.col("digest").alias("member"))
-    colliding = materialize(rows_sharing(entries, "bucket").distinct())
+    entries = lines.select(
+        F.explode("bands").alias("bucket"),
+        F.col("digest").alias("member"),
+        text_weight(F.col("end") - F.col("start")).alias("weight"),
+    )
+    sharing = rows_sharing(entries, "bucket").groupBy("bucket", "member")
+    colliding = materialize(sharing.agg(F.max("weight").alias("weight")))
     wanted = (
         lines.groupBy("digest")
         .agg(F.min(F.struct("key", "start", "end")).alias("first"))

@@ -1,5 +1,6 @@
 import pytest
 
+from notesift.llm.groups import split_buckets
 from notesift.llm.paragraphs import Matching, remove_repeated_paragraphs
 from tests.llm.samples import (
     NO_BROADCAST,
@@ -85,5 +86,27 @@ def test_clusters_equal_those_of_comparing_all_pairs(spark, configure):
         assert (row["kept_text"], row["kept_in"]) == expected
 
 
+def test_a_shifted_and_edited_copy_of_a_long_line_goes_whole(spark):
+    line = prose(5, 4096)
+    copy = f"{prose(6, 100)} {edited(line, 5, edits=41)}"
+    assert jaccard(line, copy) >= 0.8
+    found = rows_of(remove_repeated_paragraphs(documents(spark, [(1, line), (2, copy)])))
+    kept = {row["doc_id"]: (len(words_of(row["kept_text"])), len(row["removed"])) for row in found}
+    assert kept == {1: (4096, 0), 2: (0, 1)}
+
+
+def test_long_lines_are_compared_even_if_each_fills_a_part(spark):
+    texts = [f"{prose(n, 100 * n)} {edited(prose(5, 8000), n, edits=20)}" for n in range(1, 6)]
+    found = rows_of(remove_repeated_paragraphs(documents(spark, enumerate(texts)), part_size=4))
+    assert {row["doc_id"] for row in found if row["kept_text"]} == {0}
+
+
+def test_heavy_members_are_dealt_into_more_parts(spark):
+    members = spark.range(40).selectExpr("id % 2 AS bucket", "id AS member", "1 + id % 2 * 63 AS w")
+    parts = rows_of(split_buckets(members, 256, "w"))
+    assert {(row["bucket"], row["parts"]) for row in parts} == {(0, 1), (1, 5)}
+    assert sorted(member for row in parts for member in row["members"]) == list(range(40))
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_paragraphs(documents(spark, []))) == []
