@@ -30,12 +30,15 @@ from notesift.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Matching(Likeness):
-    """A paragraph is a line of at least `min_words` words, compared whole however long.
+    """A paragraph is a line of at least `min_line_words` words, compared whole however long.
 
-    A repeated passage of `2 * min_words - shingle_words - 1` words is found wherever it stands.
+    A line shorter than a shingle can only match an equal one. Inner paragraphs have `min_words`, so
+    a repeated passage of `2 * min_words - shingle_words - 1` words is found wherever it stands. A
+    text shorter than that is itself an inner paragraph, so exact copies go at any length.
     """
 
     min_words: int = 28
+    min_line_words: int = 5
 
 
 def remove_repeated_paragraphs(
@@ -104,15 +107,18 @@ def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.Re
     hashes = words.hashes()
     shingles = gram_hashes(hashes, matching.shingle_words)
     firsts, sizes = _lines(words, matching)
-    bands = band_keys(shingles, firsts, sizes - matching.shingle_words + 1, *matching.bands())
+    counts = sizes - matching.shingle_words + 1
+    bands = band_keys(shingles, firsts[counts > 0], counts[counts > 0], *matching.bands())
 
     inner = words.window_starts(matching.min_words)
     last = matching.min_words - matching.shingle_words
     lowest = sliding_min(shingles, last + 1)[inner]
     inner = inner[(lowest == shingles[inner]) | (lowest == shingles[inner + last])]
+    short = np.flatnonzero((words.counts > 0) & (words.counts < matching.min_words + last - 1))
 
-    is_inner = np.repeat([False, True], [len(firsts), len(inner)])
-    firsts, afters = np.append(firsts, inner), np.append(firsts + sizes, inner + matching.min_words)
+    is_inner = np.append(counts <= 0, np.ones(len(inner) + len(short), bool))
+    afters = np.concatenate([firsts + sizes, inner + matching.min_words, words.bounds[short + 1]])
+    firsts = np.concatenate([firsts, inner, words.bounds[short]])
     view, extents = memoryview(hashes), zip(firsts.tolist(), afters.tolist())
     digests = (xxhash.xxh3_64_intdigest(view[first:after]) for first, after in extents)
     band_offsets = offsets_of(np.where(is_inner, 0, bands.shape[1]))
@@ -134,7 +140,7 @@ def _lines(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     edges = np.union1d(after_breaks, words.bounds)
     firsts, sizes = edges[:-1], np.diff(edges)
-    return firsts[sizes >= matching.min_words], sizes[sizes >= matching.min_words]
+    return firsts[sizes >= matching.min_line_words], sizes[sizes >= matching.min_line_words]
 
 
 def _parents(rows: DataFrame, lines: DataFrame, likeness: Likeness, part_size: int) -> DataFrame:

@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
+import xxhash
 
 from notesift.llm.groups import split_buckets
 from notesift.llm.paragraphs import Matching, remove_repeated_paragraphs
+from notesift.llm.words import gram_hashes
 from tests.llm.samples import (
     NO_BROADCAST,
     assert_carries,
@@ -31,6 +34,37 @@ def jaccard(left: str, right: str) -> float:
     return len(a & b) / len(a | b)
 
 
+def inner_by_hand(words: list[str]) -> list[tuple[str, ...]]:
+    """The runs of 28 words whose lowest shingle is at either end, and all of a short text."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
+    shingles = gram_hashes(hashes, 5).tolist()
+    extents = {(0, len(words))} if 0 < len(words) < 50 else set()
+    for first in range(len(words) - 27):
+        if min(shingles[first : first + 24]) in (shingles[first], shingles[first + 23]):
+            extents.add((first, first + 28))
+    return [tuple(words[first:after]) for first, after in extents]
+
+
+def shortened_by_hand(texts: dict[int, str | None]) -> set[int]:
+    """The ids with a line like an earlier one, or with an inner paragraph seen before."""
+    lines, seen, shortened = [], set(), set()
+    for doc_id, text in sorted(texts.items()):
+        for line in map(words_of, (text or "").split("\n")):
+            if shingles := {*zip(*(line[i:] for i in range(5)))}:
+                lines.append((doc_id, shingles))
+        for passage in inner_by_hand(words_of(text)):
+            if passage in seen:
+                shortened.add(doc_id)
+            seen.add(passage)
+
+    def alike(left: int, right: int) -> bool:
+        a, b = lines[left][1], lines[right][1]
+        return not a.isdisjoint(b) and len(a & b) / len(a | b) >= 0.8
+
+    reach = components(range(len(lines)), alike)
+    return shortened | {lines[n][0] for n, group in reach.items() if n != min(group)}
+
+
 @pytest.fixture(scope="module")
 def result(spark):
     found = rows_of(remove_repeated_paragraphs(documents(spark, ROWS)))
@@ -108,5 +142,21 @@ def test_heavy_members_are_dealt_into_more_parts(spark):
     assert sorted(member for row in parts for member in row["members"]) == list(range(40))
 
 
+def test_short_lines_and_copies_of_short_texts_go(spark):
+    five, most = prose(20, 5), prose(21, 27)
+    texts = [f"{prose(n, 40)}\n{five}\n{prose(n + 2, 40)}\n{most}" for n in (22, 23)]
+    texts += ["ka lo", "ka lo", "mi ne\nsu", "mi ne\nsu"]
+    found = rows_of(remove_repeated_paragraphs(documents(spark, enumerate(texts))))
+    kept = {row["doc_id"]: row["kept_text"] for row in found if row["removed"]}
+    assert kept == {1: f"{prose(23, 40)}\n\n{prose(25, 40)}\n", 3: "", 5: ""}
+    assert all(row["has_repeats"] for row in found)
+
+
+def test_lines_shorter_than_a_shingle_go_on_request(spark):
+    docs = documents(spark, [(1, "ka lo\nmi"), (2, "ne\nka lo")])
+    found = rows_of(remove_repeated_paragraphs(docs, Matching(min_line_words=1)))
+    assert {row["doc_id"]: row["kept_text"] for row in found} == {1: "ka lo\nmi", 2: "ne\n"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_paragraphs(documents(spark, []))) == []

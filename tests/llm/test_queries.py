@@ -14,6 +14,7 @@ from tests.llm.test_licenses import base_names_by_hand
 from tests.llm.test_mixing import assert_meets_targets, targets_by_hand
 from tests.llm.test_near_duplicates import groups_by_hand
 from tests.llm.test_packing import count_gapless_sequences, pieces_by_hand
+from tests.llm.test_paragraphs import shortened_by_hand
 from tests.llm.test_privacy import PATTERNS, entities_by_hand
 from tests.llm.test_quality import counts_by_hand
 from tests.llm.test_repeats import removal_by_hand
@@ -133,7 +134,8 @@ def test_paragraph_dedup(report, texts):
         before, after = ((text or "").encode() for text in (texts[row["doc_id"]], row["text"]))
         assert len(before) - len(after) == row["n_removed"]
         assert all(holder <= row["doc_id"] for holder in row["kept_in"])
-    assert 0 < sum(row["n_spans"] > 0 for row in rows) < len(rows) / 3
+    shortened = {row["doc_id"] for row in rows if row["n_spans"] > 0}
+    assert shortened and shortened == shortened_by_hand(texts)
 
 
 def test_personal_data(report, texts):
