@@ -25,6 +25,8 @@ from notesift.sources.workspace import materialize
 
 Cost = Callable[[int, int], int]
 
+_RANGE_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -140,13 +142,26 @@ def _transfers(old: Shards, capacities: Sequence[int], cost: Cost) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Turn each file's transfers of bytes into `blocks` of rows, as (first_row, target)."""
-    end = F.sum("size").over(Window.partitionBy("path").orderBy("row_index"))
+    """Turn each file's transfers of bytes into `blocks` of rows, as (first_row, target).
+
+    Bytes are summed within ranges of rows and across their totals, so no task sorts a whole file.
+    """
+    sizes = materialize(
+        rows.selectExpr("path", "row_index", "size", f"row_index DIV {_RANGE_ROWS} AS range")
+    )
+    before = F.sum("size").over(Window.partitionBy("path").orderBy("range")) - F.col("size")
+    ranges = (
+        sizes.groupBy("path", "range")
+        .agg(F.sum("size").alias("size"))
+        .join(files.select("path", "start", "transfers"), "path")
+        .select("path", "range", "transfers", (F.col("start") + before).alias("start"))
+    )
+    end = F.sum("size").over(Window.partitionBy("path", "range").orderBy("row_index"))
     middle = F.col("start") + F.col("end") - F.shiftright(F.col("size") + 1, 1)
     target = F.filter("transfers", lambda transfer: transfer["end"] > middle)[0]["target"]
     return (
-        rows.select("path", "row_index", "size", end.alias("end"))
-        .join(files.select("path", "start", "transfers"), "path")
+        sizes.withColumn("end", end)
+        .join(ranges, ["path", "range"])
         .groupBy("path", target.alias("target"))
         .agg(F.min("row_index").alias("first_row"))
         .groupBy("path")

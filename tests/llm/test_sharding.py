@@ -1,4 +1,6 @@
-from itertools import permutations
+import re
+from bisect import bisect_right
+from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from notesift.llm import sharding
 from notesift.llm.flow import min_cost_flow
 from notesift.llm.sharding import Shards, reshard
 from tests.llm.samples import assert_carries, documents, odd_rows, prose, rows_of
@@ -74,6 +77,29 @@ def test_odd_rows_come_back_whole_in_balanced_shards(spark, tmp_path):
     assert all(abs(size - capacities[shard]) < longest for shard, size in new.sizes().items())
 
 
+def test_one_large_file_is_cut_exactly_without_sorting_it_whole(spark, tmp_path, monkeypatch):
+    plans, find_blocks = [], sharding._blocks
+
+    def watched(rows, files):
+        blocks = find_blocks(rows, files)
+        plans.append(blocks._jdf.queryExecution().optimizedPlan().toString())
+        return blocks
+
+    monkeypatch.setattr(sharding, "_blocks", watched)
+    table = spark.range(0, 5000, 1, 1).selectExpr("id AS doc_id", "repeat('x', id % 37) AS text")
+    table.write.parquet(str(tmp_path / "old"))
+    old = Shards.from_table(spark, str(tmp_path / "old"), 1)
+    capacities = old.equal_capacities(7)
+    result = rows_of(reshard(old, capacities, str(tmp_path / "new")).read())
+
+    sizes, edges = [n % 37 + 1 for n in range(5000)], list(accumulate(capacities))
+    middles = [end - (size + 1) // 2 for end, size in zip(accumulate(sizes), sizes)]
+    expected = {n: bisect_right(edges, middle) for n, middle in enumerate(middles)}
+    assert {row["doc_id"]: row["shard"] for row in result} == expected
+    (groups,) = re.findall(r"windowspecdefinition\(([^()]*), row_index#\w+ ASC", plans[0])
+    assert re.findall(r"(\w+)#", groups) == ["path", "range"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "fits already")]])
 def test_nothing_is_rewritten_when_nothing_must_move(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "old"))
