@@ -45,7 +45,10 @@ class _Pass:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, max_exchanges: int = 4
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 20_000,
+    max_exchanges: int | None = None,
 ) -> Packing:
     """Give every row a `sequence_id` and an `offset` there, gapless from 0, by its `length`.
 
@@ -53,6 +56,8 @@ def pack_pieces(
     are placed separately, pieces of equal length in input order, and no rows fill no sequences.
     A length that is null or outside 1 to `capacity` is refused. Other columns are carried along,
     null or not, unless an added one replaces them.
+
+    Exchanges go on until one saves nothing, unless the caller limits them by `max_exchanges`.
     """
     numbered = materialize(
         pieces.select(
@@ -68,7 +73,8 @@ def pack_pieces(
 
     current, settled = run(numbered, int(histogram.sum()), 0), []
     sequences = current.sequences
-    while current.open_pieces and current.partitions > 1 and len(settled) < max_exchanges:
+    limit = math.inf if max_exchanges is None else max_exchanges
+    while current.open_pieces and current.partitions > 1 and len(settled) < limit:
         loose = current.places.where(f"NOT ({_SETTLED})")
         again = run(loose, current.open_pieces, len(settled) + 1)
         if again.sequences >= current.open_sequences:

@@ -112,6 +112,18 @@ def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
     assert together.lower_bound <= together.sequences < alone.sequences
 
 
+def test_exchanges_go_on_for_as_long_as_they_save_sequences(spark):
+    chance = random.Random(11)
+    lengths = [chance.randint(15, 45) for _ in range(3000)]
+    pieces = literal_frame(spark, zip(lengths), "length long").coalesce(1)
+    stopped = pack_pieces(pieces, 100, partition_pieces=100, max_exchanges=4)
+    finished = pack_pieces(pieces, 100, partition_pieces=100)
+    placed = rows_of(finished.pieces)
+    assert sorted(row["length"] for row in placed) == sorted(lengths)
+    assert finished.sequences == count_gapless_sequences(placed, 100)
+    assert finished.lower_bound <= finished.sequences < stopped.sequences
+
+
 def test_tied_lengths_are_certified_without_any_exchange(spark):
     packing = pack_pieces(literal_frame(spark, [(34,)] * 10, "length long"), 100)
     assert packing.sequences == packing.lower_bound == 5
