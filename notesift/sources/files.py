@@ -45,14 +45,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file that readers see either whole or not at all."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file a name that no other has yet."""
+        if self.contains(new) or not self._fs.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.path}/{new} was created by another writer")
 
     def _child(self, name: str):
         return self._to_hadoop(f"{self.path}/{name}")

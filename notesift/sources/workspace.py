@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +45,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The shuffles that led to it are not needed again, so Spark may free their disk space at once.
     """
-    path = fresh_path(df.sparkSession, "intermediate")
+    return _stored(df, fresh_path(df.sparkSession, "intermediate"))
+
+
+@contextmanager
+def short_lived(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the files written here are removed.
+
+    Whatever is derived from them must therefore be stored before the block ends.
+    """
+    spark = df.sparkSession
+    made_here = fresh_path(spark, "short-lived")
+    try:
+        yield _stored(df, made_here)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     with setting(df.sparkSession, _FREE_SHUFFLE_FILES, True):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
