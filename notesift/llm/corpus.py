@@ -13,11 +13,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "documents")
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = table_path(data_dir, name)
     return spread_single_file(scan_table(spark, path), path)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents")
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, "labels"))
 
