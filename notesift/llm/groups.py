@@ -3,8 +3,10 @@
 Samples are used here only to find such keys. They shape the plan and never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,3 +110,31 @@ def bucket_tiles(members: DataFrame, part_size: int) -> DataFrame:
         .select("bucket", "left", "right")
         .dropna()
     )
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    rows_at_once: int,
+) -> DataFrame:
+    """Apply `function` to about `rows_at_once` rows at a time: whole groups, in order of `key`.
+
+    The key is a non-null integer, and the caller has bounded the size of its groups.
+    """
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            held = pa.concat_batches([*waiting, batch])
+            keys = held[key].to_numpy()
+            while len(keys) > rows_at_once and keys[rows_at_once - 1] != keys[-1]:
+                cut = int(np.searchsorted(keys, keys[rows_at_once - 1], "right"))
+                yield from function(held.slice(0, cut))
+                held, keys = held.slice(cut), keys[cut:]
+            waiting = [held]
+        for held in waiting:
+            yield from function(held)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(regrouped, schema)
