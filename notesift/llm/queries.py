@@ -1,11 +1,14 @@
-"""Ready-made reports: each corpus operator, as run in production, over the `documents` table."""
+"""Ready-made reports: each corpus operator, as run in production, over its whole table."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notesift.llm import recipe
+from notesift.llm import recipe, warc
 from notesift.llm.bits import as_hex
-from notesift.llm.corpus import read_documents, table_path, whole_text
+from notesift.llm.corpus import read_documents, read_table, table_path, whole_text
+from notesift.llm.groups import attach
 from notesift.llm.licenses import scan_licenses
 from notesift.llm.mixing import plan_mix
 from notesift.llm.near_duplicates import near_duplicate_groups
@@ -15,7 +18,9 @@ from notesift.llm.quality import score_quality
 from notesift.llm.repeats import remove_repeats
 from notesift.llm.sharding import Shards, reshard
 from notesift.llm.slices import covered_bytes
-from notesift.sources.workspace import fresh_path
+from notesift.llm.spelling import group_spellings, word_occurrences
+from notesift.llm.vector_codes import encode_vectors, fit_codebooks
+from notesift.sources.workspace import fresh_path, materialize
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +135,119 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(ENTITY_KINDS), 256).alias("base_sha256"),
         listed(KINDS).alias("spans"),
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-byte code of every sound embedding, what it loses, and what its whole label loses."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, parts=16, size=64, rounds=2, scale=256)
+    # Inside a struct, a null label joins with itself.
+    label = F.struct("label").alias("label")
+    coded = materialize(encode_vectors(vectors, books).select("vec_id", "code", "error", label))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    listed = ",".join(map(str, books.entries.flat))
+    return attach(coded, by_label, "label", spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def _nearest_entries_sql(codebooks: str) -> str:
+    return f"""
+    SELECT vec_id, part, min({{'error': error, 'entry': entry}}) AS best FROM (
+        SELECT vec_id, part, entry, sum((value - mean) * (value - mean))::BIGINT AS error
+        FROM cells JOIN {codebooks} USING (part, place) GROUP BY ALL)
+    GROUP BY ALL"""
+
+
+def _lloyd_round_sql(codebooks: str) -> str:
+    return f"""
+    SELECT part, entry, place, coalesce(moved, mean) AS mean FROM {codebooks} LEFT JOIN (
+        SELECT part, best.entry AS entry, place, floor(sum(value) / count(*))::BIGINT AS moved
+        FROM cells JOIN ({_nearest_entries_sql(codebooks)}) USING (vec_id, part) GROUP BY ALL)
+    USING (part, entry, place)"""
+
+
+VECTOR_CODES_SQL = f"""
+WITH kept AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rank FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+cells AS MATERIALIZED (
+    SELECT vec_id, rank, (place - 1) // width AS part, place, floor(256 * x::DOUBLE)::BIGINT AS value
+    FROM (SELECT vec_id, rank, len(embedding) // 16 AS width, unnest(embedding) AS x,
+                 generate_subscripts(embedding, 1) AS place FROM kept)),
+seeded AS (SELECT part, rank AS entry, place, value AS mean FROM cells WHERE rank < 64),
+moved_once AS MATERIALIZED ({_lloyd_round_sql("seeded")}),
+moved_twice AS MATERIALIZED ({_lloyd_round_sql("moved_once")}),
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', best.entry), '' ORDER BY part) AS code,
+           sum(best.error)::BIGINT AS error
+    FROM ({_nearest_entries_sql("moved_twice")}) GROUP BY vec_id)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(mean, ',' ORDER BY part, entry, place)) FROM moved_twice)
+           AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)"""
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring word of five letters or more, with the commoner spelling that it is near."""
+    return group_spellings(word_occurrences(read_documents(spark, data_dir), min_length=5))
+
+
+def spelling_groups_sql(occurrences: str) -> str:
+    """SQL for the spelling groups of a statement's `word`s. Near words meet on a shortened form."""
+    return f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 5
+    GROUP BY word HAVING n >= 3),
+shortened AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+    UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened),
+forms AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(best_n >= 2 * n, best, NULL) AS form,
+           if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN (
+        SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+               max(n) AS best_n
+        FROM near JOIN words ON words.word = other WHERE near.word <> other GROUP BY ALL)
+    USING (word)),
+chains(word, root) AS (
+    SELECT word, word FROM forms
+    UNION ALL
+    SELECT chains.word, form FROM chains JOIN forms ON forms.word = root WHERE form IS NOT NULL)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word)
+WHERE root IN (SELECT word FROM forms WHERE form IS NULL)"""
+
+
+WORD_OCCURRENCES_SQL = """
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+')) AS word
+FROM documents"""
+SPELLING_GROUPS_SQL = spelling_groups_sql(WORD_OCCURRENCES_SQL)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and list the records as read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), fresh_path(spark, "archives")
+    warc.write_archives(warc.chunk_records(warc.page_records(pages, min_revisit_bytes=0)), folder)
+    return warc.list_records(warc.read_chunks(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(list_transform(
+           regexp_extract_all(unhex(sha1(payload))::BIT::VARCHAR, '.{5}'),
+           lambda bits: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits)::INT + 1]), '')
+           AS payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to, NULL::VARCHAR AS problem
+FROM (SELECT page_id, coalesce(html, '') AS payload,
+             max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original FROM pages)"""

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,15 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def assert_equals_sql(df: DataFrame, sql: str, folder: str, table: str) -> None:
+    """The same columns and rows as DuckDB gives over one table of a folder."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = database.sql(sql)
+        assert df.columns == expected.columns
+        assert Counter(map(tuple, df.collect())) == Counter(expected.fetchall())
+
+
 def assert_carries(result: Sequence[dict], rows: Sequence[Sequence]) -> None:
     """Every input row is there as often as it came, with its other columns intact."""
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(r[:2] for r in rows)
