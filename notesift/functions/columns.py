@@ -31,6 +31,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn`, but Spark does not copy `value` into the filters or Python UDFs that use it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def all_of(conditions: Sequence[Column]) -> Column:
     """The conjunction of `conditions`; true if there are none."""
     return _balanced(operator.and_, conditions) if conditions else F.lit(True)

@@ -10,6 +10,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+
 _SPACES = r"\p{Z}\t-\r\x1c-\x1f\x85"
 
 
@@ -27,7 +29,7 @@ def has_words(text: Column, count: int) -> Column:
 
 def tokens(text: Column) -> Column:
     """The text's tokens in order, repeats included."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
 def phrase_tokens(phrase: str) -> list[str]:

@@ -36,7 +36,8 @@ def export_serving(
     returns False.
     """
     checked = with_load_status(sentences, dim, unique_keys)
-    staged = Folder(target.spark, target.stage(checked, partition_by=["status"]))
+    staged = Folder(target.spark, target.new_folder())
+    checked.write.parquet(staged.path, partitionBy="status")
     written, good = staged.matching("status=*"), staged.matching(f"status={LOADED}")
     if not written:
         log.warning("no sentences to load; %s is unchanged", target.path)

@@ -1,10 +1,13 @@
 """The tables that ready-made queries write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from notesift.inputs import Inputs
 from notesift.plans.history import import_history
+from notesift.schemas import TAGGED
 from notesift.sources.tables import Table
 from notesift.sources.workspace import fresh_path
 
@@ -19,3 +22,12 @@ def working_history(inputs: Inputs) -> Table:
     table = scratch_table(inputs.spark, "history")
     import_history(inputs, table, copy=False)
     return table
+
+
+def named_history(inputs: Inputs, buckets: int = 0) -> tuple[Table, str]:
+    """A working copy of the history as a catalog table by month, and its new name."""
+    table = scratch_table(inputs.spark, "history", TAGGED)
+    name = f"sentence_history_{uuid.uuid4().hex}"
+    table.publish(name)
+    import_history(inputs, table, buckets=buckets)
+    return table, name

@@ -34,8 +34,8 @@ EMBEDDING_DIM = 384
 DOCUMENT_KEY = ["source", "source_id"]
 SENTENCE_KEY = [*DOCUMENT_KEY, "sentence_pos"]
 
-# The folder level by which a history is stored. It is no column of the rows, but filters see it.
-MONTH = "created_month"
+# Folder levels by which sentences are stored. They are no columns of the rows; filters see them.
+MONTH, CELL = "created_month", "cell"
 
 _TEXT, _INT, _LONG, _TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 _TEXTS, _FLOATS = ArrayType(StringType()), ArrayType(FloatType())

@@ -18,6 +18,11 @@ class Folder:
         """The path in a form that does not depend on the working directory."""
         return self._fs.makeQualified(self._root).toString()
 
+    def make(self) -> str:
+        """Create the folder, and return its path."""
+        self._fs.mkdirs(self._root)
+        return self.path
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -36,19 +41,19 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file that readers see either whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

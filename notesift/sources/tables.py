@@ -1,45 +1,46 @@
-"""Parquet tables that change all at once.
+"""Parquet tables that survive a stopped write, and that SQL can read by name.
 
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that stops halfway
-loses the old rows. So every write goes to a new folder, and a small commit file, written last,
-names the folders or files that make up the table:
+loses the old rows. So a table is replaced by writing a new folder and then a pointer to it:
 
-    <path>/data/write=<id>/    Parquet files, never changed
-    <path>/_commits/<n>.json   the highest n is the table
-    <path>/_views/<name>       the catalog views that follow the table
+    <path>/data/write=<id>/    one version: a plain, possibly partitioned, Parquet folder
+    <path>/_commits/<n>.json   the highest n points to the current version
+    <path>/_names/<name>       the catalog names that follow the pointer
 
-Sentences that accumulate are stored *by month*, in folders `origin=<name>/created_month=<day>`
-within a write. The origin is the writer's word for where the rows came from, such as 'new'.
+Everything else is Spark's: batches and months are partitions, which a dynamic overwrite replaces,
+and a named table is a catalog table. Sentences that accumulate are stored *by month*, in partitions
+`origin=<word>/created_month=<day>`; the origin says where the rows came from, such as 'batch'.
 
-A job that stops before its commit has changed nothing. Nothing is ever deleted here;
-`unused_folders` tells a retention policy what it may expire. A table has one writer at a time.
+Earlier versions are left for a retention policy to expire. A table has one writer at a time.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from notesift.functions.columns import all_of, any_of
 from notesift.functions.dates import month_of
-from notesift.schemas import MONTH
+from notesift.schemas import CELL, MONTH
+from notesift.sources.catalog import CatalogName, Layout
 from notesift.sources.files import Folder
 from notesift.sources.readers import literal_frame, spread_single_file
+from notesift.sources.workspace import short_lived_folder
 
-BASE_PART = "base"
-MAX_BATCHES = 100
-ORIGIN = "origin"
+BATCH, ORIGIN = "batch_id", "origin"
+BY_BATCH, BY_MONTH = (BATCH,), (ORIGIN, MONTH)
 
-_BATCH = "batch-"
-_WRITE = "write="
-_LEVELS = StructType().add("write", "string").add(ORIGIN, "string").add(MONTH, "date")
+_LEVEL_TYPES = {BATCH: StringType(), ORIGIN: StringType(), MONTH: DateType(), CELL: IntegerType()}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Transform = Callable[[DataFrame], DataFrame]
+Partition = dict[str, str | None]
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,21 @@ class Commit:
 
     version: int = 0
     schema: StructType | None = None
-    parts: dict[str, str] = field(default_factory=dict)
+    folder: str | None = None
+    layout: Layout = Layout()
     properties: dict = field(default_factory=dict)
 
     @property
-    def is_by_month(self) -> bool:
-        return any(name.startswith(_WRITE) for name in self.parts)
+    def stored_schema(self) -> StructType:
+        """The columns of the rows, followed by those of the folder levels."""
+        levels = (StructField(name, _LEVEL_TYPES[name]) for name in self.layout.partitions)
+        return StructType([*self.schema, *levels])
+
+    @property
+    def set_aside(self) -> "Commit | None":
+        """Partitions that are committed, but may not have been copied into their place yet."""
+        folder = self.properties.get("set_aside")
+        return replace(self, folder=folder, properties={}) if folder else None
 
 
 class Table:
@@ -64,213 +74,227 @@ class Table:
         self.path = Folder(spark, path).uri()
         self._initial_schema = schema
         self._commits = Folder(spark, f"{self.path}/_commits")
-        self._views = Folder(spark, f"{self.path}/_views")
-        self._data = f"{self.path}/data/"
-        self._lock = threading.Lock()
+        self._names = Folder(spark, f"{self.path}/_names")
+        self._lock = threading.RLock()
 
     def head(self) -> Commit:
         """The latest commit."""
-        version = self._latest_version()
-        if version == 0:
+        name = self._commits.last_name("*.json")
+        if name is None:
             return Commit(schema=self._initial_schema)
-        stored = json.loads(self._commits.read_text(_commit_name(version)))
-        schema = StructType.fromJson(stored["schema"])
-        return Commit(version, schema, stored["parts"], stored["properties"])
-
-    def read(self) -> DataFrame:
-        """The rows of the latest commit. Later writes do not affect the returned frame."""
-        commit = self.head()
-        return self.read_parts(commit, commit.parts)
-
-    def read_parts(self, commit: Commit, names: Iterable[str]) -> DataFrame:
-        """The rows of some of a commit's parts."""
-        rows = self._scan(commit, [commit.parts[name] for name in names])
-        return rows.select(*commit.schema.names) if commit.is_by_month else rows
+        stored = json.loads(self._commits.read_bytes(name))
+        return Commit(
+            int(name.removesuffix(".json")),
+            StructType.fromJson(stored["schema"]),
+            stored["folder"],
+            Layout(tuple(stored["partitions"]), stored["buckets"]),
+            stored["properties"],
+        )
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of a commit, by default the latest. Replacing the table does not affect them."""
+        commit = commit or self.head()
+        rows = self._scan(commit)
+        return rows.select(*commit.schema.names) if commit.layout.partitions else rows
 
     def read_with_origin(self) -> DataFrame:
         """The rows of a table that is stored by month, each with its `ORIGIN`."""
         head = self.head()
-        return _with_origin(self._scan(head, list(head.parts.values())), head)
+        origin = F.col(ORIGIN) if head.layout.partitions == BY_MONTH else F.lit("history")
+        return self._scan(head).select(*head.schema.names, origin.alias(ORIGIN))
+
+    def partitions(self, commit: Commit | None = None) -> list[Partition]:
+        """The values of the folder levels, from the folders' names alone."""
+        commit = commit or self.head()
+        if not (levels := commit.layout.partitions):
+            return []
+        found = Folder(self.spark, commit.folder).matching("/".join(f"{n}=*" for n in levels))
+        pairs = ((part.split("=") for part in path.split("/")[-len(levels) :]) for path in found)
+        return [{k: None if v == _NULL_PARTITION else unquote(v) for k, v in p} for p in pairs]
 
     def replace(self, df: DataFrame, **properties) -> None:
         """Replace the rows, schema and properties. `df` may read from this table."""
-        version = self._latest_version() + 1
-        self._commit(Commit(version, df.schema, {BASE_PART: self.stage(df)}, properties))
+        self._write(self.head(), df, Layout(), properties)
 
     def rewrite(self, transform: Transform) -> None:
         """Replace the table with a function of its current rows."""
-        head = self.head()
-        result = transform(self._spread_rows(head))
-        self._commit(Commit(head.version + 1, result.schema, {BASE_PART: self.stage(result)}))
+        head = self.settled_head()
+        self._write(head, transform(self._rows_to_rewrite(head)), Layout(), {})
 
-    def replace_by_month(self, df: DataFrame, **properties) -> None:
-        """Like `replace`, for rows with `createdatetime` and an `ORIGIN`. Nothing is shuffled."""
-        version, schema = self._latest_version() + 1, df.drop(ORIGIN).schema
-        self._commit(Commit(version, schema, self._stage_by_month(df), properties))
+    def replace_by_month(self, df: DataFrame, buckets: int = 0, **properties) -> None:
+        """Like `replace`, for rows with `createdatetime` and an `ORIGIN`. Nothing is shuffled.
+
+        Spark knows of `buckets` only through its catalog, so they need a published table.
+        """
+        self._write(self.head(), _dated(df), Layout(BY_MONTH, buckets), properties)
 
     def rewrite_by_month(self, transform: Transform) -> None:
-        """Like `rewrite`, with a result as for `replace_by_month`."""
-        head = self.head()
+        """Like `rewrite`, with a result as for `replace_by_month`. Any buckets are kept."""
+        head = self.settled_head()
         month_number = 12 * F.year("createdatetime") + F.month("createdatetime")
-        result = transform(self._spread_rows(head, month_number))
-        schema = result.drop(ORIGIN).schema
-        self._commit(Commit(head.version + 1, schema, self._stage_by_month(result)))
+        result = transform(self._rows_to_rewrite(head, month_number))
+        self._write(head, _dated(result), Layout(BY_MONTH, head.layout.buckets), {})
 
-    def rewrite_files(self, wanted: Transform, transform: Transform, **properties) -> None:
-        """In a table stored by month, rewrite just the files in which `wanted` keeps any row.
+    def replace_months(self, df: DataFrame, affected: Sequence[Partition], **properties) -> None:
+        """Replace just the `affected` partitions of a table stored by month with the rows of `df`.
 
-        `transform` gets all rows of those files, and returns the new ones, with their `ORIGIN`.
+        The rows are set aside and committed before any partition is touched. If the writer stops
+        after that, readers take them from there, and the next writer finishes the copy.
         """
-        head, chosen, parts = self.head(), {}, {}
-        if head.parts:
-            if not head.is_by_month:
-                raise ValueError(f"the table at {self.path} is not stored by month")
-            rows = self.read_parts(head, head.parts)
-            holders = wanted(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file")
-            chosen = self._as_parts(path for (path,) in holders.distinct().collect())
-            split = {name.rpartition("/")[0] for name in chosen} & head.parts.keys()
-            files = self._as_parts(self.read_parts(head, split).inputFiles())
-            gone = split | chosen.keys()
-            parts = {name: path for name, path in (head.parts | files).items() if name not in gone}
-        result = transform(_with_origin(self._scan(head, list(chosen.values())), head))
-        parts |= self._stage_by_month(result)
-        self._commit(Commit(head.version + 1, head.schema, parts, head.properties | properties))
+        head = self.settled_head()
+        if head.layout != Layout(BY_MONTH):
+            raise ValueError(f"the table at {self.path} is not stored by month, or has buckets")
+        with short_lived_folder(self.spark) as folder:
+            _dated(df).write.parquet(folder, partitionBy=list(BY_MONTH))
+            aside = replace(head, folder=folder)
+            filled = self.partitions(aside)
+            if all(partition in filled for partition in affected):
+                self.set_properties(set_aside=folder, **properties)
+                self.settled_head()
+            else:
+                # A dynamic overwrite cannot empty a partition; a new version can.
+                rows = self._scan(head).where(~in_partitions(affected)).union(self._scan(aside))
+                self._write(head, rows, head.layout, head.properties | properties)
+
+    def settled_head(self) -> Commit:
+        """The latest commit, once any partitions that were set aside are in their place."""
+        head = self.head()
+        if aside := head.set_aside:
+            self._overwrite(head, self._scan(aside), self.partitions(aside))
+            self.set_properties(set_aside=None)
+            return self.head()
+        return head
 
     def append(self, df: DataFrame, batch_id: str) -> None:
-        """Add a batch. A batch id seen before replaces that batch, so retries add no copies.
+        """Add a batch as a partition. Rows under a known id replace it, so retries add no copies.
 
         Threads that share this object may append at the same time.
         """
-        schema = self.head().schema or df.schema
-        if _column_types(schema) != _column_types(df.schema):
-            raise ValueError(f"cannot append {df.schema.simpleString()} to {schema.simpleString()}")
-        part = {_BATCH + batch_id: self.stage(df)}
         with self._lock:
             head = self.head()
-            self._commit(Commit(head.version + 1, schema, head.parts | part, head.properties))
+            schema = head.schema or df.schema
+            if _column_types(schema) != _column_types(df.schema):
+                raise ValueError(f"cannot append {df.schema.simpleString()} to {self.path}")
+            if head.folder is None:
+                self.truncate(schema, BY_BATCH)
+            elif head.layout.partitions != BY_BATCH:
+                earlier = self.read(head).withColumn(BATCH, F.lit("earlier"))
+                self._write(head, earlier, Layout(BY_BATCH), head.properties)
+            head = self.head()
+        batch = df.select(*schema.names, F.lit(batch_id).alias(BATCH))
+        self._overwrite(head, batch, [{BATCH: batch_id}])
+        self.set_properties(delivery=batch_id)
 
-    def merge_batches(self, limit: int = MAX_BATCHES) -> bool:
-        """Rewrite the batches as one part if there are more than `limit`, and tell whether.
+    def truncate(self, schema: StructType, partitions: tuple[str, ...] = (), **properties) -> None:
+        """Start an empty version."""
+        self.adopt(self._empty_folder(), schema, partitions, **properties)
 
-        The newest batch stays apart, since a stream may yet replay it.
-        """
-        head = self.head()
-        older = [name for name in head.parts if name.startswith(_BATCH)][:-1]
-        if len(older) < limit:
-            return False
-        parts = {name: folder for name, folder in head.parts.items() if name not in older}
-        parts[f"merged-{head.version}"] = self.stage(self.read_parts(head, older))
-        self._commit(Commit(head.version + 1, head.schema, parts, head.properties))
-        return True
-
-    def truncate(self, schema: StructType, **properties) -> None:
-        """Empty the table."""
-        self._commit(Commit(self._latest_version() + 1, schema, {}, properties))
-
-    def create_if_missing(self, schema: StructType) -> None:
-        if self._latest_version() == 0:
-            self.truncate(schema)
+    def create_if_missing(self, schema: StructType, partitions: tuple[str, ...] = ()) -> None:
+        if self.head().version == 0:
+            self.truncate(schema, partitions)
 
     def set_properties(self, **properties) -> None:
         """Store JSON values with the table, leaving its rows as they are."""
         with self._lock:
             head = self.head()
             merged = head.properties | properties
-            self._commit(Commit(head.version + 1, head.schema, head.parts, merged))
-
-    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write rows to a new folder that is not yet part of the table, and return its path."""
-        folder = self._data + _WRITE + uuid.uuid4().hex
-        df.write.parquet(folder, partitionBy=list(partition_by) or None)
+            self._commit(replace(head, version=head.version + 1, properties=merged))
+
+    def new_folder(self) -> str:
+        """An unused place for a version's files."""
+        return f"{self.path}/data/write={uuid.uuid4().hex}"
+
+    def stage(self, df: DataFrame, layout: Layout = Layout()) -> str:
+        """Write rows to a new folder that is not yet the table, and return its path."""
+        folder = self.new_folder()
+        if names := self._catalog_names():
+            names[0].write_next(df, folder, layout)
+        elif layout.buckets:
+            raise ValueError(f"publish the table at {self.path} before giving it buckets")
+        else:
+            df.write.parquet(folder, partitionBy=list(layout.partitions) or None)
         return folder
 
-    def adopt(self, folder: str, schema: StructType) -> None:
-        """Make existing Parquet data the table's content without copying or ever changing it."""
-        parts = {BASE_PART: Folder(self.spark, folder).uri()}
-        self._commit(Commit(self._latest_version() + 1, schema, parts))
-
-    def publish(self, view: str) -> None:
-        """Give readers that use plain SQL a catalog view, which every later commit moves on."""
-        self._refresh_views(self.head(), [view])
-        if not self._views.contains(view):
-            self._views.create_text(view, "")
+    def adopt(
+        self, folder: str, schema: StructType, partitions: tuple[str, ...] = (), **properties
+    ) -> None:
+        """Make existing files the table's content without copying them."""
+        version, place = self.head().version + 1, Folder(self.spark, folder).uri()
+        self._commit(Commit(version, schema, place, Layout(partitions), properties))
 
-    def unused_folders(self) -> list[str]:
-        """Data folders of earlier versions and of writes that were never committed.
+    def publish(self, name: str) -> None:
+        """Make this a catalog table, partition columns included. Every later write shows there.
 
-        Views are first brought up to date, in case a writer stopped right after its commit.
+        The name is stored with the table, so publishing it again restores it in a new catalog.
         """
-        head = self.head()
-        self._refresh_views(head, self._views.names())
-        used = {part.removeprefix(self._data).partition("/")[0] for part in head.parts.values()}
-        names = Folder(self.spark, self._data).names()
-        return [self._data + name for name in names if name not in used]
-
-    def _latest_version(self) -> int:
-        name = self._commits.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        head, entry = self.head(), CatalogName(self.spark, name)
+        schema = self._scan(head).schema
+        if not self._names.contains(name):
+            if entry.exists():
+                raise ValueError(f"the catalog already has a table or view {name}")
+            self._names.create_file(name, b"")
+        entry.show(head.folder or self._empty_folder(), schema, head.layout)
+
+    def _catalog_names(self) -> list[CatalogName]:
+        return [CatalogName(self.spark, name) for name in self._names.names()]
+
+    def _empty_folder(self) -> str:
+        return Folder(self.spark, self.new_folder()).make()
+
+    def _write(self, head: Commit, df: DataFrame, layout: Layout, properties: dict) -> None:
+        schema = df.drop(*layout.partitions).schema
+        self._commit(Commit(head.version + 1, schema, self.stage(df, layout), layout, properties))
+
+    def _overwrite(self, head: Commit, df: DataFrame, partitions: Sequence[Partition]) -> None:
+        if not head.folder.startswith(f"{self.path}/data/"):
+            raise ValueError(f"{head.folder} was adopted, and is never written to")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(head.folder, partitionBy=list(head.layout.partitions))
+        with self._lock:
+            for name in self._show(head):
+                name.add_partitions(partitions)
 
     def _commit(self, commit: Commit) -> None:
         stored = {
             "schema": commit.schema.jsonValue(),
-            "parts": commit.parts,
+            "folder": commit.folder,
             "properties": commit.properties,
+            **commit.layout._asdict(),
         }
-        self._commits.create_text(_commit_name(commit.version), json.dumps(stored))
-        self._refresh_views(commit, self._views.names())
+        self._commits.create_file(f"{commit.version:010d}.json", json.dumps(stored).encode())
+        self._show(commit)
+
+    def _show(self, commit: Commit) -> list[CatalogName]:
+        names = self._catalog_names()
+        for name in names:
+            name.show(commit.folder, commit.stored_schema, commit.layout)
+        return names
 
-    def _scan(self, commit: Commit, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: Commit) -> DataFrame:
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if not paths:
+        if commit.folder is None:
             return literal_frame(self.spark, [], commit.schema)
-        if not commit.is_by_month:
-            return self.spark.read.schema(commit.schema).parquet(*paths)
-        reader = self.spark.read.schema(StructType([*commit.schema, *_LEVELS]))
-        return reader.option("basePath", self._data).parquet(*paths)
-
-    def _spread_rows(self, commit: Commit, turn: Column | None = None) -> DataFrame:
-        rows = self.read_parts(commit, commit.parts)
-        if len(commit.parts) != 1:
-            return rows
-        return spread_single_file(rows, *commit.parts.values(), turn)
-
-    def _stage_by_month(self, df: DataFrame) -> dict[str, str]:
-        dated = df.withColumn(MONTH, month_of(F.col("createdatetime")))
-        folder = self.stage(dated, partition_by=[ORIGIN, MONTH])
-        return self._as_parts(Folder(self.spark, folder).matching(f"{ORIGIN}=*/{MONTH}=*"))
-
-    def _as_parts(self, paths: Iterable[str]) -> dict[str, str]:
-        """Folders or files of writes by month, named by their place under the data folder."""
-        names = (path[path.rindex(_WRITE) :] for path in map(unquote, paths))
-        return {name: self._data + name for name in names}
-
-    def _refresh_views(self, commit: Commit, views: Iterable[str]) -> None:
-        for view in views:
-            name = ".".join(map(_quoted, view.split(".")))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._as_sql(commit)}")
-
-    def _as_sql(self, commit: Commit) -> str:
-        types, paths = dict(self._scan(commit, []).dtypes), list(commit.parts.values())
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types.items())
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        if len(paths) > 1:
-            paths = [f"{self._data}{{{','.join(path.removeprefix(self._data) for path in paths)}}}"]
-        return f"SELECT {', '.join(map(_quoted, types))} FROM parquet.{_quoted(*paths)}"
-
+        rows = self.spark.read.schema(commit.stored_schema).parquet(commit.folder)
+        if aside := commit.set_aside:
+            return rows.where(~in_partitions(self.partitions(aside))).union(self._scan(aside))
+        return rows
 
-def _with_origin(scan: DataFrame, commit: Commit) -> DataFrame:
-    origin = F.col(ORIGIN) if ORIGIN in scan.columns else F.lit(BASE_PART)
-    return scan.select(*commit.schema.names, origin.alias(ORIGIN))
+    def _rows_to_rewrite(self, head: Commit, turn: Column | None = None) -> DataFrame:
+        if head.layout.buckets:
+            return self.spark.table(self._show(head)[0].current).select(*head.schema.names)
+        rows = self.read(head)
+        return spread_single_file(rows, head.folder, turn) if head.folder else rows
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+def in_partitions(partitions: Sequence[Partition]) -> Column:
+    """A filter on the folder levels alone, which spares Spark all other folders."""
+    tests = ([F.col(level).eqNullSafe(value) for level, value in p.items()] for p in partitions)
+    return any_of([all_of(levels) for levels in tests])
 
 
-def _quoted(identifier: str) -> str:
-    return "`{}`".format(identifier.replace("`", "``"))
+def _dated(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, month_of(F.col("createdatetime")))
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -1,12 +1,15 @@
-"""Replacing the rows of some keys in a stored table, without rewriting the rest of it."""
+"""Replacing the rows of some keys in a table stored by month, without rewriting the rest of it."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notesift.functions.dates import month_of
+from notesift.schemas import MONTH
 from notesift.skew import keys_fit_broadcast
-from notesift.sources.tables import Table
+from notesift.sources.tables import ORIGIN, Table, in_partitions
+from notesift.sources.workspace import short_lived
 
 
 def replace_keys(
@@ -14,21 +17,18 @@ def replace_keys(
 ) -> None:
     """Swap the rows that have one of the `keys` for `replacement` of them, once per `delivery`.
 
-    Only the files that hold such a row are rewritten. Rows come and go with their `ORIGIN`.
+    This is an anti-join and a union over the partitions that lose or gain a row. Rows come and go
+    with their `ORIGIN`. A stream only ever replays its latest delivery, which is then skipped.
     """
-    if is_stored(table, delivery):
+    if table.settled_head().properties.get("delivery") == delivery:
         return
-    names = keys.columns
+    names, stored = keys.columns, table.read_with_origin()
     if keys_fit_broadcast(keys):
         keys = F.broadcast(keys)
-
-    def swap(rows: DataFrame) -> DataFrame:
-        new = replacement(rows.join(keys, names, "left_semi"))
-        return rows.join(keys, names, "left_anti").unionByName(new).select(*rows.columns)
-
-    table.rewrite_files(lambda rows: rows.join(keys, names, "left_semi"), swap, delivery=delivery)
-
-
-def is_stored(table: Table, delivery: str) -> bool:
-    """Whether this is a replay. A stream only ever replays its latest delivery."""
-    return table.head().properties.get("delivery") == delivery
+    old = stored.join(keys, names, "left_semi")
+    with short_lived(replacement(old)) as new:
+        month = month_of(F.col("createdatetime")).cast("string").alias(MONTH)
+        places = old.unionByName(new).select(ORIGIN, month).distinct()
+        affected = [place.asDict() for place in places.collect()]
+        kept = stored.where(in_partitions(affected)).join(keys, names, "left_anti")
+        table.replace_months(kept.unionByName(new), affected, delivery=delivery)

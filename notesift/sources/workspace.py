@@ -54,13 +54,17 @@ def short_lived(df: DataFrame) -> Iterator[DataFrame]:
 
     Whatever is derived from them must therefore be stored before the block ends.
     """
-    spark = df.sparkSession
+    with short_lived_folder(df.sparkSession) as folder:
+        yield _stored(df, folder)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh path that is removed once the block has succeeded. After an error it stays."""
     made_here = fresh_path(spark, "short-lived")
-    try:
-        yield _stored(df, made_here)
-    finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(made_here)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    yield made_here
+    folder = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

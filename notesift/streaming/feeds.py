@@ -1,7 +1,5 @@
 """Turning feeds into sentences as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +10,10 @@ from notesift.operators.feeds import Feeds, record_sentences, unified_records
 from notesift.operators.text import clean_html, segment
 from notesift.schemas import SENTENCE
 from notesift.skew import greatest_per_key
-from notesift.sources.tables import ORIGIN, Table
+from notesift.sources.tables import BY_BATCH, BY_MONTH, ORIGIN, Table
 from notesift.sources.upserts import replace_keys
 from notesift.sources.workspace import materialize
-from notesift.streaming.schedule import Schedule, append_delivery
+from notesift.streaming.schedule import Schedule
 
 # Of a note's versions, the one that is greatest in these columns is current.
 _VERSION = ["modified", "created AS createdatetime", "text", "pidm"]
@@ -26,8 +24,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the sentences of every arriving note and e-mail that has a creation time."""
     records = unified_records(feeds.with_stored_directory()).dropna(subset="createdatetime")
-    target.create_if_missing(SENTENCE)
-    return schedule.start(record_sentences(records, bounds), partial(append_delivery, target))
+    target.create_if_missing(SENTENCE, BY_BATCH)
+    return schedule.start(record_sentences(records, bounds), target.append)
 
 
 def start_note_edits(
@@ -40,8 +38,8 @@ def start_note_edits(
     """
     edits = notes.dropna(subset="created").selectExpr("id AS source_id", *_VERSION)
     versions = Table(target.spark, f"{target.path}/versions")
-    versions.create_if_missing(edits.schema)
-    target.create_if_missing(_note_sentences(edits, bounds).schema)
+    versions.create_if_missing(edits.schema, BY_MONTH)
+    target.create_if_missing(_note_sentences(edits, bounds).schema, BY_MONTH)
 
     def store(arrived: DataFrame, delivery: str) -> None:
         arrived = arrived.withColumn(ORIGIN, F.lit("stream"))

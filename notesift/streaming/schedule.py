@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notesift.session import setting
-from notesift.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -46,12 +45,6 @@ class Schedule:
         )
 
 
-def append_delivery(target: Table, rows: DataFrame, delivery: str) -> None:
-    """Append a delivery exactly once, and keep small ones from piling up."""
-    target.append(rows, delivery)
-    target.merge_batches()
-
-
 def few_state_stores(spark: SparkSession, most: int = 16) -> AbstractContextManager:
     """For starting a stream with little state.
 

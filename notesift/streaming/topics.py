@@ -12,9 +12,9 @@ from notesift.operators.topic_reports import daily_counts
 from notesift.rules.book import RuleBook
 from notesift.schemas import ENRICHED, SENTENCE_KEY, TAGGED
 from notesift.skew import greatest_per_key
-from notesift.sources.tables import ORIGIN, Table
+from notesift.sources.tables import BY_BATCH, ORIGIN, Table
 from notesift.sources.upserts import replace_keys
-from notesift.streaming.schedule import Schedule, append_delivery, few_state_stores
+from notesift.streaming.schedule import Schedule, few_state_stores
 
 
 def start_enrich_and_tag(
@@ -29,9 +29,9 @@ def start_enrich_and_tag(
     models = models or TextModels()
 
     def store(arrived: DataFrame, delivery: str) -> None:
-        append_delivery(target, tag_topics(enrich(arrived, encoder, models), topics), delivery)
+        target.append(tag_topics(enrich(arrived, encoder, models), topics), delivery)
 
-    target.create_if_missing(TAGGED)
+    target.create_if_missing(TAGGED, BY_BATCH)
     return schedule.start(sentences, store)
 
 
@@ -42,7 +42,7 @@ def start_refresh(
 
     On the first start, `target` is filled with `history`, tagged afresh, and a start with changed
     rules tags it all again. An arriving row always replaces a history row, and of arriving rows
-    with one key the greatest wins. A delivery rewrites only the files that hold its keys.
+    with one key the greatest wins. A delivery rewrites only the months that hold its keys.
     """
 
     def tagged(rows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def start_refresh(
 
         replace_keys(target, arrived.select(*SENTENCE_KEY), winners, delivery)
 
-    head, rules = target.head(), {"rules": topics.fingerprint}
+    head, rules = target.settled_head(), {"rules": topics.fingerprint}
     if head.version == 0:
         target.replace_by_month(tagged(history.withColumn(ORIGIN, F.lit("history"))), **rules)
     elif head.properties["rules"] != topics.fingerprint:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,10 +13,14 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from notesift.models.lexicon import cue_word_intent
+from notesift.models.suite import TextModels
 from notesift.schemas import INPUT_TABLES, ROLES
 from notesift.sources.readers import literal_frame
+from notesift.sources.tables import Table
 
 
 def data_folder(scale: str) -> str:
@@ -60,6 +65,15 @@ def write_inputs(spark: SparkSession, folder: Path, **tables: Iterable[Mapping])
     return str(folder)
 
 
+def failing_on(word: str) -> TextModels:
+    """Models that stop the job when they meet a word."""
+
+    def intent(text):
+        return F.when(text.contains(word), F.raise_error("stop")).otherwise(cue_word_intent(text))
+
+    return TextModels(intent=intent)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return sorted((tuple(row) for row in df.select(*columns or "*").collect()), key=_sort_key)
@@ -81,6 +95,37 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_under_shuffles(plan: str) -> list[str]:
+    """The file scans whose rows reach a shuffle other than by way of a broadcast."""
+    found, above = [], []
+    for line in plan.splitlines():
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        above = [(level, node) for level, node in above if level < depth] + [(depth, line[depth:])]
+        exchanges = [node for _, node in above if re.match(r"\w*Exchange", node)]
+        if "FileScan" in line and exchanges and exchanges[-1].startswith("Exchange"):
+            found.append(line)
+    return found
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the files that a plan without shuffles reads when it is run."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("filesSize").value()
+
+
+def watched_writes(monkeypatch) -> list[str]:
+    """A list that gains the plan of every new version that a table writes."""
+    plans, stage = [], Table.stage
+
+    def watched(table, df, layout):
+        plans.append(physical_plan(df))
+        return stage(table, df, layout)
+
+    monkeypatch.setattr(Table, "stage", watched)
+    return plans
+
+
 @contextmanager
 def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     """A list that afterwards holds the ids of the Spark jobs started inside."""

@@ -13,7 +13,7 @@ from notesift.queries import documents, filters, history
 from notesift.rules.compose import either, every, leaf, neither
 from notesift.schemas import SENTENCE_KEY
 from notesift.sources.tables import Table
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, scans_under_shuffles, watched_writes
 
 LATE, EARLY = leaf("Date", "after", "2023-03-15"), leaf("Date", "before", "2022-09-01")
 
@@ -32,20 +32,8 @@ def stored(spark, small, tmp_path):
     return table
 
 
-def scans_under_shuffles(plan: str) -> list[str]:
-    """The file scans whose rows reach a shuffle other than by way of a broadcast."""
-    found, above = [], []
-    for line in plan.splitlines():
-        depth = len(re.match(r"[ :+-]*", line)[0])
-        above = [(level, node) for level, node in above if level < depth] + [(depth, line[depth:])]
-        exchanges = [node for _, node in above if re.match(r"\w*Exchange", node)]
-        if "FileScan" in line and exchanges and exchanges[-1].startswith("Exchange"):
-            found.append(line)
-    return found
-
-
 def test_date_rules_read_only_their_months_of_a_stored_history(spark, small, stored):
-    assert len(stored.read().inputFiles()) == len(stored.head().parts) > 10
+    assert len(stored.read().inputFiles()) == len(stored.partitions()) > 10
     for rule in (every(LATE, {"id": "Intent"}), neither(LATE, EARLY), either(LATE, EARLY)):
         selected = filter_topic(stored.read(), rule)
         assert re.search(r"PartitionFilters: \[[^\]]*created_month#\d+ >=", physical_plan(selected))
@@ -65,13 +53,7 @@ def test_a_merged_history_can_be_retagged(spark, small, stored):
     "query", ["daily_run", "upsert_sentences", "replace_documents", "retag_one_topic"]
 )
 def test_the_untouched_history_is_never_shuffled(spark, small, monkeypatch, query):
-    plans, stage = [], Table.stage
-
-    def watched(table, df, partition_by=()):
-        plans.append(physical_plan(df))
-        return stage(table, df, partition_by)
-
-    monkeypatch.setattr(Table, "stage", watched)
+    plans = watched_writes(monkeypatch)
     result = physical_plan(getattr(history, query)(spark, small))
     assert any("sentence_history" in plan for plan in plans)
     assert not any("sentence_history" in scan for p in plans for scan in scans_under_shuffles(p))

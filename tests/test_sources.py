@@ -34,7 +34,6 @@ def test_replacing_changes_the_schema_but_not_frames_already_read(spark, table):
     table.rewrite(lambda stored: stored.select((stored.id + 5).cast("string").alias("name")))
     assert rows(Table(spark, table.path).read(), "name") == [("5",), ("6",)]
     assert rows(earlier) == [(0,), (1,)]
-    assert len(table.unused_folders()) == 1
 
 
 def test_a_write_that_stops_changes_nothing(spark, table):
@@ -60,7 +59,7 @@ def test_appending_a_batch_again_replaces_it(spark, table):
     for batch in [*range(6), 2, 5]:
         table.append(spark.range(batch, batch + 1), str(batch))
     assert rows(table.read()) == [(n,) for n in range(6)]
-    assert table.head().version == 8
+    assert table.partitions() == [{"batch_id": str(n)} for n in range(6)]
     with pytest.raises(ValueError, match="cannot append"):
         table.append(spark.range(1).toDF("other"), "9")
 
@@ -74,13 +73,13 @@ def test_a_table_needs_only_its_latest_commit(spark, table, tmp_path):
     assert Table(spark, str(tmp_path / "pruned")).read().count() == 3
 
 
-def test_merging_batches_leaves_the_newest_replaceable(spark, table):
-    for batch in range(7):
-        for _ in range(2):
-            table.append(spark.range(batch, batch + 1), str(batch))
-            table.merge_batches(limit=3)
-    assert rows(table.read()) == [(n,) for n in range(7)]
-    assert len(table.head().parts) == 3
+def test_adopted_files_are_never_written_to(spark, table, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "theirs"))
+    before = sorted((tmp_path / "theirs").iterdir())
+    table.adopt(str(tmp_path / "theirs"), spark.range(2).schema)
+    table.append(spark.range(5, 6), "more")
+    assert rows(table.read()) == [(0,), (1,), (5,)]
+    assert sorted((tmp_path / "theirs").iterdir()) == before
 
 
 def dated(spark, *items):
@@ -89,33 +88,56 @@ def dated(spark, *items):
     return literal_frame(spark, built, f"key int, createdatetime timestamp_ntz, {ORIGIN} string")
 
 
-def test_replacing_keys_rewrites_only_their_files_and_only_once(spark, table):
-    table.replace_by_month(dated(spark, (1, 1), (2, 1), (3, 2), (4, None)).repartition(4, "key"))
+def test_replacing_keys_rewrites_only_their_months_and_only_once(spark, table):
+    table.replace_by_month(dated(spark, (1, 1), (2, 1), (3, 2), (4, None)))
     table.publish("keyed")
     files = dict(table.read().select("key", "_metadata.file_path").collect())
-    assert files[1] != files[2]
     new = dated(spark, (2, 5), (9, 1))
-    for _ in range(2):
-        replace_keys(table, new.select("key"), lambda old: new, "first delivery")
-    assert table.head().version == 2
+    replace_keys(table, new.select("key"), lambda old: new, "first delivery")
+    head = table.head()
+    replace_keys(table, new.select("key"), lambda old: new, "first delivery")
+    assert table.head() == head
     expected = rows(dated(spark, (1, 1), (2, 5), (3, 2), (4, None), (9, 1)).drop(ORIGIN))
-    assert rows(table.read()) == rows(spark.table("keyed")) == expected
+    assert rows(table.read()) == rows(spark.table("keyed"), "key", "createdatetime") == expected
     now = dict(table.read().select("key", "_metadata.file_path").collect())
-    assert [key for key in sorted(files) if now[key] == files[key]] == [1, 3, 4]
+    assert [key for key in sorted(files) if now[key] == files[key]] == [3, 4]
+
+
+def test_a_month_that_loses_its_last_row_is_emptied(spark, table):
+    table.replace_by_month(dated(spark, (1, 1), (2, None), (3, 2)))
+    new = dated(spark, (1, 3), (2, 3))
+    replace_keys(table, new.select("key"), lambda old: new, "first delivery")
+    assert rows(table.read()) == rows(dated(spark, (1, 3), (2, 3), (3, 2)).drop(ORIGIN))
+
+
+def test_an_upsert_that_dies_between_two_months_is_completed(spark, monkeypatch, table):
+    table.replace_by_month(dated(spark, (1, 1), (2, 1), (3, 2)))
+    new, overwrite = dated(spark, (2, 2)), Table._overwrite
+
+    def dying(writer, head, df, partitions):
+        overwrite(writer, head, df.where("month(createdatetime) = 1"), partitions)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_overwrite", dying)
+        replace_keys(table, new.select("key"), lambda old: new, "first delivery")
+    expected = rows(dated(spark, (1, 1), (2, 2), (3, 2)).drop(ORIGIN))
+    assert rows(table.read()) == expected
+    replace_keys(table, new.select("key"), pytest.fail, "first delivery")
+    assert rows(table.read()) == expected
+    assert all("/data/write=" in file for file in table.read().inputFiles())
 
 
-def test_a_published_view_follows_every_commit(spark, table):
+def test_a_published_name_follows_every_commit(spark, table):
     table.truncate(spark.range(1).schema)
     table.publish("default.numbers")
     assert spark.table("numbers").collect() == []
-    for batch in "ab":
+    for batch in "abb":
         Table(spark, table.path).append(spark.range(1), batch)
-    assert rows(scan_table(spark, "numbers")) == [(0,), (0,)]
+        assert rows(spark.table("numbers"))[-1] == (0, batch)
+    assert rows(scan_table(spark, "numbers")) == [(0, "a"), (0, "b")]
     table.replace(spark.range(7, 8))
     assert rows(scan_table(spark, "numbers")) == [(7,)]
-    expired = [folder.rpartition("/")[2] for folder in table.unused_folders()]
-    assert len(expired) == 2
-    assert not any(name in file for name in expired for file in spark.table("numbers").inputFiles())
 
 
 def test_feeds_may_have_their_own_column_names_and_types(spark, small, tmp_path):
@@ -145,11 +167,11 @@ def test_mapped_column_names_are_taken_literally(spark):
         read(["x", "text", "doc_id", "x"], text="x")
 
 
-def test_a_mapping_to_an_absent_column_writes_nothing(spark, small, table):
+def test_a_mapping_to_an_absent_column_writes_nothing(spark, small, table, tmp_path):
     inputs = Inputs(spark, small, columns={"enrollment_notes": {"modified": "EditedAt"}})
     with pytest.raises(ValueError, match="no column 'EditedAt'"):
         run_ingest(inputs, table, "2023-01-01", "2023-01-31", backfill=True)
-    assert table.head().version == 0 and table.unused_folders() == []
+    assert table.head().version == 0 and not any(tmp_path.iterdir())
 
 
 def test_a_mapped_feed_still_skips_files(spark, small, tmp_path):

@@ -43,8 +43,8 @@ class StopsAfterWriting(Table):
         super().append(df, batch_id)
         raise RuntimeError("stopped")
 
-    def rewrite_files(self, wanted, transform, **properties):
-        super().rewrite_files(wanted, transform, **properties)
+    def replace_months(self, df, affected, **properties):
+        super().replace_months(df, affected, **properties)
         raise RuntimeError("stopped")
 
 
@@ -147,7 +147,7 @@ def test_the_greatest_arrival_beats_the_history(spark, landing, target, schedule
 
     landing.deliver("sentence_batch", sentence("a", text="aaa"), sentence("c", text="new"))
     run(target)
-    assert rows(spark.table("live_history")) == rows(target.read())
+    assert rows(spark.table("live_history"), *TAGGED.names) == rows(target.read())
     assert target.read().columns == TAGGED.names
     assert rows(target.read(), "source_id", "sentence_text", "topics") == [
         ("a", "mmm", ["EASTERN"]),
