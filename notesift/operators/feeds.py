@@ -52,13 +52,6 @@ class Feeds:
             ),
         )
 
-    def in_chunks(self, windows: Sequence[DateWindow]) -> list["Feeds"]:
-        """The rows created in each window. One pass over a feed's times finds the files of all."""
-        conditions = [window.holds(F.col("created")) for window in windows]
-        feeds = (self.emails, self.mentor_notes, self.enrollment_notes)
-        by_feed = [filter_by_file(feed, conditions) for feed in feeds]
-        return [Feeds(self.register, *chunk) for chunk in zip(*by_feed, strict=True)]
-
 
 def date_window(df: DataFrame, column: str, window: DateWindow) -> DataFrame:
     """The rows whose time falls on one of the window's days, from only the files with any."""
@@ -78,7 +71,9 @@ def is_wanted_type(note_type: Column, excluded: Sequence[str] = EXCLUDED_NOTE_TY
     return note_type.isNotNull() & ~note_type.isin(*excluded)
 
 
-def conform_records(rows: DataFrame, source: str, kind: Column, body: str) -> DataFrame:
+def conform_records(
+    rows: DataFrame, source: str, kind: Column, body: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Give feed rows the common columns and types. A malformed time or student id becomes null."""
     typed_id = dict(rows.dtypes)["pidm"] == "string"
     pidm = parse_integer(F.col("pidm")) if typed_id else F.col("pidm").try_cast("bigint")
@@ -89,6 +84,7 @@ def conform_records(rows: DataFrame, source: str, kind: Column, body: str) -> Da
         pidm.alias("pidm"),
         kind.alias("type"),
         F.col(body).alias("data"),
+        *keep,
     )
 
 
@@ -97,8 +93,8 @@ def written_notes(enrollment_notes: DataFrame) -> DataFrame:
     return enrollment_notes.where(F.col("text") != "")
 
 
-def enrollment_records(notes: DataFrame) -> DataFrame:
-    return conform_records(written_notes(notes), ENROLLMENT, F.lit("Enrollment Note"), "text")
+def enrollment_records(notes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return conform_records(written_notes(notes), ENROLLMENT, F.lit("Enrollment Note"), "text", keep)
 
 
 def mentor_records(notes: DataFrame, excluded: Sequence[str] = EXCLUDED_NOTE_TYPES) -> DataFrame:

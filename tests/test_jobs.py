@@ -5,11 +5,9 @@ import os
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from notesift.functions.dates import DateWindow
 from notesift.inputs import Inputs
-from notesift.models.lexicon import cue_word_intent
 from notesift.models.suite import TextModels, pretrained
 from notesift.operators import serving
 from notesift.operators.tagging import tag_topics
@@ -29,7 +27,7 @@ from tests.odd_inputs import odd_tables
 from tests.support import (
     assert_matches_sql,
     at,
-    counting_jobs,
+    failing_on,
     frame,
     rows,
     sentence,
@@ -57,15 +55,6 @@ def folder(spark, tmp_path_factory):
     )
 
 
-def failing_on(word: str) -> TextModels:
-    """Models that stop the job when they meet a word."""
-
-    def intent(text):
-        return F.when(text.contains(word), F.raise_error("stop")).otherwise(cue_word_intent(text))
-
-    return TextModels(intent=intent)
-
-
 def test_ingest_counts_records_and_replaces_the_table(spark, folder, tmp_path):
     inputs, target = Inputs(spark, folder), Table(spark, str(tmp_path))
     assert run_ingest(inputs, target, *JANUARY) == 4
@@ -185,15 +174,19 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, folder, t
     assert resumed.begin(resume=False) == [0, 1, 2]
 
 
-def test_the_files_of_all_chunks_are_found_in_one_pass(spark, small, tmp_path):
-    write_files(Inputs(spark, small).table("emails"), tmp_path / "emails", rows_per_file=3)
-    feeds = Inputs(spark, small, {"emails": str(tmp_path / "emails")}).feeds()
-    windows = DateWindow.of(*ingest_queries.YEAR).split(6)
-    with counting_jobs(spark) as jobs:
-        chunks = feeds.in_chunks(windows)
-    assert len(jobs) <= 2
-    for chunk, window in zip(chunks, windows, strict=True):
-        assert rows(chunk.emails) == rows(feeds.emails.where(window.holds(F.col("created"))))
+def test_the_feeds_are_read_once_for_all_chunks(spark, folder, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    notes = Inputs(spark, folder).table("mentor_notes")
+    inputs = Inputs(spark, folder, {"mentor_notes": notes.mapInArrow(counted, notes.schema)})
+    backfill = Backfill(inputs, Table(spark, str(tmp_path)), *JANUARY, chunks=3)
+    backfill.run()
+    assert (reads.value, backfill.gathered().count()) == (4, 3)
 
 
 def test_loading_the_serving_table(spark, tmp_path):
