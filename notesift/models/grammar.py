@@ -6,22 +6,17 @@ few patterns refine from context until the letters name relations: "She gave him
 however far away. This is a baseline that finds the subjects and objects of plain clauses; plug in
 a trained parser for more.
 
-Spark cuts the tokens. The rest works on a whole Arrow batch at a time, so each distinct word is
-looked up once and each pattern runs once.
+The parse is one expression of built-in functions, so no token is shuffled or leaves the JVM. The
+rules run once per sentence, skip runs of modifiers of any length, and take linear time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notesift.functions.matrices import list_owners
-from notesift.schemas import PARSED, TOKEN
+from notesift.functions.columns import array_literal, let
 
 Rules = tuple[tuple[str, str], ...]
 
@@ -62,12 +57,12 @@ _LISTED_LETTERS = dict.fromkeys(IRREGULAR_LEMMAS, "e") | {
 
 # Open classes by spelling: punctuation, number, past form, '-ly' word, capitalised word.
 _SPELLINGS = {
-    ".": regex.compile(r"^[.!?;]$"),
-    ",": regex.compile(r"^[^\p{L}\p{N}]$"),
-    "9": regex.compile(r"^\p{N}+$"),
-    "e": regex.compile(r"^..+[^e]ed$|^[ou][ws]ed$"),
-    "l": regex.compile(r"^[a-z]{2,}[^p]ly$"),
-    "u": regex.compile(r"^\p{Lu}"),
+    ".": r"^[.!?;]$",
+    ",": r"^[^\p{L}\p{N}]\z",
+    "9": r"^\p{N}+$",
+    "e": r"^..+[^e]ed$|^[ou][ws]ed$",
+    "l": r"^[a-z]{2,}[^p]ly$",
+    "u": r"^\p{Lu}",
 }
 
 # Rewrites of the class string, in order. V is an active verb, P a passive one and B a copula;
@@ -75,30 +70,33 @@ _SPELLINGS = {
 _CLASS_RULES = (
     (r"h(?=[wuel])", "d"),
     (r"h", "o"),
-    (r"(?<=d)e|(?<=dw?)l(?!e)", "w"),
+    (r"(dw*+)l(?!e)", "$1w"),
+    (r"de", "dw"),
     (r"l", "r"),
-    (r"(?<=b[rn]{0,3})e", "P"),
-    (r"g(?=[rnsy]{0,3}[eb])", "m"),
-    (r"(?<=m)w(?=w[do])", "u"),
-    (r"[eg]|(?<=[smq][rn]{0,3}|mu)w", "V"),
-    (r"(?<=y[rn]{0,3})(?<![Vp]y)w|(?<=[twuc]r?)w(?=[doy])", "V"),
-    (r"b(?=[rn]{0,3}[PV])", "m"),
+    (r"(b[rn]*+)e", "$1P"),
+    (r"g(?=[rnsy]*+[eb])", "m"),
+    (r"mw(?=w[do])", "mu"),
+    (r"[eg]|([smq][rn]*+|mu)w", "$1V"),
+    (r"([twuc]r*+)w(?=[doy])", "$1V"),
+    (r"((?<![Vp])y|y[rn]++)w", "$1V"),
+    (r"b(?=[rn]*+[PV])", "m"),
     (r"b", "B"),
-    (r"t(?!r?[VBm])", "p"),
-    (r"(?<=[VB][rn]{0,3})w(?=[pt])|(?<=B[rn]{0,3})w(?![wu])", "a"),
+    (r"t(?!r*+[VBm])", "p"),
+    (r"([VB][rn]*+)w(?=[pt])|(B[rn]*+)w(?![wu])", "$1$2a"),
     (r"w(?![wu])", "N"),
     (r"u(?![wuN])", "U"),
 )
 
 # Rewrites that give nouns and pronouns their relation: passive subject (Z), object of a
 # preposition (J), subject (S), indirect (I) and direct object (O). R is an adverb before its verb.
+_MODIFIERS = r"(?:d[dwu9r]*+|[dwu9]*+)"
 _RELATION_RULES = (
-    (r"[NUsy](?=[mrn]{1,4}P)", "Z"),
-    (r"(?<=p[dwu9]{0,5})[NUoy]", "J"),
-    (r"[NUsy](?=(?:,d?w{0,3}N,)?[mrnq]{0,4}[VB])|(?<=B)[sy]", "S"),
-    (r"(?<=V)[oyU](?=[dwN])", "I"),
-    (r"(?<=VI?[dwu9]{0,5})[NUoy]", "O"),
-    (r"r(?=[mrn]{0,3}[VPB])", "R"),
+    (r"[NUsy](?=[mrn]++P)", "Z"),
+    (rf"(p{_MODIFIERS})[NUoy]", "$1J"),
+    (r"[NUsy](?=(?:,d?w*+N,)?[mrnq]*+[VB])|(?<=B)[sy]", "S"),
+    (r"V[oyU](?=[dwN])", "VI"),
+    (rf"(VI?{_MODIFIERS})[NUoy]", "$1O"),
+    (r"(?:\G(?!^)|(?<![mrn])(?=[mrn]++[VPB]))([mn]*+)r", "$1R"),
 )
 
 # The letters that stand for each word class and each relation.
@@ -146,11 +144,12 @@ _RELATIONS = {
 _BEFORE_SILENT_E = r"[cgvzu]|[^s]s|[^aeiou](?:[aiou][dkm]|[auo]t|[ai][nr]|u[lr])|[^aeiourl]l|^ow"
 _VERB_ENDINGS = (
     (r"(?<=..)ie[sd]$", "y"),
-    (rf"({_BEFORE_SILENT_E}|let|pon)ed$", r"\1e"),
-    (r"(?<=..)([bdgmnprt])\1ed$|(?<=.[^e])ed$|(?<=ss|sh|ch|x|o)es$|(?<=..[^siu])s$", r"\1"),
+    (rf"({_BEFORE_SILENT_E}|let|pon)ed$", "$1e"),
+    (r"(?<=..)([bdgmnprt])\1ed$|(?<=.[^e])ed$|(?<=ss|sh|ch|x|o)es$|(?<=..[^siu])s$", "$1"),
 )
 
 _VERBS, _LOOSE_NOUNS = "VPB", "NUsyo"
+_BEFORE_ROOT = "|".join(f"^[^{letters}]*+(?=.)" for letters in (_VERBS, _LOOSE_NOUNS))
 
 # Who looks for what as its head, and in which direction. The first search that succeeds counts.
 _AHEAD, _BEHIND = 1, -1
@@ -169,87 +168,105 @@ def shallow_parse(text: Column) -> Column:
     first noun that has no other relation, or else its first token. Only a root is its own head,
     and a token that finds no better head depends on it.
     """
-    parse = F.arrow_udf(_parse_batch, PARSED["tokens"].dataType)
-    return parse(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-
-
-def _parse_batch(sentences: pa.Array) -> pa.Array:
-    words, owners = sentences.flatten(), list_owners(sentences)
-    offsets = np.searchsorted(owners, np.arange(len(sentences) + 1)).astype(np.int32)
-    letters = _per_distinct(words, lambda word: ord(_letter(word)), pa.uint8()).to_numpy()
-    classes = _rewrite_letters(letters, owners, _CLASS_RULES)
-    relations = _rewrite_letters(classes, owners, _RELATION_RULES)
-    places, heads = np.arange(len(words), dtype=np.int32), _heads(relations, owners)
-
-    lowered = pc.utf8_lower(words)
-    verbs = pc.if_else(_is_in(classes, _WORD_CLASSES["VERB"]), lowered, None)
-    others = pc.if_else(_is_in(classes, _WORD_CLASSES["PROPN"]), words, lowered)
-    fields = [
-        places - offsets[owners],
-        words,
-        pc.coalesce(_per_distinct(verbs, _verb_lemma, words.type), others),
-        _spelled_out(classes, _WORD_CLASSES),
-        pc.if_else(heads == places, "ROOT", _spelled_out(relations, _RELATIONS)),
-        heads - offsets[owners],
-        _is_in(classes, _WORD_CLASSES["PUNCT"]),
-    ]
-    tokens = pa.StructArray.from_arrays(fields, TOKEN.names)
-    return pa.ListArray.from_arrays(offsets, tokens, mask=sentences.is_null())
-
-
-def _heads(relations: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The head of every token of a batch, as a place in the batch."""
-    opens_clause = (np.diff(owners, prepend=-1) != 0) | np.roll(_is_in(relations, "."), 1)
-    clauses, roots = np.cumsum(opens_clause) - 1, np.flatnonzero(opens_clause)
-    for preferred in (_LOOSE_NOUNS, _VERBS):
-        candidates = np.flatnonzero(_is_in(relations, preferred))
-        firsts = candidates[np.diff(clauses[candidates], prepend=-1) != 0]
-        roots[clauses[firsts]] = firsts
-
-    heads = roots[clauses]
-    for seekers, sought, direction in reversed(_HEAD_SEARCHES):
-        is_sought = _is_in(relations, sought)
-        targets, own = np.flatnonzero(is_sought), np.flatnonzero(_is_in(relations, seekers))
-        nearest = (np.cumsum(is_sought) - is_sought)[own] - (direction == _BEHIND)
-        exists = (nearest >= 0) & (nearest < len(targets))
-        own, found = own[exists], targets[nearest[exists]]
-        in_clause = clauses[own] == clauses[found]
-        heads[own[in_clause]] = found[in_clause]
-    heads[roots] = roots
-    return heads.astype(np.int32)
-
-
-def _letter(word: str) -> str:
-    spelled = (letter for letter, pattern in _SPELLINGS.items() if pattern.search(word))
-    return _LISTED_LETTERS.get(word.lower().replace("’", "'")) or next(spelled, "w")
-
-
-def _verb_lemma(word: str) -> str:
-    return IRREGULAR_LEMMAS.get(word) or _rewrite(word, _VERB_ENDINGS)
-
-
-def _per_distinct(words: pa.Array, function: Callable, result_type: pa.DataType) -> pa.Array:
-    encoded = words.dictionary_encode()
-    results = pa.array(map(function, encoded.dictionary.to_pylist()), result_type)
-    return results.take(encoded.indices)
-
-
-def _is_in(letters: np.ndarray, wanted: str) -> np.ndarray:
-    return np.isin(np.arange(128), list(wanted.encode()))[letters]
-
-
-def _spelled_out(letters: np.ndarray, names: dict[str, str]) -> pa.Array:
-    by_code = {ord(letter): name for name, listed in names.items() for letter in listed}
-    return pa.array(map(by_code.get, range(128))).take(letters)
-
-
-def _rewrite_letters(letters: np.ndarray, owners: np.ndarray, rules: Rules) -> np.ndarray:
-    """Apply rules, which swap single letters, to all sentences at once with a space between."""
-    places = np.arange(len(letters)) + owners
-    spaced = np.full(places.max(initial=0) + 1, ord(" "), np.uint8)
-    spaced[places] = letters
-    return np.frombuffer(_rewrite(spaced.tobytes().decode(), rules).encode(), np.uint8)[places]
-
-
-def _rewrite(text: str, rules: Rules) -> str:
-    return reduce(lambda rewritten, rule: regex.sub(*rule, rewritten), rules, text)
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _parse)
+
+
+def _parse(words: Column) -> Column:
+    letters = F.array_join(F.zip_with(words, F.transform(words, _listed_form), _letter), "")
+
+    def with_classes(classes: Column) -> Column:
+        def with_relations(relations: Column) -> Column:
+            return let(_by_token(classes, relations), lambda found: _tokens(words, found))
+
+        return let(_rewritten(classes, _RELATION_RULES), with_relations)
+
+    return let(_rewritten(letters, _CLASS_RULES), with_classes)
+
+
+def _by_token(classes: Column, relations: Column) -> Column:
+    """Arrays with each token's letters, and its distance to its root and to each kind of head.
+
+    Cut at the letters that end a search, the string falls into stretches within which the distance
+    to the cut simply counts down.
+    """
+
+    def distances(stops: str, from_first: Callable[[Column], Column]) -> Column:
+        def within(stretch: Column) -> Column:
+            first = from_first(stretch)
+            return F.sequence(first, first - F.length(stretch), F.lit(-1))
+
+        return F.flatten(F.transform(F.split(relations, f"[{stops}.]"), within))
+
+    def to_root(clause: Column) -> Column:
+        return F.length(F.regexp_extract(clause, _BEFORE_ROOT, 0))
+
+    ways = {_AHEAD: F.length, _BEHIND: lambda _: F.lit(-1)}
+    return F.struct(
+        F.split(classes, "").alias("classes"),
+        F.split(relations, "").alias("relations"),
+        distances("", to_root).alias("to_root"),
+        F.array(*(distances(sought, ways[way]) for _, sought, way in _HEAD_SEARCHES)).alias("to"),
+    )
+
+
+def _tokens(words: Column, found: Column) -> Column:
+    def token(word: Column, place: Column) -> Column:
+        word_class, relation = found["classes"][place], found["relations"][place]
+        is_root = found["to_root"][place] == 0
+        head = F.when(is_root, place)
+        for number, (seekers, sought, _) in enumerate(_HEAD_SEARCHES):
+            nearest = place + found["to"][number][place]
+            in_clause = _is_in(F.get(found["relations"], nearest), sought)
+            head = head.when(_is_in(relation, seekers) & in_clause, nearest)
+        lemma = (
+            F.when(_is_in(word_class, _WORD_CLASSES["VERB"]), _verb_lemma(F.lower(word)))
+            .when(_is_in(word_class, _WORD_CLASSES["PROPN"]), word)
+            .otherwise(F.lower(word))
+        )
+        return F.struct(
+            place.alias("i"),
+            word.alias("text"),
+            lemma.alias("lemma"),
+            _spelled_out(word_class, _WORD_CLASSES).alias("pos"),
+            F.when(is_root, "ROOT").otherwise(_spelled_out(relation, _RELATIONS)).alias("dep"),
+            head.otherwise(place + found["to_root"][place]).alias("head"),
+            _is_in(word_class, _WORD_CLASSES["PUNCT"]).alias("is_punct"),
+        )
+
+    return F.transform(words, token)
+
+
+def _listed_form(word: Column) -> Column:
+    return F.replace(F.lower(word), F.lit("’"), F.lit("'"))
+
+
+def _letter(word: Column, listed_form: Column) -> Column:
+    # Most words start in lower case and have neither ending, which spares them all patterns.
+    has_ending = word.endswith("ed") | word.endswith("ly")
+    spelled = F.when(F.ascii(word).between(ord("a"), ord("z")) & ~has_ending, "w")
+    for letter, pattern in _SPELLINGS.items():
+        spelled = spelled.when(word.rlike(pattern), letter)
+    return F.coalesce(_looked_up(listed_form, _LISTED_LETTERS), spelled.otherwise("w"))
+
+
+def _verb_lemma(word: Column) -> Column:
+    return F.coalesce(_looked_up(word, IRREGULAR_LEMMAS), _rewritten(word, _VERB_ENDINGS))
+
+
+def _is_in(letter: Column, letters: str) -> Column:
+    return F.contains(F.lit(letters), letter)
+
+
+def _spelled_out(letter: Column, names: Mapping[str, str]) -> Column:
+    spellings = [name for name, letters in names.items() for _ in letters]
+    place = F.position(letter, F.lit("".join(names.values())))
+    return F.get(array_literal(spellings), place - 1)
+
+
+def _looked_up(key: Column, table: Mapping[str, str]) -> Column:
+    entries = F.map_from_arrays(array_literal(table), array_literal(table.values()))
+    return F.try_element_at(entries, key)
+
+
+def _rewritten(text: Column, rules: Rules) -> Column:
+    return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), rules, text)

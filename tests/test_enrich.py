@@ -40,6 +40,23 @@ def test_a_head_is_found_however_far_away(spark):
     assert values(enrich.extract_roles(parsed), "goal") == [["for", "Ann"], [], []]
 
 
+def test_runs_of_modifiers_of_any_length_are_skipped_without_python(spark):
+    big, often = "big " * 50, "often " * 50
+    cases = {
+        f"She paid the {big}bill": ("bill", "dobj", "paid"),
+        f"She waited for the very {big}bill": ("bill", "pobj", "for"),
+        f"They {often}pay": ("They", "nsubj", "pay"),
+        f"Ann, the {big}student, paid": ("Ann", "nsubj", "paid"),
+        f"The exam was {often}moved": ("exam", "nsubjpass", "moved"),
+        f"He left and they {'very ' * 100_000}soon paid": ("very", "advmod", "paid"),
+    }
+    parsed = enrich.annotate_tokens(sentences(spark, cases))
+    assert not any(node in physical_plan(parsed) for node in ("Python", "Exchange"))
+    for (word, *expected), tokens in zip(cases.values(), parsed.toArrow()["tokens"].to_pylist()):
+        token = next(token for token in tokens if token["text"] == word)
+        assert [token["dep"], tokens[token["head"]]["text"]] == expected
+
+
 def test_every_token_of_the_notes_leads_to_a_root(spark, small):
     tokens = queries.annotate_tokens(spark, small).collect()
     firsts = [place for place, token in enumerate(tokens) if token.i == 0]
