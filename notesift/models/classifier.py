@@ -2,22 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+import pyarrow.parquet as pq
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from notesift.functions.columns import let
 from notesift.functions.matrices import list_owners, sum_rows, to_lists, to_matrix
 from notesift.functions.scores import labelled_scores, softmax
 from notesift.functions.text import tokens
-from notesift.sources.tables import Table
+from notesift.models.term_pipeline import TermModel
+from notesift.sources.files import Folder
+from notesift.sources.tables import Commit, Table
+from notesift.sources.workspace import checkpoint
 
 # The feature that every text has; its weights are the intercepts.
 BIAS_FEATURE = 0
 
+_WEIGHTS_FILE = "weights.parquet"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -35,6 +44,10 @@ class Features:
         ids = F.transform(let(words, self._hashes), lambda h: F.pmod(h, self.size - 1) + 1)
         return F.array_union(F.array(F.lit(BIAS_FEATURE)), ids)
 
+    def table(self, examples: DataFrame, *keep: str) -> DataFrame:
+        """The columns `keep` and the `features` of `sentence_text`, stored for many passes."""
+        return checkpoint(examples.select(*keep, self.of(F.col("sentence_text")).alias("features")))
+
     def _hashes(self, words: Column) -> Column:
         singles = F.transform(words, lambda word: F.hash(word))
         if not self.token_pairs:
@@ -65,12 +78,17 @@ class TextClassifier:
         weights = self.spark.sparkContext.broadcast(self.weights)
 
         def logits_batch(ids: pa.Array) -> pa.Array:
-            sums = sum_rows(weights.value, ids.flatten().to_numpy(), list_owners(ids), len(ids))
-            return to_lists(sums.astype(np.float32))
+            return to_lists(summed_weights(weights.value, ids).astype(np.float32))
 
         return F.arrow_udf(logits_batch, ArrayType(FloatType()))(feature_ids)
 
 
+def summed_weights(weights: np.ndarray, feature_ids: pa.Array) -> np.ndarray:
+    """The logits of a batch of texts."""
+    ids = feature_ids.flatten().to_numpy()
+    return sum_rows(weights, ids, list_owners(feature_ids), len(feature_ids))
+
+
 class ModelStore:
     """Classifiers saved by name under one folder. Loading a name gives its latest save."""
 
@@ -79,26 +97,47 @@ class ModelStore:
         self.folder = folder.rstrip("/")
 
     def save(self, name: str, model: TextClassifier) -> None:
-        used = np.flatnonzero(model.weights.any(axis=1))
+        """Weights are bounded in size, so they are written as one small file, without a job."""
+        used, table, file = np.flatnonzero(model.weights.any(axis=1)), self._table(name), BytesIO()
         rows = pa.table({"feature": used, "weights": to_lists(model.weights[used])})
-        self._table(name).replace(
-            self.spark.createDataFrame(rows).coalesce(1),
-            labels=model.labels,
-            features=vars(model.features),
-        )
+        pq.write_table(rows, file)
+        folder = Folder(self.spark, table.new_folder())
+        folder.create_file(_WEIGHTS_FILE, file.getvalue())
+        schema = from_arrow_schema(rows.schema)
+        table.adopt(folder.path, schema, labels=model.labels, features=vars(model.features))
+
+    def save_pipeline(self, name: str, model: TermModel) -> None:
+        """The name moves on only once all stages are written, so a stop leaves the old model."""
+        table = self._table(name)
+        folder = table.new_folder()
+        model.pipeline.save(folder)
+        table.adopt(folder, StructType(), labels=model.labels)
+
+    def is_pipeline(self, name: str) -> bool:
+        return "features" not in self._saved(name).properties
+
+    def load_pipeline(self, name: str, expected_labels: Sequence[str] | None = None) -> TermModel:
+        commit = self._saved(name, expected_labels)
+        return TermModel(PipelineModel.load(commit.folder), tuple(commit.properties["labels"]))
 
     def load(self, name: str, expected_labels: Sequence[str] | None = None) -> TextClassifier:
-        table = self._table(name)
-        commit = table.head()
-        rows = table.read_parts(commit, commit.parts).toArrow()
+        commit = self._saved(name, expected_labels)
+        rows = pq.read_table(BytesIO(Folder(self.spark, commit.folder).read_bytes(_WEIGHTS_FILE)))
         labels = tuple(commit.properties["labels"])
-        if expected_labels is not None and labels != tuple(expected_labels):
-            raise ValueError(f"the model {name!r} is for other labels: {', '.join(labels)}")
         features = Features(**commit.properties["features"])
         weights = np.zeros((features.size, len(labels)), np.float32)
         _, stored = to_matrix(rows["weights"].combine_chunks(), len(labels))
         weights[rows["feature"].to_numpy()] = stored
         return TextClassifier(self.spark, labels, features, weights)
 
+    def _saved(self, name: str, expected_labels: Sequence[str] | None = None) -> Commit:
+        commit = self._table(name).head()
+        if commit.version == 0:
+            raise FileNotFoundError(f"no model {name!r} has been saved in {self.folder}")
+        labels = commit.properties["labels"]
+        if expected_labels is not None and labels != list(expected_labels):
+            raise ValueError(f"the model {name!r} is for other labels: {', '.join(labels)}")
+        return commit
+
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")

@@ -1,19 +1,19 @@
-"""Measuring one model after another on the same examples, with one Spark job each."""
+"""Measuring several models on several sets of examples, all in one pass."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notesift.functions.matrices import list_owners, sum_rows
 from notesift.functions.scores import label_id
-from notesift.models.classifier import Features, TextClassifier
-from notesift.sources.workspace import checkpoint
+from notesift.models.classifier import TextClassifier, summed_weights
+from notesift.models.sums import summed_over_rows
 
 
 class ClassFigures(NamedTuple):
@@ -52,34 +52,24 @@ class Evaluation:
         return float(total / self.confusion.sum()) if self.confusion.any() else None
 
 
-class Evaluator:
-    """Holds the features of the examples whose `split` is one of `splits`."""
-
-    def __init__(self, examples: DataFrame, splits: Sequence[str], features: Features):
-        chosen = examples.where(F.col("split").isin(*splits))
-        ids = features.of(F.col("sentence_text")).alias("features")
-        self._examples = checkpoint(chosen.select("split", "label_id", ids))
-
-    def measure(self, model: TextClassifier, *splits: str) -> list[Evaluation]:
-        """The model's figures on each split. A task returns one count per cell of the matrices."""
-        numbered = self._examples.withColumn("split", label_id(F.col("split"), splits)).dropna()
-        shape = (len(splits), len(model.labels), len(model.labels))
-        tallies = numbered.mapInArrow(partial(_tally, model.weights, shape), "n long, loss double")
-        counts, losses = (
-            column.to_numpy().reshape(-1, *shape).sum(axis=0) for column in tallies.toArrow()
-        )
-        return [Evaluation(*figures) for figures in zip(counts, losses.sum(axis=(1, 2)))]
-
-
-def _tally(
-    weights: np.ndarray, shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts, losses = np.zeros(shape, np.int64), np.zeros(shape)
-    for batch in batches:
-        ids, labels = batch["features"], batch["label_id"].to_numpy()
-        logits = sum_rows(weights, ids.flatten().to_numpy(), list_owners(ids), len(ids))
-        cells = batch["split"].to_numpy(), labels, logits.astype(np.float32).argmax(axis=1)
-        cross_entropy = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(ids)), labels]
+def measure(
+    models: Sequence[TextClassifier], examples: DataFrame, *splits: str
+) -> list[list[Evaluation]]:
+    """Each model's figures on each split of examples with `split`, `label_id` and `features`."""
+    numbered = examples.withColumn("split", label_id(F.col("split"), splits)).dropna()
+    weights = examples.sparkSession.sparkContext.broadcast([model.weights for model in models])
+    shape = (len(models), 2, len(splits), len(models[0].labels), len(models[0].labels))
+    return [
+        [Evaluation(counts.astype(int), losses.sum()) for counts, losses in zip(*tallies)]
+        for tallies in summed_over_rows(numbered, partial(_tally, weights), shape)
+    ]
+
+
+def _tally(all_weights: Broadcast, total: np.ndarray, examples: pa.RecordBatch) -> None:
+    splits, labels = examples["split"].to_numpy(), examples["label_id"].to_numpy()
+    for weights, (counts, losses) in zip(all_weights.value, total, strict=True):
+        logits = summed_weights(weights, examples["features"])
+        cells = splits, labels, logits.astype(np.float32).argmax(axis=1)
+        cross_entropy = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
         np.add.at(counts, cells, 1)
         np.add.at(losses, cells, cross_entropy)
-    yield pa.record_batch({"n": counts.ravel(), "loss": losses.ravel()})

@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from notesift.functions.columns import with_computed
 from notesift.functions.matrices import softmax_rows
 from notesift.models.grammar import shallow_parse
 from notesift.models.lexicon import cue_word_intent, lexicon_sentiment
+from notesift.models.term_pipeline import TermModel
 from notesift.schemas import PARSED, SENTIMENTS
 
 TextModel = Callable[[Column], Column]
@@ -24,18 +26,25 @@ class TextModels:
     def __init__(
         self,
         sentiment: TextModel = lexicon_sentiment,
-        intent: TextModel = cue_word_intent,
+        intent: TextModel | TermModel = cue_word_intent,
         parser: TextModel = shallow_parse,
     ):
         self.sentiment, self.intent, self.parser = sentiment, intent, parser
         self._models = dict(zip(RAW_OUTPUTS, (sentiment, intent, parser), strict=True))
         self._outputs: dict[str, Column] = {}
 
-    def output(self, name: str) -> Column:
-        """One raw output of `sentence_text`, built once however many batches use it."""
-        if name not in self._outputs:
-            self._outputs[name] = self._models[name](F.col("sentence_text"))
-        return self._outputs[name]
+    def with_missing_outputs(self, sentences: DataFrame) -> DataFrame:
+        """Add the raw outputs that the sentences lack. Each is built once for all batches."""
+        for name, model in self._models.items():
+            if name in sentences.columns:
+                continue
+            if isinstance(model, TermModel):
+                sentences = model.with_logits(sentences, name)
+                continue
+            if name not in self._outputs:
+                self._outputs[name] = model(F.col("sentence_text"))
+            sentences = with_computed(sentences, name, self._outputs[name])
+        return sentences
 
 
 def pretrained(

@@ -1,57 +1,42 @@
-"""Fitting a TextClassifier one epoch at a time, with one scan of the examples per epoch.
+"""Fitting a TextClassifier one epoch at a time.
 
-MLlib's logistic regression cannot continue from an earlier epoch, which checkpoints need, and
-scans the examples once per gradient step. Here every shard runs mini-batch AdaGrad from the shared
-weights, and the shards' changes are averaged feature by feature (iterative parameter mixing;
-McDonald, Hall and Mann, 2010). What is broadcast or collected is bounded by the model's size,
-which `Features.size` fixes.
+MLlib's logistic regression cannot continue from an earlier epoch, which checkpoints need. Here an
+epoch is one step of conjugate gradients, scaled by each weight's own curvature. One pass sums the
+gradient over all examples, and a second sums their loss at a range of step lengths. Everything is
+a plain sum, so the model is the same however the examples are ordered or divided. What is broadcast
+or collected is bounded by the model's size, which `Features.size` fixes.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from notesift.functions.matrices import list_owners, softmax_rows, sum_rows
-from notesift.models.classifier import Features, TextClassifier
-from notesift.sources.workspace import checkpoint
+from notesift.functions.matrices import list_owners, softmax_rows
+from notesift.models.classifier import Features, TextClassifier, summed_weights
+from notesift.models.sums import summed_over_rows
 
-_CHANGES = "slot long, weighted_change double, evidence double"
-# The changes of more shards than this are summed by Spark before they are collected.
-_MAX_COLLECTED_SHARDS = 8
+_STEP_LENGTHS = np.append(0, 2 ** np.arange(-14, 3, 0.5))
 
 
 @dataclass(frozen=True)
 class Settings:
     """Everything besides the examples and the features that the fitted weights depend on.
 
-    Examples are dealt into `shards`, or into as many more as keep each near `shard_examples`, and
-    taken `batch_size` at a time. A rare label's examples weigh more, up to `max_label_weight`
-    times, so that all labels weigh the same in sum; 1 leaves them as they are. `damping` slows
-    the first steps of each weight, which keeps rare features from fitting noise.
+    With `balance_labels`, a rare label's examples weigh so much more that all labels weigh the same
+    in sum. `damping` is added to every curvature, which keeps rare features from fitting noise.
     """
 
-    shards: int = 2
-    shard_examples: int = 10_000
-    batch_size: int = 16
-    max_label_weight: float = 1.0
-    learning_rate: float = 0.3
+    balance_labels: bool = False
     damping: float = 2.0
-    seed: int = 42
 
 
 class Trainer:
-    """Holds the examples, which need `sentence_text` and `label_id`, and the model so far.
-
-    Copies of an example become one that weighs as much as all of them, so a mass mailing fills no
-    shard. The result depends neither on the examples' order or partitioning nor on the session.
-    """
+    """Holds the model so far, and examples with `label_id` as `Features.table` has stored them."""
 
     def __init__(
         self,
@@ -60,40 +45,28 @@ class Trainer:
         features: Features,
         settings: Settings = Settings(),
     ):
-        self._spark = examples.sparkSession
-        distinct = examples.groupBy("sentence_text", "label_id").agg(F.count("*").alias("copies"))
-        sizes, count = np.zeros(len(labels)), 0
-        for row in distinct.groupBy("label_id").agg(F.sum("copies"), F.count("*")).collect():
-            sizes[row[0]], count = row[1], count + row[2]
-
-        self._descend = partial(_descend, settings, _label_weights(sizes, settings))
-        self._shard_count = max(settings.shards, math.ceil(count / settings.shard_examples))
-        ticket = F.xxhash64(F.lit(settings.seed), "sentence_text", "label_id")
-        self._shards = checkpoint(
-            distinct.repartition(self._shard_count, ticket)
-            .sortWithinPartitions(ticket)
-            .select(features.of(F.col("sentence_text")).alias("features"), "label_id", "copies")
-        )
-        self._squares = np.full((features.size, len(labels)), settings.damping, np.float32)
-        zeros = np.zeros_like(self._squares)
-        self.model = TextClassifier(self._spark, tuple(labels), features, zeros)
+        self._examples, self._damping = examples.select("features", "label_id"), settings.damping
+        self._label_weights = np.ones(len(labels))
+        if settings.balance_labels:
+            sizes = dict(examples.groupBy("label_id").count().collect())
+            for label_id, size in sizes.items():
+                self._label_weights[label_id] = sum(sizes.values()) / len(sizes) / size
+        self._weights = self._direction = self._scaled = np.zeros((features.size, len(labels)))
+        self._slope = np.inf
+        zeros = self._weights.astype(np.float32)
+        self.model = TextClassifier(examples.sparkSession, tuple(labels), features, zeros)
 
     def run_epoch(self) -> TextClassifier:
-        """Learn from every example once more, and return the new model."""
-        state = self._spark.sparkContext.broadcast((self.model.weights, self._squares))
-        changes = self._shards.mapInArrow(partial(self._descend, state), _CHANGES)
-        changes = changes.withColumn("shards", F.lit(1))
-        if self._shard_count > _MAX_COLLECTED_SHARDS:
-            changes = changes.groupBy("slot").sum("weighted_change", "evidence", "shards")
-        every_slot, *addends = (column.to_numpy() for column in changes.toArrow())
-        state.unpersist()
-
-        slots, places = np.unique(every_slot, return_inverse=True)
-        weighted_change, evidence, shards = (np.bincount(places, values) for values in addends)
-        weights = self.model.weights.copy()
-        weights.ravel()[slots] += weighted_change / evidence
-        self._squares.ravel()[slots] += evidence / shards
-        self.model = TextClassifier(self._spark, self.model.labels, self.model.features, weights)
+        """Learn from every example once more, and return the new model. The loss never rises."""
+        gradient, curvature = self._summed(_add_derivatives, (2, *self._weights.shape))
+        scaled = gradient / (curvature + self._damping)
+        momentum = max(0.0, (gradient * (scaled - self._scaled)).sum() / self._slope)
+        self._direction = momentum * self._direction - scaled
+        self._scaled, self._slope = scaled, (gradient * scaled).sum() or np.inf
+
+        losses = self._summed(_add_losses, _STEP_LENGTHS.shape)
+        self._weights = self._weights + _STEP_LENGTHS[losses.argmin()] * self._direction
+        self.model = replace(self.model, weights=self._weights.astype(np.float32))
         return self.model
 
     def fit(self, epochs: int) -> TextClassifier:
@@ -101,52 +74,32 @@ class Trainer:
             self.run_epoch()
         return self.model
 
-
-def _label_weights(sizes: np.ndarray, settings: Settings) -> np.ndarray:
-    """Weights that are 1 on average over the examples."""
-    sizes = np.maximum(sizes, 1)
-    rarity = np.minimum(sizes.max() / sizes, settings.max_label_weight)
-    return rarity / np.average(rarity, weights=sizes)
-
-
-def _descend(
-    settings: Settings,
-    label_weights: np.ndarray,
-    state: Broadcast,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """One shard's change to each weight, weighted by the squared gradients that it saw there."""
-    start_weights, start_squares = state.value
-    weights, evidence = start_weights.astype(np.float64), np.zeros(start_weights.shape)
-    for examples in _mini_batches(batches, settings.batch_size):
-        ids, gradient = _gradient(weights, label_weights, examples)
-        evidence[ids] += gradient**2
-        step = settings.learning_rate / np.sqrt(start_squares[ids] + evidence[ids])
-        weights[ids] -= step * gradient
-    slots = np.flatnonzero(evidence)
-    seen, change = evidence.ravel()[slots], (weights - start_weights).ravel()[slots]
-    yield pa.record_batch({"slot": slots, "weighted_change": change * seen, "evidence": seen})
-
-
-def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """`size` rows at a time, wherever the Arrow batches happen to end."""
-    waiting = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        whole = rows.num_rows - rows.num_rows % size
-        yield from (rows.slice(start, size) for start in range(0, whole, size))
-        waiting = [rows.slice(whole)] if whole < rows.num_rows else []
-    yield from waiting
-
-
-def _gradient(
-    weights: np.ndarray, label_weights: np.ndarray, examples: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur, and the gradient of the summed cross-entropy for each."""
-    ids, owners = examples["features"].flatten().to_numpy(), list_owners(examples["features"])
-    errors = softmax_rows(sum_rows(weights, ids, owners, examples.num_rows))
-    label_ids = examples["label_id"].to_numpy()
-    errors[np.arange(examples.num_rows), label_ids] -= 1
-    errors *= (label_weights[label_ids] * examples["copies"].to_numpy())[:, None]
-    present, places = np.unique(ids, return_inverse=True)
-    return present, np.stack([np.bincount(places, error) for error in errors[owners].T], axis=1)
+    def _summed(self, add: Callable, shape: tuple[int, ...]) -> np.ndarray:
+        context = self._examples.sparkSession.sparkContext
+        state = context.broadcast((self._weights, self._direction, self._label_weights))
+        try:
+            return summed_over_rows(self._examples, partial(add, state), shape)
+        finally:
+            state.unpersist()
+
+
+def _add_derivatives(state: Broadcast, total: np.ndarray, examples: pa.RecordBatch) -> None:
+    """The gradient of the summed cross-entropy, and the diagonal of its second derivative."""
+    weights, _, label_weights = state.value
+    features, labels = examples["features"], examples["label_id"].to_numpy()
+    chances = softmax_rows(summed_weights(weights, features))
+    errors = chances - np.eye(weights.shape[1])[labels]
+    present, places = np.unique(features.flatten().to_numpy(), return_inverse=True)
+    for sums, terms in zip(total, (errors, chances * (1 - chances)), strict=True):
+        by_feature = (terms * label_weights[labels, None])[list_owners(features)]
+        sums[present] += np.stack([np.bincount(places, term) for term in by_feature.T], axis=1)
+
+
+def _add_losses(state: Broadcast, total: np.ndarray, examples: pa.RecordBatch) -> None:
+    """The summed cross-entropy after each length of step."""
+    weights, direction, label_weights = state.value
+    labels = examples["label_id"].to_numpy()
+    now, change = (summed_weights(table, examples["features"]) for table in (weights, direction))
+    logits = now + _STEP_LENGTHS[:, None, None] * change
+    losses = np.logaddexp.reduce(logits, axis=2) - logits[:, np.arange(len(labels)), labels]
+    total += losses @ label_weights[labels]

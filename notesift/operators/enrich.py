@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import with_computed
 from notesift.functions.roles import semantic_roles
 from notesift.functions.scores import arg_max, best_scored, label_name, log_softmax
 from notesift.functions.text import has_words
@@ -16,7 +17,7 @@ from notesift.functions.vectors import NORM_TOLERANCE, is_vector, norm
 from notesift.models.encoders import Encoder
 from notesift.models.grammar import shallow_parse
 from notesift.models.lexicon import cue_word_intent, lexicon_sentiment
-from notesift.models.suite import RAW_OUTPUTS, TextModel, TextModels
+from notesift.models.suite import TextModel, TextModels
 from notesift.schemas import EMBEDDING_DIM, ENRICHED, INTENTS, ROLES, SENTIMENTS
 
 MIN_EMBEDDED_WORDS = 4
@@ -63,7 +64,7 @@ def classify_intent(df: DataFrame, model: TextModel = cue_word_intent) -> DataFr
 
 def annotate_tokens(df: DataFrame, parser: TextModel = shallow_parse) -> DataFrame:
     """Add `tokens`, the dependency parse of the text."""
-    return df.withColumn("tokens", parser(F.col("sentence_text")))
+    return with_computed(df, "tokens", parser(F.col("sentence_text")))
 
 
 def extract_roles(
@@ -82,13 +83,16 @@ def embed_sentences(
     return encoder.embed(df, F.when(has_words(text, min_words), text))
 
 
-def enrich(sentences: DataFrame, encoder: Encoder, models: TextModels | None = None) -> DataFrame:
-    """The 17 enriched columns. `models` supply the raw outputs that the sentences lack."""
-    models = models or TextModels()
-    missing = {name: models.output(name) for name in RAW_OUTPUTS if name not in sentences.columns}
-    parsed = sentences.withColumns(missing)
+def enrich(
+    sentences: DataFrame,
+    encoder: Encoder,
+    models: TextModels | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The 17 enriched columns and those to `keep`. `models` supply the missing raw outputs."""
+    parsed = (models or TextModels()).with_missing_outputs(sentences)
     labelled = parsed.transform(top_label).transform(intent_from_logits).transform(extract_roles)
-    return embed_sentences(labelled, encoder).select(*ENRICHED.names)
+    return embed_sentences(labelled, encoder).select(*ENRICHED.names, *keep)
 
 
 def audit_embeddings(

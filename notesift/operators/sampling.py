@@ -4,12 +4,14 @@ Every draw goes by a seeded hash of the row's key. Each purpose hashes different
 drawn for one says nothing about another.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import any_of
 from notesift.schemas import DOCUMENT_KEY
 
 DEFAULT_SEED = 42
@@ -63,6 +65,52 @@ def stratified_split(examples: DataFrame, test: float = 0.1, seed: int = DEFAULT
     )
 
 
+def three_way_split(
+    examples: DataFrame, train: float = 0.8, test: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Set `split` to 'train', 'test', 'validation' or 'unused', for stored examples of few labels.
+
+    The draws are those of `balance_classes`, `random_split` and then `stratified_split` of 'train'.
+    But each label's last drawn ticket is looked up first, so the result is a plain projection.
+    """
+    is_kept = _up_to_quota(examples, lambda _, sizes: min(sizes.values()), "balance", seed)
+    is_train = is_kept & is_drawn(["sentence_text"], train, "validation", seed)
+
+    def test_size(label: str, sizes: Counter) -> int:
+        return int((sizes[label] * Decimal(str(test))).to_integral_value(ROUND_HALF_UP))
+
+    is_test = _up_to_quota(examples.where(is_train), test_size, "test", seed)
+    split = F.when(~is_kept, "unused").when(~is_train, "validation").when(is_test, "test")
+    return examples.withColumn("split", split.otherwise("train"))
+
+
+def _up_to_quota(
+    examples: DataFrame, quota_of: Callable[[str, Counter], int], purpose: str, seed: int
+) -> Column:
+    """`drawn` of `_draw_per_label` as a condition. Up to 4,096 counts per label are collected."""
+    label, text = F.col("label"), F.col("sentence_text")
+    ticket = _ticket(["sentence_text"], purpose, seed)
+    bucket = F.shiftright(ticket, 64 - _BUCKET_BITS)
+    counts, sizes = sorted(examples.groupBy(label, bucket).count().collect()), Counter()
+    for name, _, count in counts:
+        sizes[name] += count
+    left, cuts = {name: quota_of(name, sizes) for name in sizes}, []
+    for name, number, count in counts:
+        if 0 < left[name] <= count:
+            cuts.append(((label == name) & (bucket == number), left[name]))
+        left[name] -= count
+
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(ticket, text))
+    ranked = examples.where(any_of([is_cut for is_cut, _ in cuts])).withColumn("_rank", rank)
+    lasts = ranked.where(any_of([is_cut & (F.col("_rank") == place) for is_cut, place in cuts]))
+    return any_of(
+        [
+            (label == name) & ((ticket < last) | ((ticket == last) & (text <= last_text)))
+            for name, last, last_text in lasts.select(label, ticket, text).collect()
+        ]
+    )
+
+
 def _ticket(keys: Sequence[str], purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 

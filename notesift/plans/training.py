@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.models.classifier import Features, ModelStore, TextClassifier
-from notesift.models.evaluation import Evaluation, Evaluator
+from notesift.models.evaluation import Evaluation, measure
 from notesift.models.trainer import Settings, Trainer
 from notesift.operators.examples import encode_labels, labelled_examples, token_length_cap
 from notesift.operators.sampling import (
     DEFAULT_SEED,
     balance_classes,
     random_split,
-    stratified_split,
+    three_way_split,
 )
 from notesift.schemas import INTENTS, SENTIMENTS
 from notesift.sources.tables import Table
@@ -67,9 +67,7 @@ def run_prepare(
 
 def training_splits(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """`split_examples` of those with a known intent; a tenth of 'train' then becomes 'test'."""
-    examples = split_examples(labelled_examples(raw).dropna(subset="label_id"), seed)
-    carved = stratified_split(examples.where("split = 'train'"), seed=seed).drop("test_size")
-    return checkpoint(examples.where("split != 'train'").unionByName(carved))
+    return three_way_split(checkpoint(labelled_examples(raw).dropna(subset="label_id")), seed=seed)
 
 
 def select_best_model(
@@ -82,23 +80,21 @@ def select_best_model(
     """
     if epochs < 1:
         raise ValueError("training needs at least one epoch")
-    examples = splits.where("split = 'train'")
-    features = Features(max_length=token_length_cap(examples).first().max_length)
-    trainer = Trainer(examples, INTENTS, features)
-    evaluator = Evaluator(splits, ["train", "test", "validation"], features)
-    first, record, curve = None, 0.0, []
-    for number in range(1, epochs + 1):
-        model = trainer.run_epoch()
-        first = first or model
-        train, test = evaluator.measure(model, "train", "test")
+    cap = token_length_cap(splits.where("split = 'train'")).first().max_length
+    features = Features(max_length=cap)
+    examples = features.table(splits.where("split != 'unused'"), "split", "label_id")
+    trainer = Trainer(examples.where("split = 'train'"), INTENTS, features)
+    models, record, curve = [trainer.run_epoch() for _ in range(epochs)], 0.0, []
+    figures = measure(models, examples, "train", "test")
+    for number, (model, (train, test)) in enumerate(zip(models, figures, strict=True), start=1):
         saved = test.accuracy is not None and test.accuracy > record
         if saved:
             store.save(name, model)
             record = test.accuracy
         curve.append(Epoch(number, train.loss, test.loss, train.accuracy, test.accuracy, saved))
         log.info("%s", curve[-1])
-    best = store.load(name) if record else first
-    test, validation = evaluator.measure(best, "test", "validation")
+    best = store.load(name) if record else models[0]
+    test, validation = measure([best], examples, "test", "validation")[0]
     if record and test.accuracy != record:
         raise RuntimeError(f"the checkpoint {name!r} no longer gives its test accuracy {record}")
     return TrainingRun(best, curve, validation)
@@ -116,20 +112,18 @@ def run_intent_training(
     return TrainingRun(store.load(name), run.curve, run.validation)
 
 
-def fit_intent_model(
-    raw: DataFrame, epochs: int = EPOCHS, max_label_weight: float = 250
-) -> TextClassifier:
+def fit_intent_model(raw: DataFrame, epochs: int = EPOCHS) -> TextClassifier:
     """Fit on all examples with a known intent, holding none out and cutting no text.
 
     Statements may outnumber the rarest intent two hundred to one, so rare intents weigh more.
     """
-    examples = labelled_examples(raw).dropna(subset="label_id")
-    settings = Settings(max_label_weight=max_label_weight)
-    return Trainer(examples, INTENTS, Features(), settings).fit(epochs)
+    examples = Features().table(labelled_examples(raw).dropna(subset="label_id"), "label_id")
+    return Trainer(examples, INTENTS, Features(), Settings(balance_labels=True)).fit(epochs)
 
 
 def fit_sentiment_model(sentences: DataFrame, epochs: int = EPOCHS) -> TextClassifier:
     """Learn the stored `sentiment` from the text. Single words carry it, so pairs are left out."""
     labelled = sentences.select("sentence_text", F.col("sentiment").alias("label"))
-    examples = encode_labels(labelled, SENTIMENTS).dropna(subset="label_id")
-    return Trainer(examples, SENTIMENTS, Features(token_pairs=False)).fit(epochs)
+    features = Features(token_pairs=False)
+    known = encode_labels(labelled, SENTIMENTS).dropna(subset="label_id")
+    return Trainer(features.table(known, "label_id"), SENTIMENTS, features).fit(epochs)

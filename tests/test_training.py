@@ -16,7 +16,7 @@ from notesift.schemas import INTENTS, SENTENCE, SENTENCE_KEY, SENTIMENTS
 from notesift.sources.readers import literal_frame
 from notesift.sources.tables import Table
 from notesift.sources.workspace import materialize
-from tests.support import assert_same_rows, rows, values
+from tests.support import assert_same_rows, counting_jobs, rows, values
 
 
 def labelled(spark, **sizes):
@@ -129,8 +129,10 @@ def test_the_learning_curve_marks_its_last_improvement_as_best(spark, medium):
 
 
 def test_the_trained_classifier_predicts_every_example(spark, medium, splits):
-    result = models.train_intent_classifier(spark, medium)
-    assert rows(result, "sentence_text", "split") == rows(splits, "sentence_text", "split")
+    with counting_jobs(spark) as jobs:
+        result = models.train_intent_classifier(spark, medium)
+        predicted = rows(result, "sentence_text", "split")
+    assert predicted == rows(splits, "sentence_text", "split") and len(jobs) < 30
     unseen = result.where("split = 'validation'").toPandas()
     assert (unseen.predicted == unseen.label).mean() > 0.8 and unseen.score.between(0.2, 1).all()
 
@@ -154,14 +156,28 @@ def test_a_label_given_many_times_outweighs_stray_ones(spark):
     assert enrich.top_label(scored).where("sentiment = given").count() == 20 * 96
 
 
-@pytest.mark.parametrize("shard_examples", [5_000, 1_000])
-def test_training_depends_on_neither_layout_nor_session_nor_case(spark, configure, shard_examples):
-    table = labelled(spark, statement=5_000, request=5_000).transform(examples.encode_labels)
-    settings = Settings(shard_examples=shard_examples)
-    fitted = Trainer(table, INTENTS, Features(), settings).fit(2)
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 77})
-    refitted = Trainer(table.repartition(7), INTENTS, Features(), settings).fit(2)
-    assert np.allclose(fitted.weights, refitted.weights, atol=1e-6)
+def test_the_training_splits_are_those_of_the_single_draws(spark, medium, splits):
+    known = example_queries.labelled_examples(spark, medium).dropna(subset="label_id")
+    drawn = training.split_examples(known)
+    carved = sampling.stratified_split(drawn.where("split = 'train'")).drop("test_size")
+    expected = drawn.where("split != 'train'").unionByName(carved)
+    assert rows(splits, "sentence_text", "split") == rows(expected, "sentence_text", "split")
+
+
+def test_a_rare_label_weighs_as_much_as_a_common_one_however_rare(spark):
+    table = spark.range(5_001).selectExpr("'same text' AS sentence_text", "int(id = 0) AS label_id")
+    stored = Features().table(table, "label_id")
+    model = Trainer(stored, "ab", Features(), Settings(balance_labels=True)).fit(1)
+    assert np.allclose(model.weights, 0, atol=1e-6)
+
+
+@pytest.mark.parametrize("shards", [3, 12])
+def test_training_depends_on_neither_shards_nor_session_nor_case(spark, configure, shards):
+    table = labelled(spark, statement=15_000, request=10_000).transform(examples.encode_labels)
+    fitted = Trainer(Features().table(table.coalesce(1), "label_id"), INTENTS, Features()).fit(2)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 777})
+    divided = Features().table(table.repartition(shards), "label_id")
+    assert np.allclose(Trainer(divided, INTENTS, Features()).fit(2).weights, fitted.weights)
     texts = literal_frame(spark, [("A REQUEST",), ("Statement!",)], "sentence_text string")
     classified = enrich.classify_intent(texts, fitted.logits)
     assert values(classified, "intent_type") == ["request", "statement"]
