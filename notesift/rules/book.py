@@ -39,9 +39,9 @@ class RuleBook:
     ):
         self.topics: list[Topic] = []
         self.problems: list[tuple[str, str]] = []
-        self._definitions = sorted(definitions, key=lambda definition: definition[0])
+        self.definitions = sorted(definitions, key=lambda definition: definition[0])
         well_formed = []
-        for name, spec in self._definitions:
+        for name, spec in self.definitions:
             try:
                 well_formed.append(Topic(name, read_rule(spec)))
             except InvalidRule as error:
@@ -108,7 +108,7 @@ class RuleBook:
     @cached_property
     def fingerprint(self) -> str:
         """A digest that changes whenever a name or a rule does."""
-        return hashlib.sha256(json.dumps(self._definitions, default=str).encode()).hexdigest()
+        return hashlib.sha256(json.dumps(self.definitions, default=str).encode()).hexdigest()
 
     @cached_property
     def phrase_vectors(self) -> np.ndarray:
@@ -120,6 +120,10 @@ class RuleBook:
         """An array with a sentence's similarity to each of `phrases`."""
         return similarities(F.col("embedding"), self.phrase_vectors)
 
+    def vector(self, phrase: str) -> np.ndarray:
+        """The text vector of one of `phrases`."""
+        return self._vectors[phrase]
+
     def test(self, leaf: Leaf) -> Column:
         """True, false or unknown for a leaf of one of the rules."""
         if leaf not in self._tests:

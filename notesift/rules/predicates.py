@@ -35,7 +35,7 @@ def leaf_column(leaf: Leaf, similarity: Mapping[str, Column]) -> Column:
 
 def rule_column(rule: Group, test: Callable[[Leaf], Column]) -> Column:
     """True where the rule matches; false or null elsewhere."""
-    return _combined(rule, lambda leaf, negated: ~test(leaf) if negated else test(leaf))
+    return combine_leaves(rule, lambda leaf, negated: ~test(leaf) if negated else test(leaf))
 
 
 def possible_times(rule: Group) -> Column:
@@ -46,7 +46,7 @@ def possible_times(rule: Group) -> Column:
             return F.lit(True)
         return ~leaf_column(leaf, {}) if negated else leaf_column(leaf, {})
 
-    return _combined(rule, signed)
+    return combine_leaves(rule, signed)
 
 
 def possible_months(rule: Group) -> Column:
@@ -58,25 +58,22 @@ def possible_months(rule: Group) -> Column:
         month, wants_later = leaf.value.replace(day=1), (leaf.operator == "after") != negated
         return F.col(MONTH) >= month if wants_later else F.col(MONTH) <= month
 
-    return _combined(rule, signed)
+    return combine_leaves(rule, signed)
 
 
-def _combined(rule: Group, signed: Callable[[Leaf, bool], Column]) -> Column:
+def combine_leaves(rule: Group, signed: Callable[[Leaf, bool], Column]) -> Column:
     """The rule's groups over `signed(leaf, negated)`.
 
     Negations move down to the leaves by De Morgan's laws. Above the leaves, unknown and false
     then have the same effect.
     """
-    groups = [(rule, rule.negated)]
-    for group, negated in groups:
-        groups.extend((m, m.negated != negated) for m in group.members if isinstance(m, Group))
     built: dict[Group, _Verdict] = {}
-    for group, negated in reversed(groups):
+    for group, negated in reversed(rule.signed_groups()):
         members = [
             built.pop(m) if isinstance(m, Group) else _Verdict(signed(m, negated))
             for m in group.members
         ]
-        built[group] = _combine(members, needs_all=(group.condition == "AND") != negated)
+        built[group] = _combine(members, group.needs_all(negated))
     return built[rule].column()
 
 

@@ -70,6 +70,17 @@ class Group:
                 below = [((*path, place), member) for place, member in enumerate(node.members)]
                 pending.extend(reversed(below))
 
+    def signed_groups(self) -> list[tuple["Group", bool]]:
+        """Every group before those inside it, with whether it is negated in effect."""
+        groups = [(self, self.negated)]
+        for group, negated in groups:
+            groups.extend((m, m.negated != negated) for m in group.members if isinstance(m, Group))
+        return groups
+
+    def needs_all(self, negated: bool) -> bool:
+        """Whether this is an AND once a negation has moved to its members by De Morgan's laws."""
+        return (self.condition == "AND") != negated
+
     def patterns(self) -> set[str]:
         return {leaf.value for _, leaf in self.leaves() if leaf.kind == "Regex"}
 
