@@ -1,6 +1,7 @@
 """From sentences back to documents: context, first matches and previews."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from notesift.models.encoders import Encoder
 from notesift.operators.filters import filter_topic
 from notesift.operators.tagging import topic_hits
 from notesift.rules.book import RuleBook
+from notesift.rules.predicates import possible_months
 from notesift.rules.tree import RuleSpec
-from notesift.schemas import DOCUMENT_KEY, SENTENCE_KEY
+from notesift.schemas import DOCUMENT_KEY, MONTH, SENTENCE_KEY
 from notesift.skew import lookup_join, top_per_group
 from notesift.sources.pruning import filter_by_file
 
@@ -101,8 +103,39 @@ def preview_topic(
 
     Documents are chosen first, so only the chosen ones are ever put together.
     """
+    return preview_matches(filter_topic(sentences, rule, encoder), sentences, limit)
+
+
+def preview_by_month(
+    history: DataFrame,
+    months: Sequence[date],
+    rule: RuleSpec,
+    encoder: Encoder | None = None,
+    limit: int = PREVIEW_SIZE,
+) -> DataFrame:
+    """`preview_topic` for a history stored by its ascending `months`, which stops early.
+
+    The search takes twice as many months each time, until `limit` documents have matched. No later
+    month can hold an older one. The rule then runs on the rest of just those documents, since one
+    that spans months may have its lowest matching position anywhere.
+    """
+    book = RuleBook.of(history.sparkSession, {"rule": rule}, encoder)
+    matches, possible = book.matches_any(), possible_months(book.topics[0].rule)
+    found, searched = {}, 0
+    while searched < len(months) and len(found) < limit:
+        span = months[searched : 2 * searched + 1]
+        rows = history.where(F.col(MONTH).between(span[0], span[-1]) & possible)
+        oldest = _document_hits(rows.where(matches)).orderBy(*_OLDEST_FIRST).limit(limit)
+        found |= {(hit.source, hit.source_id): hit.source_id for hit in oldest.collect()}
+        searched += len(span)
+    chosen = _with_source_ids(history, set(list(found.values())[:limit]) - {None})
+    return preview_matches(chosen.where(matches), chosen, limit)
+
+
+def preview_matches(matches: DataFrame, sentences: DataFrame, limit: int) -> DataFrame:
+    """The preview of the `limit` oldest documents with any of the `matches`."""
     oldest = (
-        _document_hits(filter_topic(sentences, rule, encoder))
+        _document_hits(matches)
         .orderBy(*_OLDEST_FIRST)
         .limit(limit)
         .withColumn("rank", F.row_number().over(Window.orderBy(*_OLDEST_FIRST)))

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notesift.inputs import Inputs
 from notesift.operators import documents
+from notesift.plans.history import import_history
+from notesift.plans.search import preview_stored
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY, rule_relation, tagging_ctes
+from notesift.queries.scratch import scratch_table
 from notesift.rules.compose import either, every, leaf, neither, similar_to
 
 PAYMENT_WORRIES = every(
@@ -45,6 +48,16 @@ WITH RECURSIVE {tagging_ctes(rules=rule_relation(PAYMENT_WORRIES))}, {_PREVIEW_C
 SELECT * EXCLUDE (topic) FROM previews"""
 
 
+def preview_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same preview from a history stored by month, which is searched only as far as needed."""
+    inputs, history = Inputs(spark, data_dir), scratch_table(spark, "history")
+    import_history(inputs, history)
+    return preview_stored(history, PAYMENT_WORRIES, inputs.encoder)
+
+
+PREVIEW_STORED_HISTORY_SQL = PREVIEW_TOPIC_SQL
+
+
 def preview_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 oldest matching documents of every active topic."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from notesift.inputs import Inputs
 from notesift.operators.filters import filter_topic
 from notesift.operators.tagging import topic_hits
+from notesift.plans.search import filter_stored, store_by_cell
 from notesift.queries.rule_sql import SIMILARITY, phrase_relation, rule_relation, tagging_ctes
+from notesift.queries.scratch import scratch_table
 from notesift.rules.book import RuleBook
 from notesift.rules.compose import either, every, leaf, neither, similar_to
 from notesift.schemas import SENTENCE, SENTENCE_KEY
@@ -161,6 +163,23 @@ FROM sentence_history, {phrase_relation(WITHDRAWAL_PHRASE)},
 WHERE if(operator = 'greater', score > 0.5, score < 0.05)"""
 
 
+def filter_similarity_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sentences from a copy stored by cell, of which each test reads only what it must."""
+    inputs, cells = Inputs(spark, data_dir), scratch_table(spark, "cells")
+    store_by_cell(inputs.history(), cells, inputs.encoder, inputs.active_topics().phrases)
+    score = _by_operator(inputs, similar_to(WITHDRAWAL_PHRASE, 0)).scores[0].alias("score")
+
+    def matches(operator: str, threshold: float) -> DataFrame:
+        rule = every(similar_to(WITHDRAWAL_PHRASE, threshold, operator))
+        shown = F.lit(operator).alias("operator"), *SENTENCE_KEY, "sentence_text", score
+        return filter_stored(cells, rule, inputs.encoder).select(*shown)
+
+    return matches("greater", 0.5).union(matches("less", 0.05))
+
+
+FILTER_SIMILARITY_BY_CELL_SQL = FILTER_SIMILARITY_SQL
+
+
 def filter_topic_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that match `EXAM_TROUBLE`, a nested rule with all seven kinds of test."""
     inputs = Inputs(spark, data_dir)
