@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notesift.inputs import Inputs
+from notesift.models.hashing import HashingEncoder
 from notesift.models.suite import TextModels
 from notesift.operators import enrich
 from notesift.plans.enrich import run_enrich
@@ -146,6 +147,31 @@ def embed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBED_SENTENCES_SQL = f"{_BY_KEY}, embedding FROM enriched"
 
 
+def embed_open_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentence as a vector of hashed tokens, in which names and typing errors count too."""
+    parsed = Inputs(spark, data_dir).table("parsed_sentences", spread=True)
+    embedded = enrich.embed_sentences(parsed, HashingEncoder(spark))
+    return embedded.select(*SENTENCE_KEY, "sentence_text", "embedding")
+
+
+EMBED_OPEN_VOCABULARY_SQL = rf"""
+WITH codes AS (
+    SELECT text, ('0x' || md5(token)[:8])::BIGINT % 768 AS code FROM (
+        SELECT text, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS token
+        FROM (SELECT DISTINCT sentence_text AS text FROM parsed_sentences WHERE NOT {_IS_SHORT}))),
+sums AS (
+    SELECT text, code // 2 AS place, sum(1 - 2 * (code % 2)) AS signed, count(*) AS n
+    FROM codes GROUP BY ALL),
+vectors AS (
+    SELECT text, map(list(place), list(value)) AS by_place, sqrt(sum(value * value)) AS size
+    FROM (SELECT *, if(bool_or(signed <> 0) OVER (PARTITION BY text), signed, n) AS value FROM sums)
+    GROUP BY ALL)
+SELECT source, source_id, sentence_pos, sentence_text,
+       list_transform(range(384), lambda place: coalesce(by_place[place] / size, 0))::FLOAT[]
+           AS embedding
+FROM parsed_sentences LEFT JOIN vectors ON text = sentence_text"""
+
+
 def audit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored and new embeddings have norm 1, and what is wrong with the others."""
     inputs = Inputs(spark, data_dir)

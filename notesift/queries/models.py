@@ -1,14 +1,17 @@
 """Queries that train text models and score sentences with them."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notesift.functions.dates import midnight, parse_day
 from notesift.functions.scores import arg_max, label_name, softmax
 from notesift.inputs import Inputs
-from notesift.models.classifier import ModelStore
+from notesift.models.classifier import ModelStore, TextClassifier
+from notesift.models.prototypes import SENTIMENT_DESCRIPTIONS, fit_described_labels
 from notesift.operators import enrich
-from notesift.plans import training
+from notesift.plans import training, tuning
 from notesift.schemas import SENTENCE_KEY
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import fresh_path
@@ -16,6 +19,11 @@ from notesift.sources.workspace import fresh_path
 # Sentences from this day on are kept from the sentiment model, so that it can be tested on them.
 HELD_OUT_FROM = "2023-03-01"
 
+LABEL_SETS = {
+    "sentiment": SENTIMENT_DESCRIPTIONS,
+    "subject": ["tuition", "exam", "illness", "job", "laptop"],
+}
+
 
 def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish the intent model, and show its prediction for every example."""
@@ -44,6 +52,22 @@ def train_intent_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the intent model does under six settings, and the published best one on validation."""
+    splits = training.training_splits(Inputs(spark, data_dir).table("raw_intents"))
+    trials = tuning.run_tuning(splits, ModelStore(spark, fresh_path(spark, "models")))
+    return literal_frame(
+        spark,
+        [
+            (n, *point, *chain(*zip(train, test)), unseen is not None, unseen and unseen.accuracy)
+            for n, (point, train, test, unseen) in enumerate(trials, start=1)
+        ],
+        "candidate int, max_ngram int, penalty double, n_train long, n_test long, "
+        "train_loss double, test_loss double, train_accuracy double, test_accuracy double, "
+        "is_best boolean, validation_accuracy double",
+    )
+
+
 def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored intent beside that of a newly trained model, loaded by name."""
     inputs, store = Inputs(spark, data_dir), ModelStore(spark, fresh_path(spark, "models"))
@@ -62,9 +86,23 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("createdatetime") >= midnight(parse_day(HELD_OUT_FROM))
     history = Inputs(spark, data_dir).history()
     model = training.fit_sentiment_model(history.where(~held_out))
-    return history.withColumn("scores", softmax(model.logits(F.col("sentence_text")))).select(
-        *SENTENCE_KEY,
-        held_out.alias("held_out"),
-        label_name(arg_max(F.col("scores")), model.labels).alias("predicted"),
-        "scores",
-    )
+    scored = _with_prediction(history, model)
+    return scored.select(*SENTENCE_KEY, held_out.alias("held_out"), "predicted", "scores")
+
+
+def score_candidate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored sentence's sentiment and subject, from descriptions of the labels alone."""
+    inputs = Inputs(spark, data_dir)
+    texts = inputs.history(spread=True).select(*SENTENCE_KEY, "sentence_text")
+
+    def scored(name: str) -> DataFrame:
+        model = fit_described_labels(texts, LABEL_SETS[name], inputs.table("word_vectors"))
+        shown = F.lit(name).alias("label_set"), *SENTENCE_KEY, "predicted", "scores"
+        return _with_prediction(texts, model).select(*shown)
+
+    return scored("sentiment").union(scored("subject"))
+
+
+def _with_prediction(sentences: DataFrame, model: TextClassifier) -> DataFrame:
+    scored = sentences.withColumn("scores", softmax(model.logits(F.col("sentence_text"))))
+    return scored.withColumn("predicted", label_name(arg_max(F.col("scores")), model.labels))
