@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from notesift.inputs import Inputs
-from notesift.operators import tagging, topic_reports
+from notesift.operators import follow_ups, tagging, topic_reports
 from notesift.queries.rule_sql import WITH_TAGGED_HISTORY
 from notesift.schemas import ROLES, SENTENCE_KEY
 
@@ -154,3 +154,26 @@ FROM tagged LEFT JOIN leaders USING (source, source_id) GROUP BY source, source_
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct students and documents each topic reaches, by month and overall."""
     return topic_reports.approximate_reach(_tagged_history(spark, data_dir))
+
+
+def request_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student e-mail that asks for something, and how long the next staff contact took."""
+    inputs = Inputs(spark, data_dir)
+    return follow_ups.request_follow_ups(inputs.history(), inputs.active_topics())
+
+
+REQUEST_FOLLOW_UPS_SQL = f"""
+{WITH_TAGGED_HISTORY},
+requests AS (
+    SELECT source_id, pidm, min(createdatetime) AS asked_at, count(*) AS n_asking,
+           list_sort(list_distinct(flatten(list(topics)))) AS topics
+    FROM tagged WHERE source = 'EMAIL' AND type = 'Email from Student' AND pidm IS NOT NULL
+        AND intent_type IN {follow_ups.ASKING_INTENTS}
+    GROUP BY source_id, pidm)
+SELECT r.*, c.source AS follow_up_source, c.source_id AS follow_up_id,
+       c.createdatetime AS follow_up_at,
+       date_diff('microsecond', asked_at, c.createdatetime) / 3.6e9 AS wait_hours
+FROM requests r LEFT JOIN sentence_history c ON c.pidm = r.pidm AND c.createdatetime > asked_at
+    AND (c.source IN ('MENTOR', 'ENROLLMENT') OR c.type = 'Email to Student')
+QUALIFY row_number() OVER (
+    PARTITION BY r.source_id, r.pidm ORDER BY c.createdatetime, c.source, c.source_id) = 1"""
