@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import product
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -13,19 +14,26 @@ from notesift.functions.dates import parse_day
 from notesift.functions.segments import NAMED_BOUNDS
 from notesift.inputs import Inputs
 from notesift.models.classifier import ModelStore
+from notesift.models.hashing import HashingEncoder
+from notesift.models.prototypes import SENTIMENT_DESCRIPTIONS, fit_described_labels
 from notesift.models.suite import TextModels
+from notesift.models.term_pipeline import GridPoint
 from notesift.operators.addresses import DOMAIN_ALIASES
-from notesift.operators.documents import PREVIEW_SIZE, preview_topic
+from notesift.operators.documents import PREVIEW_SIZE
 from notesift.operators.feeds import Feeds
 from notesift.operators.merge import REPLACEMENT_KEYS
 from notesift.operators.sampling import is_sampled_document
+from notesift.operators.topic_catalog import TopicCatalog, tag_catalog
 from notesift.plans import training
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
 from notesift.plans.history import import_history, run_reembed, run_refresh, run_retag, run_tag
 from notesift.plans.ingest import run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
+from notesift.plans.repair import run_repair
+from notesift.plans.search import preview_stored, store_by_cell
 from notesift.plans.serving import export_serving
+from notesift.plans.tuning import run_tuning
 from notesift.queries.catalog import all_queries
 from notesift.schemas import INPUT_TABLES, INTENTS, SENTIMENTS
 from notesift.session import build_session
@@ -45,9 +53,11 @@ class Commands:
         self._inputs, self._spark, self._store = inputs, inputs.spark, store
         self._tables = NightlyTables.under(self._spark, store)
 
-    def import_history(self):
+    def import_history(self, name, buckets):
         """Start the stored history from the input sentence_history, laid out by month."""
-        import_history(self._inputs, self._tables.history)
+        if name:
+            self._tables.history.publish(name)
+        import_history(self._inputs, self._tables.history, buckets=buckets)
 
     def ingest(self, start, end, run_date, backfill, bounds):
         """Turn the feeds of some days, by default yesterday, into the sentence table."""
@@ -72,6 +82,16 @@ class Commands:
         job.run(resume=not from_scratch)
         job.report().orderBy("chunk").show(chunks)
 
+    def repair(self, bounds):
+        """Add and replace the documents in which the history differs from the feeds."""
+        run_repair(self._inputs, self._tables.history, bounds)
+
+    def tag_catalog(self):
+        """Store each sentence's matches among thousands of active topics as catalog_tags."""
+        rules = self._inputs.table("rulesets").where("is_active")
+        catalog = TopicCatalog.of(rules, self._inputs.encoder)
+        self._table("catalog_tags").replace(tag_catalog(self._tables.history.read(), catalog))
+
     def tag(self):
         """Tag the whole history afresh with the active topics."""
         run_tag(self._tables.history, self._inputs.active_topics())
@@ -90,10 +110,15 @@ class Commands:
         target, rejects = self._table("serving"), self._table("serving_rejects")
         export_serving(sample, target, rejects, unique_keys=True)
 
+    def load_cells(self):
+        """Copy the history into the table cells, where a similarity test reads only some of it."""
+        history, phrases = self._tables.history.read(), self._inputs.active_topics().phrases
+        store_by_cell(history, self._table("cells"), self._inputs.encoder, phrases)
+
     def preview(self, rule_file, limit, sentences):
         """Print the oldest documents that match a rule."""
-        stored, rule = self._table(sentences).read(), rule_file.read_text("utf-8")
-        for hit in preview_topic(stored, rule, self._inputs.encoder, limit).toLocalIterator():
+        stored, rule = self._table(sentences), rule_file.read_text("utf-8")
+        for hit in preview_stored(stored, rule, self._inputs.encoder, limit).toLocalIterator():
             print(f"{hit.createdatetime} {hit.source} {hit.source_id}: {hit.highlighted}")
 
     def prepare_training(self):
@@ -106,6 +131,18 @@ class Commands:
         splits = training.training_splits(self._inputs.table("raw_intents"))
         training.run_intent_training(splits, _model_store(self._spark, self._store), model, epochs)
 
+    def tune_intent(self, model, max_ngrams, penalties):
+        """Fit the intent model under every combination of settings, and publish the best."""
+        splits = training.training_splits(self._inputs.table("raw_intents"))
+        grid = [GridPoint(*point) for point in product(max_ngrams, penalties)]
+        run_tuning(splits, _model_store(self._spark, self._store), model, grid)
+
+    def describe_labels(self, model, label):
+        """Publish a model of labels that are only described, by default the sentiments."""
+        history, vectors = self._tables.history.read(), self._inputs.table("word_vectors")
+        fitted = fit_described_labels(history, dict(label) or SENTIMENT_DESCRIPTIONS, vectors)
+        _model_store(self._spark, self._store).save(model, fitted)
+
     def train_sentiment(self, model, epochs):
         """Learn a sentiment model from the history's labels and publish it."""
         fitted = training.fit_sentiment_model(self._tables.history.read(), epochs)
@@ -139,9 +176,9 @@ class Commands:
         batch, active = self._watch(landing, "sentence_batch"), self._inputs.active_topics()
         topics.start_daily_counts(batch, active, *self._live("counts", interval)).awaitTermination()
 
-    def publish(self, stored_table, view):
-        """Make a catalog view that follows one of the store's tables."""
-        self._table(stored_table).publish(view)
+    def publish(self, stored_table, catalog_name):
+        """Make one of the store's tables a catalog table that follows every write."""
+        self._table(stored_table).publish(catalog_name)
 
     def query(self, query, output):
         """Run a ready-made query over the inputs, and show its first rows or write them all."""
@@ -170,7 +207,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         aliases, models = dict(given.alias) or DOMAIN_ALIASES, _models(spark, given)
         tables, columns = dict(given.table), _columns_by_table(given.column)
-        inputs = Inputs(spark, given.inputs, tables, aliases, models=models, columns=columns)
+        encoder = HashingEncoder(spark) if given.encoder == "hashing" else None
+        inputs = Inputs(spark, given.inputs, tables, aliases, encoder, models, columns)
         arguments = [getattr(given, name) for name in _parameters(given.command)]
         given.command(Commands(inputs, given.store), *arguments)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
@@ -191,7 +229,9 @@ def _model_store(spark: SparkSession, store: str) -> ModelStore:
 
 def _models(spark: SparkSession, given: argparse.Namespace) -> TextModels:
     published, chosen = _model_store(spark, given.store), {}
-    if given.intent_model:
+    if given.intent_model and published.is_pipeline(given.intent_model):
+        chosen["intent"] = published.load_pipeline(given.intent_model, INTENTS)
+    elif given.intent_model:
         chosen["intent"] = published.load(given.intent_model, INTENTS).logits
     if given.sentiment_model:
         chosen["sentiment"] = published.load(given.sentiment_model, SENTIMENTS).scores
@@ -206,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table", **pairs, metavar="NAME=WHERE", help="an input that is elsewhere")
     parser.add_argument("--column", **pairs, metavar="TABLE.NAME=OWN", help="a column's own name")
     parser.add_argument("--alias", **pairs, metavar="@ALIAS=@MAIN", help="equal mail domains")
+    parser.add_argument("--encoder", choices=["word-vectors", "hashing"], default="word-vectors")
     parser.add_argument("--intent-model", help="a published model to enrich with")
     parser.add_argument("--sentiment-model", help="a published model to enrich with")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -237,13 +278,18 @@ def _arguments() -> list[tuple[str, dict]]:
         ("rule_file", {"type": Path, "help": "a file with the rule as JSON"}),
         ("--fraction", {"type": float, "default": 1.0}),
         ("--limit", {"type": int, "default": PREVIEW_SIZE}),
-        ("--sentences", {"choices": ["serving", "history"], "default": "serving"}),
+        ("--sentences", {"choices": ["serving", "history", "cells"], "default": "serving"}),
         ("model", {"help": "the name to publish under"}),
         ("--epochs", {"type": int, "default": training.EPOCHS}),
         ("landing", {"help": "folder with one subfolder of arriving files per input table"}),
         ("--interval", {"help": "such as '1 minute'; without it the stream ends once caught up"}),
         ("stored_table", {"help": "such as history or serving"}),
-        ("view", {"help": "the view's name in the catalog"}),
+        ("catalog_name", {"help": "the table's name in the catalog"}),
+        ("--name", {"help": "a name in the catalog, which buckets need"}),
+        ("--buckets", {"type": int, "default": 0, "help": "for batches too large to broadcast"}),
+        ("--max-ngrams", {"type": int, "nargs": "+", "default": [1, 2]}),
+        ("--penalties", {"type": float, "nargs": "+", "default": [1.0, 0.1, 0.01]}),
+        ("--label", {"type": _pair, "action": "append", "default": [], "metavar": "NAME=WORDS"}),
         ("query", {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"}),
         ("--output", {"help": "a new folder for the result as Parquet"}),
     ]

@@ -7,7 +7,7 @@ from notesift.cli import main
 from notesift.inputs import Inputs
 from notesift.operators.enrich import audit_embeddings
 from notesift.queries.topics import tag_topics
-from notesift.rules.compose import every, leaf
+from notesift.rules.compose import every, leaf, similar_to
 from notesift.schemas import INPUT_TABLES, SENTENCE_KEY
 from notesift.sources.tables import Table
 from tests.support import rows
@@ -52,6 +52,27 @@ def test_trained_models_are_used_by_name(notesift, stored):
         notesift("--intent-model moods enrich")
 
 
+def test_a_bucketed_history_is_repaired_tagged_and_searched(notesift, stored, tmp_path, capsys):
+    rule = tmp_path / "rule.json"
+    rule.write_text(json.dumps(every(similar_to("the tuition bill", 0.3))))
+    notesift("import-history --name bucketed_history --buckets 2")
+    notesift("repair")
+    notesift("tag-catalog")
+    assert rows(stored("catalog_tags")) == rows(stored("history"), *SENTENCE_KEY, "topics")
+    notesift("load-cells")
+    notesift(f"preview {rule} --limit 3 --sentences cells")
+    assert capsys.readouterr().out.count("[[") == 3
+
+
+def test_tuned_and_described_models_enrich_with_the_hashing_encoder(notesift, stored):
+    notesift("import-history")
+    notesift("tune-intent tuned --max-ngrams 1 --penalties 1")
+    notesift("describe-labels moods")
+    notesift("ingest --start 2023-05-01 --end 2023-05-31")
+    notesift("--intent-model tuned --sentiment-model moods --encoder hashing enrich")
+    assert stored("enriched").dropna(subset=["sentiment", "intent_type"]).count() > 0
+
+
 def test_a_backfill_can_start_a_history(notesift, stored):
     notesift("backfill 2023-04-01 2023-05-31 --chunks 2")
     notesift("refresh --batch backfill")
