@@ -17,7 +17,7 @@ from notesift.llm.privacy import ENTITY_KINDS, KINDS, find_personal_data
 from notesift.llm.quality import score_quality
 from notesift.llm.repeats import remove_repeats
 from notesift.llm.sharding import Shards, reshard
-from notesift.llm.slices import covered_bytes
+from notesift.llm.slices import total_length
 from notesift.llm.spelling import group_spellings, word_occurrences
 from notesift.llm.vector_codes import encode_vectors, fit_codebooks
 from notesift.sources.workspace import fresh_path, materialize
@@ -79,7 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the table's files from six shards into eight of equal bytes, and read those back."""
+    """Grow the table from six shards into eight of equal bytes, and read those back."""
     old = Shards.from_table(spark, table_path(data_dir, "documents"), 6)
     new = reshard(old, old.equal_capacities(8), fresh_path(spark, "shards"))
     return new.read().select(
@@ -99,7 +99,7 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_paragraphs(docs).select(
         "doc_id",
         F.col("kept_text").alias("text"),
-        covered_bytes("removed").alias("n_removed"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         "has_repeats",
         "kept_in",
@@ -107,14 +107,19 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    A passage of short words may be under 400 bytes, so repeats of 50 words are counted as well.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return remove_repeats(docs, window=400).select(
+    return remove_repeats(docs, window=400, passage_words=50).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        covered_bytes("removed").alias("n_removed"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length("passages").alias("n_passage_words"),
+        (F.size("removed") + F.size("passages") > 0).alias("has_repeats"),
     )
 
 
@@ -176,7 +181,8 @@ WITH kept AS (
     SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rank FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 cells AS MATERIALIZED (
-    SELECT vec_id, rank, (place - 1) // width AS part, place, floor(256 * x::DOUBLE)::BIGINT AS value
+    SELECT vec_id, rank, (place - 1) // width AS part, place,
+           floor(256 * x::DOUBLE)::BIGINT AS value
     FROM (SELECT vec_id, rank, len(embedding) // 16 AS width, unnest(embedding) AS x,
                  generate_subscripts(embedding, 1) AS place FROM kept)),
 seeded AS (SELECT part, rank AS entry, place, value AS mean FROM cells WHERE rank < 64),
@@ -227,8 +233,8 @@ WHERE root IN (SELECT word FROM forms WHERE form IS NULL)"""
 
 WORD_OCCURRENCES_SQL = """
 SELECT doc_id, unnest(regexp_extract_all(
-    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+')) AS word
-FROM documents"""
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+'
+)) AS word FROM documents"""
 SPELLING_GROUPS_SQL = spelling_groups_sql(WORD_OCCURRENCES_SQL)
 
 

@@ -1,97 +1,122 @@
-"""Removing every byte that lies in a long repeated string, by a depth-limited sort of suffixes.
+"""Finding every long repeat in a corpus, by a depth-limited sort of suffixes.
 
-Suffixes need be ordered only through their first `window` bytes: those still tied there are
-exactly the repeated windows (Lee et al., "Deduplicating Training Data Makes Language Models
-Better", 2022, read them off a whole suffix array). A row per suffix would be many times the corpus,
-so the sort's first digit is one that neighbouring suffixes share:
+Suffixes need be ordered only through a threshold of tokens: those still tied there are exactly the
+repeated windows (Lee et al., "Deduplicating Training Data Makes Language Models Better", 2022, read
+them off a whole suffix array). One sort serves two kinds of token, bytes and words, each with its
+own depth. A row per suffix would be many times the corpus, so the sort's first digit is one that
+neighbouring suffixes share:
 
 1. A window's *anchor* is its lowest-hashing stretch of a quarter its length. It depends on the
-   window's bytes alone, so equal windows have equal anchors at equal offsets. Consecutive windows
+   window's tokens alone, so equal windows have equal anchors at equal offsets. Consecutive windows
    with one anchor form a *piece*, and pieces are bucketed by anchor.
 2. A piece alone in its bucket has no repeat and leaves the sort. Equal pieces, known by a 128-bit
-   digest, go on as one with their count. Only now are bytes fetched.
-3. A crowded bucket is split on a further digit: the bytes common to windows of similar offset.
-4. Each task finishes its buckets with radix passes over the bytes themselves.
+   digest, are tied to the end and go on as one. Text is fetched only where unequal ones meet.
+3. A crowded bucket is split on a further digit: the tokens common to windows of similar offset.
+4. Each task finishes its buckets with radix passes over the tokens themselves.
 """
 
-import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from notesift.llm.corpus import keyed, with_results
-from notesift.llm.groups import attach, rows_sharing
+from notesift.llm.corpus import WORD, keyed, matches_of, with_results
+from notesift.llm.groups import attach, map_groups, rows_sharing
 from notesift.llm.radix import DIGIT_BYTES, digits_of, tied_suffixes
 from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import GOLDEN, binary_buffers, ranges, sliding_min
+from notesift.llm.words import GOLDEN, Words, binary_buffers, ranges, sliding_min, word_blocks
 from notesift.skew import lookup_join
-from notesift.sources.workspace import materialize
+from notesift.sources.workspace import materialize, short_lived
 
 _WINDOWS_AT_ONCE = 1 << 16
 _PIECES_AT_ONCE = 20_000
 _FAN_OUT = 8
+# A piece lies from byte `start` to `end`. Its other places and its `size` count tokens.
 _PIECE = pa.struct(
     {
         "digest": pa.binary(),
         "bucket": pa.int64(),
-        **dict.fromkeys(("start", "end", "anchor_at", "overhang"), pa.int32()),
+        **dict.fromkeys(("first", "size", "anchor_at", "overhang", "start", "end"), pa.int32()),
+        "in_words": pa.bool_(),
     }
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024) -> DataFrame:
-    """Add `removed`, the maximal runs of removed bytes as (start, end), and the `kept_bytes`.
+class _Depths(NamedTuple):
+    bytes: int
+    words: int
 
-    A byte of the UTF-8 text goes if it lies in a string of `window` bytes that also starts anywhere
-    else in the input, its own document included. Overlapping occurrences count, no occurrence is
-    preferred to another, and matches never cross documents. A cut may fall inside a character.
+    def sql(self) -> str:
+        return f"if(in_words, {self.words}, {self.bytes})"
+
+
+def remove_repeats(
+    docs: DataFrame, window: int = 400, passage_words: int = 50, bucket_pieces: int = 1024
+) -> DataFrame:
+    """Add `removed`, `kept_bytes` and `passages`. Both arrays hold maximal runs as (start, end).
+
+    A byte of the UTF-8 text is `removed` if it lies in a string of `window` bytes that also starts
+    anywhere else in the input, its own document included. A cut may fall inside a character.
+    `passages` counts words from 0, and marks in the same way those in `passage_words` words that
+    also stand anywhere else, however few bytes they take and whatever ASCII white space parts them.
+    Overlapping occurrences count, none is preferred to another, and matches never cross documents.
 
     A null text counts as empty, and one shorter than `window` stays whole. Long texts are read
     whole. Repeated rows are repeats of each other, whatever their ids. The added columns replace
     any of the same name, and no rows give no rows. `bucket_pieces` bounds what is sorted at once
     and does not change the result.
     """
-    if window < DIGIT_BYTES:
-        raise ValueError(f"the window must be at least {DIGIT_BYTES} bytes")
-    rows = keyed(docs)
-    shared = materialize(rows_sharing(materialize(_pieces(rows, window)), "bucket"))
-    wanted = (
-        shared.groupBy("digest", "bucket", "anchor_at")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first"))
-        .select("digest", "bucket", "anchor_at", "copies", "first.*")
+    depths, rows = _Depths(window, passage_words), keyed(docs)
+    if min(depths) < DIGIT_BYTES:
+        raise ValueError(f"a window must have at least {DIGIT_BYTES} bytes or words")
+    with short_lived(_pieces(rows, depths)) as pieces:
+        shared = materialize(rows_sharing(pieces, "bucket"))
+    alike = ["digest", "bucket", "in_words", "size", "anchor_at"]
+    distinct = materialize(
+        shared.groupBy(*alike)
+        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("one"))
+        .select(*alike, "copies", "one.*")
     )
-    found = _repeated_ranges(fetch_slices(rows, wanted), window, window, bucket_pieces)
+    copied = distinct.where("copies > 1").selectExpr("digest", "0 AS low", "size AS high")
+    with short_lived(fetch_slices(rows, rows_sharing(distinct, "bucket"))) as fetched:
+        found = materialize(_repeated_ranges(fetched, depths, depths, bucket_pieces).union(copied))
+
+    def runs(wanted: Column) -> Column:
+        span = F.expr("struct(first + low AS start, first + high + overhang AS end)")
+        return F.collect_set(F.when(wanted, span))
 
-    span = F.expr("struct(start + low AS start, start + high + overhang AS end)")
-    removed = (
-        lookup_join(shared, found, ["digest"], spread_by=["key", "start"])
+    repeats = (
+        lookup_join(shared, found, ["digest"], spread_by=["key", "first"])
         .groupBy("key")
-        .agg(F.collect_set(span).alias("spans"))
-        .select("key", merged_spans(F.col("spans")).alias("removed"))
+        .agg(runs(~F.col("in_words")).alias("removed"), runs(F.col("in_words")).alias("passages"))
+        .withColumns({name: merged_spans(F.col(name)) for name in ("removed", "passages")})
     )
     spans = F.coalesce("removed", F.array())
     return with_results(
-        attach(rows, removed, "key", "left"),
+        attach(rows, repeats, "key", "left"),
         removed=spans,
         kept_bytes=without_spans(F.col("text"), spans),
+        passages=F.coalesce("passages", F.array()),
     )
 
 
-def _pieces(rows: DataFrame, window: int) -> DataFrame:
-    """Where every piece lies, without its bytes."""
+def _pieces(rows: DataFrame, depths: _Depths) -> DataFrame:
+    """Where every piece lies, without its text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = enumerate(batch["text"].cast(pa.large_binary()))
-            found = ((row, piece) for row, text in texts for piece in _runs(text.as_py(), window))
+            texts = (own for words in word_blocks(batch["text"]) for own in _by_text(words, depths))
+            found = ((row, piece) for row, own in enumerate(texts) for piece in own)
             while some := list(islice(found, _PIECES_AT_ONCE)):
                 owners, pieces = zip(*some)
                 columns = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
@@ -101,110 +126,153 @@ def _pieces(rows: DataFrame, window: int) -> DataFrame:
     return rows.select("key", "text").mapInArrow(cut, schema)
 
 
-def _runs(content: bytes, window: int) -> Iterator[tuple]:
+def _by_text(words: Words, depths: _Depths) -> Iterator[Iterator[tuple]]:
+    hashes = words.hashes()
+
+    def pieces(text: int) -> Iterator[tuple]:
+        base, own = words.text_starts[text], slice(*words.bounds[text : text + 2])
+        for piece in _runs(words.data[base : words.text_starts[text + 1]], depths.bytes):
+            yield *piece, piece[2], piece[2] + piece[3], False
+        starts, ends = memoryview(words.starts[own] - base), memoryview(words.ends[own] - base)
+        for piece in _runs(hashes[own], depths.words):
+            yield *piece, starts[piece[2]], ends[piece[2] + piece[3] - 1], True
+
+    return map(pieces, range(len(words.counts)))
+
+
+def _runs(tokens: np.ndarray, window: int) -> Iterator[tuple]:
     """A text's pieces. In periodic text, a piece's repeats become one with an `overhang`."""
-    for digest, run in groupby(_anchored(content, window), key=itemgetter(0)):
-        _, start, end, anchor = next(run)
-        bucket = xxhash.xxh3_64_intdigest(content[anchor : anchor + _anchor_bytes(window)]) >> 1
-        yield digest, bucket, start, end, anchor - start, 0
+    view, anchor_size = memoryview(tokens), _anchor_size(window)
+    for digest, run in groupby(_anchored(tokens, window), key=itemgetter(0)):
+        _, first, size, anchor = next(run)
+        bucket = xxhash.xxh3_64_intdigest(view[anchor : anchor + anchor_size], view.itemsize) >> 1
+        yield digest, bucket, first, size, anchor - first, 0
         if repeats := sum(1 for _ in run):
-            period = end - start - window + 1
-            overhang = (repeats - 1) * period
-            yield digest, bucket, start + period, end + period, anchor - start, overhang
+            period = size - window + 1
+            yield digest, bucket, first + period, size, anchor - first, (repeats - 1) * period
 
 
-def _anchored(content: bytes, window: int) -> Iterator[tuple[bytes, int, int, int]]:
-    """(digest, start, end, anchor's place) for each run of windows that have the same anchor."""
-    choices = window - _anchor_bytes(window) + 1
-    for base in range(0, len(content) - window + 1, _WINDOWS_AT_ONCE):
-        windows = min(_WINDOWS_AT_ONCE, len(content) - window + 1 - base)
-        ranks = digits_of(content[base : base + windows + choices + DIGIT_BYTES - 2]) * GOLDEN
+def _anchored(tokens: np.ndarray, window: int) -> Iterator[tuple[bytes, int, int, int]]:
+    """(digest, first, size, anchor's place) for each run of windows that have the same anchor."""
+    view, choices = memoryview(tokens), window - _anchor_size(window) + 1
+    for base in range(0, len(tokens) - window + 1, _WINDOWS_AT_ONCE):
+        windows = min(_WINDOWS_AT_ONCE, len(tokens) - window + 1 - base)
+        ranks = _ranks(tokens[base:], windows + choices - 1)
         # With its place in a rank's low half, a minimum tells where it is, and ties go left.
         ranks.view(np.uint32)[::2] = np.arange(base, base + len(ranks), dtype=np.uint32)
         anchors = sliding_min(ranks, choices).astype(np.uint32)
         firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         for first, after, anchor in zip(firsts, [*firsts[1:], windows], anchors[firsts].tolist()):
-            start, end = base + first, base + after + window - 1
-            yield xxhash.xxh3_128_digest(content[start:end]), start, end, anchor
+            own = view[base + first : base + after + window - 1]
+            yield xxhash.xxh3_128_digest(own, view.itemsize), base + first, len(own), anchor
 
 
-def _anchor_bytes(window: int) -> int:
+def _ranks(tokens: np.ndarray, count: int) -> np.ndarray:
+    """For each of the first `count` places, a hash of the eight bytes or two words from there."""
+    if tokens.itemsize == 1:
+        return digits_of(tokens[: count + DIGIT_BYTES - 1]) * GOLDEN
+    return tokens[:count] * GOLDEN + tokens[1 : count + 1]
+
+
+def _anchor_size(window: int) -> int:
     return max(DIGIT_BYTES, window // 4)
 
 
-def _repeated_ranges(pieces: DataFrame, window: int, stride: int, bucket_pieces: int) -> DataFrame:
-    """(digest, low, high): the ranges of distinct pieces that their repeated windows cover.
+def _repeated_ranges(
+    pieces: DataFrame, depths: _Depths, strides: _Depths, bucket_pieces: int
+) -> DataFrame:
+    """(digest, low, high): the ranges of stored, distinct pieces that their repeated windows cover.
 
-    Within a bucket, the anchor's offsets in the windows differ by less than `stride`.
+    Within a bucket, the anchor's offsets in the windows differ by less than `strides`.
     """
-    pieces = materialize(pieces)
     sizes = pieces.groupBy("bucket").agg(F.count("*").alias("crowd"))
     crowded = materialize(sizes.where(F.col("crowd") > bucket_pieces))
-    batches = math.ceil(pieces.count() / bucket_pieces) or 1
-    if stride == 1 or crowded.isEmpty():
-        return _sorted_ranges(pieces, window, batches)
+    if max(strides) == 1 or crowded.isEmpty():
+        return _sorted_ranges(pieces, depths, bucket_pieces)
 
     marked = attach(pieces, crowded, "bucket", "left", spread_by=["digest"])
-    stride = max(1, stride // _FAN_OUT)
-    parts = materialize(_split_pieces(marked.where("crowd IS NOT NULL"), window, stride))
-    distinct = parts.groupBy("digest", "bucket", "anchor_at", "bytes").agg(
+    strides = _Depths(*(max(1, stride // _FAN_OUT) for stride in strides))
+    parts = materialize(_split_pieces(marked.where("crowd IS NOT NULL"), depths, strides))
+    distinct = parts.groupBy("digest", "bucket", "in_words", "anchor_at", "bytes").agg(
         F.sum("copies").alias("copies")
     )
     deeper = lookup_join(
         parts.select("digest", "whole", "skipped"),
-        _repeated_ranges(distinct, window, stride, bucket_pieces),
+        _repeated_ranges(materialize(distinct), depths, strides, bucket_pieces),
         ["digest"],
         spread_by=["whole"],
     ).selectExpr("whole AS digest", "skipped + low AS low", "skipped + high AS high")
-    return _sorted_ranges(marked.where("crowd IS NULL"), window, batches).union(deeper)
+    return _sorted_ranges(marked.where("crowd IS NULL"), depths, bucket_pieces).union(deeper)
 
 
-def _split_pieces(pieces: DataFrame, window: int, stride: int) -> DataFrame:
-    """Cut pieces where the anchor's offset passes a multiple of `stride`, and bucket them anew.
+def _split_pieces(pieces: DataFrame, depths: _Depths, strides: _Depths) -> DataFrame:
+    """Cut pieces where the anchor's offset passes a multiple of the stride, and bucket them anew.
 
-    All windows between two such multiples contain the same `window - stride + 1` bytes around the
+    All windows between two such multiples contain the same `window - stride + 1` tokens around the
     anchor. At stride 1 that is the window itself, so a bucket then has one distinct piece.
     """
+
+    def cut(skipped: str, size: str) -> str:
+        words = f"binary(array_join(slice(words, {skipped} + 1, {size}), ' '))"
+        return f"if(in_words, {words}, substring(bytes, {skipped} + 1, {size}))"
+
+    window, stride = depths.sql(), strides.sql()
     steps = f"sequence((anchor_at - last) div {stride}, anchor_at div {stride})"
+    words = F.when(F.col("in_words"), matches_of(F.col("bytes").cast("string"), WORD))
     return (
-        pieces.selectExpr("*", f"length(bytes) - {window} AS last")
+        pieces.withColumn("words", words)
+        .selectExpr("*", f"if(in_words, size(words), length(bytes)) - {window} AS last")
         .selectExpr("*", f"explode({steps}) AS step")
         .selectExpr("*", f"int(anchor_at - step * {stride}) AS core_at")
         .selectExpr("*", f"greatest(core_at - {stride} + 1, 0) AS skipped")
         .selectExpr(
             "digest AS whole",
+            "in_words",
             "skipped",
             "copies",
             "anchor_at - skipped AS anchor_at",
-            f"xxhash64(step, substring(bytes, core_at + 1, {window - stride + 1})) AS bucket",
-            f"substring(bytes, skipped + 1, least(core_at, last) - skipped + {window}) AS bytes",
+            f"xxhash64(in_words, step, {cut('core_at', f'{window} - {stride} + 1')}) AS bucket",
+            f"{cut('skipped', f'least(core_at, last) - skipped + {window}')} AS bytes",
         )
-        .withColumn("digest", F.unhex(F.md5("bytes")))
+        .withColumn("digest", F.expr("unhex(md5(concat(binary(string(in_words)), bytes)))"))
     )
 
 
-def _sorted_ranges(pieces: DataFrame, window: int, batches: int) -> DataFrame:
-    def sort(batch: pa.Table) -> pa.Table:
-        data, edges = binary_buffers(batch["bytes"].combine_chunks())
-        counts = np.diff(edges) - window + 1
-        starts = ranges(edges[:-1], counts)
-        buckets = np.unique(batch["bucket"].to_numpy(), return_inverse=True)[1]
-        anchors = edges[:-1] + batch["anchor_at"].to_numpy()
-        first_digits = np.repeat(buckets * window + anchors, counts) - starts
-
-        repeated = np.zeros(len(data), bool)
-        repeated[starts] = np.repeat(batch["copies"].to_numpy() > 1, counts)
-        repeated[tied_suffixes(data, starts, first_digits, window)] = True
-        firsts, afters = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(edges, firsts, "right") - 1
-        return pa.table(
-            {
-                "digest": batch["digest"].take(owners),
-                "low": (firsts - edges[owners]).astype(np.int32),
-                "high": (afters - edges[owners] + window - 1).astype(np.int32),
-            }
-        )
-
-    batch = F.pmod(F.xxhash64("bucket"), F.lit(batches)).alias("batch")
-    dealt = pieces.select(batch, "bucket", "digest", "anchor_at", "copies", "bytes")
-    return dealt.groupBy("batch").applyInArrow(sort, "digest binary, low int, high int")
+def _sorted_ranges(pieces: DataFrame, depths: _Depths, bucket_pieces: int) -> DataFrame:
+    needed = pieces.select("bucket", "digest", "in_words", "anchor_at", "copies", "bytes")
+    schema = "digest binary, low int, high int"
+    return map_groups(needed, "bucket", partial(_sort_buckets, depths), schema, bucket_pieces)
+
+
+def _sort_buckets(depths: _Depths, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if of_bytes := pieces.filter(pc.invert(pieces["in_words"])):
+        yield _tied_ranges(of_bytes, *binary_buffers(of_bytes["bytes"]), depths.bytes)
+    if of_words := pieces.filter(pieces["in_words"]):
+        data, edges = binary_buffers(of_words["bytes"])
+        words = Words(data[: edges[-1]], edges)
+        yield _tied_ranges(of_words, words.ids, words.bounds, depths.words)
+
+
+def _tied_ranges(
+    pieces: pa.RecordBatch, tokens: np.ndarray, edges: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """Sort the windows of pieces whose `tokens` lie between `edges`, and report the tied ones."""
+    counts = np.diff(edges) - window + 1
+    starts = ranges(edges[:-1], counts)
+    buckets = np.unique(pieces["bucket"].to_numpy(), return_inverse=True)[1]
+    anchors = edges[:-1] + pieces["anchor_at"].to_numpy()
+    first_digits = np.repeat(buckets * window + anchors, counts) - starts
+
+    repeated, width = np.zeros(len(tokens), bool), tokens.itemsize
+    repeated[starts] = np.repeat(pieces["copies"].to_numpy() > 1, counts)
+    tied = tied_suffixes(tokens.view(np.uint8), starts * width, first_digits, window * width)
+    repeated[tied // width] = True
+    firsts, afters = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    owners = np.searchsorted(edges, firsts, "right") - 1
+    return pa.record_batch(
+        {
+            "digest": pieces["digest"].take(owners),
+            "low": (firsts - edges[owners]).astype(np.int32),
+            "high": (afters - edges[owners] + window - 1).astype(np.int32),
+        }
+    )

@@ -4,12 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import let
+from notesift.llm.groups import broadcast_limit
+from notesift.sources.workspace import materialize
+
+_HASH_ROW_BYTES = 32
 
 
 def fetch_slices(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`wanted`, which has one row per `digest`, with `bytes` in place of the range."""
-    details = [name for name in wanted.columns if name != "key"]
-    requests = wanted.groupBy("key").agg(F.collect_list(F.struct(*details)).alias("requests"))
+    """`wanted`, which has one row per `digest`, with `bytes` in place of the range.
+
+    While the hashes of the wanted keys fit a broadcast, the other texts stay out of the shuffle.
+    """
+    details = F.struct(*(name for name in wanted.columns if name != "key"))
+    requests = materialize(wanted.groupBy("key").agg(F.collect_list(details).alias("requests")))
+    if requests.count() * _HASH_ROW_BYTES <= broadcast_limit(rows):
+        hashes = F.broadcast(requests.select(F.xxhash64("key").alias("key_hash")))
+        rows = rows.join(hashes, F.xxhash64("key") == F.col("key_hash"), "left_semi")
 
     def answers(content: Column) -> Column:
         return F.transform(
@@ -61,7 +71,7 @@ def without_spans(text: Column, spans: Column) -> Column:
     return let(text.cast("binary"), remaining)
 
 
-def covered_bytes(spans: Column | str) -> Column:
+def total_length(spans: Column | str) -> Column:
     start = F.lit(0).cast("long")
     return F.aggregate(spans, start, lambda total, span: total + span["end"] - span["start"])
 

@@ -16,6 +16,7 @@ from tests.llm.samples import (
     odd_rows,
     prose,
     rows_of,
+    words_of,
 )
 
 
@@ -38,13 +39,32 @@ def removal_by_hand(texts: list[str | None], window: int) -> dict[str | None, tu
     return outcome
 
 
-def assert_removes_as_by_hand(spark, rows: list[tuple], window: int, **options) -> None:
-    result = rows_of(remove_repeats(documents(spark, rows), window, **options))
+def passages_by_hand(texts: list[str | None], size: int) -> dict[str | None, list]:
+    """Each text's runs of words that lie in repeated windows, by counting every window."""
+
+    def windows(text: str | None):
+        words = words_of(text)
+        return (" ".join(words[i : i + size]) for i in range(len(words) - size + 1))
+
+    seen, outcome = Counter(window for text in texts for window in windows(text)), {}
+    for text in set(texts):
+        marks = bytearray(len(words_of(text)))
+        for start, window in enumerate(windows(text)):
+            if seen[window] > 1:
+                marks[start : start + size] = b"x" * size
+        outcome[text] = [match.span() for match in re.finditer(b"x+", marks)]
+    return outcome
+
+
+def assert_removes_as_by_hand(spark, rows: list[tuple], window: int, words: int, **options) -> None:
+    result = rows_of(remove_repeats(documents(spark, rows), window, words, **options))
     assert_carries(result, rows)
-    expected = removal_by_hand([text for _, text in rows], window)
+    texts = [text for _, text in rows]
+    expected, passages = removal_by_hand(texts, window), passages_by_hand(texts, words)
     for row in result:
         runs = [(span["start"], span["end"]) for span in row["removed"]]
         assert (runs, row["kept_bytes"]) == expected[row["text"]], row["doc_id"]
+        assert [(span["start"], span["end"]) for span in row["passages"]] == passages[row["text"]]
 
 
 @given(st.lists(st.sampled_from([b"aaaaaaa", b"b", b"\xff\x00"]), min_size=20), st.integers(8, 20))
@@ -75,9 +95,11 @@ def test_long_repeats_go_from_every_place(spark):
         (10, f"{prose(1, 30)} {'periodic ' * 300}{prose(2, 30)}"),
         (11, f"{shared * 2}|{short}|{shared * 4}"),
         (12, long_text[57_000:62_000]),
+        (13, f"before {prose(7, 50)} after {prose(8, 49)} end"),
+        (14, "\t\n".join(f"{prose(8, 49)} ahead {prose(7, 50)}".split())),
         *((100 + n, edited(prose(3, 500), n, edits=4)) for n in range(6)),
     ]
-    assert_removes_as_by_hand(spark, rows, 400)
+    assert_removes_as_by_hand(spark, rows, 400, 50)
 
 
 def test_crowded_buckets_are_split_without_changing_the_result(spark, configure):
@@ -88,7 +110,8 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, configure)
         return "".join(chance.choices(["ab", "ba", "abcabcabc"], k=chance.randint(0, 14)))
 
     rows = [(n, noise() + passage[n % 5 :] + noise()) for n in range(150)]
-    assert_removes_as_by_hand(spark, rows, 80, bucket_pieces=8)
+    rows += [(n, " ".join([*noise(), passage, *noise()])) for n in range(150, 250)]
+    assert_removes_as_by_hand(spark, rows, 80, 16, bucket_pieces=8)
 
 
 def test_no_documents_give_no_rows(spark):
