@@ -7,10 +7,12 @@ budget, and then in key order up to the exact word. A large source is spread ove
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notesift.functions.columns import array_literal
 from notesift.llm.corpus import BLANK, WORD, keyed, with_results
 from notesift.sources.workspace import materialize
 
@@ -19,9 +21,10 @@ _RANGES_PER_PARTITION = 8
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): sources by code point, null last, take the weights of `cycle` in turn."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct().withColumn("place", F.lit(1)))
+    numbered, _ = _running_totals(sources, [F.asc_nulls_last("source")], "place")
+    turn = ((F.col("place_so_far") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(array_literal(cycle, "double"), turn).alias("weight"))
 
 
 def plan_mix(
@@ -105,19 +108,37 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     gives a number of words per unit of weight for the rest, and the true one is the greatest.
     """
     given = weights.groupBy(_source_key(F.col("source"))).agg(F.sum("weight").alias("weight"))
-    weight, cap = F.col("weight"), F.col("cap")
-    everything = Window.partitionBy()
-    order = [F.try_divide(cap, weight).asc_nulls_last(), "source"]
-    words_left = share * F.sum("source_size").over(everything) - _sum_before("cap", [], order)
-    from_here = Window.orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return (
-        sizes.join(given, "source", "left")
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("cap", max_epochs * F.col("source_size"))
-        .withColumn("level", F.try_divide(words_left, F.sum(weight).over(from_here)))
-        .withColumn("level", F.zeroifnull(F.max("level").over(everything)))
-        .select("source", "source_size", F.least(cap, weight * F.col("level")).alias("target"))
+    weight, cap = F.col("weight"), max_epochs * F.col("source_size")
+    weighted = sizes.join(given, "source", "left").withColumn(
+        "weight", F.greatest(weight.cast("double"), F.lit(0.0))
     )
+    # In this order, the sources that would have reached their caps are those after the current one.
+    last_to_fill = [F.try_divide(cap, weight).desc_nulls_first(), "source"]
+    ordered, totals = _running_totals(materialize(weighted), last_to_fill, "source_size", "weight")
+    capped = max_epochs * (totals["source_size"] - F.col("source_size_so_far"))
+    levels = F.try_divide(share * totals["source_size"] - capped, F.col("weight_so_far"))
+    level = ordered.agg(F.max(levels)).first()[0] or 0.0
+    return ordered.select("source", "source_size", F.least(cap, weight * level).alias("target"))
+
+
+def _running_totals(
+    rows: DataFrame, order: Sequence[Column | str], *values: str
+) -> tuple[DataFrame, dict[str, float]]:
+    """The rows with `<value>_so_far`, the sum up to and including each, and the sums over all.
+
+    Each range of the order is summed in a task of its own, and one row per range is collected.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    per_range = {row.part: row[1:] for row in ranged.groupBy("part").sum(*values).collect()}
+    nothing, totals = [0] * len(values), {}
+    in_order = [per_range.get(part, nothing) for part in range(max(per_range, default=0) + 1)]
+    within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for value, sums in zip(values, zip(*in_order), strict=True):
+        *before, totals[value] = accumulate(sums, initial=0)
+        earlier = array_literal(before, "double" if isinstance(totals[value], float) else "long")
+        so_far = F.get(earlier, F.col("part")) + F.sum(value).over(within)
+        ranged = ranged.withColumn(f"{value}_so_far", so_far)
+    return ranged, totals
 
 
 def _source_key(source: Column) -> Column:

@@ -90,6 +90,17 @@ def test_sources_without_a_weight_give_nothing(spark):
     assert not any(row["taken"] for row in plan if row["source"] != "a")
 
 
+def test_two_hundred_thousand_sources_meet_their_targets(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    docs = spark.range(200_000).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id * id % 23)) AS text", "hex(id * 7) AS source"
+    )
+    plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3))).toPandas()
+    targets = plan.source.map(targets_by_hand(list(zip(plan.doc_id, plan.text, plan.source))))
+    assert len(plan) == 200_000 and (plan.target - targets).abs().max() < 1e-6
+    assert (plan.taken - targets).abs().max() <= 0.5
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert rows_of(plan_mix(docs, cycling_weights(docs, (1, 2, 3)))) == []
