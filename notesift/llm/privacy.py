@@ -4,7 +4,8 @@ The protected entities are e-mail and IP addresses, card and phone numbers, and
 Hiding one is futile if a name or street that the corpus ties to it stays. Following Sánchez and
 Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2016), a term's
 disclosure is its pointwise mutual information with an entity over the entity's information
-content: 0 if the term says nothing about the entity, and 1 if it implies it.
+content: 0 if the term says nothing about the entity, and 1 if it implies it. Any rare word seems to
+imply whatever it happens to stand beside, so disclosure is taken at its lower confidence bound.
 """
 
 import codecs
@@ -33,17 +34,28 @@ class Policy:
 
     `phrases`, such as names or diagnoses, are entities of kind `phrase` where they stand exactly.
 
-    A term goes with an entity in every document that holds both, however far apart. Each term is
-    credited with `smoothing` more documents without the entity, so that one meeting is weaker
-    evidence than many. From a disclosure of `generalise_at` the term is replaced by its class, and
-    from `remove_at` it is removed.
+    A term goes with an entity in every document that holds both, however far apart. The share of
+    its documents in which it does is taken at the lower end of its Wilson interval, `z_score`
+    deviations wide. Only distinct texts narrow that interval, and fewer than `min_texts` are no
+    evidence in a corpus of any size. From a disclosure of `generalise_at` the term is replaced by
+    its class, and from `remove_at` it is removed.
     """
 
     phrases: tuple[str, ...] = ()
-    smoothing: float = 1.0
+    z_score: float = 1.96
+    min_texts: int = 4
     generalise_at: float = 0.85
     remove_at: float = 0.97
 
+    def disclosure(
+        self, n_both: Column, n_texts: Column, n_term: Column, information: Column
+    ) -> Column:
+        """Null without enough evidence, or for an entity that every document has."""
+        share, z = n_both / n_term, self.z_score
+        margin = z * F.sqrt(n_texts * (1 - share) + z * z / 4)
+        lowest = (n_texts + z * z / 2 - margin) / (n_texts / share + z * z)
+        return F.when(n_texts >= self.min_texts, 1 + F.try_divide(F.log(lowest), information))
+
 
 class _Detector(NamedTuple):
     pattern: str
@@ -96,8 +108,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans of different kinds may overlap; on a tie in start the longer one is replaced first. A
     null text stays null and, like an empty one, has no spans. Texts are read whole. Repeated rows
-    count as often as they occur and get equal results, and ids may be null. The added columns
-    replace any of the same name, and no rows give no rows.
+    count as often as they occur, add no evidence and get equal results, and ids may be null. The
+    added columns replace any of the same name, and no rows give no rows.
     """
     fields = ("kind", "start", "end")
     spans = F.transform("edits", lambda edit: F.struct(*(edit[f].alias(f) for f in fields)))
@@ -123,9 +135,10 @@ def _with_edits(docs: DataFrame, policy: Policy) -> DataFrame:
     entities = mentions.select(
         "key", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("replacement")
     )
-    holders = materialize(_holders(mentions))
-    exposed = materialize(attach(rows.drop("row"), holders.select("key"), "key"))
-    terms = _term_spans(exposed, _revealing_terms(rows, exposed, holders, policy))
+    holders = materialize(_holders(mentions, rows.count(), policy))
+    exposed = materialize(attach(rows.drop("row"), holders.select("key").distinct(), "key"))
+    revealing = materialize(_revealing_terms(rows, exposed, holders, policy))
+    terms = _term_spans(exposed, revealing, policy)
 
     earlier = (
         Window.partitionBy("key")
@@ -174,14 +187,14 @@ def _search(text: Column, pattern: Column) -> Column:
     return F.when(F.rlike(text, pattern), zipped)
 
 
-def _placed(found: DataFrame, *details: Column) -> DataFrame:
+def _placed(found: DataFrame) -> DataFrame:
     """One row per match in `found`, with its `start` and `end` and the `copies` of its row."""
     so_far = Window.partitionBy("key", "kind").orderBy("number")
     return (
         found.select("*", F.posexplode_outer("found").alias("number", "match"))
         .where("match.value IS NOT NULL")
         .withColumn("gap", F.length("match.before"))
-        .groupBy("key", "kind", "number", "match.value", "gap", *details)
+        .groupBy("key", "kind", "number", "match.value", "gap")
         .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
@@ -189,57 +202,72 @@ def _placed(found: DataFrame, *details: Column) -> DataFrame:
     )
 
 
-def _holders(mentions: DataFrame) -> DataFrame:
-    """One row per key that has entities, with their `cohorts` as (cohort, n_entity).
+def _holders(mentions: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    """(key, cohort, n_entity, information, octave) for the entities that some term could reveal.
 
     A cohort stands for all entities that occur in just the same documents. They have the same
     counts with every term, so a long list of addresses meets its terms once, not once per address.
+    Only a term about as frequent as an entity can reveal it, so a cohort is listed with each
+    `octave` of term counts in which that is possible.
     """
     held = mentions.select("entity", "key", "copies").distinct()
-    cohorts = held.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("key")).alias("cohort"), F.sum("copies").alias("n_entity")
+    n_entity = F.col("n_entity")
+    closest = F.expr("least(greatest(n_entity, 1L << octave), (2L << octave) - 1)")
+    cohorts = (
+        held.groupBy("entity")
+        .agg(F.bit_xor(F.xxhash64("key")).alias("cohort"), F.sum("copies").alias("n_entity"))
+        .where(n_entity >= policy.min_texts)
     )
     return (
         attach(held, cohorts, "entity", spread_by=["key"])
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("cohort", "n_entity")).alias("cohorts"))
+        .select("key", "cohort", "n_entity")
+        .distinct()
+        .withColumn("information", F.log(n_documents / n_entity))
+        .withColumn("octave", F.explode(F.sequence(F.lit(0), F.lit(n_documents.bit_length()))))
+        .where(_may_reveal(closest, policy))
     )
 
 
+def _may_reveal(n_term: Column, policy: Policy) -> Column:
+    """No pair meets more often than its rarer side occurs; this asks if that would be enough."""
+    at_most = F.least(n_term, "n_entity")
+    return policy.disclosure(at_most, at_most, n_term, F.col("information")) >= policy.generalise_at
+
+
 def _revealing_terms(
     rows: DataFrame, exposed: DataFrame, holders: DataFrame, policy: Policy
 ) -> DataFrame:
-    """By key, the `terms` that reveal one of its entities, and those of them to be `removed`.
+    """(key, term, disclosure) for the terms that reveal an entity of their own document.
 
-    All terms of the `exposed` documents are scored, by counts of documents. No pair meets more
-    often than its rarer side occurs, so pairs that would fall short even then are not counted.
+    All terms of the `exposed` documents are scored, by counts over all documents.
     """
-    information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-
-    def disclosure(n_both: Column) -> Column:
-        return 1 + F.try_divide(F.log(n_both / (F.col("n_term") + policy.smoothing)), information)
-
-    may_reveal = disclosure(F.least("n_term", "n_entity")) >= policy.generalise_at
-    entity_counts = holders.select(F.explode("cohorts.n_entity").alias("n_entity")).distinct()
-    term_counts = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("n_term"))
-    candidates = term_counts.join(F.broadcast(entity_counts), may_reveal, "left_semi")
-    terms = attach(_distinct_terms(exposed), candidates, "term", spread_by=["key"])
+    # A 64-bit count has at most 64 octaves, which bounds this broadcast.
+    candidates = (
+        _distinct_terms(rows)
+        .groupBy("term")
+        .agg(F.count("*").alias("n_term"))
+        .where(F.col("n_term") >= policy.min_texts)
+        .withColumn("octave", F.length(F.bin("n_term")) - 1)
+        .join(F.broadcast(holders.select("octave").distinct()), "octave", "left_semi")
+    )
     meetings = materialize(
-        attach(terms, holders, "key", spread_by=["term"])
-        .select("key", "term", "n_term", F.inline("cohorts"))
-        .where(may_reveal)
+        attach(_distinct_terms(exposed), candidates, "term", spread_by=["key"])
+        .join(holders, ["key", "octave"])
+        .where(_may_reveal(F.col("n_term"), policy))
+    )
+    disclosure = policy.disclosure(
+        F.count("*"), F.count_distinct("key.text_hash"), F.col("n_term"), F.col("information")
     )
     revealing = materialize(
-        meetings.groupBy("cohort", "term", "n_entity", "n_term")
-        .agg(F.count("*").alias("n_both"))
-        .select("cohort", "term", disclosure(F.col("n_both")).alias("disclosure"))
+        meetings.groupBy("cohort", "term", "n_term", "information")
+        .agg(disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_at)
+        .select("cohort", "term", "disclosure")
     )
-    removed = F.when(F.col("disclosure") >= policy.remove_at, F.col("term"))
     return (
         lookup_join(meetings, revealing, ["cohort", "term"], spread_by=["key"])
-        .groupBy("key")
-        .agg(F.collect_set("term").alias("terms"), F.collect_set(removed).alias("removed"))
+        .groupBy("key", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
     )
 
 
@@ -248,20 +276,24 @@ def _distinct_terms(rows: DataFrame) -> DataFrame:
     return rows.select("key", F.explode(terms).alias("term"))
 
 
-def _term_spans(exposed: DataFrame, terms: DataFrame) -> DataFrame:
+def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Where revealing terms stand in the documents of their entities, and what replaces them."""
-    pattern = F.format_string(_WHOLE_TERMS, F.array_join("terms", "|"))
-    found = attach(exposed, terms, "key").withColumns(
-        {"kind": F.lit("term"), "found": _search(F.col("text"), pattern)}
+    found = attach(exposed, revealing.select("key").distinct(), "key").select(
+        "key", F.lit("term").alias("kind"), _search(F.col("text"), F.lit(_TERM)).alias("found")
     )
-    term = F.col("match.value")
+    term = F.col("term")
     replacement = (
-        F.when(F.array_contains("removed", term), "")
+        F.when(F.col("disclosure") >= policy.remove_at, "")
         .when(term.rlike(r"\p{N}"), "[NUMBER]")
         .when(term.rlike(r"^\p{Lu}"), "[NAME]")
         .otherwise("[WORD]")
     )
-    return _placed(found, replacement.alias("replacement")).drop("value", "copies")
+    return (
+        _placed(found)
+        .withColumnRenamed("value", "term")
+        .join(revealing, ["key", "term"])
+        .select("key", "kind", "start", "end", replacement.alias("replacement"))
+    )
 
 
 def _edited_text() -> Column:

@@ -3,7 +3,6 @@
 import math
 import random
 import re
-from collections import Counter
 
 import pytest
 
@@ -25,8 +24,8 @@ ROWS = [
     *[(4, "a@b.c_d@e.f 001.2.3.0000000000004.5")] * 2,
     (5, LONG_RUNS),
     (6, "é me@x.yz " * 20_000),
-    *((10 + n, "Zorblat of 77b: ask zb@mail.test today. Zorblat") for n in range(10)),
-    *((20 + n, "Flat 77b is free today, of course.") for n in range(3)),
+    *((400 + n, f"Zorblat of 77b: ask zb@mail.test today. Zorblat{'.' * n}") for n in range(60)),
+    *((20 + n, "Flat 77b is free today, of course.") for n in range(9)),
     (30, f"Quillon q@mail.test {'of ' * 10}faraway Quillon"),
     *((100 + n, f"of today ask or x é 5 {prose(n, 5)}") for n in range(200)),
 ]
@@ -51,6 +50,30 @@ def entities_by_hand(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def revealing_by_hand(texts: list[str], threshold: float) -> dict[str, set[str]]:
+    """The revealing terms of each text, from the textbook form of the Wilson interval."""
+    held = [({t[a:b] for _, a, b in entities_by_hand(t)}, {*re.findall(r"\w+", t)}) for t in texts]
+
+    def reveals(term: str, entity: str) -> bool:
+        prior = sum(entity in entities for entities, _ in held) / len(texts)
+        meetings = [t for t, (es, terms) in zip(texts, held) if entity in es and term in terms]
+        p = len(meetings) / sum(term in terms for _, terms in held)
+        n, z = len(set(meetings)) / p, 1.96
+        low = (p + z * z / (2 * n) - z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (
+            1 + z * z / n
+        )
+        return len(set(meetings)) >= 4 and math.log(low / prior) / -math.log(prior) >= threshold
+
+    return {
+        text: {term for term in terms if any(reveals(term, entity) for entity in entities)}
+        for text, (entities, terms) in zip(texts, held)
+    }
+
+
+def marked_terms(row: dict) -> list[str]:
+    return [row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"]
+
+
 @pytest.fixture(scope="module")
 def result(spark):
     chance, pool = random.Random(1), [*"@.+- (_é", "a", "1", "25", ".7", "4222222222222", "b.c"]
@@ -76,80 +99,84 @@ def test_entities_are_replaced_by_their_kind(sanitised):
     assert sanitised[1] == "﻿😀 [EMAIL]﻿, [IP]; [CARD] or [PHONE]."
     assert sanitised[3] == "[PHONE] x [EMAIL]"
     assert sanitised[4] == "[EMAIL][EMAIL] [IP].5"
-    assert sanitised[5] == "[WORD] [NUMBER] [EMAIL]"
+    assert sanitised[5] == LONG_RUNS.partition("x@")[0] + "[EMAIL]"
     assert sanitised[6] == "é [EMAIL] " * 20_000
 
 
 def test_terms_go_or_are_generalised_by_how_much_they_reveal(result, sanitised):
-    assert sanitised[10] == " of [NUMBER]: ask [EMAIL] today. "
-    spans = next(row["spans"] for row in result if row["doc_id"] == 10)
+    assert sanitised[400] == " of [NUMBER]: ask [EMAIL] today. "
+    spans = next(row["spans"] for row in result if row["doc_id"] == 400)
     terms = [(span["start"], span["end"]) for span in spans if span["kind"] == "term"]
     assert terms == [(0, 7), (11, 14), (40, 47)]
 
 
-def test_a_rare_name_beside_an_entity_is_generalised_throughout(sanitised):
-    assert sanitised[30] == f"[NAME] [EMAIL] {'of ' * 10}[WORD] [NAME]"
+def test_rare_words_that_only_happen_to_stand_beside_an_entity_stay(spark, sanitised):
+    assert sanitised[30] == f"Quillon [EMAIL] {'of ' * 10}faraway Quillon"
+    copies = documents(spark, [(n, "photosynthesis, chlorophyll: a@b.cd") for n in range(500)])
+    others = spark.range(1_000_000).selectExpr("id + 500 AS doc_id", "'common' AS text")
+    edited = sanitise_documents(copies.select("doc_id", "text").union(others))
+    found = {row["text"] for row in rows_of(edited.select("text").distinct())}
+    assert found == {"photosynthesis, chlorophyll: [EMAIL]", "common"}
+
+
+def test_names_that_recur_with_an_address_are_found_and_nothing_else(spark):
+    people = [(f"Name{n}", f"p{n}@example.org") for n in range(40) for _ in range(4 + n % 9)]
+    texts = [f"{name} {prose(n, 150)} {address}" for n, (name, address) in enumerate(people)]
+    texts += [prose(n, 150) for n in range(1_000, 3_000)]
+    for row in rows_of(find_personal_data(documents(spark, enumerate(texts)))):
+        assert marked_terms(row) == re.findall(r"Name\d+", row["text"])
 
 
 def test_terms_count_at_any_distance_from_an_entity(spark):
     far = "of " * 500
     cases = [
-        (f"Zorblat {far}zb@mail.test 10.0.0.1", f" {far}[EMAIL] [IP]", 20),
-        ("Quillon q@mail.test", " [EMAIL]", 5),
-        (f"Quillon {far}q@mail.test", f" {far}[EMAIL]", 15),
-        ("Vexley, 42 Elm St, card 4111 1111 1111 1111", ", 42 Elm St, card [CARD]", 20),
-        ("card of 42 Elm St", "card of 42 Elm St", 400),
+        (f"Zorblat {far}zb@mail.test 10.0.0.1", f" {far}[EMAIL] [IP]", 60),
+        ("Quillon q@mail.test", " [EMAIL]", 15),
+        (f"Quillon {far}q@mail.test", f" {far}[EMAIL]", 45),
+        ("Vexley, 42 Elm St, card 4111 1111 1111 1111", ", 42 Elm St, card [CARD]", 60),
+        ("card of 42 Elm St", "card of 42 Elm St", 1_200),
     ]
-    texts = [text for text, _, count in cases for _ in range(count)]
-    found = rows_of(find_personal_data(documents(spark, enumerate(texts))))
-    assert {(row["text"], row["sanitised_text"]) for row in found} == {case[:2] for case in cases}
+    expected = {text + "!" * n: edit + "!" * n for text, edit, count in cases for n in range(count)}
+    found = rows_of(find_personal_data(documents(spark, enumerate(expected))))
+    assert {row["text"]: row["sanitised_text"] for row in found} == expected
+
+
+def test_half_a_million_revealing_terms_in_one_text_take_linear_time(spark):
+    log = " ".join(f"k{n:x}" for n in range(500_000))
+    texts = [*(f"a@b.cd {log}{'!' * n}" for n in range(2)), *["other"] * 20]
+    found = find_personal_data(documents(spark, enumerate(texts)), Policy(z_score=0, min_texts=2))
+    sizes = found.selectExpr("size(spans)", "replace(sanitised_text, ' ')").distinct()
+    assert sorted(sizes.collect()) == [(0, "other"), (500_001, "[EMAIL]"), (500_001, "[EMAIL]!")]
 
 
 def test_documents_with_several_entities_equal_counting_by_hand(spark, configure):
     configure(NO_BROADCAST)
     chance, texts = random.Random(4), []
-    for _ in range(200):
+    for _ in range(400):
         hosts = [int(chance.paretovariate(0.5)) % 256 for _ in range(chance.randrange(4))]
         names = [f"t{host}" for host in hosts if chance.random() < 0.8]
         others = [f"t{int(chance.paretovariate(0.3))}" for _ in "ab"]
         texts.append(", ".join([*names, *others, *["of"] * 15, *(f"10.0.0.{n}" for n in hosts)]))
-    rows = [*enumerate(texts), *enumerate(texts[:20])]
-    held = [({*re.findall(r"10\.0\.0\.\d+", t)}, {*re.findall(r"t\d+", t)}) for _, t in rows]
-
-    def disclosure(term: str, entity: str) -> float:
-        prior = sum(entity in entities for entities, _ in held) / len(rows)
-        meets = [entity in entities for entities, terms in held if term in terms]
-        return math.log(sum(meets) / (len(meets) + 1) / prior) / -math.log(prior)
-
-    for row in rows_of(find_personal_data(documents(spark, rows))):
-        entities, terms = held[row["doc_id"]]
-        found = {row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"}
-        assert found == {t for t in terms if any(disclosure(t, e) >= 0.85 for e in entities)}
+    assert_marks_as_by_hand(spark, [*enumerate(texts), *enumerate(texts[:20])], 0.6)
 
 
 def test_revealing_terms_equal_those_of_counting_by_hand(spark):
-    chance = random.Random(2)
-    cases = [
-        (chance.choice([None, *range(9)]), [f"t{int(chance.paretovariate(0.4))}" for _ in "abcd"])
-        for _ in range(150)
-    ]
-    cases += cases[:20]
-    entities = Counter(entity for entity, _ in cases)
-    terms = Counter(term for _, words in cases for term in set(words))
-    both = Counter((entity, term) for entity, words in cases for term in set(words))
-
-    def reveals(term: str, entity: int) -> bool:
-        prior = entities[entity] / len(cases)
-        return math.log(both[entity, term] / (terms[term] + 1) / prior) / -math.log(prior) >= 0.8
-
-    texts = [" ".join(words) + ("" if e is None else f" 10.0.0.{e}") for e, words in cases]
-    docs = documents(spark, [(n % 150, text) for n, text in enumerate(texts)])
-    result = rows_of(find_personal_data(docs, Policy(generalise_at=0.8)))
+    chance, texts = random.Random(2), []
+    for _ in range(300):
+        host = chance.randrange(-3, 9)
+        words = [f"t{int(chance.paretovariate(0.4))}" for _ in "abcd"]
+        words += [f"t{abs(host)}x{chance.randrange(1 + abs(host))}"] * 2
+        texts.append(" ".join(words) + ("" if host < 0 else f" 10.0.0.{host}"))
+    assert_marks_as_by_hand(spark, [*enumerate(texts), *enumerate(texts[:20])], 0.8)
+
+
+def assert_marks_as_by_hand(spark, rows: list[tuple], threshold: float) -> None:
+    expected = revealing_by_hand([text for _, text in rows], threshold)
+    result = rows_of(find_personal_data(documents(spark, rows), Policy(generalise_at=threshold)))
     for row in result:
-        entity, words = cases[row["doc_id"]]
-        found = [row["text"][s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "term"]
-        assert found == [term for term in words if entity is not None and reveals(term, entity)]
-    assert any(len(row["spans"]) > 1 for row in result)
+        words = re.findall(r"t\w+|of", row["text"])
+        assert marked_terms(row) == [word for word in words if word in expected[row["text"]]]
+    assert any(map(marked_terms, result))
 
 
 def test_documents_without_entities_never_change(result):
@@ -161,7 +188,7 @@ def test_documents_without_entities_never_change(result):
 def test_sanitised_documents_keep_their_columns(spark, configure, sanitised):
     configure(NO_BROADCAST)
     # Null texts make up for the rows left out, since disclosure depends on the corpus's size.
-    rows = [row for row in ROWS if row[0] in range(10, 300)] + [(9001, None)] * 320
+    rows = [row for row in ROWS if row[0] in range(10, 500)] + [(9001, None)] * 320
     docs = documents(spark, rows)
     edited = sanitise_documents(docs)
     assert edited.dtypes == docs.dtypes
@@ -172,7 +199,7 @@ def test_sanitised_documents_keep_their_columns(spark, configure, sanitised):
 
 def test_listed_phrases_are_protected_like_any_entity(spark):
     texts = [f"case{n} takes zorvex for blue fever (type 2)" for n in range(5)]
-    texts += [f"case{n} takes tea for blue feverfew" for n in range(30)]
+    texts += [f"case{n} takes tea for blue feverfew" for n in range(300)]
     policy = Policy(phrases=("blue fever", "blue fever (type 2)"))
     found = rows_of(find_personal_data(documents(spark, enumerate(texts)), policy))
     changed = sorted(row["sanitised_text"] for row in found if row["spans"])
