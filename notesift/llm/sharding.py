@@ -6,13 +6,16 @@ blocks of consecutive rows. Files that lie wholly in a kept block stay as they a
 rewritten by the tasks that read them, so no text is shuffled.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,19 +23,22 @@ from pyspark.sql.types import StructType
 from notesift.llm.corpus import whole_text, with_results
 from notesift.llm.flow import min_cost_flow
 from notesift.llm.groups import attach
+from notesift.sources.files import Folder
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import materialize
 
 Cost = Callable[[int, int], int]
 
 _RANGE_ROWS = 1024
+_WHOLE_FILE = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Documents in Parquet files. `manifest` lists each file's path, shard, rows and size.
+    """Documents in Parquet files. `manifest` lists each `part`'s path, shard, rows and size.
 
-    A document's size is the UTF-8 bytes of its text, if any, plus one.
+    A part is a whole file, or up to `span` rows of one. A file of a partitioned table has that
+    table as its `base`. A document's size is the UTF-8 bytes of its text, if any, plus one.
     """
 
     manifest: DataFrame
@@ -40,10 +46,18 @@ class Shards:
 
     @classmethod
     def from_table(cls, spark: SparkSession, path: str, count: int) -> "Shards":
-        """Regard a table as `count` shards, to which its files are dealt in order of name."""
-        table = spark.read.option("recursiveFileLookup", True).parquet(path)
-        shard = (F.row_number().over(Window.orderBy("path")) - 1) % count
-        return cls(materialize(_measure_files(table).withColumn("shard", shard)), table.schema)
+        """Regard a table as `count` shards, to which its files are dealt in order of name.
+
+        If there are too few files, equal ranges of their rows are dealt instead. Columns that the
+        table keeps in its folder names are columns like any other.
+        """
+        table, base = _open_table(spark, path)
+        span = _WHOLE_FILE
+        if len(table.inputFiles()) < count:
+            span = math.ceil(table.count() / count) or 1
+        shard = (F.row_number().over(Window.orderBy("part")) - 1) % count
+        manifest = _measured(table, base, span).withColumn("shard", shard)
+        return cls(materialize(manifest), table.schema)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Shards":
@@ -65,21 +79,25 @@ class Shards:
 
         These three replace any stored columns of the same name.
         """
-        files = self.manifest.select("path", "shard", _before_in_shard("rows").alias("first_slot"))
+        files = self.manifest.select("part", "shard", _before_in_shard("rows").alias("first_slot"))
         return with_results(
-            attach(self.rows_of(self.manifest), files, "path", spread_by=["row_index"]),
+            attach(self.rows_of(self.manifest), files, "part", spread_by=["row_index"]),
             size=F.col("size"),
             shard=F.col("shard"),
             slot=F.col("first_slot") + F.col("row_index"),
         )
 
     def rows_of(self, files: DataFrame) -> DataFrame:
-        """(path, row_index, size, row) for the rows of some of the manifest's files."""
-        paths = [
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.path))
-            for file in files.select("path").collect()
-        ]
-        return _located(files.sparkSession.read.schema(self.schema).parquet(*paths))
+        """(part, row_index, size, row) for all rows of some of the manifest's files."""
+        spark, paths = files.sparkSession, {}
+        for base, span, path in files.select("base", "span", "path").distinct().collect():
+            escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path))
+            paths.setdefault((base, span), []).append(escaped)
+        scans = (
+            _located(spark.read.schema(self.schema).load(own, "parquet", **_under(base)), span)
+            for (base, span), own in (paths or {(None, _WHOLE_FILE): []}).items()
+        )
+        return reduce(DataFrame.union, scans)
 
 
 def reshard(
@@ -96,15 +114,15 @@ def reshard(
     A document goes where its middle byte falls, so a shard misses its capacity by at most half a
     document at either end of each block that it gets, however long that document is. Null and
     empty texts have size 1. Rows are known by file and position: null ids, repeated rows and equal
-    texts are rows like any other and need not share a shard. The files keep all columns, whatever
-    their names, and no rows give no files.
+    texts are rows like any other and need not share a shard. All columns are kept, whatever their
+    names; a rewritten file holds those of its former folder names too. No rows give no files.
     """
     spark = old.manifest.sparkSession
     files = old.manifest.withColumn("start", _before_in_shard("size"))
     end = F.col("start") + F.col("size")
     planned = materialize(
         files.join(F.broadcast(_transfers(old, capacities, cost)), "shard").withColumn(
-            "untouched", end <= F.col("kept")
+            "untouched", (end <= F.col("kept")) & (F.col("span") == _WHOLE_FILE)
         )
     )
     affected = planned.where("NOT untouched")
@@ -115,11 +133,11 @@ def reshard(
     )["target"]
     # The folder name must differ from every column of the documents.
     label = "shard" if "shard" not in map(str.lower, old.schema.names) else f"s{uuid.uuid4().hex}"
-    moved = attach(rows, _blocks(rows, affected), "path", spread_by=["row_index"])
+    moved = attach(rows, _blocks(rows, affected), "part", spread_by=["row_index"])
     moved.select("row.*", target.alias(label)).write.partitionBy(label).parquet(f"{folder}/data")
 
     reader = spark.read.schema(old.schema).option("recursiveFileLookup", True)
-    written = _measure_files(reader.parquet(f"{folder}/data")).withColumn(
+    written = _measured(reader.parquet(f"{folder}/data")).withColumn(
         "shard", F.regexp_extract("path", r"=(\d+)/[^/]+$", 1).cast("int")
     )
     spark.createDataFrame([], old.schema).limit(0).write.parquet(f"{folder}/schema")
@@ -142,47 +160,69 @@ def _transfers(old: Shards, capacities: Sequence[int], cost: Cost) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Turn each file's transfers of bytes into `blocks` of rows, as (first_row, target).
+    """Turn each part's transfers of bytes into `blocks` of rows, as (first_row, target).
 
     Bytes are summed within ranges of rows and across their totals, so no task sorts a whole file.
     """
     sizes = materialize(
-        rows.selectExpr("path", "row_index", "size", f"row_index DIV {_RANGE_ROWS} AS range")
+        rows.selectExpr("part", "row_index", "size", f"row_index DIV {_RANGE_ROWS} AS range")
     )
-    before = F.sum("size").over(Window.partitionBy("path").orderBy("range")) - F.col("size")
+    before = F.sum("size").over(Window.partitionBy("part").orderBy("range")) - F.col("size")
     ranges = (
-        sizes.groupBy("path", "range")
+        sizes.groupBy("part", "range")
         .agg(F.sum("size").alias("size"))
-        .join(files.select("path", "start", "transfers"), "path")
-        .select("path", "range", "transfers", (F.col("start") + before).alias("start"))
+        .join(files.select("part", "start", "transfers"), "part")
+        .select("part", "range", "transfers", (F.col("start") + before).alias("start"))
     )
-    end = F.sum("size").over(Window.partitionBy("path", "range").orderBy("row_index"))
+    end = F.sum("size").over(Window.partitionBy("part", "range").orderBy("row_index"))
     middle = F.col("start") + F.col("end") - F.shiftright(F.col("size") + 1, 1)
     target = F.filter("transfers", lambda transfer: transfer["end"] > middle)[0]["target"]
     return (
         sizes.withColumn("end", end)
-        .join(ranges, ["path", "range"])
-        .groupBy("path", target.alias("target"))
+        .join(ranges, ["part", "range"])
+        .groupBy("part", target.alias("target"))
         .agg(F.min("row_index").alias("first_row"))
-        .groupBy("path")
+        .groupBy("part")
         .agg(F.sort_array(F.collect_list(F.struct("first_row", "target"))).alias("blocks"))
     )
 
 
-def _located(table: DataFrame) -> DataFrame:
+def _open_table(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
+    """All files under `path`, and that path again if its folder names hold columns."""
+    files = spark.read.parquet(path, recursiveFileLookup=True)
+    try:
+        partitioned = spark.read.parquet(path)
+    except AnalysisException:
+        return files, None
+    if partitioned.columns == files.columns:
+        return files, None
+    return partitioned, Folder(spark, path).uri()
+
+
+def _under(base: str | None) -> dict[str, str]:
+    return {"basePath": base} if base else {}
+
+
+def _located(table: DataFrame, span: int) -> DataFrame:
     file = table.metadataColumn("_metadata")
+    number = F.call_function("div", file["row_index"], F.lit(span))
     return table.select(
-        file["file_path"].alias("path"),
-        file["row_index"].alias("row_index"),
+        F.struct(file["file_path"].alias("path"), number.alias("number")).alias("part"),
+        (file["row_index"] % span).alias("row_index"),
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.struct("*").alias("row"),
     )
 
 
-def _measure_files(table: DataFrame) -> DataFrame:
-    files = _located(table).groupBy("path")
-    return files.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+def _measured(table: DataFrame, base: str | None = None, span: int = _WHOLE_FILE) -> DataFrame:
+    parts = _located(table, span).groupBy("part")
+    return parts.agg(F.count("*").alias("rows"), F.sum("size").alias("size")).select(
+        "*",
+        "part.path",
+        F.lit(base).cast("string").alias("base"),
+        F.lit(span).cast("long").alias("span"),
+    )
 
 
 def _before_in_shard(value: str) -> Column:
-    return F.sum(value).over(Window.partitionBy("shard").orderBy("path")) - F.col(value)
+    return F.sum(value).over(Window.partitionBy("shard").orderBy("part")) - F.col(value)

@@ -97,7 +97,31 @@ def test_one_large_file_is_cut_exactly_without_sorting_it_whole(spark, tmp_path,
     expected = {n: bisect_right(edges, middle) for n, middle in enumerate(middles)}
     assert {row["doc_id"]: row["shard"] for row in result} == expected
     (groups,) = re.findall(r"windowspecdefinition\(([^()]*), row_index#\w+ ASC", plans[0])
-    assert re.findall(r"(\w+)#", groups) == ["path", "range"]
+    assert re.findall(r"(\w+)#", groups) == ["part", "range"]
+
+
+def test_a_partitioned_table_keeps_every_column(spark, tmp_path):
+    table = spark.range(600, numPartitions=4).selectExpr(
+        "id AS doc_id", "'text' AS text", "array('en', 'a=b', NULL)[id % 3] AS lang", "1 AS part"
+    )
+    table.write.partitionBy("lang", "part").parquet(str(tmp_path / "old"))
+    shards = Shards.from_table(spark, str(tmp_path / "old"), 3)
+    for count in (4, 5):
+        reshard(shards, shards.equal_capacities(count), str(tmp_path / str(count)))
+        shards = Shards.load(spark, str(tmp_path / str(count)))
+        assert sorted(shards.read().select(*table.columns).collect()) == table.collect()
+        assert {"/old/" in row.path for row in shards.manifest.collect()} == {True, False}
+
+
+def test_the_rows_of_a_single_file_are_dealt_into_the_old_shards(spark, tmp_path):
+    table = spark.range(0, 240, 1, 1).selectExpr("id AS doc_id", "'nine byte' AS text")
+    table.write.parquet(str(tmp_path / "old" / "nested"))
+    old = Shards.from_table(spark, str(tmp_path / "old"), 3)
+    new = reshard(old, old.equal_capacities(4), str(tmp_path / "new"))
+    before, after = (rows_of(shards.read().orderBy("doc_id")) for shards in (old, new))
+    assert_gapless_slots(before)
+    assert [[*shards.sizes().values()] for shards in (old, new)] == [[800] * 3, [600] * 4]
+    assert [b["shard"] for a, b in zip(before, after) if a["shard"] != b["shard"]] == [3] * 60
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "fits already")]])
