@@ -1,6 +1,6 @@
 """Fingerprints of 64 bits, held in Spark's signed longs."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,17 @@ def block_masks(blocks: int) -> list[int]:
     return [(1 << high) % (1 << BITS) - (1 << low) for low, high in pairwise(edges)]
 
 
+def blocks_for(count: int, radius: int) -> int:
+    """The fewest blocks whose tables have at least twice as many keys as there are fingerprints."""
+    enough = (n for n in range(radius + 1, BITS) if BITS * (n - radius) // n > count.bit_length())
+    return next(enough, BITS)
+
+
+def table_masks(blocks: int, radius: int) -> list[int]:
+    """The key bits of each table. Fingerprints within `radius` bits agree on at least one key."""
+    return [sum(chosen) for chosen in combinations(block_masks(blocks), blocks - radius)]
+
+
 def hamming_distance(left: Column, right: Column) -> Column:
     return F.bit_count(left.bitwiseXOR(right))
 

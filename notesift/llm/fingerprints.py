@@ -7,32 +7,34 @@ fingerprints within r bits agree on at least b - r, and each choice of those lea
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.functions.columns import array_literal
-from notesift.llm.bits import BITS, block_masks, hamming_distance
+from notesift.llm.bits import BITS, blocks_for, hamming_distance, table_masks
 from notesift.llm.corpus import (
     WORD,
     ascii_lower,
+    keyed,
     matches_of,
     whole_text,
     with_results,
     word_windows,
 )
 from notesift.llm.groups import bucket_tiles
+from notesift.skew import lookup_join
+from notesift.sources.workspace import materialize
 
 
 def fingerprint_texts(
-    docs: DataFrame, keep: Sequence[str] = ("doc_id",), term_words: int = 2, max_weight: int = 32
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), term_words: int = 2
 ) -> DataFrame:
     """The columns `keep` of every row, and the `fingerprint` of its text as a long.
 
     A term is `term_words` words from any word on, with A to Z lower-cased. Each occurrence weighs
-    its bytes, up to `max_weight`: long terms are the rare ones, and unlike corpus frequencies this
-    keeps fingerprints comparable between corpora and runs.
+    the square root of its bytes, in quarters: long terms are the rare ones, and unlike corpus
+    frequencies this keeps fingerprints comparable between corpora and runs.
 
     A tied bit is 0, and so is the fingerprint of a null, empty or blank text. Texts are read whole,
     equal texts get equal fingerprints, and repeated rows stay repeated. Kept columns may be null,
@@ -49,7 +51,7 @@ def fingerprint_texts(
         F.posexplode_outer(word_windows(F.col("words"), term_words)).alias("place", "term"),
     )
     lengths = [F.zeroifnull(F.octet_length(f"term.w{shift}")) for shift in range(term_words)]
-    weight = F.least(sum(lengths), F.lit(max_weight)).cast("long")
+    weight = F.floor(4 * F.sqrt(sum(lengths)))
     weighted = terms.withColumns({"hash": F.xxhash64("term"), "weight": weight})
     # Each task sums its own documents' votes, so one row per document is shuffled. The sums are
     # no columns of their own: with a filter on 64 of them, Spark's constraint inference blows up.
@@ -71,24 +73,22 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def near_fingerprints(
-    prints: DataFrame, radius: int = 3, blocks: int = 5, part_size: int = 512
+    prints: DataFrame, radius: int = 3, blocks: int | None = None, part_size: int = 512
 ) -> DataFrame:
     """(low, high, distance), once for any two distinct `fingerprint`s at most `radius` bits apart.
 
     Rows with equal fingerprints are one class and give no pairs; nulls are ignored. More `blocks`
-    make more tables with longer keys, which suits more fingerprints. Crowded entries of a table
-    are compared `part_size` by `part_size`, in many tasks. Neither setting changes the result.
+    make more tables with longer keys; by default their number follows that of the fingerprints, so
+    that few strangers share a key. Crowded entries of a table are compared `part_size` by
+    `part_size`, in many tasks. Neither setting changes the result.
     """
+    members = materialize(prints.select(F.col("fingerprint").alias("member")).dropna().distinct())
+    blocks = blocks or blocks_for(members.count(), radius)
     if not 0 <= radius < blocks:
         raise ValueError("there must be more blocks than bits that may differ")
-    leading = [sum(chosen) for chosen in combinations(block_masks(blocks), blocks - radius)]
-    masks = array_literal(leading, "long")
-    entries = (
-        prints.select(F.col("fingerprint").alias("member"))
-        .dropna()
-        .distinct()
-        .select("member", F.explode(masks).alias("mask"))
-        .select(F.expr("struct(mask, member & mask AS bits) AS bucket"), "member")
+    masks = array_literal(table_masks(blocks, radius), "long")
+    entries = members.select("member", F.explode(masks).alias("mask")).selectExpr(
+        "struct(mask, member & mask AS bits) AS bucket", "member"
     )
     one = F.col("one")
 
@@ -116,3 +116,34 @@ def count_neighbours(pairs: DataFrame) -> DataFrame:
     """(fingerprint, n_near) for every fingerprint in the result of `near_fingerprints`."""
     ends = pairs.select(F.explode(F.array("low", "high")).alias("fingerprint"))
     return ends.groupBy("fingerprint").agg(F.count("*").alias("n_near"))
+
+
+def compare_revisions(docs: DataFrame, revisions: DataFrame, radius: int = 3) -> DataFrame:
+    """How much of its fingerprint each document keeps in a revision, beside a yardstick.
+
+    A revision has its `text`, the `key` of the document that it revises, and the `other_key` of any
+    document to compare that one with; both keys are as `corpus.row_key` gives them. It comes back
+    without its text, and with the document's `fingerprint`, its own `revised_fingerprint`, their
+    likeness `near_revised`, the document's likeness `near_other`, and `n_near`, the number of other
+    fingerprints among `docs` within `radius` bits of the document's.
+
+    Texts are treated as by `fingerprint_texts`. Repeated documents count once, repeated revisions
+    stay repeated, and one with an unknown key gives no row.
+    """
+    own = materialize(fingerprint_texts(keyed(docs), ["key"]).distinct())
+    others = own.selectExpr("key AS other_key", "fingerprint AS other_fingerprint")
+    neighbours = count_neighbours(near_fingerprints(own, radius))
+    searched = lookup_join(own, neighbours, ["fingerprint"], "left", spread_by=["key"])
+    wrapped = revisions.select(F.struct("*").dropFields("text").alias("revision"), "text")
+    revised = fingerprint_texts(wrapped, ["revision"]).selectExpr(
+        "revision AS row", "revision.key", "revision.other_key", "fingerprint AS revised"
+    )
+    fingerprint = F.col("fingerprint")
+    return with_results(
+        revised.join(searched, "key").join(others, "other_key"),
+        fingerprint=fingerprint,
+        revised_fingerprint=F.col("revised"),
+        near_revised=likeness(fingerprint, F.col("revised")),
+        near_other=likeness(fingerprint, F.col("other_fingerprint")),
+        n_near=F.zeroifnull("n_near"),
+    )

@@ -1,10 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Fingerprints within r bits of each other agree on one of r + 1 blocks of bits, so each distinct
-fingerprint goes to one shard per block and need only be looked up there. Executors build the
-shards' trees, several for a crowded shard. The trees are broadcast to the probes while their
-counted size fits the limit, and joined to them by shard beyond it. Exact copies share a
-fingerprint and are one node from the start.
+Fingerprints within r bits of each other agree on all but r of their blocks, so each distinct
+fingerprint goes to one shard per choice of blocks and need only be looked up there. More
+fingerprints get more blocks, and so longer keys. Executors build the shards' trees, several for a
+crowded shard. The trees are broadcast to the probes while their counted size fits the limit, and
+joined to them by shard beyond it. Exact copies share a fingerprint and are one node from the start.
 """
 
 import math
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notesift.llm.bits import block_masks
+from notesift.llm.bits import blocks_for, table_masks
 from notesift.llm.bk_tree import build_tree, search_tree
 from notesift.llm.corpus import keyed
 from notesift.llm.groups import broadcast_limit, split_buckets
@@ -88,8 +88,9 @@ def drop_near_duplicates(
 
 def hamming_links(fingerprints: DataFrame, radius: int, tree_size: int = 2048) -> DataFrame:
     """(node, parent) edges that connect the same distinct fingerprints as all near pairs would."""
-    masks = block_masks(radius + 1)
-    entries = len(masks) * fingerprints.count()
+    count = fingerprints.count()
+    masks = table_masks(blocks_for(count, radius), radius)
+    entries = len(masks) * count
     shards = math.ceil(2 * entries / tree_size) or 1
     homes = [
         F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), F.lit(shards))

@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -6,7 +7,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from notesift.llm.bits import blocks_for, table_masks
+from notesift.llm.corpus import keyed
 from notesift.llm.fingerprints import (
+    compare_revisions,
     count_neighbours,
     fingerprint_texts,
     likeness,
@@ -33,7 +37,7 @@ def fingerprint_by_hand(text: str | None) -> int:
         for word in term:
             value = xxhash.xxh64_intdigest(word, value)
         bits = np.unpackbits(np.array([value], "<u8").view(np.uint8), bitorder="little")
-        votes += min(sum(map(len, term)), 32) * np.where(bits, 1, -1)
+        votes += math.isqrt(16 * sum(map(len, term))) * np.where(bits, 1, -1)
     return sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
 
@@ -55,7 +59,16 @@ def test_likeness_falls_as_texts_drift_apart(spark):
     assert 1 == same >= close > far > unrelated > 0.3
 
 
-@pytest.mark.parametrize(("radius", "blocks", "part_size"), [(3, 5, 512), (4, 5, 8), (0, 1, 8)])
+@pytest.mark.parametrize("radius", [2, 3])
+@pytest.mark.parametrize("count", [0, 10**3, 10**6, 10**9, 10**12])
+def test_keys_grow_with_the_number_of_fingerprints(radius, count):
+    masks = table_masks(blocks_for(count, radius), radius)
+    assert min(2 ** (mask % 2**64).bit_count() for mask in masks) >= count and len(masks) < 100
+
+
+@pytest.mark.parametrize(
+    ("radius", "blocks", "part_size"), [(3, None, 512), (3, 5, 512), (4, 5, 8), (0, 1, 8)]
+)
 def test_block_tables_find_each_near_pair_once(spark, radius, blocks, part_size):
     chance = random.Random(radius)
     values = [0, 2**63, 2**64 - 1]
@@ -80,6 +93,27 @@ def test_neighbours_are_counted_at_both_ends(spark):
     assert dict(count_neighbours(pairs).collect()) == {1: 2, 2: 1, 3: 1}
 
 
+def test_revisions_are_compared_with_their_documents(spark):
+    rows = [*odd_rows(), (1, prose(1, 900)), (2, f"{prose(1, 900)} a")]
+    docs, prints = documents(spark, rows), {text: fingerprint_by_hand(text) for _, text in rows}
+    yardstick = keyed(docs).where("key.doc_id = 1").select("key").scalar()
+    revisions = keyed(docs).select(
+        "key",
+        yardstick.alias("other_key"),
+        F.col("row.text").alias("a.b"),
+        F.concat("text", F.lit(" and more")).alias("text"),
+    )
+    result = rows_of(compare_revisions(docs, revisions))
+    assert sorted(str(row["a.b"]) for row in result) == sorted(str(text) for _, text in rows)
+    for row in result:
+        own, revised = prints[row["a.b"]], fingerprint_by_hand(f"{row['a.b'] or ''} and more")
+        assert (row["fingerprint"] % 2**64, row["revised_fingerprint"] % 2**64) == (own, revised)
+        assert row["near_revised"] == 1 - (own ^ revised).bit_count() / 64
+        assert row["near_other"] == 1 - (own ^ prints[prose(1, 900)]).bit_count() / 64
+        assert row["n_near"] == sum(0 < (own ^ x).bit_count() <= 3 for x in set(prints.values()))
+    assert any(row["n_near"] for row in result)
+
+
 def test_no_documents_give_no_rows(spark):
     prints = fingerprint_texts(documents(spark, []))
     assert rows_of(prints) == rows_of(near_fingerprints(prints)) == []
