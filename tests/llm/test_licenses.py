@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from notesift.llm.license_templates import BASE_NAMES, NOTICES
+from notesift.llm.license_templates import BASE_NAMES, NOTICES, Template
 from notesift.llm.licenses import scan_licenses
 from tests.llm.samples import assert_carries, documents, lowered, odd_rows, prose, rows_of
 
@@ -74,5 +74,34 @@ def test_distant_or_reordered_parts_are_no_notice(scanned):
     assert spans_in(scanned, "scattered notice") == spans_in(scanned, "reordered notice") == []
 
 
+def notice_by_hand(words: list[str], notice: list[str]) -> tuple[int, int, float] | None:
+    """The span and score of one unshuffled copy, by trying every four words at every place."""
+    grams = {tuple(notice[i : i + 4]) for i in range(len(notice) - 3)}
+    found = [i for i in range(len(words)) if tuple(words[i : i + 4]) in grams]
+    if not found:
+        return None
+    matched, start, end = {i + shift for i in found for shift in range(4)}, found[0], found[-1] + 4
+    score = len(matched) / max(len(notice), end - start)
+    return (start, end, score) if score >= 0.6 else None
+
+
+def test_edited_notices_score_as_by_a_plain_search(spark):
+    chance, texts = random.Random(2), []
+    notices = {f"n{size}": [f"w{size}x{n}" for n in range(size)] for size in (20, 45, 90)}
+    for number in range(200):
+        words = list(chance.choice(list(notices.values())))
+        for _ in range(chance.randrange(9)):
+            place = chance.randrange(len(words))
+            words[place : place + chance.randrange(3)] = ["edit"] * chance.randrange(3)
+        texts.append(" ".join([*prose(number, number % 30).split(), *words, "end"]))
+    templates = [Template(label, " ".join(words), False) for label, words in notices.items()]
+    result = rows_of(scan_licenses(documents(spark, enumerate(texts)), templates))
+    for row in result:
+        spans = {label: notice_by_hand(row["text"].split(), own) for label, own in notices.items()}
+        found = {s["label"]: (s["start"], s["end"], s["score"]) for s in row["licenses"]}
+        assert found == {label: span for label, span in spans.items() if span}
+    assert 100 < sum(bool(row["licenses"]) for row in result) < 200
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(scan_licenses(documents(spark, []))) == []

@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -70,6 +72,22 @@ def test_ratios_are_those_of_the_two_multinomials(spark):
     assert scores == pytest.approx({"good": np.log(3 / 2), "bad": np.log(1 / 2)})
 
 
+def test_log_ratios_equal_those_of_counting_every_n_gram(spark):
+    def buckets(text: str | None) -> list[int]:
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)]
+        pairs = [(a * 0x9E3779B97F4A7C15 + b) % 2**64 for a, b in zip([1, *hashes], hashes)]
+        return [value % 1_009 for value in hashes + pairs]
+
+    good = [(n, prose(n, 5 * n)) for n in range(30)]
+    raw = [*good, *odd_rows(), *((100 + n, f"{prose(n, 20)} {'buy now ' * n}") for n in range(30))]
+    trusted, everything = (Counter(b for _, t in side for b in buckets(t)) for side in (good, raw))
+    scale = everything.total() / trusted.total()
+    ratios = fit_log_ratios(documents(spark, good), documents(spark, raw), buckets=1_009, prior=2)
+    for row in rows_of(score_quality(documents(spark, raw), ratios)):
+        own = [(trusted[b] * scale + 2) / (everything[b] + 2) for b in buckets(row["text"])]
+        assert row["log_ratio"] == pytest.approx(sum(map(math.log, own)) / max(len(own), 1))
+
+
 def test_a_score_at_the_threshold_stays_and_columns_are_unchanged(spark):
     docs = documents(spark, [(1, prose(1, 32))] * 2).withColumn("kept", F.lit("mine"))
     ratios = np.full(16, -0.5)
