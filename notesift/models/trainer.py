@@ -20,7 +20,7 @@ from notesift.functions.matrices import list_owners, softmax_rows
 from notesift.models.classifier import Features, TextClassifier, summed_weights
 from notesift.models.sums import summed_over_rows
 
-_STEP_LENGTHS = np.append(0, 2 ** np.arange(-14, 3, 0.5))
+_STEP_LENGTHS = np.append(0, 2 ** np.arange(-12, 6, 0.5))
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Settings:
     """
 
     balance_labels: bool = False
-    damping: float = 2.0
+    damping: float = 20.0
 
 
 class Trainer:
