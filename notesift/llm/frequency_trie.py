@@ -24,7 +24,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class FrequencyTrie:
-    """One trie for each of the `shards` of some non-empty words, which are known by their places."""
+    """One trie for each of the `shards` of some non-empty words, which are known by place."""
 
     def __init__(self, words: pa.Array, shards: np.ndarray):
         self.lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
@@ -92,8 +92,8 @@ class FrequencyTrie:
         grown, firsts = self.lengths[others] - lengths, offsets_of(lengths)[:-1]
         own = self._letters[ranges(self._starts[words], lengths)]
         places = ranges(self._starts[others], lengths)
-        differs_from_start = own != self._letters[places]
-        differs_from_end = own != self._letters[places + np.repeat(grown, lengths)]
-        first = np.minimum.reduceat(np.where(differs_from_start, places, len(self._letters)), firsts)
-        last = np.maximum.reduceat(np.where(differs_from_end, places, -1), firsts)
+        breaks_start = own != self._letters[places]
+        breaks_end = own != self._letters[places + np.repeat(grown, lengths)]
+        first = np.minimum.reduceat(np.where(breaks_start, places, len(self._letters)), firsts)
+        last = np.maximum.reduceat(np.where(breaks_end, places, -1), firsts)
         return last + grown <= first

@@ -169,8 +169,8 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
     breaks off keeps what there is, and its last chunk `is_cut_off`.
     """
 
-    def lines(pattern: str) -> DataFrame:
-        files = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    def lines(names: str) -> DataFrame:
+        files = spark.read.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
         return files.select(
             F.xxhash64("_metadata.file_path").alias("file"),
             F.concat("value", F.lit("\n")).cast("binary").alias("line"),

@@ -32,7 +32,7 @@ class Piece(NamedTuple):
 
 
 def with_running_digests(pieces: Iterable[Piece]) -> Iterator[dict]:
-    """Number each record's pieces, and give each the size and SHA-1 of the payload up to its end."""
+    """Number each record's pieces, and give each the size and SHA-1 of the payload so far."""
     number, size, digest = 0, 0, hashlib.sha1()
     for piece in pieces:
         size += len(piece.data)

@@ -16,6 +16,8 @@ from notesift.llm.frequency_trie import FrequencyTrie
 from notesift.llm.spelling import group_spellings, word_occurrences
 from tests.llm.samples import NO_BROADCAST, assert_equals_sql, documents, lowered, odd_rows, prose
 
+WORDS = st.text("abc", min_size=1, max_size=5) | st.text(min_size=1, max_size=2)
+
 
 def is_near(left: str, right: str) -> bool:
     short, long = sorted((left, right), key=len)
@@ -49,7 +51,7 @@ def grouped(spark, rows, **options) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.sets(st.text("abc", min_size=1, max_size=5) | st.text(min_size=1, max_size=2), min_size=1))
+@given(st.sets(WORDS, min_size=1))
 def test_the_trie_finds_each_near_pair_of_a_shard_once(vocabulary):
     words = sorted(vocabulary)
     shards = np.arange(len(words)) % 7 // 6

@@ -43,7 +43,8 @@ def table(spark, rows):
 
 
 def point_sets(most: int):
-    return arrays(np.int64, st.tuples(st.integers(1, most), st.just(3)), elements=st.integers(-5, 5))
+    shapes = st.tuples(st.integers(1, most), st.just(3))
+    return arrays(np.int64, shapes, elements=st.integers(-5, 5))
 
 
 @settings(deadline=None)

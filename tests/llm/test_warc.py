@@ -14,7 +14,7 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -80,6 +80,7 @@ def archives(spark, tmp_path_factory):
     return folder
 
 
+@settings(deadline=None)
 @given(
     st.lists(st.lists(st.binary(max_size=9) | st.just(LOOKALIKE.encode()), min_size=1)),
     st.integers(1, 60),
@@ -105,7 +106,8 @@ def test_a_huge_record_is_written_and_read_in_little_memory(tmp_path):
     with open(tmp_path / "huge.warc", "wb") as file:
         file.writelines(framed_records(with_running_digests(pieces), 1 << 18))
     with open(tmp_path / "huge.warc", "rb") as file:
-        (last,) = (row for row in with_running_digests(read_pieces(file, 1 << 15)) if row["is_last"])
+        chunks = with_running_digests(read_pieces(file, 1 << 15))
+        (last,) = (chunk for chunk in chunks if chunk["is_last"])
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < len(data) * count / 20
