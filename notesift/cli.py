@@ -23,11 +23,18 @@ from notesift.operators.documents import PREVIEW_SIZE
 from notesift.operators.feeds import Feeds
 from notesift.operators.merge import REPLACEMENT_KEYS
 from notesift.operators.sampling import is_sampled_document
-from notesift.operators.topic_catalog import TopicCatalog, tag_catalog
+from notesift.operators.topic_catalog import TopicCatalog
 from notesift.plans import training
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
-from notesift.plans.history import import_history, run_reembed, run_refresh, run_retag, run_tag
+from notesift.plans.history import (
+    import_history,
+    run_reembed,
+    run_refresh,
+    run_retag,
+    run_tag,
+    run_tag_catalog,
+)
 from notesift.plans.ingest import run_ingest
 from notesift.plans.nightly import NightlyTables, run_nightly
 from notesift.plans.repair import run_repair
@@ -87,10 +94,9 @@ class Commands:
         run_repair(self._inputs, self._tables.history, bounds)
 
     def tag_catalog(self):
-        """Store each sentence's matches among thousands of active topics as catalog_tags."""
+        """Tag the whole history afresh when there are thousands of active topics."""
         rules = self._inputs.table("rulesets").where("is_active")
-        catalog = TopicCatalog.of(rules, self._inputs.encoder)
-        self._table("catalog_tags").replace(tag_catalog(self._tables.history.read(), catalog))
+        run_tag_catalog(self._tables.history, TopicCatalog.of(rules, self._inputs.encoder))
 
     def tag(self):
         """Tag the whole history afresh with the active topics."""

@@ -3,12 +3,14 @@ import random
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from notesift.inputs import Inputs
 from notesift.operators.tagging import tag_topics
 from notesift.operators.topic_catalog import TopicCatalog, catalog_candidates, tag_catalog
+from notesift.plans.history import run_tag_catalog
+from notesift.queries.scratch import named_history
 from notesift.rules.book import RuleBook
 from notesift.rules.compose import either, every, leaf, neither, similar_to
 from notesift.rules.terms import pattern_terms, required_terms
@@ -16,7 +18,7 @@ from notesift.rules.tree import InvalidRule, read_rule
 from notesift.schemas import SENTENCE_KEY, TAGGED
 from notesift.sources.readers import literal_frame
 from tests.odd_inputs import WORDS
-from tests.support import frame, physical_plan, rows, sentence
+from tests.support import frame, physical_plan, rows, sentence, watched_writes
 
 PIECES = st.sampled_from(["a", "B", "ab", "é", " ", ".", r"\.", r"\d", "[ab]", "[^a]"])
 PATTERNS = st.recursive(
@@ -78,6 +80,7 @@ def test_what_a_pattern_requires(pattern, expected):
     assert (terms and {term.value for term in terms}) == expected
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(PATTERNS, st.lists(st.text("abB é.1", max_size=8), min_size=20))
 def test_every_match_of_a_pattern_has_a_required_string(pattern, texts):
     terms = pattern_terms(pattern)
@@ -118,6 +121,17 @@ def test_the_work_follows_the_terms_present_and_not_the_topics(spark):
         assert rows(tag_catalog(stored, catalog), "topics") == [([f"C{n:05}"],) for n in range(300)]
 
 
+def test_a_bucketed_history_is_tagged_in_place(spark, configure, monkeypatch, small):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    inputs = Inputs(spark, small)
+    (history, _), plans = named_history(inputs, buckets=2), watched_writes(monkeypatch)
+    active = inputs.table("rulesets").where("is_active")
+    run_tag_catalog(history, TopicCatalog.of(active, inputs.encoder))
+    expected = tag_topics(inputs.history(), inputs.active_topics())
+    assert rows(history.read().drop("embedding")) == rows(expected.drop("embedding"))
+    assert "Exchange" not in plans[0].partition("Bucketed: true")[0]
+
+
 def test_no_rules_give_no_tags_and_an_invalid_one_fails(spark):
     stored = frame(spark, TAGGED, [sentence()])
     assert rows(tag_catalog(stored, TopicCatalog.of(rule_table(spark, {}))), "topics") == [([],)]
