@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,9 @@ class Likeness:
     recall: float = 0.995
     max_hashes: int = 64
 
-    def bands(self) -> tuple[int, int]:
+    def bands(self, longest: int = 0) -> tuple[int, int]:
         """The number of bands and of hashes in each: the longest bands that reach the recall."""
-        for hashes in range(self.max_hashes, 0, -1):
+        for hashes in range(longest or self.max_hashes, 0, -1):
             for bands in range(1, self.max_hashes // hashes + 1):
                 if (1 - self.threshold**hashes) ** bands <= 1 - self.recall:
                     return bands, hashes
@@ -131,15 +132,19 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     for words in word_blocks(texts):
-        shingles = gram_hashes(words.hashes(), width)
-        for first, after in zip(words.bounds, words.bounds[1:]):
-            yield np.unique(shingles[first : after - width + 1])
+        places = words.window_starts(width)
+        shingles, owners = gram_hashes(words.hashes(), width)[places], words.owners[places]
+        is_first = ~pd.Index(shingles + owners.astype(np.uint64) * GOLDEN).duplicated()
+        distinct = shingles[is_first]
+        edges = np.searchsorted(owners[is_first], np.arange(len(words.bounds))).tolist()
+        yield from (distinct[first:after] for first, after in pairwise(edges))
 
 
 def _alike(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Fewer edges than sets, as a (2, n) array, that connect those at or above the threshold."""
     sizes = np.array([len(shingles) for shingles in sets])
-    _, columns, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    columns = pd.factorize(np.concatenate(sets))[0]
+    holders = np.bincount(columns)
     is_shared = holders[columns] > 1
     owners = np.repeat(np.arange(len(sets)), sizes)[is_shared]
     blocks, columns = np.divmod(np.cumsum(holders > 1)[columns[is_shared]], _SHINGLES_AT_ONCE)

@@ -4,51 +4,70 @@ Paragraphs whose MinHash signatures agree on a band are compared by the exact Ja
 their word shingles. Those that pass are linked, and of each connected component only the first
 paragraph stays. Equal paragraphs share a 64-bit digest and are one node from the start.
 
-A passage pasted into the middle of a line has no paragraph breaks of its own. So the text also
-yields *inner paragraphs*: each run of `min_words` words whose MinHash shingle is its first or last
-(closed syncmers; Edgar, 2021). That depends on the run's own words, so all copies of a passage have
-the same ones. They are too short to survive an edit at the threshold, and cluster only when equal.
+A passage pasted into a line has no paragraph breaks of its own, so the text is also cut by its
+content: at each *run* of `min_words` words whose MinHash shingle is its first or last (closed
+syncmers; Edgar, 2021). All copies of a passage have the same runs, which serve twice:
+
+- Each starts an *inner paragraph*, long enough to stay alike after an edit. It is banded and
+  verified like a line, but only with those of the same first and last shingle, so that it never
+  takes along words from around the passage.
+- Equal runs are followed outwards word by word, so an exact repeat goes to its very ends.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, with_results
 from notesift.llm.groups import attach, rows_sharing
 from notesift.llm.minhash import Likeness, band_keys, text_weight, verified_clusters
+from notesift.llm.passage_ends import repeated_extents
 from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import Words, gram_hashes, offsets_of, sliding_min, word_blocks
+from notesift.llm.words import GOLDEN, Words, gram_hashes, offsets_of, sliding_min, word_blocks
 from notesift.skew import lookup_join
-from notesift.sources.workspace import materialize
+from notesift.sources.workspace import materialize, short_lived
+
+# What a stretch of text is: a line too short to be removed, any other line under `min_words`, a
+# longer paragraph or a whole text, or a run in its setting.
+_SHORT_LINE, _LINE, _PASSAGE, _SETTING = range(4)
+# Added to a digest, these keep apart stretches that have a line's words but are no line.
+_TEXT_SALT, _INNER_SALT, _RUN_SALT, _SETTING_SALT = range(1, 5)
+_PLACE = ("key", "start", "end")
+_REMEMBERED_DIGESTS = 500_000
 
 
 @dataclass(frozen=True)
 class Matching(Likeness):
-    """A paragraph is a line of at least `min_line_words` words, compared whole however long.
+    """Every line is a paragraph and is compared whole, and so is every text with its exact copies.
 
-    A line shorter than a shingle can only match an equal one. Inner paragraphs have `min_words`, so
-    a repeated passage of `2 * min_words - shingle_words - 1` words is found wherever it stands. A
-    text shorter than that is itself an inner paragraph, so exact copies go at any length.
+    A line shorter than a shingle can only match an equal one. Repeated lines of fewer than
+    `min_line_words` words, such as greetings and headings, are reported but not removed. Runs have
+    `min_words`, so a repeat of `passage_words` is found wherever it stands, and many shorter ones.
     """
 
     min_words: int = 28
     min_line_words: int = 5
 
+    @property
+    def passage_words(self) -> int:
+        return 2 * self.min_words - self.shingle_words - 1
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame, matching: Matching = Matching(), part_size: int = 256
 ) -> DataFrame:
-    """Add `has_repeats`, `removed` (runs of UTF-8 bytes as start and end), `kept_text`, `kept_in`.
+    """Add `removed` (runs of UTF-8 bytes as start and end), the `kept_text`, and four reports.
 
     Of each cluster the paragraph with the smallest id stays, null ids last, and within a document
-    the earliest. `has_repeats` marks all documents of a cluster, and `kept_in` lists the ids of
-    those that keep what this one lost. Words lie between ASCII white space and compare exactly.
+    the earliest. `kept_in` lists the ids of the documents that first have what this one lost, and
+    `short_repeats` the short lines that it repeats and keeps. `has_repeats` marks every document,
+    the first included, that shares a passage of `min_words` or its whole text; `has_repeated_lines`
+    does so for shorter lines. Words lie between ASCII white space and compare exactly.
 
     A null text stays null; it and an empty one lose nothing. Texts are read whole. Rows that tie
     on id go by a hash of their text, and repeated rows count as one document and get equal results.
@@ -56,107 +75,225 @@ def remove_repeated_paragraphs(
     what is compared at once and does not change the result.
     """
     rows = keyed(docs)
-    units = materialize(_paragraphs(rows, matching))
-    whole, place = units.where("NOT is_inner"), ("key", "start", "end")
-    parents = _parents(rows, whole, matching, part_size)
-    linked = lookup_join(whole, parents, ["digest"], "left", spread_by=place).select(
-        *place, F.coalesce("parent", "digest").alias("cluster")
-    )
-    inner = units.where("is_inner").select(*place, F.col("digest").alias("cluster"))
-
-    members = materialize(rows_sharing(materialize(linked).union(inner), "cluster"))
-    rank = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key", "start")
-    ends = members.groupBy("cluster").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-    firsts = ends.where("first != last").drop("last")
-    goes = rank != F.col("first")
-    losses = (
-        lookup_join(members, firsts, ["cluster"], spread_by=place)
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.collect_set(F.when(goes, F.col("first.key.doc_id")))).alias("kept_in"),
-        )
-        .select("key", merged_spans(F.col("spans")).alias("removed"), "kept_in")
+    with short_lived(_stretches(rows, matching)) as stretches:
+        colliding = _colliding(stretches)
+        to_verify = materialize(colliding.selectExpr("member AS run").distinct())
+        # One more row of its digest keeps a colliding paragraph in, even if it has no equal.
+        marked = stretches.drop("bands").unionByName(to_verify, allowMissingColumns=True)
+        shared = materialize(rows_sharing(marked, "run").dropna(subset="kind"))
+    distinct = materialize(_distinct(shared))
+    in_unequal_settings = rows_sharing(distinct.where(F.col("kind") == _SETTING), "run")
+    wanted = in_unequal_settings.unionByName(distinct.join(to_verify, "run", "left_semi")).select(
+        "digest", "kind", "run", "run_at", "first", "first.place.*"
     )
+    with short_lived(fetch_slices(rows, wanted)) as texts:
+        is_setting = F.col("kind") == _SETTING
+        parents = verified_clusters(colliding, texts.where(~is_setting), matching, part_size)
+        extents = materialize(repeated_extents(texts.where(is_setting), matching.min_words))
+
+    members = _losses(shared, _outcomes(distinct, parents.toDF("digest", "parent"), extents))
     shortened = without_spans(F.col("text"), F.col("removed")).cast("string")
     return with_results(
-        attach(rows, losses, "key", "left"),
-        has_repeats=F.col("removed").isNotNull(),
+        attach(rows, _by_document(members), "key", "left"),
         removed=F.coalesce("removed", F.array()),
         kept_text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened),
         kept_in=F.coalesce("kept_in", F.array()),
+        short_repeats=F.coalesce("short_repeats", F.array()),
+        has_repeats=F.coalesce("has_repeats", F.lit(False)),
+        has_repeated_lines=F.coalesce("has_repeated_lines", F.lit(False)),
     )
 
 
-def _paragraphs(rows: DataFrame, matching: Matching) -> DataFrame:
-    """Where every paragraph lies, with its digest and, unless it is an inner one, its bands."""
+def _colliding(stretches: DataFrame) -> DataFrame:
+    """The stored (bucket, member, weight) of the buckets in which unequal paragraphs meet."""
+    entries = stretches.select(
+        F.explode("bands").alias("bucket"),
+        F.col("digest").alias("member"),
+        text_weight(F.col("end") - F.col("start")).alias("weight"),
+    )
+    sharing = rows_sharing(entries, "bucket").groupBy("bucket", "member")
+    with short_lived(sharing.agg(F.max("weight").alias("weight"))) as members:
+        return materialize(rows_sharing(members, "bucket"))
+
+
+def _distinct(shared: DataFrame) -> DataFrame:
+    """Each digest's `first` place. `low` and `high` differ unless all are in one repeated row."""
+    place = F.xxhash64(_rank())
+    return shared.groupBy("run", "digest", "kind", "run_at").agg(
+        F.min(_rank()).alias("first"), F.min(place).alias("low"), F.max(place).alias("high")
+    )
+
+
+def _outcomes(distinct: DataFrame, parents: DataFrame, extents: DataFrame) -> DataFrame:
+    """For each digest in a cluster its `holder`, and the bytes that are new at its `first` place.
+
+    Those are null where everything is new: at the first place of the whole cluster.
+    """
+    clustered = materialize(
+        distinct.join(parents.unionByName(extents, allowMissingColumns=True), "digest", "left")
+        .withColumn("cluster", F.coalesce("parent", "run"))
+        .drop("parent", "run", "run_at", "kind")
+    )
+    origins = (
+        clustered.groupBy("cluster")
+        .agg(F.min("first").alias("origin"), (F.min("low") != F.max("high")).alias("repeats"))
+        .where("repeats")
+    )
+    is_later = F.col("first") != F.col("origin")
+    return lookup_join(clustered, origins, ["cluster"], spread_by=["digest"]).select(
+        "digest",
+        "first",
+        F.col("origin.place.key.doc_id").alias("holder"),
+        *(F.when(is_later, F.zeroifnull(end)).alias(end) for end in ("new_before", "new_after")),
+    )
+
+
+def _losses(shared: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(key, kind, lost, holder) for every place in a cluster. A stretch seen before goes whole."""
+    extent = F.expr("struct(start + new_before AS start, end - new_after AS end)")
+    lost = F.when(_rank() != F.col("first"), F.struct("start", "end")).when(
+        F.col("new_before").isNotNull(), extent
+    )
+    return lookup_join(shared, outcomes, ["digest"], spread_by=_PLACE).select(
+        "key", "kind", lost.alias("lost"), "holder"
+    )
+
+
+def _by_document(members: DataFrame) -> DataFrame:
+    kind, lost = F.col("kind"), F.col("lost")
+    goes = lost.isNotNull() & (kind != _SHORT_LINE)
+    return (
+        members.groupBy("key")
+        .agg(
+            F.collect_set(F.when(goes, lost)).alias("removed"),
+            F.collect_set(F.when(~goes, lost)).alias("short_repeats"),
+            F.sort_array(F.collect_set(F.when(goes, F.col("holder")))).alias("kept_in"),
+            F.bool_or(kind > _LINE).alias("has_repeats"),
+            F.bool_or(kind <= _LINE).alias("has_repeated_lines"),
+        )
+        .withColumns({name: merged_spans(F.col(name)) for name in ("removed", "short_repeats")})
+    )
+
+
+def _rank() -> Column:
+    has_no_id = F.col("key.doc_id").isNull()
+    return F.struct(has_no_id.alias("has_no_id"), F.struct(*_PLACE).alias("place"), "run_at")
+
+
+def _stretches(rows: DataFrame, matching: Matching) -> DataFrame:
+    """Where every paragraph and setting lies, with its digest and any bands.
+
+    `run` is the digest of what must be equal for a match: a setting's run, or else the whole.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        banded = set()
         for batch in batches:
             keys = batch["key"]
             for words in word_blocks(batch["text"]):
-                yield _block_paragraphs(keys, words, matching)
+                yield pa.concat_batches(list(_Cutter(keys, words, matching, banded).stretches()))
                 keys = keys[len(words.counts) :]
+                if len(banded) > _REMEMBERED_DIGESTS:
+                    banded.clear()
 
-    columns = "start int, end int, digest long, is_inner boolean, bands array<long>"
+    columns = "start int, end int, kind byte, digest long, bands array<long>, run long, run_at int"
     schema = f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
     return rows.select("key", "text").mapInArrow(cut, schema)
 
 
-def _block_paragraphs(keys: pa.Array, words: Words, matching: Matching) -> pa.RecordBatch:
-    hashes = words.hashes()
-    shingles = gram_hashes(hashes, matching.shingle_words)
-    firsts, sizes = _lines(words, matching)
-    counts = sizes - matching.shingle_words + 1
-    bands = band_keys(shingles, firsts[counts > 0], counts[counts > 0], *matching.bands())
-
-    inner = words.window_starts(matching.min_words)
-    last = matching.min_words - matching.shingle_words
-    lowest = sliding_min(shingles, last + 1)[inner]
-    inner = inner[(lowest == shingles[inner]) | (lowest == shingles[inner + last])]
-    short = np.flatnonzero((words.counts > 0) & (words.counts < matching.min_words + last - 1))
-
-    is_inner = np.append(counts <= 0, np.ones(len(inner) + len(short), bool))
-    afters = np.concatenate([firsts + sizes, inner + matching.min_words, words.bounds[short + 1]])
-    firsts = np.concatenate([firsts, inner, words.bounds[short]])
-    view, extents = memoryview(hashes), zip(firsts.tolist(), afters.tolist())
-    digests = (xxhash.xxh3_64_intdigest(view[first:after]) for first, after in extents)
-    band_offsets = offsets_of(np.where(is_inner, 0, bands.shape[1]))
-    text_starts = words.text_starts[words.owners[firsts]]
-    return pa.record_batch(
-        {
-            "key": keys.take(words.owners[firsts]),
-            "start": (words.starts[firsts] - text_starts).astype(np.int32),
-            "end": (words.ends[afters - 1] - text_starts).astype(np.int32),
-            "digest": np.fromiter(digests, np.uint64).view(np.int64),
-            "is_inner": is_inner,
-            "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
-        }
-    )
+class _Cutter:
+    """Cuts a block of texts. A stretch is given by its first word and the word after its last.
 
+    `banded` holds digests whose bands the task has given already; equal paragraphs need none.
+    """
 
-def _lines(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each paragraph that is a line."""
-    after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-    edges = np.union1d(after_breaks, words.bounds)
-    firsts, sizes = edges[:-1], np.diff(edges)
-    return firsts[sizes >= matching.min_line_words], sizes[sizes >= matching.min_line_words]
+    def __init__(self, keys: pa.Array, words: Words, matching: Matching, banded: set[int]):
+        self._keys, self._words, self._matching, self._banded = keys, words, matching, banded
+        self._hashes = words.hashes()
+        self._shingles = gram_hashes(self._hashes, matching.shingle_words)
 
+    def stretches(self) -> Iterator[pa.RecordBatch]:
+        words = self._words
+        filled = np.flatnonzero(words.counts)
+        yield self._rows(_PASSAGE, words.bounds[filled], words.bounds[filled + 1], _TEXT_SALT)
+        after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+        line_edges, runs = np.union1d(after_breaks, words.bounds), self._runs()
+        yield from self._lines(line_edges[:-1], line_edges[1:])
+        yield self._inner_paragraphs(runs, line_edges)
+        yield self._settings(runs)
 
-def _parents(rows: DataFrame, lines: DataFrame, likeness: Likeness, part_size: int) -> DataFrame:
-    """(digest, parent) for paragraphs that are like others. Only colliding ones are fetched."""
-    entries = lines.select(
-        F.explode("bands").alias("bucket"),
-        F.col("digest").alias("member"),
-        text_weight(F.col("end") - F.col("start")).alias("weight"),
-    )
-    sharing = rows_sharing(entries, "bucket").groupBy("bucket", "member")
-    colliding = materialize(sharing.agg(F.max("weight").alias("weight")))
-    wanted = (
-        lines.groupBy("digest")
-        .agg(F.min(F.struct("key", "start", "end")).alias("first"))
-        .join(colliding, F.col("digest") == F.col("member"), "left_semi")
-        .select("digest", "first.*")
-    )
-    texts = materialize(fetch_slices(rows, wanted))
-    return verified_clusters(colliding, texts, likeness, part_size).toDF("digest", "parent")
+    def _lines(self, firsts: np.ndarray, afters: np.ndarray) -> Iterator[pa.RecordBatch]:
+        matching, sizes = self._matching, afters - firsts
+        kinds = np.where(sizes < matching.min_words, _LINE, _PASSAGE)
+        kinds[sizes < matching.min_line_words] = _SHORT_LINE
+        long = sizes >= max(matching.min_line_words, matching.shingle_words)
+        yield self._rows(kinds[~long], firsts[~long], afters[~long])
+        yield self._rows(kinds[long], firsts[long], afters[long], bands_of=self._bands)
+
+    def _runs(self) -> np.ndarray:
+        firsts, shingles = self._words.window_starts(self._matching.min_words), self._shingles
+        last = self._matching.min_words - self._matching.shingle_words
+        lowest = sliding_min(shingles, last + 1)[firsts]
+        return firsts[(lowest == shingles[firsts]) | (lowest == shingles[firsts + last])]
+
+    def _inner_paragraphs(self, runs: np.ndarray, line_edges: np.ndarray) -> pa.RecordBatch:
+        size = self._matching.passage_words
+        firsts = runs[runs + size <= line_edges[np.searchsorted(line_edges, runs, "right")]]
+        return self._rows(_PASSAGE, firsts, firsts + size, _INNER_SALT, bands_of=self._pinned_bands)
+
+    def _settings(self, runs: np.ndarray) -> pa.RecordBatch:
+        """Each run with as many words on either side as a passage that holds it may have."""
+        matching, bounds, texts = self._matching, self._words.bounds, self._words.owners[runs]
+        firsts = np.maximum(runs + matching.min_words - matching.passage_words, bounds[texts])
+        afters = np.minimum(runs + matching.passage_words, bounds[texts + 1])
+        run, run_at = self._digests(runs, runs + matching.min_words, _RUN_SALT), runs - firsts
+        return self._rows(_SETTING, firsts, afters, _SETTING_SALT + run_at, run=run, run_at=run_at)
+
+    def _bands(self, firsts: np.ndarray, afters: np.ndarray, longest: int = 0) -> np.ndarray:
+        counts = afters - firsts - self._matching.shingle_words + 1
+        return band_keys(self._shingles, firsts, counts, *self._matching.bands(longest))
+
+    def _pinned_bands(self, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+        """Equal ends already rule out nearly all strangers, so bands of one hash will do."""
+        lasts = afters - self._matching.shingle_words
+        ends = self._shingles[firsts] * GOLDEN + self._shingles[lasts]
+        return self._bands(firsts, afters, longest=1) + ends.view(np.int64)[:, None]
+
+    def _digests(
+        self, firsts: np.ndarray, afters: np.ndarray, salt: np.ndarray | int
+    ) -> np.ndarray:
+        extents = map(slice, firsts.tolist(), afters.tolist())
+        contents = map(memoryview(self._hashes).__getitem__, extents)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64) + salt
+
+    def _rows(
+        self,
+        kind: np.ndarray | int,
+        firsts: np.ndarray,
+        afters: np.ndarray,
+        salt: np.ndarray | int = 0,
+        bands_of: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+        run: np.ndarray | None = None,
+        run_at: np.ndarray | int = 0,
+    ) -> pa.RecordBatch:
+        words, count = self._words, len(firsts)
+        digests, is_new = self._digests(firsts, afters, salt), np.zeros(count, bool)
+        bands = np.zeros((0, 0), np.int64)
+        if bands_of:
+            is_new = ~np.fromiter(map(self._banded.__contains__, digests.tolist()), bool)
+            self._banded.update(digests.tolist())
+            bands = bands_of(firsts[is_new], afters[is_new])
+        text_starts = words.text_starts[words.owners[firsts]]
+        band_offsets = offsets_of(is_new * bands.shape[1])
+        return pa.record_batch(
+            {
+                "key": self._keys.take(words.owners[firsts]),
+                "start": (words.starts[firsts] - text_starts).astype(np.int32),
+                "end": (words.ends[afters - 1] - text_starts).astype(np.int32),
+                "kind": np.full(count, kind, np.int8),
+                "digest": digests,
+                "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
+                "run": digests if run is None else run,
+                "run_at": np.full(count, run_at, np.int32),
+            }
+        )

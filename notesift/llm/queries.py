@@ -102,6 +102,8 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         "has_repeats",
+        "has_repeated_lines",
+        F.size("short_repeats").cast("long").alias("n_short_repeats"),
         "kept_in",
     )
 

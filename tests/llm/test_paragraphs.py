@@ -1,10 +1,10 @@
-import numpy as np
+import random
+import re
+
 import pytest
-import xxhash
 
 from notesift.llm.groups import split_buckets
 from notesift.llm.paragraphs import Matching, remove_repeated_paragraphs
-from notesift.llm.words import gram_hashes
 from tests.llm.samples import (
     NO_BROADCAST,
     assert_carries,
@@ -21,11 +21,12 @@ PARAGRAPH, PASSAGE = prose(1, 200), prose(2, 50)
 ROWS = [
     *odd_rows(),
     (1, f"{prose(10, 40)}\n{PARAGRAPH}\nShort lines may repeat."),
-    (2, f"é\n{PARAGRAPH}\nShort lines may repeat."),
+    (2, f"Short lines may repeat.\n{PARAGRAPH}\né"),
     (3, f"{edited(PARAGRAPH, 1, edits=3)}\n{prose(11, 40)}"),
     (None, PARAGRAPH),
     (4, f"{prose(12, 60)}\n{prose(12, 60)}"),
-    *((100 + n, f"{prose(100 + n, 30 + n)} {PASSAGE} {prose(200 + n, 60)}") for n in range(30)),
+    (5, "\n".join(prose(500 + n, 28) for n in range(60))),
+    *((n, f"{prose(n, n - 70)} <{n} {PASSAGE} {n}> {prose(100 + n, 60)}") for n in range(100, 130)),
 ]
 
 
@@ -34,35 +35,59 @@ def jaccard(left: str, right: str) -> float:
     return len(a & b) / len(a | b)
 
 
-def inner_by_hand(words: list[str]) -> list[tuple[str, ...]]:
-    """The runs of 28 words whose lowest shingle is at either end, and all of a short text."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
-    shingles = gram_hashes(hashes, 5).tolist()
-    extents = {(0, len(words))} if 0 < len(words) < 50 else set()
-    for first in range(len(words) - 27):
-        if min(shingles[first : first + 24]) in (shingles[first], shingles[first + 23]):
-            extents.add((first, first + 28))
-    return [tuple(words[first:after]) for first, after in extents]
+def lost_words(row: dict) -> set[int]:
+    """The places of the words in a result's removed runs."""
+    starts = [word.start() for word in re.finditer(rb"\S+", (row["text"] or "").encode())]
+    runs = [range(span["start"], span["end"]) for span in row["removed"]]
+    return {place for place, start in enumerate(starts) if any(start in run for run in runs)}
 
 
-def shortened_by_hand(texts: dict[int, str | None]) -> set[int]:
-    """The ids with a line like an earlier one, or with an inner paragraph seen before."""
-    lines, seen, shortened = [], set(), set()
+def seen_before(texts: dict[int, str | None], size: int) -> dict[int, set[int]]:
+    """The places of the words that lie in `size` words, or in a whole text, that came earlier."""
+    seen, places = set(), {doc_id: set() for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        words = words_of(text)
+        windows = [(first, first + size, "") for first in range(len(words) - size + 1)]
+        for first, after, mark in [*windows, (0, len(words), "whole")]:
+            if (window := (mark, " ".join(words[first:after]))) in seen:
+                places[doc_id].update(range(first, after))
+            seen.add(window)
+    return places
+
+
+def in_alike_lines(texts: dict[int, str | None]) -> dict[int, set[int]]:
+    """The places of the words in all but the first line of each cluster, by comparing all pairs."""
+    lines, places = [], {doc_id: set() for doc_id in texts}
     for doc_id, text in sorted(texts.items()):
+        first = 0
         for line in map(words_of, (text or "").split("\n")):
             if shingles := {*zip(*(line[i:] for i in range(5)))}:
-                lines.append((doc_id, shingles))
-        for passage in inner_by_hand(words_of(text)):
-            if passage in seen:
-                shortened.add(doc_id)
-            seen.add(passage)
+                lines.append((doc_id, range(first, first + len(line)), shingles))
+            first += len(line)
 
     def alike(left: int, right: int) -> bool:
-        a, b = lines[left][1], lines[right][1]
+        a, b = lines[left][2], lines[right][2]
         return not a.isdisjoint(b) and len(a & b) / len(a | b) >= 0.8
 
-    reach = components(range(len(lines)), alike)
-    return shortened | {lines[n][0] for n, group in reach.items() if n != min(group)}
+    for number, group in components(range(len(lines)), alike).items():
+        if number != min(group):
+            places[lines[number][0]].update(lines[number][1])
+    return places
+
+
+def assert_loses_just_its_repeats(result: list[dict], has_edits: bool = True) -> None:
+    """Alike lines, copies and repeats of 50 words must go whole. Repeats of 28 words may, and so
+    may the 50 words around an edit, if at least 40 of them lie in shingles that came earlier."""
+    texts = {row["doc_id"]: row["text"] for row in result}
+    lines = in_alike_lines(texts)
+    passages, runs, shingles = (seen_before(texts, size) for size in (50, 28, 5))
+    assert any(passages.values())
+    for row in result:
+        doc_id, lost = row["doc_id"], lost_words(row)
+        assert lines[doc_id] | passages[doc_id] <= lost, doc_id
+        for place in lost - lines[doc_id] - runs[doc_id]:
+            around = (range(first, first + 50) for first in range(place - 49, place + 1))
+            assert has_edits and any(len(shingles[doc_id].intersection(a)) >= 40 for a in around)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +106,7 @@ def test_bands_reach_the_recall_at_the_threshold():
 
 def test_the_first_of_equal_or_alike_paragraphs_stays(result):
     kept = {row["doc_id"]: (row["kept_text"], row["kept_in"]) for row in result if row["removed"]}
-    assert kept[2] == ("é\n\nShort lines may repeat.", [1])
+    assert kept[2] == ("Short lines may repeat.\n\né", [1])
     assert kept[3] == (f"\n{prose(11, 40)}", [1])
     assert kept[None] == ("", [1])
     assert kept[4] == (f"{prose(12, 60)}\n", [4])
@@ -93,9 +118,57 @@ def test_a_passage_inside_a_line_goes_and_its_surroundings_stay(result):
     for row in result:
         if row["doc_id"] in range(101, 130):
             before, after = row["text"].split(PASSAGE)
-            assert row["kept_text"].startswith(before) and row["kept_text"].endswith(after)
-            assert len(words_of(row["kept_text"])) <= len(words_of(row["text"])) - 28
-            assert row["kept_in"] == [100]
+            assert (row["kept_text"], row["kept_in"]) == (before + after, [100])
+
+
+@pytest.mark.parametrize("batch_rows", [7, 2_000])
+def test_overlapping_excerpts_go_to_their_very_ends(spark, configure, batch_rows):
+    # Each document quotes a different stretch of one source, between words that often agree.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows, **NO_BROADCAST})
+    chance, source, texts = random.Random(1), prose(30, 400).split(), []
+    for number in range(150):
+        first = chance.choice([0, 100, chance.randrange(350)])
+        excerpt = source[first : first + chance.choice([60, 30 + number])]
+        words = [*chance.choices("abcdef", k=number % 9), *excerpt, *chance.choices("abcdef", k=8)]
+        gaps = ("\n" if n % 4 == 3 else chance.choice([" ", " \t"]) for n in range(len(words)))
+        texts.append("".join(word + gap for word, gap in zip(words, gaps)))
+    found = rows_of(remove_repeated_paragraphs(documents(spark, enumerate(texts))))
+    assert_loses_just_its_repeats(found, has_edits=False)
+
+
+def test_edited_passages_inside_lines_are_banded_and_verified(spark):
+    passages = [prose(300 + n, 60 + n) for n in range(150)]
+    copies = [edited(text, n, edits=(60 + n) // 50) for n, text in enumerate(passages)]
+    assert min(map(jaccard, passages, copies)) >= 0.8
+    pasted = enumerate(passages + copies, start=1_000)
+    texts = [f"{prose(2 * n, 70)} <{n} {text} {n}> {prose(2 * n + 1, 70)}" for n, text in pasted]
+    docs = documents(spark, enumerate(texts))
+
+    def losses(matching: Matching) -> list[dict]:
+        found = rows_of(remove_repeated_paragraphs(docs, matching).orderBy("doc_id"))
+        assert not any(row["removed"] for row in found[:150])
+        return found[150:]
+
+    near, exact = losses(Matching()), losses(Matching(threshold=1.0))
+    for row, copy in zip(near, copies, strict=True):
+        before, after = row["text"].split(copy)
+        assert row["kept_text"].startswith(before) and row["kept_text"].endswith(after)
+    assert sum(bool(row["removed"]) for row in near) >= 0.9 * len(copies)
+    words = sum(len(words_of(copy)) for copy in copies)
+    shares = [sum(len(lost_words(row)) for row in rows) / words for rows in (near, exact)]
+    assert shares[0] > max(0.85, shares[1] + 0.05)
+
+
+def test_copies_go_whole_and_short_lines_are_a_kind_of_their_own(spark):
+    verses = "\n".join(prose(40 + line, 4) for line in range(30))
+    texts = [verses, verses, f"Dear all,\n{prose(80, 9)}", f"Dear all,\n{prose(81, 9)}"]
+    docs = documents(spark, enumerate([*texts, "echo " * 51]))
+    *found, periodic = rows_of(remove_repeated_paragraphs(docs).orderBy("doc_id"))
+    assert words_of(periodic["kept_text"]) == ["echo"]
+    assert [row["kept_text"] for row in found] == [verses, "", *texts[2:]]
+    assert [row["has_repeats"] for row in found] == [True, True, False, False]
+    assert [row["short_repeats"] for row in found[2:]] == [[], [{"start": 0, "end": 9}]]
+    assert all(row["has_repeated_lines"] for row in found)
 
 
 def test_other_texts_are_left_as_they_are(result):
@@ -149,7 +222,8 @@ def test_short_lines_and_copies_of_short_texts_go(spark):
     found = rows_of(remove_repeated_paragraphs(documents(spark, enumerate(texts))))
     kept = {row["doc_id"]: row["kept_text"] for row in found if row["removed"]}
     assert kept == {1: f"{prose(23, 40)}\n\n{prose(25, 40)}\n", 3: "", 5: ""}
-    assert all(row["has_repeats"] for row in found)
+    assert all(row["has_repeated_lines"] for row in found)
+    assert {row["doc_id"] for row in found if row["has_repeats"]} == {2, 3, 4, 5}
 
 
 def test_lines_shorter_than_a_shingle_go_on_request(spark):

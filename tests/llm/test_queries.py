@@ -8,16 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from notesift.llm import queries, recipe
+from notesift.llm.paragraphs import remove_repeated_paragraphs
 from notesift.llm.tokens import tokenizer_file
-from tests.llm.samples import rows_of, words_of
+from tests.llm.samples import documents, rows_of, words_of
 from tests.llm.test_licenses import base_names_by_hand
 from tests.llm.test_mixing import assert_meets_targets, targets_by_hand
 from tests.llm.test_near_duplicates import groups_by_hand
 from tests.llm.test_packing import count_gapless_sequences, pieces_by_hand
-from tests.llm.test_paragraphs import shortened_by_hand
+from tests.llm.test_paragraphs import assert_loses_just_its_repeats
 from tests.llm.test_privacy import PATTERNS, entities_by_hand
 from tests.llm.test_quality import counts_by_hand
-from tests.llm.test_repeats import removal_by_hand
+from tests.llm.test_repeats import passages_by_hand, removal_by_hand
 from tests.llm.test_sharding import assert_gapless_slots
 
 
@@ -125,7 +126,7 @@ def test_balanced_shards(report, texts):
     assert all(abs(size - sum(sizes) / 8) <= max(row["size"] for row in rows) for size in sizes)
 
 
-def test_paragraph_dedup(report, texts):
+def test_paragraph_dedup(spark, report, texts):
     rows = report(queries.paragraph_dedup, "doc_id bigint, text string, n_removed bigint")
     lines = [line for row in rows for line in (row["text"] or "").split("\n")]
     paragraphs = [line for line in lines if len(words_of(line)) >= 28]
@@ -134,8 +135,9 @@ def test_paragraph_dedup(report, texts):
         before, after = ((text or "").encode() for text in (texts[row["doc_id"]], row["text"]))
         assert len(before) - len(after) == row["n_removed"]
         assert all(holder <= row["doc_id"] for holder in row["kept_in"])
-    shortened = {row["doc_id"] for row in rows if row["n_spans"] > 0}
-    assert shortened and shortened == shortened_by_hand(texts)
+    spans = rows_of(remove_repeated_paragraphs(documents(spark, texts.items())))
+    assert_loses_just_its_repeats(spans)
+    assert {r["doc_id"]: r["text"] for r in rows} == {r["doc_id"]: r["kept_text"] for r in spans}
 
 
 def test_personal_data(report, texts):
@@ -159,6 +161,9 @@ def test_repeated_bytes(report, texts):
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
     )
     expected = removal_by_hand(list(texts.values()), 400)
-    for doc_id, *found in (row.values() for row in rows):
+    passages = passages_by_hand(list(texts.values()), 50)
+    for doc_id, *found, n_passage_words, has_repeats in (row.values() for row in rows):
         size, (runs, kept) = len((texts[doc_id] or "").encode()), expected[texts[doc_id]]
         assert found == [size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()]
+        assert n_passage_words == sum(end - start for start, end in passages[texts[doc_id]])
+        assert has_repeats == bool(runs or n_passage_words)
