@@ -264,7 +264,9 @@ def _spelled_out(letter: Column, names: Mapping[str, str]) -> Column:
 
 
 def _looked_up(key: Column, table: Mapping[str, str]) -> Column:
-    entries = F.map_from_arrays(array_literal(table), array_literal(table.values()))
+    """Spark searches a map from end to end, so there is one small map for each ASCII initial."""
+    by_initial = [{k: v for k, v in table.items() if ord(k[0]) == code} for code in range(128)]
+    entries = F.get(array_literal(by_initial, "map<string, string>"), F.ascii(key))
     return F.try_element_at(entries, key)
 
 
