@@ -1,6 +1,7 @@
 """Clustering texts by MinHash bands and the exact Jaccard similarity of their word shingles."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -8,17 +9,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesift.llm.groups import attach, split_buckets
-from notesift.llm.words import GOLDEN, gram_hashes, offsets_of, ranges, word_blocks
+from notesift.llm.words import GOLDEN, Words, gram_hashes, offsets_of, ranges, word_blocks
 from notesift.operators.components import connected_components, spanning_stars
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize
 
 _SHINGLES_AT_ONCE = 4096
 _BYTES_PER_WEIGHT = 8 << 10
+_ENTRY = ("bucket", "member", "weight")
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,69 @@ def band_keys(
     return keys.view(np.int64).T
 
 
-def text_weight(size: Column) -> Column:
-    """How many members of a part a text of `size` bytes counts as, which bounds a part's bytes."""
-    return F.ceil(size / _BYTES_PER_WEIGHT)
+def band_entries(bands: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """(bucket, member, weight) as the rows of an array, with one column per band of each text.
+
+    A text of many bytes weighs as several members of a part, which bounds a part's bytes.
+    """
+    weights = -(-sizes // _BYTES_PER_WEIGHT)
+    return np.vstack([bands.ravel(), np.repeat([members, weights], bands.shape[1], axis=1)])
+
+
+def colliding_members(
+    texts: DataFrame, entries_of: Callable[[Words], np.ndarray], task_bytes: int = 16 << 20
+) -> DataFrame:
+    """The distinct (bucket, member, weight) of the buckets that hold more than one member.
+
+    Nearly all entries are alone in their bucket, so they travel as arrays and not as rows: a task
+    gets the buckets of about `task_bytes` of text. A block of text sends at most one entry to a
+    bucket's task, so a crowded bucket fills none.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    tasks = math.ceil(size / task_bytes)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_dealt(entries_of(words), tasks) for words in word_blocks(batch["text"]))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrays := [[batch[name].flatten().to_numpy() for name in _ENTRY] for batch in batches]:
+            entries, _, is_mixed = _by_bucket(np.hstack(arrays))
+            yield pa.record_batch(list(entries[:, is_mixed & (entries[2] > 0)]), _ENTRY)
+
+    return (
+        texts.select("text")
+        .mapInArrow(deal, ", ".join(["task int", *(f"{name} array<long>" for name in _ENTRY)]))
+        .repartitionById(tasks, "task")
+        .mapInArrow(meet, ", ".join(f"{name} long" for name in _ENTRY))
+        .groupBy("bucket", "member")
+        .agg(F.max("weight").alias("weight"))
+    )
+
+
+def _by_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries in order, where each bucket opens, and whether an entry has unequal company."""
+    entries = entries[:, np.argsort(entries[0])]
+    opens = np.flatnonzero(np.diff(entries[0], prepend=~entries[0, :1]))
+    lowest, highest = (f.reduceat(entries[1:], opens, axis=1) for f in (np.minimum, np.maximum))
+    is_mixed = (lowest != highest).any(axis=0)
+    return entries, opens, np.repeat(is_mixed, np.diff(opens, append=entries.shape[1]))
+
+
+def _dealt(entries: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """One row of arrays per task. Entries that collide already are dealt by member instead.
+
+    A weightless stand-in goes along with each of those, and another to their bucket's task.
+    """
+    entries, opens, is_mixed = _by_bucket(entries)
+    stand_ins = entries * [[1], [0], [0]]
+    by_bucket = np.where(is_mixed, stand_ins, entries)[:, opens]
+    sent = np.hstack([by_bucket, entries[:, is_mixed], stand_ins[:, is_mixed]])
+    targets = np.concatenate([by_bucket[0], *[entries[1, is_mixed]] * 2]) % tasks
+    present, counts = np.unique(targets, return_counts=True)
+    in_order = sent[:, np.argsort(targets)]
+    arrays = (pa.ListArray.from_arrays(offsets_of(counts), values) for values in in_order)
+    return pa.record_batch([present.astype(np.int32), *arrays], ["task", *_ENTRY])
 
 
 def verified_clusters(
@@ -67,8 +129,7 @@ def verified_clusters(
 ) -> DataFrame:
     """(node, parent) as from `connected_components`, over all alike pairs within a bucket.
 
-    `colliding` has distinct (bucket, member) rows with the member's `text_weight` as `weight`, and
-    `texts` each member's `digest` and `bytes`.
+    `colliding` is as from `colliding_members`, and `texts` has each member's `digest` and `bytes`.
 
     A crowded bucket is first verified part by part, which unites a mass of near copies at linear
     cost. Only the members left outside its largest cluster are then held against the rest.

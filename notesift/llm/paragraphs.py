@@ -14,8 +14,9 @@ syncmers; Edgar, 2021). All copies of a passage have the same runs, which serve
 - Equal runs are followed outwards word by word, so an exact repeat goes to its very ends.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,16 @@ from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, with_results
 from notesift.llm.groups import attach, rows_sharing
-from notesift.llm.minhash import Likeness, band_keys, text_weight, verified_clusters
+from notesift.llm.minhash import (
+    Likeness,
+    band_entries,
+    band_keys,
+    colliding_members,
+    verified_clusters,
+)
 from notesift.llm.passage_ends import repeated_extents
 from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import GOLDEN, Words, gram_hashes, offsets_of, sliding_min, word_blocks
+from notesift.llm.words import GOLDEN, Words, gram_hashes, sliding_min, word_blocks
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize, short_lived
 
@@ -38,7 +45,16 @@ _SHORT_LINE, _LINE, _PASSAGE, _SETTING = range(4)
 # Added to a digest, these keep apart stretches that have a line's words but are no line.
 _TEXT_SALT, _INNER_SALT, _RUN_SALT, _SETTING_SALT = range(1, 5)
 _PLACE = ("key", "start", "end")
-_REMEMBERED_DIGESTS = 500_000
+
+PerStretch = np.ndarray | int
+
+
+class _Extents(NamedTuple):
+    """Stretches of a block, by their first word and the word after their last."""
+
+    firsts: np.ndarray
+    afters: np.ndarray
+    salt: PerStretch = 0
 
 
 @dataclass(frozen=True)
@@ -75,11 +91,11 @@ def remove_repeated_paragraphs(
     what is compared at once and does not change the result.
     """
     rows = keyed(docs)
+    colliding = materialize(colliding_members(rows, lambda words: _Cutter(words, matching).bands()))
+    to_verify = materialize(colliding.selectExpr("member AS run").distinct())
     with short_lived(_stretches(rows, matching)) as stretches:
-        colliding = _colliding(stretches)
-        to_verify = materialize(colliding.selectExpr("member AS run").distinct())
         # One more row of its digest keeps a colliding paragraph in, even if it has no equal.
-        marked = stretches.drop("bands").unionByName(to_verify, allowMissingColumns=True)
+        marked = stretches.unionByName(to_verify, allowMissingColumns=True)
         shared = materialize(rows_sharing(marked, "run").dropna(subset="kind"))
     distinct = materialize(_distinct(shared))
     in_unequal_settings = rows_sharing(distinct.where(F.col("kind") == _SETTING), "run")
@@ -104,18 +120,6 @@ def remove_repeated_paragraphs(
     )
 
 
-def _colliding(stretches: DataFrame) -> DataFrame:
-    """The stored (bucket, member, weight) of the buckets in which unequal paragraphs meet."""
-    entries = stretches.select(
-        F.explode("bands").alias("bucket"),
-        F.col("digest").alias("member"),
-        text_weight(F.col("end") - F.col("start")).alias("weight"),
-    )
-    sharing = rows_sharing(entries, "bucket").groupBy("bucket", "member")
-    with short_lived(sharing.agg(F.max("weight").alias("weight"))) as members:
-        return materialize(rows_sharing(members, "bucket"))
-
-
 def _distinct(shared: DataFrame) -> DataFrame:
     """Each digest's `first` place. `low` and `high` differ unless all are in one repeated row."""
     place = F.xxhash64(_rank())
@@ -181,119 +185,92 @@ def _rank() -> Column:
 
 
 def _stretches(rows: DataFrame, matching: Matching) -> DataFrame:
-    """Where every paragraph and setting lies, with its digest and any bands.
+    """Where every paragraph and setting lies, with its digest.
 
     `run` is the digest of what must be equal for a match: a setting's run, or else the whole.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        banded = set()
         for batch in batches:
             keys = batch["key"]
             for words in word_blocks(batch["text"]):
-                yield pa.concat_batches(list(_Cutter(keys, words, matching, banded).stretches()))
+                found = pa.concat_batches(list(_Cutter(words, matching).stretches()))
+                yield found.set_column(0, "key", keys.take(found["text"]))
                 keys = keys[len(words.counts) :]
-                if len(banded) > _REMEMBERED_DIGESTS:
-                    banded.clear()
 
-    columns = "start int, end int, kind byte, digest long, bands array<long>, run long, run_at int"
+    columns = "start int, end int, kind byte, digest long, run long, run_at int"
     schema = f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
     return rows.select("key", "text").mapInArrow(cut, schema)
 
 
 class _Cutter:
-    """Cuts a block of texts. A stretch is given by its first word and the word after its last.
+    """Cuts a block of texts into lines, inner paragraphs and runs."""
 
-    `banded` holds digests whose bands the task has given already; equal paragraphs need none.
-    """
+    def __init__(self, words: Words, matching: Matching):
+        self._words, self._matching, self._hashes = words, matching, words.hashes()
+        self._shingles = shingles = gram_hashes(self._hashes, matching.shingle_words)
+        after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+        edges = np.union1d(after_breaks, words.bounds)
+        self._lines = _Extents(edges[:-1], edges[1:])
 
-    def __init__(self, keys: pa.Array, words: Words, matching: Matching, banded: set[int]):
-        self._keys, self._words, self._matching, self._banded = keys, words, matching, banded
-        self._hashes = words.hashes()
-        self._shingles = gram_hashes(self._hashes, matching.shingle_words)
+        firsts, size = words.window_starts(matching.min_words), matching.passage_words
+        last = matching.min_words - matching.shingle_words
+        lowest = sliding_min(shingles, last + 1)[firsts]
+        runs = firsts[(lowest == shingles[firsts]) | (lowest == shingles[firsts + last])]
+        inner = runs[runs + size <= edges[np.searchsorted(edges, runs, "right")]]
+        self._runs = _Extents(runs, runs + matching.min_words, _RUN_SALT)
+        self._inner = _Extents(inner, inner + size, _INNER_SALT)
+
+    def bands(self) -> np.ndarray:
+        """The `band_entries` of all paragraphs that have a shingle and may be removed."""
+        matching, (firsts, afters, _), inner = self._matching, self._lines, self._inner
+        is_long = afters - firsts >= max(matching.min_line_words, matching.shingle_words)
+        of_lines = self._entries(_Extents(firsts[is_long], afters[is_long]), matching.bands())
+        lasts = inner.afters - matching.shingle_words
+        ends = (self._shingles[inner.firsts] * GOLDEN + self._shingles[lasts]).view(np.int64)
+        # Equal ends already rule out nearly all strangers, so bands of one hash will do.
+        return np.hstack([of_lines, self._entries(inner, matching.bands(1), ends[:, None])])
 
     def stretches(self) -> Iterator[pa.RecordBatch]:
-        words = self._words
-        filled = np.flatnonzero(words.counts)
-        yield self._rows(_PASSAGE, words.bounds[filled], words.bounds[filled + 1], _TEXT_SALT)
-        after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        line_edges, runs = np.union1d(after_breaks, words.bounds), self._runs()
-        yield from self._lines(line_edges[:-1], line_edges[1:])
-        yield self._inner_paragraphs(runs, line_edges)
-        yield self._settings(runs)
-
-    def _lines(self, firsts: np.ndarray, afters: np.ndarray) -> Iterator[pa.RecordBatch]:
-        matching, sizes = self._matching, afters - firsts
-        kinds = np.where(sizes < matching.min_words, _LINE, _PASSAGE)
-        kinds[sizes < matching.min_line_words] = _SHORT_LINE
-        long = sizes >= max(matching.min_line_words, matching.shingle_words)
-        yield self._rows(kinds[~long], firsts[~long], afters[~long])
-        yield self._rows(kinds[long], firsts[long], afters[long], bands_of=self._bands)
-
-    def _runs(self) -> np.ndarray:
-        firsts, shingles = self._words.window_starts(self._matching.min_words), self._shingles
-        last = self._matching.min_words - self._matching.shingle_words
-        lowest = sliding_min(shingles, last + 1)[firsts]
-        return firsts[(lowest == shingles[firsts]) | (lowest == shingles[firsts + last])]
-
-    def _inner_paragraphs(self, runs: np.ndarray, line_edges: np.ndarray) -> pa.RecordBatch:
-        size = self._matching.passage_words
-        firsts = runs[runs + size <= line_edges[np.searchsorted(line_edges, runs, "right")]]
-        return self._rows(_PASSAGE, firsts, firsts + size, _INNER_SALT, bands_of=self._pinned_bands)
-
-    def _settings(self, runs: np.ndarray) -> pa.RecordBatch:
-        """Each run with as many words on either side as a passage that holds it may have."""
-        matching, bounds, texts = self._matching, self._words.bounds, self._words.owners[runs]
-        firsts = np.maximum(runs + matching.min_words - matching.passage_words, bounds[texts])
-        afters = np.minimum(runs + matching.passage_words, bounds[texts + 1])
-        run, run_at = self._digests(runs, runs + matching.min_words, _RUN_SALT), runs - firsts
-        return self._rows(_SETTING, firsts, afters, _SETTING_SALT + run_at, run=run, run_at=run_at)
-
-    def _bands(self, firsts: np.ndarray, afters: np.ndarray, longest: int = 0) -> np.ndarray:
-        counts = afters - firsts - self._matching.shingle_words + 1
-        return band_keys(self._shingles, firsts, counts, *self._matching.bands(longest))
-
-    def _pinned_bands(self, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
-        """Equal ends already rule out nearly all strangers, so bands of one hash will do."""
-        lasts = afters - self._matching.shingle_words
-        ends = self._shingles[firsts] * GOLDEN + self._shingles[lasts]
-        return self._bands(firsts, afters, longest=1) + ends.view(np.int64)[:, None]
-
-    def _digests(
-        self, firsts: np.ndarray, afters: np.ndarray, salt: np.ndarray | int
-    ) -> np.ndarray:
-        extents = map(slice, firsts.tolist(), afters.tolist())
-        contents = map(memoryview(self._hashes).__getitem__, extents)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64) + salt
+        matching, bounds, runs = self._matching, self._words.bounds, self._runs
+        filled = np.flatnonzero(self._words.counts)
+        yield self._rows(_PASSAGE, _Extents(bounds[filled], bounds[filled + 1], _TEXT_SALT))
+        yield self._rows(_PASSAGE, self._inner)
+        sizes = self._lines.afters - self._lines.firsts
+        is_short = [sizes < matching.min_line_words, sizes < matching.min_words]
+        yield self._rows(np.select(is_short, [_SHORT_LINE, _LINE], _PASSAGE), self._lines)
+
+        # A setting reaches as far as any passage that holds its run.
+        texts = self._words.owners[runs.firsts]
+        firsts = np.maximum(runs.afters - matching.passage_words, bounds[texts])
+        afters = np.minimum(runs.firsts + matching.passage_words, bounds[texts + 1])
+        run_at = runs.firsts - firsts
+        settings = _Extents(firsts, afters, _SETTING_SALT + run_at)
+        yield self._rows(_SETTING, settings, self._digests(runs), run_at)
+
+    def _entries(self, own: _Extents, shape: tuple[int, int], pins: PerStretch = 0) -> np.ndarray:
+        counts = own.afters - own.firsts - self._matching.shingle_words + 1
+        bands = band_keys(self._shingles, own.firsts, counts, *shape) + pins
+        sizes = self._words.ends[own.afters - 1] - self._words.starts[own.firsts]
+        return band_entries(bands, self._digests(own), sizes)
+
+    def _digests(self, own: _Extents) -> np.ndarray:
+        slices = map(slice, own.firsts.tolist(), own.afters.tolist())
+        digests = map(xxhash.xxh3_64_intdigest, map(memoryview(self._hashes).__getitem__, slices))
+        return np.fromiter(digests, np.uint64).view(np.int64) + own.salt
 
     def _rows(
-        self,
-        kind: np.ndarray | int,
-        firsts: np.ndarray,
-        afters: np.ndarray,
-        salt: np.ndarray | int = 0,
-        bands_of: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-        run: np.ndarray | None = None,
-        run_at: np.ndarray | int = 0,
+        self, kind: PerStretch, own: _Extents, run: np.ndarray | None = None, run_at: PerStretch = 0
     ) -> pa.RecordBatch:
-        words, count = self._words, len(firsts)
-        digests, is_new = self._digests(firsts, afters, salt), np.zeros(count, bool)
-        bands = np.zeros((0, 0), np.int64)
-        if bands_of:
-            is_new = ~np.fromiter(map(self._banded.__contains__, digests.tolist()), bool)
-            self._banded.update(digests.tolist())
-            bands = bands_of(firsts[is_new], afters[is_new])
-        text_starts = words.text_starts[words.owners[firsts]]
-        band_offsets = offsets_of(is_new * bands.shape[1])
+        words, texts, digests = self._words, self._words.owners[own.firsts], self._digests(own)
         return pa.record_batch(
             {
-                "key": self._keys.take(words.owners[firsts]),
-                "start": (words.starts[firsts] - text_starts).astype(np.int32),
-                "end": (words.ends[afters - 1] - text_starts).astype(np.int32),
-                "kind": np.full(count, kind, np.int8),
+                "text": texts,
+                "start": (words.starts[own.firsts] - words.text_starts[texts]).astype(np.int32),
+                "end": (words.ends[own.afters - 1] - words.text_starts[texts]).astype(np.int32),
+                "kind": np.full(len(texts), kind, np.int8),
                 "digest": digests,
-                "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
                 "run": digests if run is None else run,
-                "run_at": np.full(count, run_at, np.int32),
+                "run_at": np.full(len(texts), run_at, np.int32),
             }
         )

@@ -1,9 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from notesift.llm.groups import split_buckets
+from notesift.llm.minhash import colliding_members
 from notesift.llm.paragraphs import Matching, remove_repeated_paragraphs
 from tests.llm.samples import (
     NO_BROADCAST,
@@ -208,6 +210,21 @@ def test_long_lines_are_compared_even_if_each_fills_a_part(spark):
     assert {row["doc_id"] for row in found if row["kept_text"]} == {0}
 
 
+def test_members_collide_within_and_across_blocks_and_tasks(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    chance = random.Random(2)
+    pairs = [(chance.choice([0, chance.randint(-400, 400)]), n % 3 * n) for n in range(1_500)]
+
+    def entries_of(words):
+        numbers = np.array(words.spellings()).astype(int)[words.ids].reshape(-1, 2).T
+        return np.vstack([numbers, np.ones_like(numbers[0])])
+
+    docs = documents(spark, enumerate(f"{bucket} {member}" for bucket, member in pairs))
+    found = colliding_members(docs, entries_of, task_bytes=1_000).collect()
+    buckets = [bucket for bucket, _ in set(pairs)]
+    assert sorted(found) == sorted((*pair, 1) for pair in set(pairs) if buckets.count(pair[0]) > 1)
+
+
 def test_heavy_members_are_dealt_into_more_parts(spark):
     members = spark.range(40).selectExpr("id % 2 AS bucket", "id AS member", "1 + id % 2 * 63 AS w")
     parts = rows_of(split_buckets(members, 256, "w"))
