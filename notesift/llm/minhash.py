@@ -71,7 +71,7 @@ def band_entries(bands: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> n
 def colliding_members(
     texts: DataFrame, entries_of: Callable[[Words], np.ndarray], task_bytes: int = 16 << 20
 ) -> DataFrame:
-    """The distinct (bucket, member, weight) of the buckets that hold more than one member.
+    """(bucket, member, weight), at least once each, of the buckets with more than one member.
 
     Nearly all entries are alone in their bucket, so they travel as arrays and not as rows: a task
     gets the buckets of about `task_bytes` of text. A block of text sends at most one entry to a
@@ -94,8 +94,6 @@ def colliding_members(
         .mapInArrow(deal, ", ".join(["task int", *(f"{name} array<long>" for name in _ENTRY)]))
         .repartitionById(tasks, "task")
         .mapInArrow(meet, ", ".join(f"{name} long" for name in _ENTRY))
-        .groupBy("bucket", "member")
-        .agg(F.max("weight").alias("weight"))
     )
 
 
@@ -129,7 +127,8 @@ def verified_clusters(
 ) -> DataFrame:
     """(node, parent) as from `connected_components`, over all alike pairs within a bucket.
 
-    `colliding` is as from `colliding_members`, and `texts` has each member's `digest` and `bytes`.
+    `colliding` has distinct rows of `colliding_members`, and `texts` each member's `digest` and
+    `bytes`.
 
     A crowded bucket is first verified part by part, which unites a mass of near copies at linear
     cost. Only the members left outside its largest cluster are then held against the rest.

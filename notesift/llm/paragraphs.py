@@ -19,13 +19,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesift.llm.corpus import keyed, with_results
-from notesift.llm.groups import attach, rows_sharing
+from notesift.llm.groups import attach, map_groups, rows_sharing
 from notesift.llm.minhash import (
     Likeness,
     band_entries,
@@ -34,8 +35,8 @@ from notesift.llm.minhash import (
     verified_clusters,
 )
 from notesift.llm.passage_ends import repeated_extents
-from notesift.llm.slices import fetch_slices, merged_spans, without_spans
-from notesift.llm.words import GOLDEN, Words, gram_hashes, sliding_min, word_blocks
+from notesift.llm.slices import fetch_slices, without_spans
+from notesift.llm.words import GOLDEN, Words, gram_hashes, running_hashes, sliding_min, word_blocks
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize, short_lived
 
@@ -45,6 +46,9 @@ _SHORT_LINE, _LINE, _PASSAGE, _SETTING = range(4)
 # Added to a digest, these keep apart stretches that have a line's words but are no line.
 _TEXT_SALT, _INNER_SALT, _RUN_SALT, _SETTING_SALT = range(1, 5)
 _PLACE = ("key", "start", "end")
+# An inner paragraph's bucket is odd. It has a band's hash in these bits, and its ends above them.
+_BAND_BITS = (1 << 20) - 1
+_LOSSES_AT_ONCE = 100_000
 
 PerStretch = np.ndarray | int
 
@@ -91,7 +95,7 @@ def remove_repeated_paragraphs(
     what is compared at once and does not change the result.
     """
     rows = keyed(docs)
-    colliding = materialize(colliding_members(rows, lambda words: _Cutter(words, matching).bands()))
+    colliding = materialize(_colliding(rows, matching))
     to_verify = materialize(colliding.selectExpr("member AS run").distinct())
     with short_lived(_stretches(rows, matching)) as stretches:
         # One more row of its digest keeps a colliding paragraph in, even if it has no equal.
@@ -107,7 +111,7 @@ def remove_repeated_paragraphs(
         parents = verified_clusters(colliding, texts.where(~is_setting), matching, part_size)
         extents = materialize(repeated_extents(texts.where(is_setting), matching.min_words))
 
-    members = _losses(shared, _outcomes(distinct, parents.toDF("digest", "parent"), extents))
+    members = _losses(shared, _outcomes(distinct, parents, extents))
     shortened = without_spans(F.col("text"), F.col("removed")).cast("string")
     return with_results(
         attach(rows, _by_document(members), "key", "left"),
@@ -120,6 +124,13 @@ def remove_repeated_paragraphs(
     )
 
 
+def _colliding(rows: DataFrame, matching: Matching) -> DataFrame:
+    """Inner paragraphs with the same ends are verified together, whichever band they met in."""
+    members = colliding_members(rows, lambda words: _Cutter(words, matching).bands())
+    bucket = F.expr(f"if(bucket & 1 = 1, bucket | {_BAND_BITS}, bucket)").alias("bucket")
+    return members.groupBy(bucket, "member").agg(F.max("weight").alias("weight"))
+
+
 def _distinct(shared: DataFrame) -> DataFrame:
     """Each digest's `first` place. `low` and `high` differ unless all are in one repeated row."""
     place = F.xxhash64(_rank())
@@ -133,29 +144,26 @@ def _outcomes(distinct: DataFrame, parents: DataFrame, extents: DataFrame) -> Da
 
     Those are null where everything is new: at the first place of the whole cluster.
     """
-    clustered = materialize(
-        distinct.join(parents.unionByName(extents, allowMissingColumns=True), "digest", "left")
-        .withColumn("cluster", F.coalesce("parent", "run"))
-        .drop("parent", "run", "run_at", "kind")
-    )
-    origins = (
-        clustered.groupBy("cluster")
-        .agg(F.min("first").alias("origin"), (F.min("low") != F.max("high")).alias("repeats"))
-        .where("repeats")
+    found = parents.unionByName(extents.withColumnRenamed("digest", "node"), True)
+    linked = distinct.join(found, F.col("digest") == F.col("node"), "left").selectExpr(
+        "digest", "first", "low", "high", "new_before", "new_after", "nvl(parent, run) AS cluster"
     )
     is_later = F.col("first") != F.col("origin")
-    return lookup_join(clustered, origins, ["cluster"], spread_by=["digest"]).select(
-        "digest",
-        "first",
-        F.col("origin.place.key.doc_id").alias("holder"),
-        *(F.when(is_later, F.zeroifnull(end)).alias(end) for end in ("new_before", "new_after")),
-    )
+    news = [F.when(is_later, F.zeroifnull(end)).alias(end) for end in ("new_before", "new_after")]
+    with short_lived(linked) as clustered:
+        origins = clustered.groupBy("cluster").agg(
+            F.min("first").alias("origin"), (F.min("low") != F.max("high")).alias("repeats")
+        )
+        repeated = origins.where("repeats")
+        members = lookup_join(clustered, repeated, ["cluster"], spread_by=["digest"])
+        first, holder = F.xxhash64("first").alias("first"), F.col("origin.place.key.doc_id")
+        return materialize(members.select("digest", first, holder.alias("holder"), *news))
 
 
 def _losses(shared: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(key, kind, lost, holder) for every place in a cluster. A stretch seen before goes whole."""
     extent = F.expr("struct(start + new_before AS start, end - new_after AS end)")
-    lost = F.when(_rank() != F.col("first"), F.struct("start", "end")).when(
+    lost = F.when(F.xxhash64(_rank()) != F.col("first"), F.struct("start", "end")).when(
         F.col("new_before").isNotNull(), extent
     )
     return lookup_join(shared, outcomes, ["digest"], spread_by=_PLACE).select(
@@ -164,18 +172,48 @@ def _losses(shared: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _by_document(members: DataFrame) -> DataFrame:
-    kind, lost = F.col("kind"), F.col("lost")
-    goes = lost.isNotNull() & (kind != _SHORT_LINE)
-    return (
-        members.groupBy("key")
-        .agg(
-            F.collect_set(F.when(goes, lost)).alias("removed"),
-            F.collect_set(F.when(~goes, lost)).alias("short_repeats"),
-            F.sort_array(F.collect_set(F.when(goes, F.col("holder")))).alias("kept_in"),
-            F.bool_or(kind > _LINE).alias("has_repeats"),
-            F.bool_or(kind <= _LINE).alias("has_repeated_lines"),
-        )
-        .withColumns({name: merged_spans(F.col(name)) for name in ("removed", "short_repeats")})
+    """A document has fewer rows here than words, and most of them overlap."""
+    spans = "array<struct<start: int, end: int>>"
+    schema = (
+        f"key {members.schema['key'].dataType.simpleString()}, removed {spans}, "
+        f"short_repeats {spans}, kept_in array<long>, "
+        "has_repeats boolean, has_repeated_lines boolean"
+    )
+    hashed = members.withColumn("document", F.xxhash64("key"))
+    return map_groups(hashed, "document", _document_totals, schema, _LOSSES_AT_ONCE)
+
+
+def _document_totals(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    hashes = members["document"].to_numpy() + members["key"].field("text_hash").to_numpy()
+    _, firsts, owners = np.unique(hashes, return_index=True, return_inverse=True)
+    kinds, lost, holders = members["kind"].to_numpy(), members["lost"], members["holder"]
+    is_lost, has_holder = (own.is_valid().to_numpy(zero_copy_only=False) for own in (lost, holders))
+    goes = is_lost & (kinds != _SHORT_LINE)
+
+    def lists(ascending_owners: np.ndarray, values: pa.Array) -> pa.Array:
+        offsets = np.searchsorted(ascending_owners, np.arange(len(firsts) + 1))
+        return pa.ListArray.from_arrays(offsets, values)
+
+    def merged(wanted: np.ndarray) -> pa.Array:
+        # With starts and ends sorted apart, a run ends wherever the next start is beyond an end.
+        edges = (lost.filter(wanted).field(edge).to_numpy() for edge in ("start", "end"))
+        starts, ends = (np.sort((owners[wanted] << 32) + edge) for edge in edges)
+        opens = starts > np.append(-1, ends)[:-1]
+        runs = [starts[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)]
+        return lists(starts[opens] >> 32, pa.StructArray.from_arrays(runs, ["start", "end"]))
+
+    named = goes & has_holder
+    sources = pd.DataFrame({"owner": owners[named], "holder": holders.filter(named).to_numpy()})
+    sources = sources.drop_duplicates().sort_values(["owner", "holder"])
+    yield pa.record_batch(
+        {
+            "key": members["key"].take(firsts),
+            "removed": merged(goes),
+            "short_repeats": merged(is_lost & ~goes),
+            "kept_in": lists(sources.owner.to_numpy(), pa.array(sources.holder)),
+            "has_repeats": np.bincount(owners, kinds > _LINE) > 0,
+            "has_repeated_lines": np.bincount(owners, kinds <= _LINE) > 0,
+        }
     )
 
 
@@ -209,6 +247,7 @@ class _Cutter:
     def __init__(self, words: Words, matching: Matching):
         self._words, self._matching, self._hashes = words, matching, words.hashes()
         self._shingles = shingles = gram_hashes(self._hashes, matching.shingle_words)
+        self._running = running_hashes(self._hashes)
         after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         edges = np.union1d(after_breaks, words.bounds)
         self._lines = _Extents(edges[:-1], edges[1:])
@@ -225,20 +264,24 @@ class _Cutter:
         """The `band_entries` of all paragraphs that have a shingle and may be removed."""
         matching, (firsts, afters, _), inner = self._matching, self._lines, self._inner
         is_long = afters - firsts >= max(matching.min_line_words, matching.shingle_words)
-        of_lines = self._entries(_Extents(firsts[is_long], afters[is_long]), matching.bands())
+        lines = _Extents(firsts[is_long], afters[is_long])
+        of_lines = self._entries(lines, self._digests(lines), self._band_keys(lines) << 1)
         lasts = inner.afters - matching.shingle_words
         ends = (self._shingles[inner.firsts] * GOLDEN + self._shingles[lasts]).view(np.int64)
         # Equal ends already rule out nearly all strangers, so bands of one hash will do.
-        return np.hstack([of_lines, self._entries(inner, matching.bands(1), ends[:, None])])
+        pinned = ends[:, None] & ~_BAND_BITS | self._band_keys(inner, longest=1) & _BAND_BITS | 1
+        return np.hstack([of_lines, self._entries(inner, self._short_digests(inner), pinned)])
 
     def stretches(self) -> Iterator[pa.RecordBatch]:
         matching, bounds, runs = self._matching, self._words.bounds, self._runs
         filled = np.flatnonzero(self._words.counts)
-        yield self._rows(_PASSAGE, _Extents(bounds[filled], bounds[filled + 1], _TEXT_SALT))
-        yield self._rows(_PASSAGE, self._inner)
+        whole = _Extents(bounds[filled], bounds[filled + 1], _TEXT_SALT)
+        yield self._rows(_PASSAGE, whole, self._digests(whole))
+        yield self._rows(_PASSAGE, self._inner, self._short_digests(self._inner))
         sizes = self._lines.afters - self._lines.firsts
         is_short = [sizes < matching.min_line_words, sizes < matching.min_words]
-        yield self._rows(np.select(is_short, [_SHORT_LINE, _LINE], _PASSAGE), self._lines)
+        kinds = np.select(is_short, [_SHORT_LINE, _LINE], _PASSAGE)
+        yield self._rows(kinds, self._lines, self._digests(self._lines))
 
         # A setting reaches as far as any passage that holds its run.
         texts = self._words.owners[runs.firsts]
@@ -246,13 +289,19 @@ class _Cutter:
         afters = np.minimum(runs.firsts + matching.passage_words, bounds[texts + 1])
         run_at = runs.firsts - firsts
         settings = _Extents(firsts, afters, _SETTING_SALT + run_at)
-        yield self._rows(_SETTING, settings, self._digests(runs), run_at)
+        digests = self._short_digests(settings)
+        yield self._rows(_SETTING, settings, digests, self._short_digests(runs), run_at)
 
-    def _entries(self, own: _Extents, shape: tuple[int, int], pins: PerStretch = 0) -> np.ndarray:
+    def _band_keys(self, own: _Extents, longest: int = 0) -> np.ndarray:
         counts = own.afters - own.firsts - self._matching.shingle_words + 1
-        bands = band_keys(self._shingles, own.firsts, counts, *shape) + pins
+        return band_keys(self._shingles, own.firsts, counts, *self._matching.bands(longest))
+
+    def _entries(self, own: _Extents, digests: np.ndarray, bands: np.ndarray) -> np.ndarray:
         sizes = self._words.ends[own.afters - 1] - self._words.starts[own.firsts]
-        return band_entries(bands, self._digests(own), sizes)
+        return band_entries(bands, digests, sizes)
+
+    def _short_digests(self, own: _Extents) -> np.ndarray:
+        return self._running(own.firsts, own.afters).view(np.int64) + own.salt
 
     def _digests(self, own: _Extents) -> np.ndarray:
         slices = map(slice, own.firsts.tolist(), own.afters.tolist())
@@ -260,9 +309,14 @@ class _Cutter:
         return np.fromiter(digests, np.uint64).view(np.int64) + own.salt
 
     def _rows(
-        self, kind: PerStretch, own: _Extents, run: np.ndarray | None = None, run_at: PerStretch = 0
+        self,
+        kind: PerStretch,
+        own: _Extents,
+        digests: np.ndarray,
+        run: np.ndarray | None = None,
+        run_at: PerStretch = 0,
     ) -> pa.RecordBatch:
-        words, texts, digests = self._words, self._words.owners[own.firsts], self._digests(own)
+        words, texts = self._words, self._words.owners[own.firsts]
         return pa.record_batch(
             {
                 "text": texts,

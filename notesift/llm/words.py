@@ -1,6 +1,6 @@
 """The words of a batch of texts as NumPy arrays, for the operators that work on Arrow batches."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,19 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
+def running_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the ranges `firsts:afters` in constant time each, as polynomials.
+
+    It suits ranges of up to about a hundred words; much longer periodic ones can collide.
+    """
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), pow(int(GOLDEN), sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.cumsum(np.pad(hashes * powers, (1, 0)))
+    return lambda firsts, afters: (sums[afters] - sums[firsts]) * inverses[firsts]
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive values, by doubling the width covered."""
     covered = 1

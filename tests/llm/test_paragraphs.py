@@ -220,7 +220,7 @@ def test_members_collide_within_and_across_blocks_and_tasks(spark, configure):
         return np.vstack([numbers, np.ones_like(numbers[0])])
 
     docs = documents(spark, enumerate(f"{bucket} {member}" for bucket, member in pairs))
-    found = colliding_members(docs, entries_of, task_bytes=1_000).collect()
+    found = colliding_members(docs, entries_of, task_bytes=1_000).distinct().collect()
     buckets = [bucket for bucket, _ in set(pairs)]
     assert sorted(found) == sorted((*pair, 1) for pair in set(pairs) if buckets.count(pair[0]) > 1)
 
