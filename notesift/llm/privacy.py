@@ -251,7 +251,7 @@ def _revealing_terms(
         .join(F.broadcast(holders.select("octave").distinct()), "octave", "left_semi")
     )
     meetings = materialize(
-        attach(_distinct_terms(exposed), candidates, "term", spread_by=["key"])
+        lookup_join(_distinct_terms(exposed), candidates, ["term"], spread_by=["key"])
         .join(holders, ["key", "octave"])
         .where(_may_reveal(F.col("n_term"), policy))
     )
