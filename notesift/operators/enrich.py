@@ -83,6 +83,12 @@ def embed_sentences(
     return encoder.embed(df, F.when(has_words(text, min_words), text))
 
 
+def label_sentences(sentences: DataFrame, models: TextModels | None = None) -> DataFrame:
+    """Add the sentiment, intent and roles. Rows do not meet, so later filters reach the scan."""
+    parsed = (models or TextModels()).with_missing_outputs(sentences)
+    return parsed.transform(top_label).transform(intent_from_logits).transform(extract_roles)
+
+
 def enrich(
     sentences: DataFrame,
     encoder: Encoder,
@@ -90,8 +96,7 @@ def enrich(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The 17 enriched columns and those to `keep`. `models` supply the missing raw outputs."""
-    parsed = (models or TextModels()).with_missing_outputs(sentences)
-    labelled = parsed.transform(top_label).transform(intent_from_logits).transform(extract_roles)
+    labelled = label_sentences(sentences, models)
     return embed_sentences(labelled, encoder).select(*ENRICHED.names, *keep)
 
 

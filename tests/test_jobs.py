@@ -1,6 +1,7 @@
 import itertools
 import json
 import os
+import re
 
 import pytest
 from pyspark import TaskContext
@@ -29,6 +30,7 @@ from tests.support import (
     at,
     failing_on,
     frame,
+    physical_plan,
     rows,
     sentence,
     write_files,
@@ -147,6 +149,14 @@ def test_a_backfill_gathers_the_rows_of_one_ingest(spark, small):
         assert 0.2 <= row.intent_score <= 1 and len(row.agent) == len(row.lemma)
 
 
+def test_each_chunk_of_a_backfill_reads_only_its_own_records(spark, folder, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    backfill = Backfill(Inputs(spark, folder), Table(spark, str(tmp_path)), *JANUARY, chunks=3)
+    for chunk in backfill.begin():
+        filters = re.findall(r"PartitionFilters: \[.*?]", physical_plan(backfill.chunk_rows(chunk)))
+        assert len(filters) == 1 and f"= {chunk})" in filters[0]
+
+
 def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, folder, tmp_path):
     def backfill(models):
         inputs = Inputs(spark, folder, models=models)
