@@ -32,6 +32,7 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    min_hot_rows: int = 0,
 ) -> DataFrame:
     """An inner or left join of `rows`, whose keys may be hot, to a `lookup` with few rows per key.
 
@@ -39,8 +40,10 @@ def lookup_join(
     their rows are spread over tasks by a hash of `spread_by`, and only their lookup rows are
     repeated. A hash, unlike a random salt, sends a row to the same task when a lost one is
     redone. Exact copies share a salt; adaptive execution splits their partition if need be.
+    A key with fewer than about `min_hot_rows` rows is not salted, whatever its share.
     """
-    hot = None if rows.isStreaming or _is_broadcast(lookup) else _hot_keys(rows.select(*keys))
+    needs_no_salt = rows.isStreaming or _is_broadcast(lookup)
+    hot = None if needs_no_salt else _hot_keys(rows.select(*keys), min_hot_rows)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
@@ -87,7 +90,7 @@ def _is_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
+def _hot_keys(keys: DataFrame, min_rows: int) -> DataFrame | None:
     """The keys that need more than one salt, with their number of `_salts`; None if none does.
 
     A key gets salts in proportion to its share of a sample. There are only so many salts per
@@ -97,6 +100,7 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     all_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
     salts = F.ceil(F.col("count") * all_salts / counts.agg(F.sum("count")).scalar())
-    hot = counts.select(*keys.columns, salts.alias("_salts")).where("_salts > 1")
+    large = counts.where(F.col("count") >= min_rows * _SAMPLE_SHARE)
+    hot = large.select(*keys.columns, salts.alias("_salts")).where("_salts > 1")
     found = [json.loads(row[0]) for row in hot.select(F.to_json(F.struct("*"))).collect()]
     return constant_frame(spark, found, hot.schema.simpleString()) if found else None
