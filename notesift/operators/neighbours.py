@@ -1,12 +1,15 @@
 """For each new sentence, about the most similar sentences in other documents.
 
-This is a layered inverted-file search done with joins. Random stored sentences serve as pivots,
+This is a layered inverted-file search. Random stored sentences serve as the pivots of its cells,
 and each stored sentence belongs to the cell of its nearest one. While cells are large, each is
 divided again by pivots of its own. In every layer a new sentence keeps its few nearest pivots
 among those of its cells above, and it is compared with every sentence of the cells that it ends
 in. So its cost grows with the logarithm of the history, and the choice of cells is the only
 approximation. A crowded cell is cut into tiles, so that no task's work depends on it, and a tile
 gives back only the best few matches of each sentence.
+
+Embeddings are most of the bytes, so they are shuffled once, to their tiles. The pivots of the first
+two layers are a sample of bounded size that is broadcast; only further layers are joined.
 """
 
 import math
@@ -16,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -24,10 +27,12 @@ from notesift.functions.matrices import row_blocks, to_lists, to_matrix
 from notesift.functions.vectors import NORM_TOLERANCE
 from notesift.operators.sampling import is_drawn
 from notesift.schemas import DOCUMENT_KEY, EMBEDDING_DIM, SENTENCE_KEY
-from notesift.skew import lookup_join, top_per_group
+from notesift.skew import keys_fit_broadcast, lookup_join, top_per_group
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import materialize
 
+MAX_BROADCAST_BYTES = 128 << 20
+
 _MATCH_KEY = [f"match_{name}" for name in SENTENCE_KEY]
 _KEY_FIELDS = "source string, source_id string, sentence_pos int"
 _PACKED = f"{_KEY_FIELDS}, vector binary"
@@ -47,18 +52,23 @@ def similar_sentences(
     cell_rows: int = 256,
     fanout: int = 1024,
     tile_rows: int = 20_000,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The `count` best matches found for each new sentence, ranked by their true score.
 
     Both tables need unique sentence keys; only embeddings of norm 1 take part. More `probes` or
     `cell_rows` find better matches at more cost. Each layer has up to `fanout` times the cells
-    of the one above.
+    of the one above, and the pivots of the second take up to about `max_broadcast_bytes`.
     """
-    corpus = materialize(_without_surplus_copies(_packed(stored, dim), count))
+    corpus = _without_surplus_copies(_packed(stored, dim), count)
     if size := corpus.count():
         search = partial(_best_in_tile, count, _reserve(corpus, count))
         cells = min(fanout, math.ceil(size / cell_rows))
-        nearest = _top_cell_finder(corpus, cells, size)
+        top, below = _top_pivots(corpus, cells, size), None
+        finer = min(cells * fanout, size // cell_rows, max_broadcast_bytes // top[0].nbytes)
+        if size > 4 * cell_rows * cells and finer > cells:
+            cells, below = finer, _second_pivots(corpus, finer / size)
+        nearest = _cell_finder(new.sparkSession, top, below)
         queries = materialize(_packed(new, dim).withColumn("cell", F.explode(nearest(probes))))
         corpus = materialize(corpus.withColumn("cell", nearest(1)[0]))
         while size > 4 * cell_rows * cells and fanout > 1:
@@ -102,12 +112,22 @@ def _without_surplus_copies(corpus: DataFrame, count: int) -> DataFrame:
     """Of equal embeddings keep `count` per document and twice that in all.
 
     Whichever document is ruled out, `count` copies remain if that many exist, so no score is
-    lost. A mass mailing, which no pivots could divide, then no longer fills a cell.
+    lost. A mass mailing, which no pivots could divide, then no longer fills a cell. Digests are
+    counted first, so that only embeddings with more than `count` copies are shuffled for this.
     """
     digests = {"_hash": F.xxhash64("vector"), "_checksum": F.crc32("vector")}
-    copies = corpus.withColumns(digests)
-    per_document = top_per_group(copies, [*digests, *DOCUMENT_KEY], ["sentence_pos"], count)
-    return top_per_group(per_document, [*digests], SENTENCE_KEY, 2 * count).select(*corpus.columns)
+    rows = materialize(corpus.withColumns(digests))
+
+    def thinned(copies: DataFrame) -> DataFrame:
+        per_document = top_per_group(copies, [*digests, *DOCUMENT_KEY], ["sentence_pos"], count)
+        in_all = top_per_group(per_document, [*digests], SENTENCE_KEY, 2 * count)
+        return materialize(in_all.select(*corpus.columns))
+
+    common = materialize(rows.groupBy(*digests).count().where(F.col("count") > count).drop("count"))
+    if not keys_fit_broadcast(common):
+        return thinned(rows)
+    rare, copied = (rows.join(F.broadcast(common), [*digests], how) for how in ("anti", "semi"))
+    return rare.select(*corpus.columns).union(thinned(copied))
 
 
 def _reserve(corpus: DataFrame, count: int) -> pa.Table:
@@ -121,21 +141,68 @@ def _reserve(corpus: DataFrame, count: int) -> pa.Table:
     return first.union(last).distinct().toArrow()
 
 
-def _top_cell_finder(corpus: DataFrame, cells: int, size: int) -> Callable[[int], Column]:
-    """Broadcast at most `cells` pivots, and return a function for a vector's nearest ones."""
+def _top_pivots(corpus: DataFrame, cells: int, size: int) -> np.ndarray:
+    """At most `cells` vectors, drawn at random."""
     drawn = corpus.where(is_drawn(SENTENCE_KEY, min(1.0, (2 * cells + 64) / size), "pivots"))
-    pivots = _unpacked(drawn.orderBy(F.xxhash64(*SENTENCE_KEY)).limit(cells).toArrow())
-    shared = corpus.sparkSession.sparkContext.broadcast(pivots)
+    return _unpacked(drawn.orderBy(F.xxhash64(*SENTENCE_KEY)).limit(cells).toArrow())
+
+
+def _second_pivots(corpus: DataFrame, pivot_share: float) -> np.ndarray | None:
+    drawn = _drawn_pivots(corpus, pivot_share)
+    found = drawn.select("vector", F.xxhash64(*SENTENCE_KEY).alias("turn")).toArrow()
+    return _unpacked(found.sort_by("turn")) if found.num_rows else None
+
+
+def _drawn_pivots(corpus: DataFrame, pivot_share: float) -> DataFrame:
+    return corpus.where(is_drawn(SENTENCE_KEY, pivot_share, f"pivots:{pivot_share}"))
+
+
+def _cell_finder(
+    spark: SparkSession, top: np.ndarray, below: np.ndarray | None
+) -> Callable[[int], Column]:
+    """Broadcast one or two layers of pivots, and return a function for a vector's nearest cells."""
+    if below is None:
+        find, layers = _nearest, (top,)
+    else:
+        parents = _nearest(below, top)[:, 0]
+        order = np.argsort(parents, kind="stable")
+        starts = np.searchsorted(parents[order], np.arange(len(top) + 1))
+        find, layers = _nearest_subcells, (top, below[order], starts)
+    shared = spark.sparkContext.broadcast(layers)
 
     def nearest(wanted: int) -> Column:
         def nearest_cells_batch(vectors: pa.Array) -> pa.Array:
-            return to_lists(_nearest(_unpacked(vectors), shared.value, wanted))
+            return to_lists(find(_unpacked(vectors), *shared.value, wanted))
 
-        return F.arrow_udf(nearest_cells_batch, ArrayType(LongType()))("vector")
+        return F.array_remove(F.arrow_udf(nearest_cells_batch, ArrayType(LongType()))("vector"), -1)
 
     return nearest
 
 
+def _nearest_subcells(
+    vectors: np.ndarray, top: np.ndarray, below: np.ndarray, starts: np.ndarray, count: int
+) -> np.ndarray:
+    """Each vector's `count` nearest cells within its `count` nearest top cells, padded with -1.
+
+    The pivots of top cell n begin at `below[starts[n]]`. A top cell without any is kept whole,
+    under a number after theirs.
+    """
+    above = _nearest(vectors, top, count)
+    cells = np.full((*above.shape, count), -1)
+    nearness = np.full(cells.shape, -np.inf, np.float32)
+    order = np.argsort(above, axis=None)
+    parents, firsts = np.unique(above.flat[order], return_index=True)
+    for parent, places in zip(parents, np.split(order, firsts[1:]), strict=True):
+        rows, probe = np.divmod(places, above.shape[1])
+        members, pivots = vectors[rows], below[starts[parent] : starts[parent + 1]]
+        for rank, nearest in enumerate(_nearest(members, pivots, count).T):
+            cells[rows, probe, rank] = starts[parent] + nearest
+            nearness[rows, probe, rank] = np.einsum("ij,ij->i", members, pivots[nearest])
+    best = np.argsort(-nearness.reshape(len(vectors), -1), kind="stable")[:, :count]
+    undivided = np.where(starts[above] == starts[above + 1], len(below) + above, -1)
+    return np.hstack([np.take_along_axis(cells.reshape(len(vectors), -1), best, 1), undivided])
+
+
 def _divide_cells(
     queries: DataFrame, corpus: DataFrame, pivot_share: float, probes: int, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +211,7 @@ def _divide_cells(
     One without any stays as it is. If they fill several tiles, a stored sentence joins its
     nearest pivot in each.
     """
-    drawn = corpus.where(is_drawn(SENTENCE_KEY, pivot_share, f"pivots:{pivot_share}"))
+    drawn = _drawn_pivots(corpus, pivot_share)
     pivots = materialize(drawn.withColumn("subcell", F.xxhash64("cell", *SENTENCE_KEY)))
 
     def descended(side: DataFrame, count: int) -> DataFrame:

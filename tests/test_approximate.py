@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notesift.inputs import Inputs
-from notesift.operators import similarity, topic_reports
+from notesift.operators import neighbours, similarity, topic_reports
 from notesift.operators.clustering import cluster_sentences
 from notesift.operators.neighbours import similar_sentences
 from notesift.queries import similarity as queries
@@ -167,3 +167,33 @@ def test_scoring_against_a_vector_or_a_phrase(spark, compass):
     for query in ([0, 0], "south"):
         with pytest.raises(ValueError, match="zero"):
             similarity.cosine_score(table, query, compass)
+
+
+def test_two_layers_of_cells_are_found_without_shuffling_embeddings(spark, monkeypatch):
+    angles = {f"d{n}": [n / 100] for n in range(600)} | {f"mailing{n}": [6.1] for n in range(30)}
+    stored, ranked, tiled = on_a_circle(spark, angles), [], []
+    top_per_group, in_tiles = neighbours.top_per_group, neighbours._in_tiles
+
+    def ranking(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    def tiling(left, right, *arguments):
+        tiled.append(right.count())
+        return in_tiles(left, right, *arguments)
+
+    monkeypatch.setattr(neighbours, "top_per_group", ranking)
+    monkeypatch.setattr(neighbours, "_in_tiles", tiling)
+    new = on_a_circle(spark, {"fresh": [0.333, 2.001, 6.1]})
+    assert share_of_best_score(new, stored, dim=2, fanout=6, cell_rows=16) == pytest.approx(1)
+    assert ranked == [30, 30] and tiled == [610]
+
+
+def test_pivots_and_copies_too_many_to_broadcast_are_joined(spark, monkeypatch):
+    angles = {f"d{n}": [n / 100] for n in range(600)} | {f"mailing{n}": [6.1] for n in range(30)}
+    stored, new = on_a_circle(spark, angles), on_a_circle(spark, {"fresh": [0.333, 2.001, 5.508]})
+    options = {"dim": 2, "fanout": 6, "cell_rows": 16, "tile_rows": 50}
+    sent = sorted(similar_sentences(new, stored, **options).collect())
+    monkeypatch.setattr(neighbours, "keys_fit_broadcast", lambda keys: False)
+    joined = similar_sentences(new, stored, max_broadcast_bytes=0, **options)
+    assert sorted(joined.collect()) == sent
