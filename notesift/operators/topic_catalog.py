@@ -4,12 +4,13 @@
 rules cannot match without some lemma or string. Such rules are kept as rows of an inverted table,
 the sentences' own terms are joined to it, and a rule is tested only on the sentences that it meets
 there. The remaining rules run in the plan as usual, so any valid rule gets exactly its matches.
+Only the Similarity phrases are all scored for every sentence, by a single matrix product.
 """
 
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from notesift.functions.columns import let, with_computed
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RULES_PER_SLICE, RuleBook
-from notesift.rules.steps import STEP, follows_steps, rule_steps
+from notesift.rules.steps import STEP, SimilarityTests, follows_steps, rule_steps
 from notesift.rules.terms import LEMMA, TEXT, Term, required_terms
 from notesift.schemas import SENTENCE_KEY
 from notesift.skew import lookup_join
@@ -37,11 +38,15 @@ _ENTRY = pa.schema(
 
 @dataclass(frozen=True)
 class TopicCatalog:
-    """The inverted table, if any rule requires a term, and the books of the `other_rules`."""
+    """The inverted table, if any rule requires a term, and the books of the `other_rules`.
+
+    `similarity_bits` settles the Similarity leaves of the inverted table for a sentence.
+    """
 
     entries: DataFrame | None
     gram_lengths: frozenset[int]
     other_rules: list[RuleBook]
+    similarity_bits: Column
 
     @classmethod
     def of(
@@ -56,8 +61,9 @@ class TopicCatalog:
         at most `max_broadcast_bytes`, and is joined by term otherwise.
         """
         spark, stored, size, lengths, others = rules.sparkSession, [], 0, set(), []
+        tests = SimilarityTests()
         for book in RuleBook.slices(rules, encoder, _RULES_AT_ONCE):
-            entries, unfiled = _file_rules(book.require_valid())
+            entries, unfiled = _file_rules(book.require_valid(), tests)
             others += [definition for definition in book.definitions if definition[0] in unfiled]
             lengths |= {len(entry["gram"]) for entry in entries if entry["kind"] == TEXT}
             if entries:
@@ -71,7 +77,7 @@ class TopicCatalog:
             inverted = F.broadcast(inverted) if size <= max_broadcast_bytes else inverted
         starts = range(0, len(others) or 1, RULES_PER_SLICE)
         books = [RuleBook(spark, others[n : n + RULES_PER_SLICE], encoder) for n in starts]
-        return cls(inverted, frozenset(lengths), books)
+        return cls(inverted, frozenset(lengths), books, tests.passed(spark))
 
 
 def catalog_candidates(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame:
@@ -79,8 +85,11 @@ def catalog_candidates(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame
     lemmas = F.transform(F.array_compact("lemma"), lambda lemma: F.xxhash64(F.lit(LEMMA), lemma))
     grams = (_gram_hashes(F.col("lowered"), length) for length in sorted(catalog.gram_lengths))
     terms = F.array_distinct(F.flatten(F.array_compact(F.array(lemmas, *grams))))
-    lowered = with_computed(sentences, "lowered", F.lower("sentence_text"))
-    probes = lowered.withColumn("term", F.explode(terms))
+    scored = sentences.withColumn("similarity_bits", catalog.similarity_bits)
+    lowered = with_computed(scored, "lowered", F.lower("sentence_text"))
+    # Apart from the lambdas, the generator is compiled with the join and copies no row per term.
+    # An inner one would make Spark add a size filter that finds the terms again.
+    probes = lowered.withColumn("term", terms).withColumn("term", F.explode_outer("term"))
     met = lookup_join(probes, catalog.entries, ["term"], spread_by=SENTENCE_KEY)
     return met.where(F.col("needle").isNull() | F.contains("lowered", "needle"))
 
@@ -95,13 +104,15 @@ def tag_catalog(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame:
         for book in catalog.other_rules
     ]
     if catalog.entries is not None:
-        matches = catalog_candidates(sentences, catalog).where(follows_steps(F.col("steps")))
-        found.append(matches.select(*SENTENCE_KEY, "topic"))
+        follows = follows_steps(F.col("steps"), F.col("similarity_bits"))
+        # As a condition of the join, the lambdas would keep it from being compiled.
+        tested = with_computed(catalog_candidates(sentences, catalog), "matches", follows)
+        found.append(tested.where("matches").select(*SENTENCE_KEY, "topic"))
     by_sentence = reduce(DataFrame.union, found).groupBy(*SENTENCE_KEY)
     return by_sentence.agg(F.sort_array(F.collect_set("topic")).alias("topics"))
 
 
-def _file_rules(book: RuleBook) -> tuple[list[dict], set[str]]:
+def _file_rules(book: RuleBook, tests: SimilarityTests) -> tuple[list[dict], set[str]]:
     """The book's entries, and the names of the topics with a rule that requires no term."""
     needs = [(topic, required_terms(topic.rule)) for topic in book.topics]
     unfiled = {topic.name for topic, terms in needs if terms is None}
@@ -113,7 +124,7 @@ def _file_rules(book: RuleBook) -> tuple[list[dict], set[str]]:
             "gram": min(_grams(term), key=crowding.get),
             "needle": term.value if term.kind == TEXT else None,
             "topic": topic.name,
-            "steps": rule_steps(topic.rule, book.vector),
+            "steps": rule_steps(topic.rule, partial(tests.place, vector_of=book.vector)),
         }
         for topic, terms in filed
         for term in terms

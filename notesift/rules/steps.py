@@ -2,17 +2,21 @@
 
 A rule is the list of its leaves, each naming the leaf to try next if it holds and if it does not.
 With negations moved down to the leaves, unknown and false lead the same way, so this gives the
-matches of three-valued logic. A leaf whose outcome cannot matter is never tried.
+matches of three-valued logic. A leaf whose outcome cannot matter is never tried, except that the
+Similarity leaves are settled for a sentence beforehand, all at once.
 """
 
+import math
 from collections.abc import Callable
 from datetime import datetime, time
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from notesift.functions.matrices import dot_products, row_blocks, to_lists
 from notesift.rules.tree import Group, Leaf
 from notesift.schemas import SOURCE_CODES
 
@@ -23,19 +27,62 @@ STEP = pa.struct(
         "values": pa.list_(pa.string()),
         "sign": pa.int32(),
         "midnight": pa.timestamp("us"),
-        "vector": pa.list_(pa.float64()),
-        "threshold": pa.float64(),
-        **dict.fromkeys(("number", "if_true", "if_not"), pa.int32()),
+        **dict.fromkeys(("word", "bit", "number", "if_true", "if_not"), pa.int32()),
     }
 )
 
 _MATCH, _NO_MATCH = -1, -2
 # Members are tried in order of cost. A group counts as a pattern.
-_COSTS = {"Source": 0, "Sentiment": 0, "Intent": 0, "Date": 0, "Lemma": 1, "Similarity": 3}
+_COSTS = {"Source": 0, "Sentiment": 0, "Intent": 0, "Date": 0, "Similarity": 0, "Lemma": 1}
+_WORD_BITS = 64
+_SCORES_PER_BLOCK = 1 << 19
 
 
-def rule_steps(rule: Group, vector_of: Callable[[str], np.ndarray]) -> list[dict]:
-    """The rule as values of `STEP`, in the order in which they may be tried."""
+class SimilarityTests:
+    """The distinct Similarity leaves of many rules, each of which gets one bit per sentence.
+
+    One matrix product scores a sentence against hundreds of phrases in the time that an array
+    lambda takes for one. Only the bits then go along to the rules that the sentence meets, and not
+    its embedding. The phrases' vectors are broadcast, at 8 bytes per value.
+    """
+
+    def __init__(self):
+        self._vectors: dict[str, np.ndarray] = {}
+        self._places: dict[tuple[str, int, float, bool], int] = {}
+
+    def place(self, leaf: Leaf, negated: bool, vector_of: Callable[[str], np.ndarray]) -> int:
+        """The bit that is set where the leaf is true or, if `negated`, where it is false."""
+        phrase, threshold = leaf.value
+        self._vectors.setdefault(phrase, vector_of(phrase))
+        return self._places.setdefault((phrase, _sign(leaf), threshold, negated), len(self._places))
+
+    def passed(self, spark: SparkSession) -> Column:
+        """The bits of `embedding`, in words of 64. An unknown outcome sets none."""
+        if not self._places:
+            return F.array().cast("array<long>")
+        phrases, *settings = zip(*self._places, strict=True)
+        numbers = {phrase: number for number, phrase in enumerate(self._vectors)}
+        tests = [*self._vectors.values()], [numbers[phrase] for phrase in phrases], *settings
+        shared = spark.sparkContext.broadcast([np.array(values) for values in tests])
+
+        def passed_batch(embeddings: pa.Array) -> pa.Array:
+            vectors, used, signs, thresholds, negated = shared.value
+            words = np.zeros((len(embeddings), math.ceil(len(used) / _WORD_BITS)), "<i8")
+            for block in row_blocks(len(embeddings), len(used), _SCORES_PER_BLOCK):
+                scores = dot_products(embeddings[block], vectors).take(used, axis=1)
+                holds = ((signs * scores > signs * thresholds) != negated) & ~np.isnan(scores)
+                packed = np.packbits(holds, axis=1, bitorder="little")
+                words.view(np.uint8)[block, : packed.shape[1]] = packed
+            return to_lists(words)
+
+        return F.arrow_udf(passed_batch, ArrayType(LongType()))("embedding")
+
+
+def rule_steps(rule: Group, bit_of: Callable[[Leaf, bool], int]) -> list[dict]:
+    """The rule as values of `STEP`, in the order in which they may be tried.
+
+    `bit_of` gives the place of a Similarity leaf, negated or not, among `SimilarityTests`.
+    """
     sizes: dict[Group | Leaf, int] = {}
     for group, _ in reversed(rule.signed_groups()):
         sizes[group] = sum(sizes.get(member, 1) for member in group.members)
@@ -44,7 +91,7 @@ def rule_steps(rule: Group, vector_of: Callable[[str], np.ndarray]) -> list[dict
         node, negated, number, (if_true, if_not) = pending.pop()
         if isinstance(node, Leaf):
             ways = {"number": number, "if_true": if_true, "if_not": if_not}
-            steps.append(_test(node, negated, vector_of) | ways)
+            steps.append(_test(node, negated, bit_of) | ways)
             continue
         negated, end = negated != node.negated, number + sizes[node]
         for member in sorted(node.members, key=lambda m: _COSTS.get(getattr(m, "kind", ""), 2)):
@@ -55,43 +102,44 @@ def rule_steps(rule: Group, vector_of: Callable[[str], np.ndarray]) -> list[dict
     return sorted(steps, key=lambda step: step["number"])
 
 
-def follows_steps(steps: Column) -> Column:
-    """Whether an enriched sentence matches the rule that `steps` stand for; never null."""
+def follows_steps(steps: Column, passed: Column) -> Column:
+    """Whether an enriched sentence matches the rule that `steps` stand for; never null.
+
+    `passed` holds the sentence's bits from `SimilarityTests`.
+    """
 
     def advance(number: Column, step: Column) -> Column:
-        onward = F.when(_outcome(step) == step["wanted"], step["if_true"]).otherwise(step["if_not"])
+        holds = _outcome(step, passed) == step["wanted"]
+        onward = F.when(holds, step["if_true"]).otherwise(step["if_not"])
         return F.when(number == step["number"], onward).otherwise(number)
 
     return F.aggregate(steps, F.lit(0), advance) == _MATCH
 
 
-def _test(leaf: Leaf, negated: bool, vector_of: Callable[[str], np.ndarray]) -> dict:
+def _sign(leaf: Leaf) -> int:
+    return -1 if leaf.operator in ("before", "less") else 1
+
+
+def _test(leaf: Leaf, negated: bool, bit_of: Callable[[Leaf, bool], int]) -> dict:
     test = {"kind": leaf.kind, "wanted": leaf.operator.startswith("not_") == negated}
-    sign = -1 if leaf.operator in ("before", "less") else 1
     if leaf.kind == "Date":
-        return test | {"sign": sign, "midnight": datetime.combine(leaf.value, time())}
+        return test | {"sign": _sign(leaf), "midnight": datetime.combine(leaf.value, time())}
     if leaf.kind == "Similarity":
-        phrase, threshold = leaf.value
-        return test | {"sign": sign, "vector": vector_of(phrase), "threshold": threshold}
+        word, bit = divmod(bit_of(leaf, negated), _WORD_BITS)
+        return test | {"wanted": True, "word": word, "bit": bit}
     if leaf.kind == "Source":
         return test | {"values": [SOURCE_CODES[name] for name in leaf.value]}
     return test | {"values": [leaf.value] if leaf.kind == "Regex" else leaf.value}
 
 
-def _outcome(step: Column) -> Column:
-    """True, false or unknown for the step's leaf, before any negation."""
+def _outcome(step: Column, passed: Column) -> Column:
+    """True, false or unknown for the step's leaf. Only a Similarity has its negation applied."""
     values, sign = step["values"], step["sign"]
     created, midnight = F.col("createdatetime"), step["midnight"]
-
-    def passes(score: Column) -> Column:
-        # A missing or surplus value has made the sum null, and any other damage NaN or infinite.
-        return F.when(F.abs(score) < np.inf, sign * score > sign * step["threshold"])
-
-    products = F.zip_with("embedding", step["vector"], lambda own, other: own * other)
     outcomes = {
         "Lemma": F.arrays_overlap(F.array_compact("lemma"), values),
         "Regex": F.rlike("sentence_text", values[0]),
-        "Similarity": F.aggregate(products, F.lit(0.0), lambda total, term: total + term, passes),
+        "Similarity": F.getbit(F.get(passed, step["word"]), step["bit"]) == 1,
         "Source": F.array_contains(values, F.col("source")),
         "Sentiment": F.array_contains(values, F.col("sentiment")),
         "Intent": F.array_contains(values, F.col("intent_type")),

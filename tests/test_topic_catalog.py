@@ -1,6 +1,7 @@
 import json
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -137,3 +138,19 @@ def test_no_rules_give_no_tags_and_an_invalid_one_fails(spark):
     assert rows(tag_catalog(stored, TopicCatalog.of(rule_table(spark, {}))), "topics") == [([],)]
     with pytest.raises(InvalidRule, match="OPEN"):
         TopicCatalog.of(rule_table(spark, {"OPEN": every(leaf("Regex", "match", "fee)"))}))
+
+
+def test_similarities_are_settled_before_a_sentence_meets_its_rules(spark, compass):
+    vectors = [[1.0, 0.0], [0.5, 0.5], [0.0, -1.0], [0.0, 0.0], [None, 1.0], [1.0], None]
+    built = [sentence("d", n, lemma=["pay"], embedding=vector) for n, vector in enumerate(vectors)]
+    stored, pays = frame(spark, TAGGED, built), leaf("Lemma", "in", "pay")
+    cases = product((every, neither), ("east", "north"), range(-5, 6), ("greater", "less"))
+    rules = {
+        f"TOPIC_{n}": every(pays, group(similar_to(phrase, tenths / 10, operator)))
+        for n, (group, phrase, tenths, operator) in enumerate(cases)
+    }
+    tagged = tag_catalog(stored, TopicCatalog.of(rule_table(spark, rules), compass))
+    testing = [line for line in physical_plan(tagged).splitlines() if "aggregate(steps" in line]
+    assert testing and not any("embedding" in line or "Join" in line for line in testing)
+    expected = tag_topics(stored, RuleBook.of(spark, rules, compass))
+    assert rows(tagged) == rows(expected, *SENTENCE_KEY, "topics")
