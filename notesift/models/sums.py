@@ -11,7 +11,10 @@ _MAX_COLLECTED_TASKS = 8
 
 
 def summed_over_rows(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
+    rows: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    max_collected_tasks: int = _MAX_COLLECTED_TASKS,
 ) -> np.ndarray:
     """One pass in which each task calls `add(total, batch)` on its own zeros of that `shape`.
 
@@ -23,10 +26,10 @@ def summed_over_rows(
         for batch in batches:
             add(total, batch)
         slots = np.flatnonzero(total)
-        yield pa.record_batch({"slot": slots, "addend": total.flat[slots]})
+        yield pa.record_batch({"slot": slots.astype(np.int32), "addend": total.flat[slots]})
 
-    sums = rows.mapInArrow(task_sum, "slot long, addend double")
-    if rows.rdd.getNumPartitions() > _MAX_COLLECTED_TASKS:
+    sums = rows.mapInArrow(task_sum, "slot int, addend double")
+    if rows.rdd.getNumPartitions() > max_collected_tasks:
         sums = sums.groupBy("slot").sum("addend")
     total = np.zeros(shape)
     np.add.at(total.ravel(), *(column.to_numpy() for column in sums.toArrow()))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,12 +17,12 @@ from pyspark.sql import functions as F
 
 from notesift.functions.columns import text_literal
 from notesift.functions.text import TOKEN_PATTERN
+from notesift.models.regression import fit_regression
 from notesift.sources.readers import literal_frame
 from notesift.sources.workspace import checkpoint
 
 TERM_SLOTS = 1 << 14
 
-_MAX_ITERATIONS = 300
 # Each label gets one empty text of this weight, so that the model has all labels and finite
 # intercepts even if some or all of them have no example.
 _ANCHOR_WEIGHT = 1e-6
@@ -82,14 +81,8 @@ class TermTable:
     def fit(self, point: GridPoint) -> TermModel:
         """Fit one model. Threads may do so at the same time."""
         weighting = self._weighting[point.max_ngram]
-        regression = LogisticRegression(
-            family="multinomial",
-            labelCol="label_id",
-            weightCol="weight",
-            regParam=point.penalty,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(weighting.transform(self._train))
+        counts, scales = weighting.getInputCol(), weighting.idf.toArray()
+        regression = fit_regression(self._train, counts, scales, point.penalty)
         stages = [*self._counting([point.max_ngram]), weighting, regression]
         return TermModel(PipelineModel(stages), self._labels)
 

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from notesift.inputs import Inputs
-from notesift.models import term_pipeline
+from notesift.models import regression, term_pipeline
 from notesift.models.classifier import ModelStore
 from notesift.models.suite import TextModels
 from notesift.models.term_pipeline import GridPoint, TermTable
@@ -100,3 +101,27 @@ def test_a_grid_without_sound_points_is_refused(spark, splits, tmp_path):
     for grid in ([], [GridPoint(0, 1.0)], [GridPoint(1, -1.0)]):
         with pytest.raises(ValueError, match="grid"):
             run_tuning(splits, ModelStore(spark, str(tmp_path)), grid=grid)
+
+
+def test_rare_terms_take_few_passes_to_the_optimum_of_mllib(spark, monkeypatch):
+    texts = spark.range(3_000).selectExpr(
+        "concat('kind', id % 7 % 5, ' rare', int(3000 / (id + 1)), ' own', id) AS sentence_text",
+        "'train' AS split",
+        "int(if(id % 11 = 0, id, id % 7) % 5) AS label_id",
+    )
+    table, passes, summed = TermTable(texts, INTENTS, [1]), [], regression.summed_over_rows
+
+    def counted(*arguments, **options):
+        passes.append(options)
+        return summed(*arguments, **options)
+
+    monkeypatch.setattr(regression, "summed_over_rows", counted)
+    *weighting, fitted = table.fit(GridPoint(1, 1.0)).pipeline.stages
+    features = PipelineModel(weighting).transform(texts.coalesce(1))
+    solver = LogisticRegression(labelCol="label_id", regParam=1.0, standardization=False, tol=1e-9)
+    expected = solver.fit(features)
+    assert len(passes) < 20 < expected.summary.totalIterations
+    assert all(options == {"max_collected_tasks": 1} for options in passes)
+    for name in ("coefficientMatrix", "interceptVector"):
+        found, wanted = (getattr(model, name).toArray() for model in (fitted, expected))
+        assert np.allclose(found, wanted, rtol=0, atol=1e-3)
