@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from notesift.inputs import Inputs
 from notesift.operators.merge import merge_sentences
 from notesift.plans.history import import_history, run_merge
+from notesift.queries import history as queries
 from notesift.queries.scratch import named_history
 from notesift.schemas import ENRICHED, SENTENCE_KEY, TAGGED
 from notesift.sources.catalog import CatalogName
 from notesift.sources.tables import BY_MONTH, Table
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     frame,
     physical_plan,
@@ -21,6 +23,7 @@ from tests.support import (
     scans_under_shuffles,
     sentence,
     watched_writes,
+    write_inputs,
 )
 
 
@@ -123,3 +126,18 @@ def test_one_long_document_is_spread_over_all_buckets(spark):
 def test_buckets_need_a_name(spark, small, tmp_path):
     with pytest.raises(ValueError, match="publish"):
         import_history(Inputs(spark, small), Table(spark, str(tmp_path)), buckets=2)
+
+
+@pytest.fixture
+def twenty_buckets(spark, monkeypatch, tmp_path):
+    """Inputs whose history fills twenty buckets, all in one month."""
+    monkeypatch.setattr("notesift.plans.history.ROWS_PER_BUCKET", 100)
+    stored = [sentence(f"d{n // 4}", n % 4) for n in range(2_000)]
+    batch = [sentence("d0", 0, "Edited"), sentence("new")]
+    return write_inputs(spark, tmp_path, sentence_history=stored, sentence_batch=batch)
+
+
+def test_an_upsert_has_more_buckets_for_a_larger_history(spark, twenty_buckets):
+    result = queries.upsert_bucketed_history(spark, twenty_buckets)
+    assert_matches_sql(result, queries.UPSERT_BUCKETED_HISTORY_SQL, twenty_buckets)
+    assert len({re.search(r"_(\d+)\.c\d+\.", file)[1] for file in result.inputFiles()}) == 20
