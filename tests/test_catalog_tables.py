@@ -141,3 +141,9 @@ def test_an_upsert_has_more_buckets_for_a_larger_history(spark, twenty_buckets):
     result = queries.upsert_bucketed_history(spark, twenty_buckets)
     assert_matches_sql(result, queries.UPSERT_BUCKETED_HISTORY_SQL, twenty_buckets)
     assert len({re.search(r"_(\d+)\.c\d+\.", file)[1] for file in result.inputFiles()}) == 20
+
+
+def test_a_refresh_has_more_buckets_for_a_larger_history(spark, twenty_buckets):
+    result = queries.refresh_bucketed_documents(spark, twenty_buckets)
+    assert_matches_sql(result, queries.REFRESH_BUCKETED_DOCUMENTS_SQL, twenty_buckets)
+    assert sum("origin=history" in file for file in result.inputFiles()) == 20
