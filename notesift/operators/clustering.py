@@ -1,5 +1,7 @@
 """Clustering embeddings, to suggest topics that no rule covers yet."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -16,6 +18,9 @@ from notesift.rules.book import RuleBook
 from notesift.schemas import EMBEDDING_DIM, SENTENCE_KEY
 from notesift.sources.workspace import checkpoint
 
+# K-means holds a task's embeddings as doubles, which makes these 80 MB.
+VALUES_PER_TASK = 10_000_000
+
 
 def untagged(sentences: DataFrame, topics: RuleBook) -> DataFrame:
     """The sentences that no topic matches."""
@@ -31,8 +36,10 @@ def cluster_sentences(
     only if there are fewer distinct embeddings.
     """
     usable = sentences.where(is_unit_vector(F.col("embedding"), dim))
-    points = checkpoint(usable.select(*SENTENCE_KEY, "embedding"))
-    assigned, found = _k_means(points, clusters, seed)
+    points = usable.select(*SENTENCE_KEY, "embedding")
+    if tasks := _tasks_needed(sentences, math.ceil(VALUES_PER_TASK / dim)):
+        points = points.repartition(tasks, *SENTENCE_KEY)
+    assigned, found = _k_means(checkpoint(points), clusters, seed)
     measured = _with_distance(assigned, dim)
     # Among many copies, k-means can find too few centres. The farthest points then start new ones.
     for new_id in range(found, clusters):
@@ -46,6 +53,19 @@ def cluster_sentences(
     return measured.select(*SENTENCE_KEY, "cluster_id", "distance")
 
 
+def _tasks_needed(sentences: DataFrame, max_rows: int) -> int | None:
+    """Over how many tasks to deal the rows; None if no partition has more than `max_rows`.
+
+    Spark splits a scan by compressed bytes, which say little about the embeddings in a split.
+    """
+    sizes = sentences.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= max_rows:
+        return None
+    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(total / max_rows / cores)
+
+
 def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, int]:
     """The points with a `cluster_id` that counts from 0 without gaps, and the number of ids."""
     if clusters == 1 or points.isEmpty():
