@@ -157,6 +157,18 @@ def test_each_chunk_of_a_backfill_reads_only_its_own_records(spark, folder, tmp_
         assert len(filters) == 1 and f"= {chunk})" in filters[0]
 
 
+def test_a_chunk_that_lies_in_one_feed_file_is_enriched_by_many_tasks(spark, folder, tmp_path):
+    notes = spark.range(10_000, numPartitions=1).selectExpr(
+        "id", f"'{JANUARY[0]}' AS created", "1 AS pidm", "'Call' AS type", "'We met' AS text"
+    )
+    inputs = Inputs(spark, folder, {"mentor_notes": notes})
+    backfill = Backfill(inputs, Table(spark, str(tmp_path)), *JANUARY, chunks=3)
+    backfill.begin()
+    enriched = backfill.chunk_rows(0).where("source = 'MENTOR'")
+    sizes = rows(enriched.selectExpr("spark_partition_id() AS id").groupBy("id").count(), "count")
+    assert sum(size for (size,) in sizes) == 10_000 and max(sizes) <= (8_000,)
+
+
 def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, folder, tmp_path):
     def backfill(models):
         inputs = Inputs(spark, folder, models=models)
