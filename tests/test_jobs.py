@@ -3,6 +3,7 @@ import json
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from notesift.functions.dates import DateWindow
 from notesift.inputs import Inputs
 from notesift.models.suite import TextModels, pretrained
 from notesift.operators import serving
+from notesift.operators.enrich import enrich
 from notesift.operators.tagging import tag_topics
 from notesift.plans.backfill import Backfill
 from notesift.plans.enrich import run_enrich
@@ -169,6 +171,30 @@ def test_a_chunk_that_lies_in_one_feed_file_is_enriched_by_many_tasks(spark, fol
     assert sum(size for (size,) in sizes) == 10_000 and max(sizes) <= (8_000,)
 
 
+@pytest.mark.parametrize(("decimals", "share"), [(1, 0.8), (8, 0.95)])
+def test_a_backfill_stores_exact_embeddings_in_fewer_bytes(spark, tmp_path, decimals, share):
+    # Made up for the test: notes of random words, whose vectors are coarse or of full precision.
+    rng, words = np.random.default_rng(0), [f"word{n}" for n in range(200)]
+    vectors = rng.normal(size=(len(words), 384)).round(decimals).tolist()
+    note = {"created": at("2023-01-05 09:00"), "type": "Call"}
+    notes = [note | {"id": f"m{n}", "text": " ".join(rng.choice(words, 12))} for n in range(2_000)]
+    weights = [{"word": word, "embedding": vector} for word, vector in zip(words, vectors)]
+    folder = write_inputs(spark, tmp_path / "inputs", mentor_notes=notes, word_vectors=weights)
+    inputs, target = Inputs(spark, folder), Table(spark, str(tmp_path / "target"))
+    Backfill(inputs, target, *JANUARY, chunks=1).run()
+
+    plain = Table(spark, str(tmp_path / "plain"))
+    sentences = ingest(inputs.feeds(), DateWindow.of(*JANUARY), backfill=True)
+    plain.replace(enrich(sentences, inputs.encoder))
+    gathered = rows(target.read())
+    assert len(gathered) == len(notes) and gathered == rows(plain.read())
+
+    def stored_bytes(name):
+        return sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+
+    assert stored_bytes("target") < share * stored_bytes("plain")
+
+
 def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, folder, tmp_path):
     def backfill(models):
         inputs = Inputs(spark, folder, models=models)
