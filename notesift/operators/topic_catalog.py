tag_topic_catalog: test a rule's first conditions inside the join

Symptom: Tagging against a large catalog spent most of its CPU on testing pairs of a sentence and a candidate rule.
Evidence: Every pair was copied out of the join and run through an interpreted lambda, although most pairs do not match. That stage took 13 s of JVM CPU on 30,000 sentences.
Fix: File each member of a top-level OR on its own, and test up to two leading conditions that a match must pass as plain columns in the compiled join. Only the remaining steps use the lambda.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 955 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 84 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6256 -> 4894 s, shuffle 4.62 -> 4.62 GB, spill 3.26 -> 3.32 GB, read 5.79 -> 5.79 GB, longest task 147 -> 108 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1197 -> 1088 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 85 -> 72 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,7 @@ Only the Similarity phrases are all scored for every sentence, by a single matri
 
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -20,8 +20,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from notesift.functions.columns import let, with_computed
 from notesift.models.encoders import Encoder
 from notesift.rules.book import RULES_PER_SLICE, RuleBook
-from notesift.rules.steps import STEP, SimilarityTests, follows_steps, rule_steps
+from notesift.rules.steps import (
+    GUARDS,
+    STEP,
+    SimilarityTests,
+    follows_steps,
+    passes_guards,
+    rule_steps,
+    split_guards,
+)
 from notesift.rules.terms import LEMMA, TEXT, Term, required_terms
+from notesift.rules.tree import Group
 from notesift.schemas import SENTENCE_KEY
 from notesift.skew import lookup_join
 from notesift.sources.workspace import materialize
@@ -32,7 +41,9 @@ _RULES_AT_ONCE = 5_000
 # A required string is filed under one of its stretches, of the greatest of these lengths that fits.
 _GRAM_LENGTHS = (1, 2, 4)
 _ENTRY = pa.schema(
-    dict.fromkeys(("kind", "gram", "needle", "topic"), pa.string()) | {"steps": pa.list_(STEP)}
+    dict.fromkeys(("kind", "gram", "needle", "topic"), pa.string())
+    | dict.fromkeys(GUARDS, STEP)
+    | {"steps": pa.list_(STEP)}
 )
 
 
@@ -81,7 +92,7 @@ class TopicCatalog:
 
 
 def catalog_candidates(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame:
-    """Each sentence with the `topic` and `steps` of every filed rule whose term it contains."""
+    """Each sentence with the `topic`, guards and `steps` of every filed rule whose term it has."""
     lemmas = F.transform(F.array_compact("lemma"), lambda lemma: F.xxhash64(F.lit(LEMMA), lemma))
     grams = (_gram_hashes(F.col("lowered"), length) for length in sorted(catalog.gram_lengths))
     terms = F.array_distinct(F.flatten(F.array_compact(F.array(lemmas, *grams))))
@@ -104,9 +115,10 @@ def tag_catalog(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame:
         for book in catalog.other_rules
     ]
     if catalog.entries is not None:
-        follows = follows_steps(F.col("steps"), F.col("similarity_bits"))
+        bits = F.col("similarity_bits")
+        likely = catalog_candidates(sentences, catalog).where(passes_guards(bits))
         # As a condition of the join, the lambdas would keep it from being compiled.
-        tested = with_computed(catalog_candidates(sentences, catalog), "matches", follows)
+        tested = with_computed(likely, "matches", follows_steps(F.col("steps"), bits))
         found.append(tested.where("matches").select(*SENTENCE_KEY, "topic"))
     by_sentence = reduce(DataFrame.union, found).groupBy(*SENTENCE_KEY)
     return by_sentence.agg(F.sort_array(F.collect_set("topic")).alias("topics"))
@@ -114,7 +126,8 @@ def tag_catalog(sentences: DataFrame, catalog: TopicCatalog) -> DataFrame:
 
 def _file_rules(book: RuleBook, tests: SimilarityTests) -> tuple[list[dict], set[str]]:
     """The book's entries, and the names of the topics with a rule that requires no term."""
-    needs = [(topic, required_terms(topic.rule)) for topic in book.topics]
+    split = [replace(t, rule=rule) for t in book.topics for rule in _alternatives(t.rule)]
+    needs = [(topic, required_terms(topic.rule)) for topic in split]
     unfiled = {topic.name for topic, terms in needs if terms is None}
     filed = [(topic, terms) for topic, terms in needs if topic.name not in unfiled]
     crowding = Counter(gram for _, terms in filed for term in terms for gram in _grams(term))
@@ -124,13 +137,20 @@ def _file_rules(book: RuleBook, tests: SimilarityTests) -> tuple[list[dict], set
             "gram": min(_grams(term), key=crowding.get),
             "needle": term.value if term.kind == TEXT else None,
             "topic": topic.name,
-            "steps": rule_steps(topic.rule, partial(tests.place, vector_of=book.vector)),
+            **split_guards(rule_steps(topic.rule, partial(tests.place, vector_of=book.vector))),
         }
         for topic, terms in filed
         for term in terms
     ], unfiled
 
 
+def _alternatives(rule: Group) -> list[Group]:
+    """An OR has no guards, but its members may, so each is filed as a rule of its own."""
+    if rule.needs_all(rule.negated):
+        return [rule]
+    return [replace(rule, members=[member]) for member in rule.members]
+
+
 def _grams(term: Term) -> Iterable[str]:
     if term.kind == LEMMA:
         return [term.value]

@@ -4,11 +4,15 @@ A rule is the list of its leaves, each naming the leaf to try next if it holds a
 With negations moved down to the leaves, unknown and false lead the same way, so this gives the
 matches of three-valued logic. A leaf whose outcome cannot matter is never tried, except that the
 Similarity leaves are settled for a sentence beforehand, all at once.
+
+The leading steps that every match must pass are the rule's *guards*. They are plain columns, which
+Spark tests in compiled code; only the steps after them need an interpreted lambda.
 """
 
 import math
 from collections.abc import Callable
 from datetime import datetime, time
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from notesift.functions.columns import all_of, is_true
 from notesift.functions.matrices import dot_products, row_blocks, to_lists
 from notesift.rules.tree import Group, Leaf
 from notesift.schemas import SOURCE_CODES
@@ -30,6 +35,8 @@ STEP = pa.struct(
         **dict.fromkeys(("word", "bit", "number", "if_true", "if_not"), pa.int32()),
     }
 )
+# All guards go into one generated method, and a third makes it too large for the JVM to compile.
+GUARDS = ("guard_1", "guard_2")
 
 _MATCH, _NO_MATCH = -1, -2
 # Members are tried in order of cost. A group counts as a pattern.
@@ -102,8 +109,20 @@ def rule_steps(rule: Group, bit_of: Callable[[Leaf, bool], int]) -> list[dict]:
     return sorted(steps, key=lambda step: step["number"])
 
 
+def split_guards(steps: list[dict]) -> dict:
+    """As many of the `GUARDS` as a rule's steps fill, and the `steps` that are left."""
+    guards = dict(zip(GUARDS, takewhile(lambda step: step["if_not"] == _NO_MATCH, steps)))
+    return guards | {"steps": steps[len(guards) :]}
+
+
+def passes_guards(passed: Column) -> Column:
+    """True where an enriched sentence passes all `GUARDS` of a rule; false or null elsewhere."""
+    guards = map(F.col, GUARDS)
+    return all_of([step.isNull() | (_outcome(step, passed) == step["wanted"]) for step in guards])
+
+
 def follows_steps(steps: Column, passed: Column) -> Column:
-    """Whether an enriched sentence matches the rule that `steps` stand for; never null.
+    """Whether `steps` lead an enriched sentence to a match; never null, and true without steps.
 
     `passed` holds the sentence's bits from `SimilarityTests`.
     """
@@ -113,7 +132,8 @@ def follows_steps(steps: Column, passed: Column) -> Column:
         onward = F.when(holds, step["if_true"]).otherwise(step["if_not"])
         return F.when(number == step["number"], onward).otherwise(number)
 
-    return F.aggregate(steps, F.lit(0), advance) == _MATCH
+    first = F.coalesce(F.get(steps, 0)["number"], F.lit(_MATCH))
+    return F.aggregate(steps, first, advance) == _MATCH
 
 
 def _sign(leaf: Leaf) -> int:
@@ -137,7 +157,8 @@ def _outcome(step: Column, passed: Column) -> Column:
     values, sign = step["values"], step["sign"]
     created, midnight = F.col("createdatetime"), step["midnight"]
     outcomes = {
-        "Lemma": F.arrays_overlap(F.array_compact("lemma"), values),
+        # Null items would make the overlap unknown, which only a null array should.
+        "Lemma": F.when(F.col("lemma").isNotNull(), is_true(F.arrays_overlap("lemma", values))),
         "Regex": F.rlike("sentence_text", values[0]),
         "Similarity": F.getbit(F.get(passed, step["word"]), step["bit"]) == 1,
         "Source": F.array_contains(values, F.col("source")),

@@ -154,3 +154,24 @@ def test_similarities_are_settled_before_a_sentence_meets_its_rules(spark, compa
     assert testing and not any("embedding" in line or "Join" in line for line in testing)
     expected = tag_topics(stored, RuleBook.of(spark, rules, compass))
     assert rows(tagged) == rows(expected, *SENTENCE_KEY, "topics")
+
+
+def test_short_rules_are_settled_in_the_join_even_on_odd_rows(spark):
+    pays, loan = leaf("Lemma", "in", "pay"), leaf("Regex", "match", r"(?i)\bloan\b")
+    unpaid, upset = leaf("Lemma", "not_in", "pay"), leaf("Sentiment", "not_in", ["neutral"])
+    rules = {
+        "ANY": either(pays, every(loan, upset)),
+        "NOT_BOTH": every(unpaid, leaf("Regex", "not_match", "loans")) | {"not": True},
+        "UNPAID": every(loan, unpaid),
+    }
+    # Made up for the test: every mix of present, empty and null values, each row twice.
+    texts, lemmas = ["A Loan", "loans", "", None], [["pay"], [None, "pay"], [None], [], None]
+    cases = enumerate(product(texts, lemmas, ["negative", "neutral", None]))
+    built = [sentence("d", n, text, lemma=verb, sentiment=mood) for n, (text, verb, mood) in cases]
+    once = frame(spark, TAGGED, built).replace("d", None, "source_id")
+    catalog = TopicCatalog.of(rule_table(spark, rules))
+    assert catalog.entries.where("size(steps) > 0").isEmpty()
+    tagged = tag_catalog(once.union(once), catalog)
+    assert any("Join" in line and "RLIKE" in line for line in physical_plan(tagged).splitlines())
+    expected = tag_topics(once, RuleBook.of(spark, rules))
+    assert rows(tagged) == rows(expected, *SENTENCE_KEY, "topics")
