@@ -9,7 +9,7 @@ from notesift.functions.dates import month_of
 from notesift.schemas import MONTH
 from notesift.skew import keys_fit_broadcast
 from notesift.sources.tables import ORIGIN, Table, in_partitions
-from notesift.sources.workspace import short_lived
+from notesift.sources.workspace import cached, short_lived
 
 
 def replace_keys(
@@ -23,12 +23,14 @@ def replace_keys(
     if table.settled_head().properties.get("delivery") == delivery:
         return
     names, stored = keys.columns, table.read_with_origin()
-    if keys_fit_broadcast(keys):
-        keys = F.broadcast(keys)
-    old = stored.join(keys, names, "left_semi")
-    with short_lived(replacement(old)) as new:
-        month = month_of(F.col("createdatetime")).cast("string").alias(MONTH)
-        places = old.unionByName(new).select(ORIGIN, month).distinct()
-        affected = [place.asDict() for place in places.collect()]
-        kept = stored.where(in_partitions(affected)).join(keys, names, "left_anti")
-        table.replace_months(kept.unionByName(new), affected, delivery=delivery)
+    # Spark prunes no columns of a delivery, so each use of its keys would read all of it again.
+    with cached(keys):
+        if keys_fit_broadcast(keys):
+            keys = F.broadcast(keys)
+        old = stored.join(keys, names, "left_semi")
+        with short_lived(replacement(old)) as new:
+            month = month_of(F.col("createdatetime")).cast("string").alias(MONTH)
+            places = old.unionByName(new).select(ORIGIN, month).distinct()
+            affected = [place.asDict() for place in places.collect()]
+            kept = stored.where(in_partitions(affected)).join(keys, names, "left_anti")
+            table.replace_months(kept.unionByName(new), affected, delivery=delivery)

@@ -48,6 +48,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stored(df, fresh_path(df.sparkSession, "intermediate"))
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Cache `df` for the length of a block, on disk if need be. A caller's own cache is left."""
+    if df.is_cached:
+        yield
+        return
+    df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def short_lived(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, after which the files written here are removed.

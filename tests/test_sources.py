@@ -103,6 +103,26 @@ def test_replacing_keys_rewrites_only_their_months_and_only_once(spark, table):
     assert [key for key in sorted(files) if now[key] == files[key]] == [3, 4]
 
 
+@pytest.mark.parametrize("keys_fit", [True, False])
+@pytest.mark.parametrize("items", [[(2, 5), (2, 5), (None, 1), (9, None)], []])
+def test_a_deliverys_keys_are_read_once(spark, monkeypatch, table, items, keys_fit):
+    monkeypatch.setattr("notesift.sources.upserts.keys_fit_broadcast", lambda _: keys_fit)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    table.replace_by_month(dated(spark, (1, 1), (1, 1), (2, 1), (None, 1)))
+    new = dated(spark, *items)
+    keys = new.select("key").mapInArrow(counted, "key int")
+    replace_keys(table, keys, lambda old: new, "first delivery")
+    assert reads.value == len(items) and not keys.storageLevel.useMemory
+    expected = dated(spark, (1, 1), (1, 1), (None, 1), *(items or [(2, 1)]))
+    assert rows(table.read()) == rows(expected.drop(ORIGIN))
+
+
 def test_a_month_that_loses_its_last_row_is_emptied(spark, table):
     table.replace_by_month(dated(spark, (1, 1), (2, None), (3, 2)))
     new = dated(spark, (1, 3), (2, 3))
